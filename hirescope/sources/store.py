@@ -6,8 +6,8 @@ pointer file, so a failed run leaves the previous snapshot readable.
 
 from __future__ import annotations
 
-import json
 import os
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,18 +26,17 @@ class SnapshotStore:
     """Named tables published together under one root folder.
 
     ``publish`` writes every table of a snapshot into a new folder, then
-    replaces ``CURRENT`` (a one-line JSON pointer) in a single small write.
-    Readers follow the pointer, so they see either the old or the new
-    snapshot, never a mix.  The root must be shared storage on a cluster.
+    creates one empty marker folder ``commits/<time>_<id>`` naming it.
+    Creating a folder is a single atomic call, and readers follow the newest
+    marker, so they see either the old or the new snapshot, never a mix.  A
+    failed run leaves no marker and the previous snapshot stays current.  The
+    root must be shared storage on a cluster.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def _pointer(self) -> str:
-        return f"{self.root}/CURRENT"
-
     def _fs(self):
         jvm = self.spark.sparkContext._jvm
         conf = self.spark.sparkContext._jsc.hadoopConfiguration()
@@ -47,21 +46,13 @@ class SnapshotStore:
     def current(self) -> str | None:
         """Folder of the published snapshot, or None before the first one."""
         fs, jvm = self._fs()
-        p = jvm.org.apache.hadoop.fs.Path(self._pointer())
-        if not fs.exists(p):
+        commits = jvm.org.apache.hadoop.fs.Path(f"{self.root}/commits")
+        if not fs.exists(commits):
+            return None
+        names = sorted(st.getPath().getName() for st in fs.listStatus(commits))
+        if not names:
             return None
-        stream = fs.open(p)
-        try:
-            data = bytearray()
-            buf = self.spark.sparkContext._gateway.new_array(jvm.byte, 4096)
-            while True:
-                n = stream.read(buf)
-                if n <= 0:
-                    break
-                data.extend(bytes(buf)[:n])
-        finally:
-            stream.close()
-        return json.loads(data.decode("utf-8"))["snapshot"]
+        return f"{self.root}/snapshots/{names[-1].split('_', 1)[1]}"
 
     def read(self, name: str) -> DataFrame | None:
         folder = self.current()
@@ -70,8 +61,9 @@ class SnapshotStore:
         return self.spark.read.parquet(f"{folder}/{name}")
 
     def publish(self, tables: dict[str, DataFrame], partition_by: dict[str, list[str]] | None = None) -> str:
-        """Write all tables to a new snapshot folder, then switch the pointer."""
-        folder = f"{self.root}/snapshots/{uuid.uuid4().hex}"
+        """Write all tables to a new snapshot folder, then add its commit marker."""
+        snap = uuid.uuid4().hex
+        folder = f"{self.root}/snapshots/{snap}"
         for name, df in tables.items():
             writer = df.write.mode("errorifexists")
             cols = (partition_by or {}).get(name)
@@ -79,16 +71,8 @@ class SnapshotStore:
                 writer = writer.partitionBy(*cols)
             writer.parquet(f"{folder}/{name}")
         fs, jvm = self._fs()
-        tmp = jvm.org.apache.hadoop.fs.Path(f"{self.root}/CURRENT.{uuid.uuid4().hex}.tmp")
-        out = fs.create(tmp, True)
-        try:
-            out.write(json.dumps({"snapshot": folder}).encode("utf-8"))
-        finally:
-            out.close()
-        target = jvm.org.apache.hadoop.fs.Path(self._pointer())
-        if fs.exists(target):
-            fs.delete(target, False)
-        fs.rename(tmp, target)
+        stamp = f"{time.time_ns():020d}"
+        fs.mkdirs(jvm.org.apache.hadoop.fs.Path(f"{self.root}/commits/{stamp}_{snap}"))
         return folder
 
 
