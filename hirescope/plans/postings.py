@@ -118,14 +118,14 @@ def url_absolutize(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.select("ingest_seq", P.url_absolutize(F.col("url"), F.col("source")).alias("url_abs"))
 
 
-def window_filter(rows: DataFrame, windows: DataFrame, date_col: str, source_col: str = "source") -> DataFrame:
-    """Keep rows whose date lies in the crawl window configured for their site.
+def attach_window(rows: DataFrame, windows: DataFrame, source_col: str = "source") -> DataFrame:
+    """Add ``_on``, ``_lo`` and ``_hi``: the crawl window that applies to each row.
 
     A site's own window beats the global one (null source); the filter is off
     when there is no window, it is disabled, or a present bound is not a valid
     ``yyyy-MM-dd`` date.  Missing bounds default to 2000-01-01 and 2100-01-01.
-    Rows without a date are kept.  The window table has one row per source, so
-    the site windows are joined on source and the global window is a scalar.
+    The window table has one row per source, so site windows are joined on
+    source and the global window is a scalar subquery.
     """
     def valid(c):
         return c.isNull() | (c.rlike(r"^\d{4}-\d{2}-\d{2}$") & F.try_to_date(c, "yyyy-MM-dd").isNotNull())
@@ -144,12 +144,18 @@ def window_filter(rows: DataFrame, windows: DataFrame, date_col: str, source_col
     g = glob.agg(F.first(F.struct("on", "lo", "hi"), ignorenulls=True).alias("g")).scalar()
     joined = rows.join(site, rows[source_col] == site["_w_source"], "left")
     has_site = F.col("_w_source").isNotNull()
-    on = F.when(has_site, F.col("_s_on")).otherwise(F.coalesce(g["on"], F.lit(False)))
-    lo = F.when(has_site, F.col("_s_lo")).otherwise(g["lo"])
-    hi = F.when(has_site, F.col("_s_hi")).otherwise(g["hi"])
+    return joined.withColumns({
+        "_on": F.when(has_site, F.col("_s_on")).otherwise(F.coalesce(g["on"], F.lit(False))),
+        "_lo": F.when(has_site, F.col("_s_lo")).otherwise(g["lo"]),
+        "_hi": F.when(has_site, F.col("_s_hi")).otherwise(g["hi"]),
+    }).drop("_w_source", "_s_on", "_s_lo", "_s_hi")
+
+
+def window_filter(rows: DataFrame, windows: DataFrame, date_col: str, source_col: str = "source") -> DataFrame:
+    """Keep rows whose date lies in their site's crawl window; undated rows pass."""
     day = F.to_date(F.col(date_col))
-    keep = ~on | F.col(date_col).isNull() | day.between(lo, hi)
-    return joined.filter(keep).drop("_w_source", "_s_on", "_s_lo", "_s_hi")
+    keep = ~F.col("_on") | F.col(date_col).isNull() | day.between(F.col("_lo"), F.col("_hi"))
+    return attach_window(rows, windows, source_col).filter(keep).drop("_on", "_lo", "_hi")
 
 
 def crawl_window_filter(spark: SparkSession, data_dir: str) -> DataFrame:
