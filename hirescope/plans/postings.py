@@ -105,7 +105,7 @@ def skills_split(spark: SparkSession, data_dir: str) -> DataFrame:
 def posting_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Posting time of each row from its date text, relative to its scrape time."""
     rows = _rows(spark, data_dir)
-    return rows.select("ingest_seq", posted_at(rows).alias("posted_at"))
+    return rows.select("ingest_seq", posted_at(rows).cast("timestamp").alias("posted_at"))
 
 
 def posted_at(rows: DataFrame):
