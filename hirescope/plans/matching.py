@@ -159,3 +159,24 @@ def result_page(spark: SparkSession, data_dir: str, candidate_id: int | None = N
     else:
         report = report.filter(F.col("candidate_id") == candidate_id)
     return MT.result_page(report, search, sort_by, ascending, page, size)
+
+
+def job_clusters(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """Stored jobs grouped into ``k`` clusters of similar TF-IDF vectors."""
+    from hirescope.operators import clusters as CL
+
+    jobs, skills = _jobs(spark, data_dir), _skills(spark, data_dir)
+    return CL.job_clusters(CL.fit_clusters(jobs, skills, k), jobs, skills)
+
+
+def alternative_jobs(spark: SparkSession, data_dir: str, k: int = 5, top_n: int = 5,
+                     threshold: float = 50.0) -> DataFrame:
+    """For candidates whose best fit is under ``threshold``, ``top_n`` jobs of
+    their nearest job cluster, ranked by cosine (no title filter)."""
+    from hirescope.operators import clusters as CL
+
+    cands, jobs, skills = _candidates(spark, data_dir), _jobs(spark, data_dir), _skills(spark, data_dir)
+    model = CL.fit_clusters(jobs, skills, k)
+    scores = TM.fit_scores(cands, model.text)
+    best = MT.match_bands(cands, MT.recommend(cands, jobs, scores, 1))
+    return CL.alternative_jobs(model, cands, jobs, skills, best, threshold, top_n)
