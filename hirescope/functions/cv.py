@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from hirescope.functions import dictionaries as D
-from hirescope.functions.text import WORD_CHAR, python_title
+from hirescope.functions.text import WORD_CHAR, let, python_title
 
 
 def cv_position(lower_text: Column, roles: list[str] | None = None,
@@ -26,7 +26,10 @@ def cv_experience(lower_text: Column) -> Column:
     Substring rules first, in order; then the largest ``N năm``/``N years``
     written as a whole word decides; with neither, no experience.
     """
-    t = F.coalesce(lower_text, F.lit(""))
+    return let(F.coalesce(lower_text, F.lit("")), _experience_bucket)
+
+
+def _experience_bucket(t: Column) -> Column:
     expr = None
     for words, bucket in D.CV_EXPERIENCE_RULES:
         cond = F.lit(False)

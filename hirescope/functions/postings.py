@@ -10,6 +10,7 @@ from hirescope.functions.text import (
     alternation,
     blank_to_null,
     is_blank,
+    let,
     remove_first,
     squeeze,
     strip_ws,
@@ -28,9 +29,13 @@ def city_normalize(col: Column, aliases: list[tuple[str, str]] | None = None) ->
     """
     aliases = D.CITY_ALIASES if aliases is None else aliases
     key = squeeze(F.regexp_replace(F.lower(col), r"(?U)[^\p{L}\p{N}\s.]", " "))
-    exact = F.coalesce(*[F.when(key == a, F.lit(c)) for a, c in aliases])
-    contained = F.coalesce(*[F.when(key.contains(a), F.lit(c)) for a, c in aliases])
-    result = F.coalesce(exact, contained, title_case(strip_ws(col)))
+    exact_map = F.create_map(*[F.lit(x) for a, c in dict(reversed(aliases)).items() for x in (a, c)])
+
+    def lookup(k: Column) -> Column:
+        contained = F.coalesce(*[F.when(k.contains(a), F.lit(c)) for a, c in aliases])
+        return F.coalesce(F.try_element_at(exact_map, k), contained)
+
+    result = F.coalesce(let(key, lookup), title_case(strip_ws(col)))
     return F.when(is_blank(col), F.lit(None).cast("string")).otherwise(result)
 
 
@@ -42,7 +47,11 @@ def experience_classify(col: Column) -> Column:
     ``năm``/``year``, else the first integer followed by one of them.  Up to 1
     year is Fresher, up to 3 Junior, up to 5 Mid, more is Senior.
     """
-    t = F.lower(col)
+    result = let(F.lower(col), _experience_of_lower)
+    return F.when(is_blank(col), F.lit(None).cast("string")).otherwise(result)
+
+
+def _experience_of_lower(t: Column) -> Column:
     fresher = F.lit(False)
     for w in D.FRESHER_WORDS:
         fresher = fresher | t.contains(w)
@@ -61,8 +70,7 @@ def experience_classify(col: Column) -> Column:
         .when(years <= 5, "Mid")
         .when(years > 5, "Senior")
     )
-    result = F.when(fresher, "Fresher").when(senior, "Senior").otherwise(by_years)
-    return F.when(is_blank(col), F.lit(None).cast("string")).otherwise(result)
+    return F.when(fresher, "Fresher").when(senior, "Senior").otherwise(by_years)
 
 
 def jd_sections(col: Column) -> Column:
@@ -72,22 +80,29 @@ def jd_sections(col: Column) -> Column:
     the nearest following stop heading, or to the end; ``ben`` likewise.  ``desc``
     is the text with the first literal occurrence of ``req`` and then of ``ben``
     removed, cut before its first closing heading.  All three are trimmed and
-    empty values become null.
+    empty values become null.  Each regular expression runs once per row: the
+    intermediate values are bound with :func:`let`.
     """
-    def section(starts: list[str], stops: list[str]) -> Column:
+    def section(t: Column, starts: list[str], stops: list[str]) -> Column:
         pattern = "(?isU)" + alternation(starts) + r".*?(?=" + alternation(stops) + r"|\z)"
-        return F.regexp_extract(col, pattern, 0)
+        return F.regexp_extract(t, pattern, 0)
 
-    req = section(D.REQ_START, D.REQ_STOP)
-    ben = section(D.BEN_START, D.BEN_STOP)
-    desc = remove_first(remove_first(col, req), ben)
-    desc = F.regexp_replace(desc, "(?isU)" + alternation(D.DESC_STOP) + r".*\z", "")
-    blank = is_blank(col)
+    closing = "(?isU)" + alternation(D.DESC_STOP) + r".*\z"
 
-    def finish(c: Column) -> Column:
-        return F.when(blank, F.lit(None).cast("string")).otherwise(blank_to_null(c))
+    def split(t: Column) -> Column:
+        parts = F.struct(section(t, D.REQ_START, D.REQ_STOP).alias("req"),
+                         section(t, D.BEN_START, D.BEN_STOP).alias("ben"))
 
-    return F.struct(finish(desc).alias("desc"), finish(req).alias("req"), finish(ben).alias("ben"))
+        def cut(p: Column) -> Column:
+            without_req = let(remove_first(t, p["req"]), lambda d: remove_first(d, p["ben"]))
+            desc = let(without_req, lambda d: F.regexp_replace(d, closing, ""))
+            return F.struct(blank_to_null(desc).alias("desc"), blank_to_null(p["req"]).alias("req"),
+                            blank_to_null(p["ben"]).alias("ben"))
+
+        return let(parts, cut)
+
+    empty = F.struct(*[F.lit(None).cast("string").alias(n) for n in ("desc", "req", "ben")])
+    return F.when(is_blank(col), empty).otherwise(split(col))
 
 
 def relative_date(text: Column, now: Column) -> Column:
@@ -97,7 +112,10 @@ def relative_date(text: Column, now: Column) -> Column:
     N, 7N or 30N days; a valid ``d/M/yyyy`` (or with ``-``) gives that midnight;
     anything else, impossible dates included, gives ``now``.
     """
-    t = F.lower(strip_ws(text))
+    return let(F.lower(strip_ws(text)), lambda t: _posting_time(t, now))
+
+
+def _posting_time(t: Column, now: Column) -> Column:
     just_now = F.lit(False)
     for w in D.NOW_PHRASES:
         just_now = just_now | t.contains(w)
@@ -160,7 +178,11 @@ def salary_range(col: Column, usd_rate: float = 25000.0) -> Column:
     (maximum); ``$A - $B`` and ``up to $A`` converted at ``usd_rate`` dong per
     dollar.  Negotiable words give two null bounds and ``negotiable = true``.
     """
-    t = F.regexp_replace(F.lower(strip_ws(col)), r"(?<=\d),(?=\d)", "")
+    cleaned = F.regexp_replace(F.lower(strip_ws(col)), r"(?<=\d),(?=\d)", "")
+    return let(cleaned, lambda t: _salary_of_clean(t, col, usd_rate))
+
+
+def _salary_of_clean(t: Column, col: Column, usd_rate: float) -> Column:
     num = r"(\d+(?:\.\d+)?)"
 
     def grab(pattern: str, idx: int = 1) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from hirescope.functions import dictionaries as D
-from hirescope.functions.text import whole_word_pattern
+from hirescope.functions.text import let, whole_word_pattern
 
 
 def job_skill_tags(text: Column, skills: list[str] | None = None,
@@ -22,15 +22,17 @@ def job_skill_tags(text: Column, skills: list[str] | None = None,
     """
     skills = D.JOB_SKILLS if skills is None else skills
     loose = set(D.JOB_SKILLS_SUBSTRING if substring_skills is None else substring_skills)
-    lowered = F.lower(F.coalesce(text, F.lit("")))
-    found = []
-    for s in skills:
-        needle = s.lower()
-        hit = lowered.contains(needle)
-        if s not in loose:
-            hit = hit & lowered.rlike(whole_word_pattern(needle, ignore_case=True))
-        found.append(F.when(hit, F.lit(s)))
-    return F.array_compact(F.array(*found))
+    def tags(lowered: Column) -> Column:
+        found = []
+        for s in skills:
+            needle = s.lower()
+            hit = lowered.contains(needle)
+            if s not in loose:
+                hit = hit & lowered.rlike(whole_word_pattern(needle, ignore_case=True))
+            found.append(F.when(hit, F.lit(s)))
+        return F.array_compact(F.array(*found))
+
+    return let(F.lower(F.coalesce(text, F.lit(""))), tags)
 
 
 def posting_text(description: Column, requirements: Column) -> Column:
@@ -66,12 +68,14 @@ def cv_skill_tags(lower_text: Column, skills: list[str] | None = None) -> Column
     whenever ``node.js`` does.
     """
     skills = D.CV_SKILLS if skills is None else skills
-    t = F.coalesce(lower_text, F.lit(""))
-    hits = {s: t.contains(s) & t.rlike(whole_word_pattern(s)) for s in skills}
-    found = []
-    for s in skills:
-        hit = hits[s]
-        if s == "nodejs" and "node.js" in hits:
-            hit = hit | hits["node.js"]
-        found.append(F.when(hit, F.lit(s)))
-    return F.array_compact(F.array(*found))
+    def tags(t: Column) -> Column:
+        hits = {s: t.contains(s) & t.rlike(whole_word_pattern(s)) for s in skills}
+        found = []
+        for s in skills:
+            hit = hits[s]
+            if s == "nodejs" and "node.js" in hits:
+                hit = hit | hits["node.js"]
+            found.append(F.when(hit, F.lit(s)))
+        return F.array_compact(F.array(*found))
+
+    return let(F.coalesce(lower_text, F.lit("")), tags)

@@ -36,9 +36,20 @@ def strip_ws(col: Column) -> Column:
     return F.regexp_replace(col, r"(?U)^\s+|\s+\z", "")
 
 
+def let(value: Column, body) -> Column:
+    """Evaluate ``value`` once per row and pass it to ``body``.
+
+    A Column is inlined wherever it is used, so an expensive expression (a
+    regular expression over a long text) referenced several times is also
+    evaluated several times.  As the single element of an array handed to
+    ``transform``, it is evaluated once and ``body`` receives the value.
+    """
+    return F.element_at(F.transform(F.array(value), body), 1)
+
+
 def blank_to_null(col: Column) -> Column:
     """The value trimmed of white space, or null when nothing is left."""
-    return F.nullif(strip_ws(col), F.lit(""))
+    return let(strip_ws(col), lambda v: F.when(v != "", v))
 
 
 def is_blank(col: Column) -> Column:
