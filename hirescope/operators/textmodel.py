@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hirescope.functions.text import tokenize
@@ -121,16 +121,30 @@ def unit_vectors(weights: DataFrame, id_col: str) -> DataFrame:
     )
 
 
-def cosine(candidate_weights: DataFrame, job_weights: DataFrame) -> DataFrame:
+def cosine(candidate_weights: DataFrame, job_weights: DataFrame, rows_per_split: int = 100_000) -> DataFrame:
     """(candidate_id, job_id, cosine) for every pair that shares a term.
 
     Both sides are normalised first, so the pair step is a plain equi-join on
     ``term`` and a partial sum per pair.  A zero vector never appears, which
     leaves its pairs at the implied cosine 0.
+
+    A common term can occur in a large share of all jobs, which would make its
+    join key one huge task.  Each term's job rows are therefore split into
+    ``ceil(jobs with the term / rows_per_split)`` buckets by job id, and the
+    candidate rows of that term are repeated once per bucket; a rare term
+    keeps one bucket and is not repeated.
     """
     c = unit_vectors(candidate_weights, "candidate_id").withColumnRenamed("unit", "uc")
     j = unit_vectors(job_weights, "job_id").withColumnRenamed("unit", "uj")
-    pairs = c.join(j, "term").groupBy("candidate_id", "job_id").agg(F.sum(F.col("uc") * F.col("uj")).alias("cosine"))
+    splits = j.groupBy("term").agg(
+        F.ceil(F.count("*") / F.lit(rows_per_split)).cast("int").alias("_splits")
+    )
+    j = j.join(splits, "term").withColumn("_part", F.pmod(F.xxhash64("job_id"), F.col("_splits")).cast("int"))
+    c = c.join(splits, "term").withColumn("_part", F.explode(F.sequence(F.lit(0), F.col("_splits") - 1)))
+    pairs = (
+        c.join(j.drop("_splits"), ["term", "_part"])
+        .groupBy("candidate_id", "job_id").agg(F.sum(F.col("uc") * F.col("uj")).alias("cosine"))
+    )
     return pairs.select("candidate_id", "job_id", F.least(F.col("cosine"), F.lit(1.0)).alias("cosine")).filter(
         F.col("cosine") > 0
     )
@@ -145,3 +159,113 @@ def fit_scores(candidates: DataFrame, model: TextModel) -> DataFrame:
     return cos.select(
         "candidate_id", "job_id", F.bround(100 * F.col("cosine"), 2).alias("fit_score")
     ).filter(F.col("fit_score") > 0)
+
+
+def _sparse_rows(weights: DataFrame, ids: DataFrame, id_col: str) -> DataFrame:
+    """(id, terms, units): each vector's terms and unit weights as arrays.
+
+    Every id of ``ids`` appears, with empty arrays when it has no kept term.
+    """
+    unit = unit_vectors(weights, id_col)
+    packed = unit.groupBy(id_col).agg(
+        F.collect_list(F.struct("term", "unit")).alias("_v")
+    )
+    empty_terms = F.array().cast("array<string>")
+    empty_units = F.array().cast("array<double>")
+    return ids.select(id_col).join(packed, id_col, "left").select(
+        id_col,
+        F.coalesce(F.col("_v.term"), empty_terms).alias("terms"),
+        F.coalesce(F.col("_v.unit"), empty_units).alias("units"),
+    )
+
+
+def _block_scores(cands, jobs, top_n: int):
+    """Best ``top_n`` jobs per candidate in one candidate block x job block.
+
+    The block's vectors become dense matrices over the terms they use, and
+    one matrix product gives every cosine.  Jobs are ordered by fit score
+    (100 x cosine, two decimals) descending, then job id; rows tied with the
+    last kept score are kept too, so the exact rounding done afterwards by
+    Spark decides the order at the boundary.
+    """
+    import numpy as np
+    import pandas as pd
+
+    out_cols = {"candidate_id": "int64", "job_id": "int64", "cosine": "float64"}
+    if cands.empty or jobs.empty:
+        return pd.DataFrame({k: pd.Series([], dtype=v) for k, v in out_cols.items()})
+    jobs = jobs.sort_values("job_id", kind="stable")
+    vocab = {}
+    for terms in jobs["terms"]:
+        for t in terms:
+            vocab.setdefault(t, len(vocab))
+
+    def dense(df):
+        m = np.zeros((len(df), max(len(vocab), 1)))
+        for i, (terms, units) in enumerate(zip(df["terms"], df["units"])):
+            for t, u in zip(terms, units):
+                k = vocab.get(t)
+                if k is not None:
+                    m[i, k] = u
+        return m
+
+    sim = np.minimum(dense(cands) @ dense(jobs).T, 1.0)
+    score = np.round(100.0 * sim, 2)
+    order = np.argsort(-score, axis=1, kind="stable")
+    take = min(top_n, len(jobs))
+    kth = score[np.arange(len(cands)), order[:, take - 1]]
+    keep = score >= (kth[:, None] - 0.011)
+    rows, cols = np.nonzero(keep)
+    return pd.DataFrame({
+        "candidate_id": cands["candidate_id"].to_numpy(dtype=np.int64)[rows],
+        "job_id": jobs["job_id"].to_numpy(dtype=np.int64)[cols],
+        "cosine": sim[rows, cols],
+    })
+
+
+def top_jobs(candidates: DataFrame, jobs: DataFrame, model: TextModel, top_n: int = 10,
+             block_rows: int = 1024) -> DataFrame:
+    """(candidate_id, rank, job_id, fit_score): every candidate's ``top_n`` jobs.
+
+    Ranks every job, zero-scoring ones included (fit score descending, ties
+    by job id), without listing the candidate x job pairs: candidates and
+    jobs are hashed into blocks of about ``block_rows``, each block pair is
+    scored as one dense product inside a task and keeps only its best
+    ``top_n`` per candidate, and a per-candidate window merges the blocks.
+    A term shared by most jobs costs nothing extra here, unlike a join on
+    the term.
+    """
+    from hirescope.io import ship_package
+
+    ship_package(candidates.sparkSession)
+    cand_vec = _sparse_rows(candidate_vectors(candidates, model), candidates, "candidate_id")
+    job_vec = _sparse_rows(model.weights, jobs, "job_id")
+    n_c = candidates.count()
+    n_j = jobs.count()
+    cb = max(1, -(-n_c // block_rows))
+    jb = max(1, -(-n_j // block_rows))
+    c_rows = cand_vec.select(
+        F.pmod(F.xxhash64("candidate_id"), F.lit(cb)).cast("int").alias("cb"),
+        F.explode(F.sequence(F.lit(0), F.lit(jb - 1))).alias("jb"),
+        "candidate_id", "terms", "units",
+    )
+    j_rows = job_vec.select(
+        F.explode(F.sequence(F.lit(0), F.lit(cb - 1))).alias("cb"),
+        F.pmod(F.xxhash64("job_id"), F.lit(jb)).cast("int").alias("jb"),
+        "job_id", "terms", "units",
+    )
+
+    def score(_, cpdf, jpdf):
+        return _block_scores(cpdf, jpdf, top_n)
+
+    partial = (
+        c_rows.groupBy("cb", "jb").cogroup(j_rows.groupBy("cb", "jb"))
+        .applyInPandas(score, "candidate_id long, job_id long, cosine double")
+    )
+    scored = partial.select("candidate_id", "job_id", F.bround(100 * F.col("cosine"), 2).alias("fit_score"))
+    w = Window.partitionBy("candidate_id").orderBy(F.desc("fit_score"), F.asc("job_id"))
+    return (
+        scored.withColumn("rank", F.row_number().over(w).cast("int"))
+        .filter(F.col("rank") <= top_n)
+        .select("candidate_id", "rank", "job_id", "fit_score")
+    )

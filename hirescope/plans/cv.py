@@ -44,11 +44,14 @@ def cv_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def cv_match(spark: SparkSession, data_dir: str, top_n: int = 10) -> DataFrame:
     """Upload to report: parse CVs, score them against the stored jobs, band the
     best score and report the skill gap of the best job, one row per CV."""
-    profiles = CV.cv_profiles(read_table(spark, data_dir, "cv_texts"))
+    # parsed once and stored: the profiles feed the scores, the ranking, the
+    # gap and the report
+    folder = run_dir(spark, "cv_match")
+    profiles = write_table(CV.cv_profiles(read_table(spark, data_dir, "cv_texts")), f"{folder}/profiles")
     jobs = read_table(spark, data_dir, "job_store")
     skills = read_table(spark, data_dir, "job_skill_store")
     model = TM.fit(jobs, skills)
-    ranked = MT.recommend(profiles, jobs, TM.fit_scores(profiles, model), top_n)
+    ranked = TM.top_jobs(profiles, jobs, model, top_n)
     best = ranked.filter(F.col("rank") == 1)
     gap = MT.skill_gap(best, profiles, jobs, skills)
     out = profiles.join(best.select("candidate_id", "job_id", "fit_score"), "candidate_id", "left").join(

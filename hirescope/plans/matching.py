@@ -82,10 +82,11 @@ def fit_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ranked_matches(spark: SparkSession, data_dir: str, top_n: int = 10) -> DataFrame:
+    """(candidate_id, rank, job_id, fit_score): the ``top_n`` jobs per candidate,
+    scored block against block without listing every pair."""
     cands = _candidates(spark, data_dir)
     jobs = _jobs(spark, data_dir)
-    scores = TM.fit_scores(cands, TM.fit(jobs, _skills(spark, data_dir)))
-    return MT.recommend(cands, jobs, scores, top_n)
+    return TM.top_jobs(cands, jobs, TM.fit(jobs, _skills(spark, data_dir)), top_n)
 
 
 def recommend(spark: SparkSession, data_dir: str, top_n: int = 10) -> DataFrame:
@@ -177,6 +178,5 @@ def alternative_jobs(spark: SparkSession, data_dir: str, k: int = 5, top_n: int
 
     cands, jobs, skills = _candidates(spark, data_dir), _jobs(spark, data_dir), _skills(spark, data_dir)
     model = CL.fit_clusters(jobs, skills, k)
-    scores = TM.fit_scores(cands, model.text)
-    best = MT.match_bands(cands, MT.recommend(cands, jobs, scores, 1))
+    best = MT.match_bands(cands, TM.top_jobs(cands, jobs, model.text, 1))
     return CL.alternative_jobs(model, cands, jobs, skills, best, threshold, top_n)

@@ -144,3 +144,23 @@ def test_cosine_in_unit_interval(tables):
     m = TM.fit(jobs, skills)
     cos = TM.cosine(TM.candidate_vectors(cands, m), m.weights).collect()
     assert cos and all(0 < r["cosine"] <= 1 for r in cos)
+
+
+@pytest.mark.parametrize("block_rows", [1, 2, 1000])
+def test_blocked_top_jobs_equal_pair_ranking(tables, block_rows):
+    jobs, skills, cands = tables
+    model = TM.fit(jobs, skills)
+    pairs = MT.recommend(cands, jobs, TM.fit_scores(cands, model), top_n=4)
+    want = sorted(tuple(r) for r in pairs.select("candidate_id", "rank", "job_id", "fit_score").collect())
+    got = sorted(tuple(r) for r in TM.top_jobs(cands, jobs, model, top_n=4, block_rows=block_rows).collect())
+    assert got == want
+
+
+def test_salted_cosine_equals_plain(tables):
+    jobs, skills, cands = tables
+    m = TM.fit(jobs, skills)
+    cv = TM.candidate_vectors(cands, m)
+    plain = {(r[0], r[1]): r[2] for r in TM.cosine(cv, m.weights).collect()}
+    salted = {(r[0], r[1]): r[2] for r in TM.cosine(cv, m.weights, rows_per_split=1).collect()}
+    assert plain.keys() == salted.keys()
+    assert all(abs(plain[k] - salted[k]) < 1e-12 for k in plain)
