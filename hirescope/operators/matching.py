@@ -149,48 +149,95 @@ def skill_gap(ranked: DataFrame, candidates: DataFrame, jobs: DataFrame, job_ski
     )
 
 
+def _overlap_block(cands, jobs, top_n: int, skill_weight: float, experience_weight: float):
+    """Best ``top_n`` jobs per candidate by overlap score in one block pair.
+
+    Returns the integer parts (hits, job skill count, same experience) so
+    that Spark computes the exact rounded score; rows tied with the last kept
+    approximate score are kept as well.
+    """
+    import numpy as np
+    import pandas as pd
+
+    cols = {"candidate_id": "int64", "job_id": "int64", "hits": "int64", "n_sk": "int64", "same": "int32"}
+    if cands.empty or jobs.empty:
+        return pd.DataFrame({k: pd.Series([], dtype=v) for k, v in cols.items()})
+    jobs = jobs.sort_values("job_id", kind="stable")
+    vocab = {}
+    for sk in jobs["sk"]:
+        for x in sk:
+            vocab.setdefault(x, len(vocab))
+    width = max(len(vocab), 1)
+    jm = np.zeros((len(jobs), width))
+    for r, sk in enumerate(jobs["sk"]):
+        for x in sk:
+            jm[r, vocab[x]] = 1.0
+    cm = np.zeros((len(cands), width))
+    for r, sk in enumerate(cands["sk"]):
+        for x in sk:
+            k = vocab.get(x)
+            if k is not None:
+                cm[r, k] += 1.0
+    hits = cm @ jm.T
+    n_sk = jm.sum(axis=1)
+    ce = cands["exp"].to_numpy(dtype=object)
+    je = jobs["exp"].to_numpy(dtype=object)
+    same = np.array([[a is not None and a == b for b in je] for a in ce], dtype=bool).reshape(len(ce), len(je))
+    with np.errstate(divide="ignore", invalid="ignore"):
+        raw = skill_weight * hits / n_sk[None, :] + experience_weight * same
+    approx = np.where(n_sk[None, :] > 0, np.minimum(100.0, np.round(raw, 1)), 0.0)
+    order = np.argsort(-approx, axis=1, kind="stable")
+    take = min(top_n, len(jobs))
+    kth = approx[np.arange(len(cands)), order[:, take - 1]]
+    rows, cols_ = np.nonzero(approx >= (kth[:, None] - 0.11))
+    return pd.DataFrame({
+        "candidate_id": cands["candidate_id"].to_numpy(dtype=np.int64)[rows],
+        "job_id": jobs["job_id"].to_numpy(dtype=np.int64)[cols_],
+        "hits": hits[rows, cols_].astype(np.int64),
+        "n_sk": n_sk[cols_].astype(np.int64),
+        "same": same[rows, cols_].astype(np.int32),
+    })
+
+
 def overlap_scores(candidates: DataFrame, jobs: DataFrame, job_skills: DataFrame,
-                   top_n: int = 20, skill_weight: float = 80.0, experience_weight: float = 4.0) -> DataFrame:
+                   top_n: int = 20, skill_weight: float = 80.0, experience_weight: float = 4.0,
+                   block_rows: int = 1024) -> DataFrame:
     """Model-free ranking: share of the job's skills the candidate has, plus
     a bonus for equal experience.
 
     score = min(100, round(skill_weight x share + experience_weight x same, 1))
-    and 0 for a job without skills.  Three sources of pairs are merged: pairs
-    sharing a skill (equi-join on the skill), per experience value the
-    ``top_n`` smallest ids of jobs with skills (score = the bonus alone), and
-    the ``top_n`` smallest ids overall (score 0).  Together they contain every
-    candidate's true top ``top_n``.
+    and 0 for a job without skills, where share counts the candidate's skill
+    elements (repeats included) found among the job's distinct lower-cased,
+    trimmed skills.  Every job takes part: candidates and jobs are scored
+    block against block, each block pair keeps its best ``top_n`` per
+    candidate, and Spark computes the exact score and the final ranks.  A
+    skill held by most jobs costs nothing extra, unlike a join on the skill.
     """
-    job_sk = job_skills.select("job_id", F.lower(F.trim("skill_name")).alias("sk")).distinct()
-    n_sk = job_sk.groupBy("job_id").agg(F.count("*").alias("n_sk"))
-    info = jobs.select("job_id", F.lower("experience").alias("job_exp")).join(n_sk, "job_id", "left").select(
-        "job_id", "job_exp", F.coalesce("n_sk", F.lit(0)).alias("n_sk")
+    from hirescope.operators.blocks import cogroup_blocks
+
+    job_sk = (
+        job_skills.select("job_id", F.lower(F.trim("skill_name")).alias("s")).distinct()
+        .groupBy("job_id").agg(F.collect_list("s").alias("sk"))
     )
-    cand_exp = candidates.select("candidate_id", F.lower("experience").alias("cand_exp"))
-    elems = candidates.select("candidate_id", F.explode(F.col("skills")).alias("e")).select(
-        "candidate_id", F.lower("e").alias("sk")
+    empty = F.array().cast("array<string>")
+    job_side = jobs.select("job_id", F.lower("experience").alias("exp")).join(job_sk, "job_id", "left").select(
+        "job_id", "exp", F.coalesce("sk", empty).alias("sk")
     )
-    matches = elems.join(job_sk, "sk").groupBy("candidate_id", "job_id").agg(F.count("*").alias("hits"))
-    same = F.when(F.col("cand_exp").isNotNull() & (F.col("cand_exp") == F.col("job_exp")), 1).otherwise(0)
-    raw = skill_weight * F.col("hits") / F.col("n_sk") + experience_weight * same
-    scored = matches.join(info, "job_id").join(cand_exp, "candidate_id").select(
-        "candidate_id", "job_id",
-        F.when(F.col("n_sk") > 0, F.least(F.lit(100.0), F.bround(raw, 1))).otherwise(0.0).alias("score"),
-    )
-    w = Window.partitionBy("job_exp").orderBy("job_id")
-    by_exp = (
-        info.filter((F.col("n_sk") > 0) & F.col("job_exp").isNotNull())
-        .withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= top_n)
-        .select(F.col("job_exp").alias("cand_exp"), "job_id")
+    cand_side = candidates.select(
+        "candidate_id", F.lower("experience").alias("exp"),
+        F.filter(F.transform(F.coalesce("skills", empty), lambda x: F.lower(x)), lambda x: x.isNotNull()).alias("sk"),
     )
-    bonus = cand_exp.join(by_exp, "cand_exp").select(
-        "candidate_id", "job_id", F.least(F.lit(100.0), F.bround(F.lit(experience_weight), 1)).alias("score")
+    partial = cogroup_blocks(
+        cand_side, job_side, "candidate_id", "job_id",
+        lambda c, j: _overlap_block(c, j, top_n, skill_weight, experience_weight),
+        "candidate_id long, job_id long, hits long, n_sk long, same int", block_rows,
     )
-    zero = candidates.select(
-        "candidate_id", F.explode(smallest_ids(jobs, top_n)).alias("job_id"), F.lit(0.0).alias("score")
+    raw = skill_weight * F.col("hits") / F.col("n_sk") + experience_weight * F.col("same")
+    scored = partial.select(
+        "candidate_id", "job_id",
+        F.when(F.col("n_sk") > 0, F.least(F.lit(100.0), F.bround(raw, 1))).otherwise(0.0).alias("score"),
     )
-    pool = best_pairs(scored.unionByName(bonus).unionByName(zero), "score")
-    return rank_per_candidate(pool, top_n, "score")
+    return rank_per_candidate(scored, top_n, "score")
 
 
 def skill_gap_pooled(overlap_ranked: DataFrame, candidates: DataFrame, job_skills: DataFrame,

@@ -229,38 +229,18 @@ def top_jobs(candidates: DataFrame, jobs: DataFrame, model: TextModel, top_n: in
 
     Ranks every job, zero-scoring ones included (fit score descending, ties
     by job id), without listing the candidate x job pairs: candidates and
-    jobs are hashed into blocks of about ``block_rows``, each block pair is
-    scored as one dense product inside a task and keeps only its best
-    ``top_n`` per candidate, and a per-candidate window merges the blocks.
-    A term shared by most jobs costs nothing extra here, unlike a join on
-    the term.
+    jobs are scored block against block (:mod:`hirescope.operators.blocks`),
+    each block pair keeps only its best ``top_n`` per candidate, and a
+    per-candidate window merges the blocks.  A term shared by most jobs costs
+    nothing extra here, unlike a join on the term.
     """
-    from hirescope.io import ship_package
+    from hirescope.operators.blocks import cogroup_blocks
 
-    ship_package(candidates.sparkSession)
     cand_vec = _sparse_rows(candidate_vectors(candidates, model), candidates, "candidate_id")
     job_vec = _sparse_rows(model.weights, jobs, "job_id")
-    n_c = candidates.count()
-    n_j = jobs.count()
-    cb = max(1, -(-n_c // block_rows))
-    jb = max(1, -(-n_j // block_rows))
-    c_rows = cand_vec.select(
-        F.pmod(F.xxhash64("candidate_id"), F.lit(cb)).cast("int").alias("cb"),
-        F.explode(F.sequence(F.lit(0), F.lit(jb - 1))).alias("jb"),
-        "candidate_id", "terms", "units",
-    )
-    j_rows = job_vec.select(
-        F.explode(F.sequence(F.lit(0), F.lit(cb - 1))).alias("cb"),
-        F.pmod(F.xxhash64("job_id"), F.lit(jb)).cast("int").alias("jb"),
-        "job_id", "terms", "units",
-    )
-
-    def score(_, cpdf, jpdf):
-        return _block_scores(cpdf, jpdf, top_n)
-
-    partial = (
-        c_rows.groupBy("cb", "jb").cogroup(j_rows.groupBy("cb", "jb"))
-        .applyInPandas(score, "candidate_id long, job_id long, cosine double")
+    partial = cogroup_blocks(
+        cand_vec, job_vec, "candidate_id", "job_id",
+        lambda c, j: _block_scores(c, j, top_n), "candidate_id long, job_id long, cosine double", block_rows,
     )
     scored = partial.select("candidate_id", "job_id", F.bround(100 * F.col("cosine"), 2).alias("fit_score"))
     w = Window.partitionBy("candidate_id").orderBy(F.desc("fit_score"), F.asc("job_id"))
