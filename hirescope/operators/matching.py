@@ -50,66 +50,6 @@ def recommend(candidates: DataFrame, jobs: DataFrame, scores: DataFrame, top_n:
     return rank_per_candidate(pool, top_n, "fit_score")
 
 
-def contains_matches(patterns: DataFrame, texts: DataFrame, broadcast_limit: int = 20000) -> DataFrame:
-    """(pattern, job_id) where ``text`` contains ``pattern`` as a substring.
-
-    ``patterns`` has column ``pattern``; ``texts`` has ``job_id`` and ``text``.
-    When the distinct patterns are few (counted first), they are broadcast and
-    every text is tested against them without a shuffle.  Beyond that limit
-    each text is cut into all substrings whose lengths occur among the
-    patterns and matched by an equi-join, so no pattern list is broadcast.
-    """
-    patterns = patterns.select("pattern").distinct()
-    if patterns.count() <= broadcast_limit:
-        joined = texts.join(F.broadcast(patterns), F.col("text").contains(F.col("pattern")))
-        return joined.select("pattern", "job_id")
-    lengths = patterns.agg(F.collect_set(F.length("pattern"))).scalar()
-    subs = texts.select(
-        "job_id",
-        F.explode(
-            F.flatten(
-                F.transform(
-                    lengths,
-                    lambda ln: F.transform(
-                        F.sequence(F.lit(1), F.greatest(F.length("text") - ln + 1, F.lit(0))),
-                        lambda i: F.substring(F.col("text"), i, ln),
-                    ),
-                )
-            )
-        ).alias("pattern"),
-    ).distinct()
-    return subs.join(patterns, "pattern").select("pattern", "job_id")
-
-
-def recommend_by_position(candidates: DataFrame, jobs: DataFrame, scores: DataFrame,
-                          top_n: int = 10, broadcast_limit: int = 20000) -> DataFrame:
-    """As :func:`recommend`, but only jobs whose title contains the candidate's
-    target position (ignoring case) are ranked when a position is set.
-
-    The model is fitted on all jobs; the filter applies to the scored pairs.
-    """
-    cand = candidates.select(
-        "candidate_id",
-        F.when(F.col("position").isNotNull() & (F.col("position") != ""), F.lower("position")).alias("pattern"),
-    )
-    titles = jobs.select("job_id", F.lower("title").alias("text"))
-    positives = (
-        scores.select("candidate_id", "job_id", "fit_score")
-        .join(cand, "candidate_id").join(titles, "job_id")
-        .filter(F.col("pattern").isNull() | F.coalesce(F.col("text").contains(F.col("pattern")), F.lit(False)))
-        .select("candidate_id", "job_id", "fit_score")
-    )
-    open_zero = cand.filter(F.col("pattern").isNull()).select(
-        "candidate_id", F.explode(smallest_ids(jobs, top_n)).alias("job_id"), F.lit(0.0).alias("fit_score")
-    )
-    matches = contains_matches(cand.filter(F.col("pattern").isNotNull()), titles, broadcast_limit)
-    w = Window.partitionBy("pattern").orderBy("job_id")
-    first = matches.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= top_n)
-    pos_zero = cand.join(first, "pattern").select("candidate_id", "job_id", F.lit(0.0).alias("fit_score"))
-    pool = best_pairs(positives.unionByName(open_zero).unionByName(pos_zero), "fit_score")
-    return rank_per_candidate(pool, top_n, "fit_score")
-
-
 def lower_skills(skills: Column) -> Column:
     """Lower-cased, non-null elements of a skills array (null counts as empty)."""
     arr = F.coalesce(skills, F.array().cast("array<string>"))

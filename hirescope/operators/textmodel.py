@@ -186,7 +186,9 @@ def _block_scores(cands, jobs, top_n: int):
     one matrix product gives every cosine.  Jobs are ordered by fit score
     (100 x cosine, two decimals) descending, then job id; rows tied with the
     last kept score are kept too, so the exact rounding done afterwards by
-    Spark decides the order at the boundary.
+    Spark decides the order at the boundary.  When the candidates carry a
+    ``pattern`` (a lower-cased target position), only jobs whose lower-cased
+    ``title`` contains it take part for that candidate.
     """
     import numpy as np
     import pandas as pd
@@ -211,10 +213,19 @@ def _block_scores(cands, jobs, top_n: int):
 
     sim = np.minimum(dense(cands) @ dense(jobs).T, 1.0)
     score = np.round(100.0 * sim, 2)
+    if "pattern" in cands.columns:
+        titles = [t if isinstance(t, str) else "" for t in jobs["title"]]
+        eligible = np.array(
+            [[True] * len(titles) if not isinstance(p, str) else [p in t for t in titles] for p in cands["pattern"]],
+            dtype=bool,
+        ).reshape(len(cands), len(titles))
+    else:
+        eligible = np.ones(score.shape, dtype=bool)
+    score = np.where(eligible, score, -np.inf)
     order = np.argsort(-score, axis=1, kind="stable")
     take = min(top_n, len(jobs))
     kth = score[np.arange(len(cands)), order[:, take - 1]]
-    keep = score >= (kth[:, None] - 0.011)
+    keep = eligible & (score >= (kth[:, None] - 0.011))
     rows, cols = np.nonzero(keep)
     return pd.DataFrame({
         "candidate_id": cands["candidate_id"].to_numpy(dtype=np.int64)[rows],
@@ -224,7 +235,7 @@ def _block_scores(cands, jobs, top_n: int):
 
 
 def top_jobs(candidates: DataFrame, jobs: DataFrame, model: TextModel, top_n: int = 10,
-             block_rows: int = 1024) -> DataFrame:
+             block_rows: int = 1024, by_position: bool = False) -> DataFrame:
     """(candidate_id, rank, job_id, fit_score): every candidate's ``top_n`` jobs.
 
     Ranks every job, zero-scoring ones included (fit score descending, ties
@@ -233,11 +244,20 @@ def top_jobs(candidates: DataFrame, jobs: DataFrame, model: TextModel, top_n: in
     each block pair keeps only its best ``top_n`` per candidate, and a
     per-candidate window merges the blocks.  A term shared by most jobs costs
     nothing extra here, unlike a join on the term.
+
+    With ``by_position``, a candidate whose position is set (not null, not
+    empty) only ranks jobs whose title contains it, ignoring case; the model
+    itself is still fitted on every job.  A candidate with no such job gets
+    no rows.
     """
     from hirescope.operators.blocks import cogroup_blocks
 
     cand_vec = _sparse_rows(candidate_vectors(candidates, model), candidates, "candidate_id")
     job_vec = _sparse_rows(model.weights, jobs, "job_id")
+    if by_position:
+        pattern = F.when(F.col("position").isNotNull() & (F.col("position") != ""), F.lower("position"))
+        cand_vec = cand_vec.join(candidates.select("candidate_id", pattern.alias("pattern")), "candidate_id")
+        job_vec = job_vec.join(jobs.select("job_id", F.lower("title").alias("title")), "job_id")
     partial = cogroup_blocks(
         cand_vec, job_vec, "candidate_id", "job_id",
         lambda c, j: _block_scores(c, j, top_n), "candidate_id long, job_id long, cosine double", block_rows,

@@ -103,8 +103,7 @@ def recommend_by_position(spark: SparkSession, data_dir: str, top_n: int = 10) -
     """Best jobs per candidate among titles containing the target position."""
     cands = _candidates(spark, data_dir)
     jobs = _jobs(spark, data_dir)
-    scores = TM.fit_scores(cands, TM.fit(jobs, _skills(spark, data_dir)))
-    return MT.recommend_by_position(cands, jobs, scores, top_n).select("candidate_id", "rank", "job_id", "fit_score")
+    return TM.top_jobs(cands, jobs, TM.fit(jobs, _skills(spark, data_dir)), top_n, by_position=True)
 
 
 def skill_gap(spark: SparkSession, data_dir: str, best: int = 3) -> DataFrame:

@@ -111,8 +111,7 @@ def test_recommend_fills_zero_scores(tables):
 
 def test_recommend_by_position(tables):
     jobs, skills, cands = tables
-    scores = TM.fit_scores(cands, TM.fit(jobs, skills))
-    ranked = MT.recommend_by_position(cands.filter("candidate_id = 2"), jobs, scores, top_n=10)
+    ranked = TM.top_jobs(cands.filter("candidate_id = 2"), jobs, TM.fit(jobs, skills), top_n=10, by_position=True)
     got = [(r["job_id"], r["fit_score"]) for r in ranked.orderBy("rank").collect()]
     assert got == [(1, 88.30), (2, 51.14)]
 
