@@ -179,3 +179,39 @@ def alternative_jobs(spark: SparkSession, data_dir: str, k: int = 5, top_n: int
     model = CL.fit_clusters(jobs, skills, k)
     best = MT.match_bands(cands, TM.top_jobs(cands, jobs, model.text, 1))
     return CL.alternative_jobs(model, cands, jobs, skills, best, threshold, top_n)
+
+
+# Reference SQL (DuckDB) for the text-model queries.
+def _stop_list() -> str:
+    from hirescope.functions.dictionaries import STOP_WORDS
+
+    return "[" + ", ".join(f"'{w}'" for w in STOP_WORDS) + "]"
+
+
+JOB_DOCUMENTS_SQL = """
+SELECT j.job_id, concat_ws(' ', j.title, s.skills, j.experience, j.level) AS document
+FROM job_store j LEFT JOIN (
+  SELECT job_id, string_agg(skill_name, ' ' ORDER BY skill_name) AS skills
+  FROM (SELECT DISTINCT job_id, skill_name FROM job_skill_store) GROUP BY job_id) s USING (job_id)
+"""
+
+JOB_TERMS_SQL = f"""
+SELECT job_id, unnest(list_filter(
+  string_split_regex(lower(document), '[\\t\\n\\x{{0B}}\\f\\r\\p{{Z}}\\x{{85}}]+'),
+  lambda x: length(x) >= 2 AND NOT list_contains({_stop_list()}, x))) AS term
+FROM ({JOB_DOCUMENTS_SQL})
+"""
+
+VOCABULARY_SQL = f"""
+WITH raw AS (SELECT job_id, term, count(*) AS n FROM ({JOB_TERMS_SQL}) GROUP BY job_id, term),
+     total AS (SELECT CAST(count(*) AS DOUBLE) AS n FROM job_store)
+SELECT term, CAST(sum(n) AS BIGINT) AS term_count, count(*) AS doc_count,
+       ln(1 + (SELECT n FROM total) / count(*)) AS idf
+FROM raw GROUP BY term
+HAVING sum(n) >= 2 AND count(*) / (SELECT n FROM total) <= 0.95
+"""
+
+TERM_COUNTS_SQL = f"""
+SELECT job_id, term, count(*) AS n FROM ({JOB_TERMS_SQL})
+WHERE term IN (SELECT term FROM ({VOCABULARY_SQL})) GROUP BY job_id, term
+"""

@@ -220,3 +220,65 @@ def tag_jobs(jobs: DataFrame, id_col: str = "job_id") -> DataFrame:
     """Explode the skill tags of description and requirements into pairs."""
     tags = job_skill_tags(posting_text(F.col("job_description"), F.col("requirements")))
     return jobs.select(F.col(id_col), F.explode(tags).alias("skill_name"))
+
+
+# Reference SQL (DuckDB) for the queries above.  WHITE_SPACE is the Unicode
+# white-space class that the rules trim and collapse (no-break space included).
+WHITE_SPACE = r"[\t\n\x{0B}\f\r\p{Z}\x{85}]"
+
+
+def _trimmed(col: str) -> str:
+    return f"nullif(regexp_replace({col}, '^{WHITE_SPACE}+|{WHITE_SPACE}+$', '', 'g'), '')"
+
+
+DEDUP_URL_FIRST_SQL = """
+SELECT min(ingest_seq) AS ingest_seq FROM posting_rows
+GROUP BY nullif(source, ''), coalesce(url, '')
+"""
+
+TRIMMED_ROWS_SQL = f"""
+SELECT ingest_seq, {_trimmed('title')} AS title, {_trimmed('company')} AS company, {_trimmed('url')} AS url
+FROM posting_rows
+"""
+
+DEDUP_POSTING_FIRST_SQL = f"""
+SELECT min(ingest_seq) AS ingest_seq FROM ({TRIMMED_ROWS_SQL}) GROUP BY title, company, url
+"""
+
+UPSERT_URL_LAST_SQL = f"""
+SELECT url, ingest_seq, title, company FROM ({TRIMMED_ROWS_SQL}) WHERE url IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY url ORDER BY ingest_seq DESC) = 1
+"""
+
+CLEAN_ROWS_SQL = f"""
+SELECT t.* FROM ({TRIMMED_ROWS_SQL}) t JOIN ({DEDUP_POSTING_FIRST_SQL}) k USING (ingest_seq)
+WHERE t.url IS NOT NULL
+"""
+
+ASSIGN_JOB_IDS_SQL = f"""
+WITH n AS (SELECT url, ingest_seq, row_number() OVER (ORDER BY ingest_seq) AS job_id FROM ({CLEAN_ROWS_SQL}))
+SELECT url, job_id, ingest_seq FROM n
+QUALIFY row_number() OVER (PARTITION BY url ORDER BY ingest_seq DESC) = 1
+"""
+
+COMPANY_POSTINGS_SQL = f"""
+WITH g AS (SELECT company, count(*) AS postings, count(DISTINCT url) AS links
+           FROM ({CLEAN_ROWS_SQL}) GROUP BY company)
+SELECT row_number() OVER (ORDER BY postings DESC, company ASC NULLS LAST) AS rank, company, postings, links FROM g
+"""
+
+URL_ABSOLUTIZE_SQL = """
+SELECT ingest_seq, CASE
+  WHEN url IS NULL OR url = '' OR starts_with(url, 'http') THEN url
+  WHEN source = 'sitea' THEN 'https://www.sitea.example.com' || url
+  WHEN source = 'siteb' THEN 'https://www.siteb.example.com' || CASE WHEN starts_with(url, '/') THEN url ELSE '/' || url END
+  ELSE url END AS url_abs
+FROM posting_rows
+"""
+
+TEXT_STANDARDIZE_SQL = f"""
+SELECT job_id, trim(regexp_replace(
+  regexp_replace(lower(title), '[^\\p{{L}}\\p{{N}}\\t\\n\\x{{0B}}\\f\\r\\p{{Z}}\\x{{85}}.+#/\\-]', ' ', 'g'),
+  '{WHITE_SPACE}+', ' ', 'g')) AS title_std
+FROM job_store
+"""

@@ -8,7 +8,7 @@ import os
 import duckdb
 import pytest
 
-from hirescope.plans import market
+from hirescope.plans import market, matching, postings
 
 CASES = {
     "top_skills": (market.top_skills, market.TOP_SKILLS_SQL),
@@ -25,6 +25,16 @@ CASES = {
     "skills_text": (market.skills_text, market.SKILLS_TEXT_SQL),
     "top_skills_by_location": (market.top_skills_by_location, market.TOP_SKILLS_BY_LOCATION_SQL),
     "model_strategy": (market.model_strategy, market.MODEL_STRATEGY_SQL),
+    "dedup_url_first": (postings.dedup_url_first, postings.DEDUP_URL_FIRST_SQL),
+    "dedup_posting_first": (postings.dedup_posting_first, postings.DEDUP_POSTING_FIRST_SQL),
+    "upsert_url_last": (postings.upsert_url_last, postings.UPSERT_URL_LAST_SQL),
+    "assign_job_ids": (postings.assign_job_ids, postings.ASSIGN_JOB_IDS_SQL),
+    "company_postings": (postings.company_postings, postings.COMPANY_POSTINGS_SQL),
+    "url_absolutize": (postings.url_absolutize, postings.URL_ABSOLUTIZE_SQL),
+    "text_standardize": (postings.text_standardize, postings.TEXT_STANDARDIZE_SQL),
+    "job_documents": (matching.job_documents, matching.JOB_DOCUMENTS_SQL),
+    "vocabulary": (matching.vocabulary, matching.VOCABULARY_SQL),
+    "term_counts": (matching.term_counts, matching.TERM_COUNTS_SQL),
 }
 
 
