@@ -31,31 +31,49 @@ def block_count(df: DataFrame, block_rows: int) -> int:
 
 def cogroup_blocks(left: DataFrame, right: DataFrame, left_id: str, right_id: str,
                    score: Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame], schema: str,
-                   block_rows: int = 1024) -> DataFrame:
+                   block_rows: int = 1024, group_col: str | None = None) -> DataFrame:
     """Apply ``score(left_block, right_block)`` to every pair of blocks.
 
     Each left row is sent once per right block and each right row once per
     left block (2 x blocks copies in all); each of the block pairs is one task.
+
+    With ``group_col`` (present on both sides), rows meet only rows of the
+    same group, and each group is cut into its own number of blocks from its
+    size, so a group holding a large share of the rows is spread over many
+    tasks.  The group sizes form a table with one row per group.
     """
     from hirescope.io import ship_package
 
     ship_package(left.sparkSession)
-    lb = block_count(left, block_rows)
-    rb = block_count(right, block_rows)
-    lrows = left.select(
-        F.pmod(F.xxhash64(left_id), F.lit(lb)).cast("int").alias("_lb"),
-        F.explode(F.sequence(F.lit(0), F.lit(rb - 1))).alias("_rb"), "*",
+    if group_col is None:
+        lb = F.lit(block_count(left, block_rows))
+        rb = F.lit(block_count(right, block_rows))
+        lside, rside, keys = left, right, ["_lb", "_rb"]
+    else:
+        def parts(df: DataFrame, name: str) -> DataFrame:
+            return df.groupBy(group_col).agg(
+                F.greatest(F.lit(1), F.ceil(F.count("*") / F.lit(block_rows))).cast("int").alias(name)
+            )
+
+        sizes = parts(left, "_nl").join(parts(right, "_nr"), group_col)
+        lside = left.join(sizes, group_col)
+        rside = right.join(sizes, group_col)
+        lb, rb = F.col("_nl"), F.col("_nr")
+        keys = [group_col, "_lb", "_rb"]
+    lrows = lside.select(
+        F.pmod(F.xxhash64(left_id), lb).cast("int").alias("_lb"),
+        F.explode(F.sequence(F.lit(0), rb - 1)).alias("_rb"), *[c for c in left.columns],
     )
-    rrows = right.select(
-        F.explode(F.sequence(F.lit(0), F.lit(lb - 1))).alias("_lb"),
-        F.pmod(F.xxhash64(right_id), F.lit(rb)).cast("int").alias("_rb"), "*",
+    rrows = rside.select(
+        F.explode(F.sequence(F.lit(0), lb - 1)).alias("_lb"),
+        F.pmod(F.xxhash64(right_id), rb).cast("int").alias("_rb"), *[c for c in right.columns],
     )
 
     def run(_, lpdf: pd.DataFrame, rpdf: pd.DataFrame) -> pd.DataFrame:
         return score(lpdf, rpdf)
 
     return (
-        fresh(lrows).groupBy("_lb", "_rb")
-        .cogroup(fresh(rrows).groupBy("_lb", "_rb"))
+        fresh(lrows).groupBy(*keys)
+        .cogroup(fresh(rrows).groupBy(*keys))
         .applyInPandas(run, schema)
     )

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hirescope.functions.text import tokenize
@@ -40,17 +40,20 @@ class ClusterModel:
 
 
 def fit_clusters(jobs: DataFrame, job_skills: DataFrame, k: int = 5, seed: int = 42,
-                 max_iter: int = 30, max_terms: int = 5_000_000) -> ClusterModel:
+                 max_iter: int = 30, max_terms: int = 5_000_000, folder: str | None = None) -> ClusterModel:
     """Fit the text model, then KMeans with ``k`` clusters on the job vectors.
 
     Jobs whose document has no kept term have a zero vector; they do not take
     part in the fit and are assigned to the centroid nearest the origin.
+    With ``folder`` (shared storage), the text model is stored there once.
     """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer
     from pyspark.ml.linalg import Vectors
 
     text = TM.fit(jobs, job_skills)
+    if folder is not None:
+        text = text.stored(f"{folder}/text_model")
     n_terms = text.vocab.count()
     if n_terms > max_terms:
         raise ValueError(f"vocabulary of {n_terms} terms exceeds max_terms={max_terms}")
@@ -83,33 +86,32 @@ def job_clusters(model: ClusterModel, jobs: DataFrame, job_skills: DataFrame) ->
 
 
 def alternative_jobs(model: ClusterModel, candidates: DataFrame, jobs: DataFrame, job_skills: DataFrame,
-                     best_scores: DataFrame, threshold: float = 50.0, top_n: int = 5) -> DataFrame:
+                     best_scores: DataFrame, threshold: float = 50.0, top_n: int = 5,
+                     folder: str | None = None) -> DataFrame:
     """For candidates whose best fit score is under ``threshold``: the
-    ``top_n`` jobs of their nearest cluster by cosine, ties by job id.
-
-    ``best_scores`` has (candidate_id, best_score).  Jobs of the cluster that
-    share no term with the candidate score 0 and fill the list in id order;
-    they come from the ``top_n`` smallest ids per cluster, a bounded table.
+    ``top_n`` jobs of their nearest cluster by fit score, ties by job id.
+
+    ``best_scores`` has (candidate_id, best_score).  Candidates and jobs are
+    scored block against block within each cluster only, so a candidate never
+    meets the jobs of other clusters, and a large cluster is spread over more
+    blocks.  Jobs sharing no term with the candidate score 0 and fill the
+    list in id order.  With ``folder``, the cluster assignments are stored
+    there once instead of being recomputed by each step that reads them.
     """
     low = best_scores.filter(F.col("best_score") < threshold).select("candidate_id")
     cands = candidates.join(low, "candidate_id", "left_semi")
     cand_cluster = model.assign(TM.candidate_documents(cands), "candidate_id")
     job_cluster = job_clusters(model, jobs, job_skills).select("job_id", "cluster")
-    scored = (
-        TM.cosine(TM.candidate_vectors(cands, model.text), model.text.weights)
-        .join(cand_cluster, "candidate_id")
-        .join(job_cluster, ["job_id", "cluster"])
-        .select("candidate_id", "job_id", "cluster", "cosine")
-    )
-    w_first = Window.partitionBy("cluster").orderBy("job_id")
-    first = job_cluster.withColumn("_r", F.row_number().over(w_first)).filter(F.col("_r") <= top_n)
-    zero = cand_cluster.join(first, "cluster").select(
-        "candidate_id", "job_id", "cluster", F.lit(0.0).alias("cosine")
-    )
-    pool = scored.unionByName(zero).groupBy("candidate_id", "job_id", "cluster").agg(F.max("cosine").alias("cosine"))
-    w = Window.partitionBy("candidate_id").orderBy(F.desc("cosine"), F.asc("job_id"))
-    ranked = pool.withColumn("rank", F.row_number().over(w).cast("int")).filter(F.col("rank") <= top_n)
-    return ranked.join(jobs.select("job_id", "title", "company"), "job_id", "left").select(
-        "candidate_id", "rank", "job_id", "cluster",
-        F.bround(100 * F.col("cosine"), 2).alias("fit_score"), "title", "company",
+    if folder is not None:
+        spark = jobs.sparkSession
+        cand_cluster.write.mode("overwrite").parquet(f"{folder}/candidate_clusters")
+        job_cluster.write.mode("overwrite").parquet(f"{folder}/job_clusters")
+        cand_cluster = spark.read.parquet(f"{folder}/candidate_clusters")
+        job_cluster = spark.read.parquet(f"{folder}/job_clusters")
+    ranked = TM.top_jobs(
+        cands.join(cand_cluster, "candidate_id"), jobs.join(job_cluster, "job_id"), model.text, top_n,
+        group_col="cluster",
     )
+    return ranked.join(cand_cluster, "candidate_id").join(
+        jobs.select("job_id", "title", "company"), "job_id", "left"
+    ).select("candidate_id", "rank", "job_id", "cluster", "fit_score", "title", "company")

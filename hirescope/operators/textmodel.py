@@ -85,6 +85,18 @@ class TextModel:
     vocab: DataFrame
     weights: DataFrame
 
+    def stored(self, folder: str) -> "TextModel":
+        """Write the model under ``folder`` and return it read back.
+
+        Scoring reads the vocabulary and the weights several times; stored
+        once, they are not refitted for each use, and a lost executor does
+        not send the work back to the job documents.
+        """
+        self.vocab.write.mode("overwrite").parquet(f"{folder}/vocabulary")
+        self.weights.write.mode("overwrite").parquet(f"{folder}/weights")
+        spark = self.vocab.sparkSession
+        return TextModel(spark.read.parquet(f"{folder}/vocabulary"), spark.read.parquet(f"{folder}/weights"))
+
 
 def fit(jobs: DataFrame, job_skills: DataFrame) -> TextModel:
     """Fit the model over every stored job (jobs without terms count in N)."""
@@ -161,10 +173,11 @@ def fit_scores(candidates: DataFrame, model: TextModel) -> DataFrame:
     ).filter(F.col("fit_score") > 0)
 
 
-def _sparse_rows(weights: DataFrame, ids: DataFrame, id_col: str) -> DataFrame:
-    """(id, terms, units): each vector's terms and unit weights as arrays.
+def _sparse_rows(weights: DataFrame, ids: DataFrame, id_col: str, keep: list[str] | None = None) -> DataFrame:
+    """(id, terms, units, *keep): each vector's terms and unit weights as arrays.
 
-    Every id of ``ids`` appears, with empty arrays when it has no kept term.
+    Every id of ``ids`` appears, with empty arrays when it has no kept term;
+    the ``keep`` columns of ``ids`` are carried along.
     """
     unit = unit_vectors(weights, id_col)
     packed = unit.groupBy(id_col).agg(
@@ -172,10 +185,12 @@ def _sparse_rows(weights: DataFrame, ids: DataFrame, id_col: str) -> DataFrame:
     )
     empty_terms = F.array().cast("array<string>")
     empty_units = F.array().cast("array<double>")
-    return ids.select(id_col).join(packed, id_col, "left").select(
+    keep = keep or []
+    return ids.select(id_col, *keep).join(packed, id_col, "left").select(
         id_col,
         F.coalesce(F.col("_v.term"), empty_terms).alias("terms"),
         F.coalesce(F.col("_v.unit"), empty_units).alias("units"),
+        *keep,
     )
 
 
@@ -235,7 +250,7 @@ def _block_scores(cands, jobs, top_n: int):
 
 
 def top_jobs(candidates: DataFrame, jobs: DataFrame, model: TextModel, top_n: int = 10,
-             block_rows: int = 1024, by_position: bool = False) -> DataFrame:
+             block_rows: int = 1024, by_position: bool = False, group_col: str | None = None) -> DataFrame:
     """(candidate_id, rank, job_id, fit_score): every candidate's ``top_n`` jobs.
 
     Ranks every job, zero-scoring ones included (fit score descending, ties
@@ -249,11 +264,15 @@ def top_jobs(candidates: DataFrame, jobs: DataFrame, model: TextModel, top_n: in
     empty) only ranks jobs whose title contains it, ignoring case; the model
     itself is still fitted on every job.  A candidate with no such job gets
     no rows.
+
+    With ``group_col`` (a column of both tables, such as a job cluster), a
+    candidate only ranks the jobs of its own group.
     """
     from hirescope.operators.blocks import cogroup_blocks
 
-    cand_vec = _sparse_rows(candidate_vectors(candidates, model), candidates, "candidate_id")
-    job_vec = _sparse_rows(model.weights, jobs, "job_id")
+    keep = [group_col] if group_col else []
+    cand_vec = _sparse_rows(candidate_vectors(candidates, model), candidates, "candidate_id", keep)
+    job_vec = _sparse_rows(model.weights, jobs, "job_id", keep)
     if by_position:
         pattern = F.when(F.col("position").isNotNull() & (F.col("position") != ""), F.lower("position"))
         cand_vec = cand_vec.join(candidates.select("candidate_id", pattern.alias("pattern")), "candidate_id")
@@ -261,6 +280,7 @@ def top_jobs(candidates: DataFrame, jobs: DataFrame, model: TextModel, top_n: in
     partial = cogroup_blocks(
         cand_vec, job_vec, "candidate_id", "job_id",
         lambda c, j: _block_scores(c, j, top_n), "candidate_id long, job_id long, cosine double", block_rows,
+        group_col,
     )
     scored = partial.select("candidate_id", "job_id", F.bround(100 * F.col("cosine"), 2).alias("fit_score"))
     w = Window.partitionBy("candidate_id").orderBy(F.desc("fit_score"), F.asc("job_id"))

@@ -27,6 +27,11 @@ def model(spark: SparkSession, data_dir: str) -> TM.TextModel:
     return TM.fit(_jobs(spark, data_dir), _skills(spark, data_dir))
 
 
+def stored_model(spark: SparkSession, data_dir: str) -> TM.TextModel:
+    """The fitted model, written once to this run's work folder."""
+    return model(spark, data_dir).stored(run_dir(spark, "text_model"))
+
+
 def job_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stored job's text document: title, skills, experience and level."""
     return TM.job_documents(_jobs(spark, data_dir), _skills(spark, data_dir))
@@ -86,7 +91,7 @@ def ranked_matches(spark: SparkSession, data_dir: str, top_n: int = 10) -> DataF
     scored block against block without listing every pair."""
     cands = _candidates(spark, data_dir)
     jobs = _jobs(spark, data_dir)
-    return TM.top_jobs(cands, jobs, TM.fit(jobs, _skills(spark, data_dir)), top_n)
+    return TM.top_jobs(cands, jobs, stored_model(spark, data_dir), top_n)
 
 
 def recommend(spark: SparkSession, data_dir: str, top_n: int = 10) -> DataFrame:
@@ -103,7 +108,7 @@ def recommend_by_position(spark: SparkSession, data_dir: str, top_n: int = 10) -
     """Best jobs per candidate among titles containing the target position."""
     cands = _candidates(spark, data_dir)
     jobs = _jobs(spark, data_dir)
-    return TM.top_jobs(cands, jobs, TM.fit(jobs, _skills(spark, data_dir)), top_n, by_position=True)
+    return TM.top_jobs(cands, jobs, stored_model(spark, data_dir), top_n, by_position=True)
 
 
 def skill_gap(spark: SparkSession, data_dir: str, best: int = 3) -> DataFrame:
@@ -130,7 +135,7 @@ def top_companies(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
     """First ``n`` distinct companies in each candidate's full ranking."""
     cands = _candidates(spark, data_dir)
     jobs = _jobs(spark, data_dir)
-    scores = TM.fit_scores(cands, TM.fit(jobs, _skills(spark, data_dir)))
+    scores = TM.fit_scores(cands, stored_model(spark, data_dir))
     return MT.top_companies(cands, jobs, scores, n)
 
 
@@ -176,9 +181,10 @@ def alternative_jobs(spark: SparkSession, data_dir: str, k: int = 5, top_n: int
     from hirescope.operators import clusters as CL
 
     cands, jobs, skills = _candidates(spark, data_dir), _jobs(spark, data_dir), _skills(spark, data_dir)
-    model = CL.fit_clusters(jobs, skills, k)
+    folder = run_dir(spark, "alternative_jobs")
+    model = CL.fit_clusters(jobs, skills, k, folder=folder)
     best = MT.match_bands(cands, TM.top_jobs(cands, jobs, model.text, 1))
-    return CL.alternative_jobs(model, cands, jobs, skills, best, threshold, top_n)
+    return CL.alternative_jobs(model, cands, jobs, skills, best, threshold, top_n, folder=folder)
 
 
 # Reference SQL (DuckDB) for the text-model queries.
