@@ -67,16 +67,15 @@ def title_case(col: Column) -> Column:
 
     ``'bà rịa-vũng tàu'`` gives ``'Bà Rịa-Vũng Tàu'``.
     """
-    chars = F.split(col, "")
+    def cased(chars: Column) -> Column:
+        def one(ch: Column, i: Column) -> Column:
+            prev = F.get(chars, i - 1)
+            after_letter = F.coalesce(prev.rlike(r"^\p{L}$"), F.lit(False))
+            return F.when(after_letter, F.lower(ch)).otherwise(F.upper(ch))
 
-    def one(ch: Column, i: Column) -> Column:
-        prev = F.get(chars, i - 1)
-        after_letter = F.coalesce(prev.rlike(r"^\p{L}$"), F.lit(False))
-        return F.when(after_letter, F.lower(ch)).otherwise(F.upper(ch))
+        return F.array_join(F.transform(chars, one), "")
 
-    return F.when(col.isNull(), F.lit(None).cast("string")).otherwise(
-        F.array_join(F.transform(chars, one), "")
-    )
+    return F.when(col.isNull(), F.lit(None).cast("string")).otherwise(let(F.split(col, ""), cased))
 
 
 def python_title(text: str) -> str:

@@ -179,7 +179,8 @@ def listing_cards(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 out["age"].append(_clean(age.text()) if age is not None else "")
                 out["tags"].append([_clean(n.text()) for n in tag_nodes])
                 out["tag_titles"].append([n.attrs.get("title") or "" for n in tag_nodes])
-        yield pd.DataFrame(out, columns=cols)
+        if out[cols[0]]:
+            yield pd.DataFrame(out, columns=cols)
 
 
 HEADING_TAGS = ["h2", "h3", "h4", "strong", "b"]
@@ -222,7 +223,8 @@ def detail_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             out["page_text"].append(text)
             out["container"].append(container)
             out["blocks"].append(blocks)
-        yield pd.DataFrame(out, columns=cols)
+        if out[cols[0]]:
+            yield pd.DataFrame(out, columns=cols)
 
 
 CARD_SCHEMA = (

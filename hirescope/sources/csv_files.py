@@ -65,7 +65,8 @@ def _split_records(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                     n += 1
             except csv.Error:
                 continue
-        yield pd.DataFrame({"path": paths, "record_no": numbers, "fields": fields})
+        if paths:
+            yield pd.DataFrame({"path": paths, "record_no": numbers, "fields": fields})
 
 
 def csv_records(files: DataFrame) -> DataFrame:
