@@ -1,10 +1,11 @@
-"""Ranking jobs for whole tables of candidates, and the skill-gap reports.
-
-Scores are sparse: only pairs that share a term (cosine) or a skill (overlap)
-are computed.  Zero-scoring jobs still take part in the rankings; instead of
-materialising every candidate x job pair, each candidate receives the few
-smallest-id jobs that could fill its list (at most ``top_n`` per candidate),
-taken from small tables whose size is bounded by ``top_n``.
+"""Rankings, skill gaps and report formats for whole tables of candidates.
+
+The overlap ranking is scored block against block (every job takes part,
+and a skill held by most jobs costs nothing extra); the TF-IDF rankings live
+with the text model.  :func:`recommend` ranks an already listed table of
+positive scores: zero-scoring jobs enter it from a table of the ``top_n``
+smallest job ids, so no candidate x job product is formed.  The gap and
+report operators work on ranked rows, a bounded number per candidate.
 """
 
 from __future__ import annotations
@@ -254,58 +255,3 @@ def result_page(report: DataFrame, search: str = "", sort_by: str = "rank", asce
         out = out.filter(cond)
     order = F.col(sort_by).asc_nulls_last() if ascending else F.col(sort_by).desc_nulls_last()
     return out.orderBy(order, F.col("rank").asc()).offset((page - 1) * size).limit(size)
-
-
-def top_companies(candidates: DataFrame, jobs: DataFrame, scores: DataFrame, n: int = 5) -> DataFrame:
-    """The first ``n`` distinct companies in each candidate's full ranking.
-
-    The ranking covers every job (positive scores first, then zero-scoring
-    jobs by id).  A company's place is the best rank of its jobs.  Companies
-    with a positive job are ranked from the sparse scores; the others can only
-    be the 2n companies whose smallest job id comes first, and their rank is
-    computed from counts, so no candidate x job product is formed.
-    """
-    comp = jobs.select("job_id", "company").filter(F.col("company").isNotNull())
-    pos = scores.filter(F.col("fit_score") > 0).select("candidate_id", "job_id", "fit_score")
-    # companies with a positive job
-    per_comp = pos.join(comp, "job_id").groupBy("candidate_id", "company").agg(
-        F.max(F.struct(F.col("fit_score").alias("s"), (-F.col("job_id")).alias("nj"))).alias("best")
-    )
-    wc = Window.partitionBy("candidate_id").orderBy(F.desc("best"))
-    chosen = per_comp.withColumn("_r", F.row_number().over(wc)).filter(F.col("_r") <= n).select(
-        "candidate_id", "company", F.col("best.s").alias("s"), (-F.col("best.nj")).alias("j")
-    )
-    better = chosen.alias("c").join(pos.alias("p"), "candidate_id").filter(
-        (F.col("p.fit_score") > F.col("c.s")) | ((F.col("p.fit_score") == F.col("c.s")) & (F.col("p.job_id") < F.col("c.j")))
-    ).groupBy("candidate_id", "company").agg(F.count("*").alias("ahead"))
-    pos_rows = chosen.join(better, ["candidate_id", "company"], "left").select(
-        "candidate_id", "company", (F.coalesce("ahead", F.lit(0)) + 1).cast("long").alias("best_rank"),
-        F.col("s").alias("best_score"),
-    )
-    # companies reached only through zero-scoring jobs
-    first = comp.groupBy("company").agg(F.min("job_id").alias("m")).orderBy("m", "company").limit(2 * n)
-    below = jobs.select("job_id").join(F.broadcast(first), F.col("job_id") < F.col("m")).groupBy("company").count()
-    heads = first.join(below, "company", "left").select(
-        "company", "m", F.coalesce("count", F.lit(0)).alias("below")
-    )
-    head_arr = heads.agg(F.collect_list(F.struct("company", "m", "below"))).scalar()
-    n_pos = pos.groupBy("candidate_id").agg(F.count("*").alias("p"))
-    pos_comp = pos.join(comp, "job_id").select("candidate_id", "company").distinct()
-    zc = (
-        candidates.select("candidate_id", F.explode(head_arr).alias("h"))
-        .select("candidate_id", "h.company", "h.m", "h.below")
-        .join(pos_comp, ["candidate_id", "company"], "left_anti")
-    )
-    pos_below = zc.alias("z").join(pos.alias("p"), "candidate_id").filter(F.col("p.job_id") < F.col("z.m")).groupBy(
-        "candidate_id", "company"
-    ).agg(F.count("*").alias("pb"))
-    zero_rows = zc.join(pos_below, ["candidate_id", "company"], "left").join(n_pos, "candidate_id", "left").select(
-        "candidate_id", "company",
-        (F.coalesce("p", F.lit(0)) + 1 + F.col("below") - F.coalesce("pb", F.lit(0))).cast("long").alias("best_rank"),
-        F.lit(0.0).alias("best_score"),
-    )
-    both = pos_rows.unionByName(zero_rows)
-    w = Window.partitionBy("candidate_id").orderBy("best_rank")
-    return both.withColumn("position", F.row_number().over(w).cast("int")).filter(F.col("position") <= n).select(
-        "candidate_id", "position", "company", "best_rank", "best_score"
-    )

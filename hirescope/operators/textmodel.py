@@ -289,3 +289,128 @@ def top_jobs(candidates: DataFrame, jobs: DataFrame, model: TextModel, top_n: in
         .filter(F.col("rank") <= top_n)
         .select("candidate_id", "rank", "job_id", "fit_score")
     )
+
+
+def _block_matrices(cands, jobs):
+    """Dense unit-weight matrices of a candidate block and a job block over
+    the terms the jobs use; jobs are sorted by id."""
+    import numpy as np
+
+    jobs = jobs.sort_values("job_id", kind="stable")
+    vocab = {}
+    for terms in jobs["terms"]:
+        for t in terms:
+            vocab.setdefault(t, len(vocab))
+
+    def dense(df):
+        m = np.zeros((len(df), max(len(vocab), 1)))
+        for i, (terms, units) in enumerate(zip(df["terms"], df["units"])):
+            for t, u in zip(terms, units):
+                k = vocab.get(t)
+                if k is not None:
+                    m[i, k] = u
+        return m
+
+    sim = np.minimum(dense(cands) @ dense(jobs).T, 1.0)
+    return jobs, sim
+
+
+def _company_heads(cands, jobs, n: int):
+    """Per candidate, the best job of each of the block's first ``n`` companies
+    (order: fit score descending, then job id), plus companies tied with the
+    last one at the boundary."""
+    import numpy as np
+    import pandas as pd
+
+    cols = {"candidate_id": "int64", "company": "object", "job_id": "int64", "cosine": "float64",
+            "approx": "float64"}
+    if cands.empty or jobs.empty:
+        return pd.DataFrame({k: pd.Series([], dtype=v) for k, v in cols.items()})
+    jobs, sim = _block_matrices(cands, jobs)
+    score = np.round(100.0 * sim, 2)
+    names = jobs["company"].to_numpy(dtype=object)
+    codes = np.array([-1 if not isinstance(c, str) else 0 for c in names])
+    uniq = {}
+    for i, c in enumerate(names):
+        if isinstance(c, str):
+            codes[i] = uniq.setdefault(c, len(uniq))
+    jid = jobs["job_id"].to_numpy(dtype=np.int64)
+    cid = cands["candidate_id"].to_numpy(dtype=np.int64)
+    out = {k: [] for k in cols}
+    order = np.argsort(-score, axis=1, kind="stable")
+    for r in range(len(cid)):
+        ranked = codes[order[r]]
+        present, first = np.unique(ranked, return_index=True)
+        first = np.sort(first[present >= 0])
+        if len(first) == 0:
+            continue
+        cut = score[r, order[r][first[min(n, len(first)) - 1]]] - 0.011
+        for p in first:
+            j = order[r][p]
+            if p > first[min(n, len(first)) - 1] and score[r, j] < cut:
+                break
+            out["candidate_id"].append(cid[r])
+            out["company"].append(names[j])
+            out["job_id"].append(jid[j])
+            out["cosine"].append(sim[r, j])
+            out["approx"].append(score[r, j])
+    return pd.DataFrame(out).astype(cols)
+
+
+def _jobs_ahead(cands, jobs):
+    """Per candidate and head: the block's jobs ranked before the head's job."""
+    import numpy as np
+    import pandas as pd
+
+    cols = {"candidate_id": "int64", "company": "object", "ahead": "int64"}
+    if cands.empty or jobs.empty:
+        return pd.DataFrame({k: pd.Series([], dtype=v) for k, v in cols.items()})
+    jobs, sim = _block_matrices(cands, jobs)
+    score = np.round(100.0 * sim, 2)
+    jid = jobs["job_id"].to_numpy(dtype=np.int64)
+    out = {k: [] for k in cols}
+    for r, (c, heads) in enumerate(zip(cands["candidate_id"], cands["heads"])):
+        for h in heads:
+            ahead = (score[r] > h["approx"]) | ((score[r] == h["approx"]) & (jid < h["job_id"]))
+            out["candidate_id"].append(int(c))
+            out["company"].append(h["company"])
+            out["ahead"].append(int(ahead.sum()))
+    return pd.DataFrame(out).astype(cols)
+
+
+def top_companies(candidates: DataFrame, jobs: DataFrame, model: TextModel, n: int = 5,
+                  block_rows: int = 1024) -> DataFrame:
+    """(candidate_id, position, company, best_rank, best_score): the first
+    ``n`` distinct companies in each candidate's ranking over every job.
+
+    A company's place is the rank of its best job (fit score descending, then
+    job id, zero-scoring jobs included).  Two block passes, never listing
+    candidate x job pairs: the first keeps, per block, each candidate's first
+    ``n`` companies with their best job, and a per-candidate window picks the
+    overall first ``n``; the second counts, block by block, the jobs ranked
+    before each chosen job, which gives its absolute rank.
+    """
+    from hirescope.operators.blocks import cogroup_blocks
+
+    cand_vec = _sparse_rows(candidate_vectors(candidates, model), candidates, "candidate_id")
+    job_vec = _sparse_rows(model.weights, jobs, "job_id").join(jobs.select("job_id", "company"), "job_id")
+    heads = cogroup_blocks(
+        cand_vec, job_vec, "candidate_id", "job_id", lambda c, j: _company_heads(c, j, n),
+        "candidate_id long, company string, job_id long, cosine double, approx double", block_rows,
+    )
+    per_company = heads.groupBy("candidate_id", "company").agg(
+        F.min(F.struct((-F.col("approx")).alias("neg"), "job_id", "cosine", "approx")).alias("h")
+    ).select("candidate_id", "company", "h.job_id", "h.cosine", "h.approx")
+    w = Window.partitionBy("candidate_id").orderBy(F.desc("approx"), F.asc("job_id"))
+    chosen = per_company.withColumn("position", F.row_number().over(w).cast("int")).filter(F.col("position") <= n)
+    packed = chosen.groupBy("candidate_id").agg(
+        F.collect_list(F.struct("company", "job_id", "approx")).alias("heads")
+    )
+    ahead = cogroup_blocks(
+        cand_vec.join(packed, "candidate_id"), job_vec.select("job_id", "terms", "units"),
+        "candidate_id", "job_id", _jobs_ahead, "candidate_id long, company string, ahead long", block_rows,
+    ).groupBy("candidate_id", "company").agg(F.sum("ahead").alias("ahead"))
+    return chosen.join(ahead, ["candidate_id", "company"]).select(
+        "candidate_id", "position", "company", (F.col("ahead") + 1).cast("long").alias("best_rank"),
+        F.bround(100 * F.col("cosine"), 2).alias("best_score"),
+    )

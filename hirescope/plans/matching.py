@@ -135,8 +135,7 @@ def top_companies(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
     """First ``n`` distinct companies in each candidate's full ranking."""
     cands = _candidates(spark, data_dir)
     jobs = _jobs(spark, data_dir)
-    scores = TM.fit_scores(cands, stored_model(spark, data_dir))
-    return MT.top_companies(cands, jobs, scores, n)
+    return TM.top_companies(cands, jobs, stored_model(spark, data_dir), n)
 
 
 def match_bands(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -163,3 +163,23 @@ def test_salted_cosine_equals_plain(tables):
     salted = {(r[0], r[1]): r[2] for r in TM.cosine(cv, m.weights, rows_per_split=1).collect()}
     assert plain.keys() == salted.keys()
     assert all(abs(plain[k] - salted[k]) < 1e-12 for k in plain)
+
+
+def test_top_companies_against_full_ranking(spark, tables):
+    jobs, skills, cands = tables
+    # same jobs, but companies repeat and one is missing
+    companies = {1: "X", 2: "X", 3: None, 4: "Y", 5: "Z", 6: "W"}
+    jobs2 = jobs.drop("company").join(
+        spark.createDataFrame(list(companies.items()), "job_id long, company string"), "job_id")
+    model = TM.fit(jobs2, skills)
+    full = MT.recommend(cands, jobs2, TM.fit_scores(cands, model), top_n=100).collect()
+    want = {}
+    for r in sorted(full, key=lambda r: (r["candidate_id"], r["rank"])):
+        lst = want.setdefault(r["candidate_id"], [])
+        comp = companies[r["job_id"]]
+        if comp is not None and comp not in [c for c, _, _ in lst] and len(lst) < 3:
+            lst.append((comp, r["rank"], r["fit_score"]))
+    got = {}
+    for r in TM.top_companies(cands, jobs2, model, n=3, block_rows=2).orderBy("candidate_id", "position").collect():
+        got.setdefault(r["candidate_id"], []).append((r["company"], r["best_rank"], r["best_score"]))
+    assert got == want
