@@ -183,3 +183,70 @@ def test_top_companies_against_full_ranking(spark, tables):
     for r in TM.top_companies(cands, jobs2, model, n=3, block_rows=2).orderBy("candidate_id", "position").collect():
         got.setdefault(r["candidate_id"], []).append((r["company"], r["best_rank"], r["best_score"]))
     assert got == want
+
+
+def test_recommend_on_odd_table_matches_dense_model(spark, odd):
+    """The whole recommend query on the odd table against a dense numpy model."""
+    import os
+    import re
+    from decimal import ROUND_HALF_EVEN, Decimal
+
+    import pandas as pd
+
+    from hirescope.plans import matching as PM
+
+    def nn(v):
+        return None if v is None or (isinstance(v, float) and math.isnan(v)) else v
+
+    def toks(t):
+        return [w for w in re.split(r"\s+", (t or "").lower()) if len(w) >= 2 and w not in STOP_WORDS]
+
+    def r2(x):
+        return float(Decimal(repr(float(x))).quantize(Decimal("0.01"), rounding=ROUND_HALF_EVEN))
+
+    js = pd.read_parquet(os.path.join(odd, "job_store.parquet")).sort_values("job_id")
+    sk = pd.read_parquet(os.path.join(odd, "job_skill_store.parquet"))
+    cands = pd.read_parquet(os.path.join(odd, "candidates.parquet"))
+    skills_by = sk.groupby("job_id")["skill_name"].apply(lambda s: sorted(set(s))).to_dict()
+    docs = {}
+    for r in js.itertuples():
+        parts = [nn(r.title), " ".join(skills_by[r.job_id]) if r.job_id in skills_by else None,
+                 nn(r.experience), nn(r.level)]
+        docs[r.job_id] = " ".join(p for p in parts if p is not None)
+    n = len(docs)
+    total, df = {}, {}
+    for t in docs.values():
+        for w in toks(t):
+            total[w] = total.get(w, 0) + 1
+        for w in set(toks(t)):
+            df[w] = df.get(w, 0) + 1
+    vocab = {w: i for i, w in enumerate(sorted(w for w in total if total[w] >= 2 and df[w] / n <= 0.95))}
+    idf = np.zeros(len(vocab))
+    for w, i in vocab.items():
+        idf[i] = math.log(1 + n / df[w])
+
+    def vec(t):
+        v = np.zeros(len(vocab))
+        for w in toks(t):
+            if w in vocab:
+                v[vocab[w]] += 1
+        return v * idf
+
+    jids = list(docs)
+    jm = np.stack([vec(docs[j]) for j in jids])
+    jn = np.linalg.norm(jm, axis=1)
+    want = {}
+    for c in cands.itertuples():
+        parts = ([c.position] if nn(c.position) not in (None, "") else [])
+        parts += [] if c.skills is None else [x for x in c.skills if x is not None]
+        parts += [c.experience] if nn(c.experience) is not None else []
+        v = vec(" ".join(parts))
+        den = jn * np.linalg.norm(v)
+        cos = np.where(den > 0, (jm @ v) / np.where(den > 0, den, 1), 0.0)
+        fs = [r2(100 * min(x, 1.0)) for x in cos]
+        order = sorted(range(len(jids)), key=lambda i: (-fs[i], jids[i]))[:10]
+        want[c.candidate_id] = [(jids[i], fs[i]) for i in order]
+    got = {}
+    for r in PM.recommend(spark, odd).orderBy("candidate_id", "rank").collect():
+        got.setdefault(r["candidate_id"], []).append((r["job_id"], r["fit_score"]))
+    assert got == want
