@@ -42,10 +42,12 @@ def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python workers (once per application).
 
     Steps that run Python on executors (``mapInPandas``, ``applyInPandas``)
-    unpickle functions of this package by reference, so the package is zipped
-    and handed to ``SparkContext.addPyFile``, which distributes it with the
-    job like any other dependency.
+    unpickle functions of this package by reference.  The package is zipped
+    in memory, written to the shared work folder (see :func:`work_dir`) and
+    handed to ``SparkContext.addPyFile``, which distributes it with the job
+    like any other dependency.
     """
+    import io
     import zipfile
 
     sc = spark.sparkContext
@@ -54,12 +56,21 @@ def ship_package(spark: SparkSession) -> None:
         return
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
     root = os.path.dirname(pkg_dir)
-    out = os.path.join(tempfile.mkdtemp(prefix="hirescope-code-"), "hirescope.zip")
-    with zipfile.ZipFile(out, "w", zipfile.ZIP_DEFLATED) as zf:
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
         for base, _, names in os.walk(pkg_dir):
             for name in names:
                 if name.endswith(".py") or name.endswith(".sql"):
                     full = os.path.join(base, name)
                     zf.write(full, os.path.relpath(full, root))
-    sc.addPyFile(out)
+    target = f"{work_dir(spark)}/code/{uuid.uuid4().hex}/hirescope.zip"
+    jvm = sc._jvm
+    path = jvm.org.apache.hadoop.fs.Path(target)
+    fs = path.getFileSystem(sc._jsc.hadoopConfiguration())
+    out = fs.create(path, True)
+    try:
+        out.write(bytearray(buf.getvalue()))
+    finally:
+        out.close()
+    sc.addPyFile(target)
     _SHIPPED.add(app)
