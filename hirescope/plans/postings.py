@@ -282,3 +282,31 @@ SELECT job_id, trim(regexp_replace(
   '{WHITE_SPACE}+', ' ', 'g')) AS title_std
 FROM job_store
 """
+
+
+def skill_demand_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Postings per skill and posting month, with the skill's share of the month.
+
+    Postings are the cleaned rows (first per trimmed title, company and url,
+    with a url); the month is that of the posting date read from the date
+    text, and skills are the dictionary tags of description and
+    requirements.  Rows without a posting date are left out.  ``share`` is
+    postings with the skill / all cleaned postings of the month, to four
+    decimals, so rising and falling skills can be compared across months.
+    """
+    rows = _rows(spark, data_dir).select(
+        "ingest_seq", *dedup.KEY_COLUMNS, "job_description", "requirements", "job_date_str", "scraped_at"
+    )
+    kept = dedup.clean_postings(rows)
+    dated = kept.select(
+        "ingest_seq",
+        F.trunc(F.to_date(posted_at(kept)), "month").alias("month"),
+        job_skill_tags(posting_text(F.col("job_description"), F.col("requirements"))).alias("tags"),
+    ).filter(F.col("month").isNotNull())
+    per_month = dated.groupBy("month").agg(F.count("*").alias("month_postings"))
+    counts = dated.select("month", F.explode("tags").alias("skill_name")).groupBy("month", "skill_name").agg(
+        F.count("*").alias("postings")
+    )
+    return counts.join(per_month, "month").select(
+        "month", "skill_name", "postings", F.bround(F.col("postings") / F.col("month_postings"), 4).alias("share")
+    )

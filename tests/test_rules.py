@@ -107,3 +107,27 @@ def test_salary_range(spark):
         (15.0, 30.0, False), (40.0, None, False), (None, None, True), (25.0, 50.0, False),
         (None, None, False), (None, 25.0, False),
     ]
+
+
+def test_skill_demand_by_month(spark, tmp_path):
+    from hirescope.plans import postings as PQ
+
+    # made-up postings: two in March (one repeated), one in April, one undated
+    rows = [
+        (1, "f", 1, "Dev", "Co", "", "", "u1", "sitea", "2026-03-20 10:00:00", "Python and SQL", None, None, None, None, "2 ngày trước"),
+        (2, "f", 2, "Dev", "Co", "", "", "u1", "sitea", "2026-03-21 10:00:00", "Java", None, None, None, None, "1 ngày trước"),
+        (3, "f", 3, "Ops", "Co", "", "", "u3", "sitea", "2026-03-05 10:00:00", "Linux, SQL", None, None, None, None, "5/3/2026"),
+        (4, "f", 4, "QA", "Co", "", "", "u4", "sitea", "2026-04-02 10:00:00", "QA python", None, None, None, None, ""),
+        (5, "f", 5, "BA", "Co", "", "", "u5", "sitea", "not a time", "SQL", None, None, None, None, "1 ngày trước"),
+    ]
+    schema = ("ingest_seq long, file_name string, row_no long, title string, company string, salary string, "
+              "location string, url string, source string, scraped_at string, job_description string, "
+              "requirements string, benefits string, level string, experience string, job_date_str string")
+    folder = str(tmp_path)
+    spark.createDataFrame(rows, schema).write.parquet(f"{folder}/posting_rows.parquet")
+    got = {(str(r["month"]), r["skill_name"]): (r["postings"], r["share"])
+           for r in PQ.skill_demand_by_month(spark, folder).collect()}
+    assert got == {
+        ("2026-03-01", "python"): (1, 0.5), ("2026-03-01", "sql"): (2, 1.0), ("2026-03-01", "linux"): (1, 0.5),
+        ("2026-04-01", "python"): (1, 1.0), ("2026-04-01", "qa"): (1, 1.0),
+    }
