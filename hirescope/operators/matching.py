@@ -51,6 +51,15 @@ def recommend(candidates: DataFrame, jobs: DataFrame, scores: DataFrame, top_n:
     return rank_per_candidate(pool, top_n, "fit_score")
 
 
+def job_lookup(table: DataFrame, ids: DataFrame, id_col: str = "job_id") -> DataFrame:
+    """Rows of ``table`` (stored jobs or job-skill pairs) whose id is in ``ids``.
+
+    One semi-join for any number of ids, instead of one query per id; the
+    join strategy is left to Spark, which broadcasts ``ids`` when it is small.
+    """
+    return table.join(ids.select(id_col).distinct(), id_col, "left_semi")
+
+
 def lower_skills(skills: Column) -> Column:
     """Lower-cased, non-null elements of a skills array (null counts as empty)."""
     arr = F.coalesce(skills, F.array().cast("array<string>"))
@@ -65,9 +74,8 @@ def skill_gap(ranked: DataFrame, candidates: DataFrame, jobs: DataFrame, job_ski
     required; missing: required skills the candidate lacks, ascending;
     match_pct: 100 x matching / required to one decimal (null without skills).
     """
-    needed = ranked.select("job_id").distinct()
     required = (
-        job_skills.join(needed, "job_id", "left_semi")
+        job_lookup(job_skills, ranked)
         .groupBy("job_id").agg(F.sort_array(F.collect_set(F.lower("skill_name"))).alias("required"))
     )
     base = (

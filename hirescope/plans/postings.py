@@ -174,17 +174,25 @@ def salary_ranges(spark: SparkSession, data_dir: str, usd_rate: float = 25000.0)
                        s["salary_max"].alias("salary_max"), s["negotiable"].alias("negotiable"))
 
 
-def salary_stats(spark: SparkSession, data_dir: str, usd_rate: float = 25000.0) -> DataFrame:
-    """Count, mean and quartiles of salary midpoints per normalised city."""
-    rows = _rows(spark, data_dir).select("ingest_seq", *dedup.KEY_COLUMNS, "salary", "location")
+def salary_points(rows: DataFrame, usd_rate: float = 25000.0) -> DataFrame:
+    """(city, experience_level, mid) for every cleaned posting with a salary.
+
+    Cleaned postings are the first row per trimmed (title, company, url) with
+    a url; ``mid`` is the midpoint of the parsed range, or its one bound.
+    """
     kept = dedup.clean_postings(rows)
     s = P.salary_range(F.col("salary"), usd_rate)
     lo, hi = s["salary_min"].cast("double"), s["salary_max"].cast("double")
     mid = F.when(lo.isNotNull() & hi.isNotNull(), (lo + hi) / 2).otherwise(F.coalesce(lo, hi))
-    points = kept.select(P.city_normalize(F.col("location")).alias("city"), mid.alias("mid")).filter(
-        F.col("city").isNotNull() & F.col("mid").isNotNull()
-    )
-    return points.groupBy("city").agg(
+    return kept.select(
+        P.city_normalize(F.col("location")).alias("city"),
+        P.experience_classify(F.col("experience")).alias("experience_level"),
+        mid.alias("mid"),
+    ).filter(F.col("mid").isNotNull())
+
+
+def _salary_summary(points: DataFrame, key: str) -> DataFrame:
+    return points.filter(F.col(key).isNotNull()).groupBy(key).agg(
         F.count("*").alias("n"),
         F.round(F.avg("mid"), 3).alias("mean"),
         F.round(F.percentile("mid", 0.25), 3).alias("p25"),
@@ -193,6 +201,22 @@ def salary_stats(spark: SparkSession, data_dir: str, usd_rate: float = 25000.0)
     )
 
 
+def salary_stats(spark: SparkSession, data_dir: str, usd_rate: float = 25000.0) -> DataFrame:
+    """Count, mean and quartiles of salary midpoints per normalised city."""
+    rows = _rows(spark, data_dir).select("ingest_seq", *dedup.KEY_COLUMNS, "salary", "location", "experience")
+    return _salary_summary(salary_points(rows, usd_rate), "city")
+
+
+def salary_by_experience(spark: SparkSession, data_dir: str, usd_rate: float = 25000.0) -> DataFrame:
+    """Count, mean and quartiles of salary midpoints per experience class.
+
+    The class is Fresher, Junior, Mid or Senior read from the posting's
+    experience text; postings whose text gives no class are left out.
+    """
+    rows = _rows(spark, data_dir).select("ingest_seq", *dedup.KEY_COLUMNS, "salary", "location", "experience")
+    return _salary_summary(salary_points(rows, usd_rate), "experience_level")
+
+
 def company_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Companies ranked by their number of cleaned postings."""
     rows = _rows(spark, data_dir).select("ingest_seq", *dedup.KEY_COLUMNS)

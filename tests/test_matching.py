@@ -250,3 +250,11 @@ def test_recommend_on_odd_table_matches_dense_model(spark, odd):
     for r in PM.recommend(spark, odd).orderBy("candidate_id", "rank").collect():
         got.setdefault(r["candidate_id"], []).append((r["job_id"], r["fit_score"]))
     assert got == want
+
+
+def test_job_lookup(tables, spark):
+    jobs, skills, _ = tables
+    ids = spark.createDataFrame([(1,), (1,), (6,), (99,)], "job_id long")
+    assert sorted(r["job_id"] for r in MT.job_lookup(jobs, ids).collect()) == [1, 6]
+    assert sorted(tuple(r) for r in MT.job_lookup(skills, ids).collect()) == [
+        (1, "aws"), (1, "data"), (1, "python"), (1, "sql")]

@@ -131,3 +131,22 @@ def test_skill_demand_by_month(spark, tmp_path):
         ("2026-03-01", "python"): (1, 0.5), ("2026-03-01", "sql"): (2, 1.0), ("2026-03-01", "linux"): (1, 0.5),
         ("2026-04-01", "python"): (1, 1.0), ("2026-04-01", "qa"): (1, 1.0),
     }
+
+
+def test_salary_by_experience(spark, tmp_path):
+    from hirescope.plans import postings as PQ
+
+    # made-up postings; the third repeats the second posting and is dropped
+    rows = [
+        (1, "A", "Co", "u1", "10 - 20 triệu", "Hà Nội", "1 năm"),
+        (2, "B", "Co", "u2", "Trên 30 triệu", "Hà Nội", "2 năm"),
+        (3, "B", "Co", "u2", "40 - 50 triệu", "Hà Nội", "2 năm"),
+        (4, "C", "Co", "u4", "$1000 - $2000", "HCM", "3 năm"),
+        (5, "D", "Co", "u5", "Thỏa thuận", "HCM", "6 years"),
+        (6, "E", "Co", "u6", "20 - 30 triệu", "HCM", None),
+    ]
+    df = spark.createDataFrame(rows, "ingest_seq long, title string, company string, url string, salary string, "
+                                     "location string, experience string")
+    df.write.parquet(f"{tmp_path}/posting_rows.parquet")
+    got = {r["experience_level"]: tuple(r)[1:] for r in PQ.salary_by_experience(spark, str(tmp_path)).collect()}
+    assert got == {"Fresher": (1, 15.0, 15.0, 15.0, 15.0), "Junior": (2, 33.75, 31.875, 33.75, 35.625)}
