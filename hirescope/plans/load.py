@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirescope.functions import postings as P
@@ -17,7 +17,7 @@ from hirescope.functions.skills import job_skill_tags, posting_text
 from hirescope.io import read_table, run_dir
 from hirescope.operators import dedup
 from hirescope.operators import market as M
-from hirescope.operators.ordering import sequence_number
+from hirescope.operators.ordering import global_rank, sequence_number
 from hirescope.plans.postings import backfill_sections, tag_jobs
 from hirescope.sources.store import SnapshotStore, write_table
 
@@ -41,8 +41,10 @@ def tagged_clean_rows(rows: DataFrame) -> DataFrame:
 
 def attach_skills(tagged: DataFrame, jobs: DataFrame) -> DataFrame:
     """(job_id, skill_name): every row's tags go to the job that owns its url."""
-    pairs = tagged.select("url", F.explode("tags").alias("skill_name"))
-    return pairs.join(jobs.select("url", "job_id"), "url").select("job_id", "skill_name").distinct()
+    # distinct before the join: a url repeated by many rows collapses to at
+    # most one row per dictionary skill before it is shuffled
+    pairs = tagged.select("url", F.explode("tags").alias("skill_name")).distinct()
+    return pairs.join(jobs.select("url", "job_id"), "url").select("job_id", "skill_name")
 
 
 def skill_attach(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -185,9 +187,9 @@ def clean_and_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def trend_rows(fresh: DataFrame, stored: DataFrame, now: Column) -> DataFrame:
     """Fresh metric rows in the store's layout, with new trend ids."""
     top = stored.agg(F.coalesce(F.max("trend_id"), F.lit(0))).scalar()
-    w = Window.orderBy("category", "key_name")
-    return fresh.select(
-        (F.row_number().over(w) + top).cast("long").alias("trend_id"), "category", "key_name", "value_metric",
+    numbered = global_rank(fresh, [F.asc("category"), F.asc("key_name")], "_n")
+    return numbered.select(
+        (F.col("_n") + top).cast("long").alias("trend_id"), "category", "key_name", "value_metric",
         F.lit(None).cast("string").alias("extra_json"), now.cast("timestamp_ntz").alias("computed_at"),
     )
 

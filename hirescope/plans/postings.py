@@ -142,7 +142,9 @@ def attach_window(rows: DataFrame, windows: DataFrame, source_col: str = "source
     )
     glob = settings.filter(F.col("source").isNull())
     g = glob.agg(F.first(F.struct("on", "lo", "hi"), ignorenulls=True).alias("g")).scalar()
-    joined = rows.join(site, rows[source_col] == site["_w_source"], "left")
+    # one row per configured site: broadcast, so the few source values never
+    # become shuffle keys
+    joined = rows.join(F.broadcast(site), rows[source_col] == site["_w_source"], "left")
     has_site = F.col("_w_source").isNotNull()
     return joined.withColumns({
         "_on": F.when(has_site, F.col("_s_on")).otherwise(F.coalesce(g["on"], F.lit(False))),
