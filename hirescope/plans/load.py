@@ -122,28 +122,34 @@ def clean_and_load_frames(raw: DataFrame, staging: str, now: Column | None = Non
 
     The cleaned, tagged rows are written once to ``staging`` (shared storage),
     so the audit, the jobs and the pairs read them instead of recomputing the
-    cleaning, and a lost executor only repeats the last step.
+    cleaning, and a lost executor only repeats the last step.  The raw rows
+    are read by the cleaning pass and by one pass of table-wide figures.
     """
     if now is None:
         now = raw.agg(F.max(P.parse_local_timestamp(F.col("scraped_at")))).scalar()
     prepared = prepare_load(raw, now)
-    kept = dedup.first_rows(prepared, dedup.KEY_COLUMNS)
-    valid = kept.filter(F.col("url").isNotNull()).withColumn(
-        "tags", job_skill_tags(posting_text(F.col("job_description"), F.col("requirements")))
+    # every (title, company, url) group once, first row kept; rows without a
+    # url count as groups but are not loaded, so they are not tagged
+    kept = dedup.first_rows(prepared, dedup.KEY_COLUMNS).withColumn(
+        "tags",
+        F.when(F.col("url").isNotNull(), job_skill_tags(posting_text(F.col("job_description"), F.col("requirements"))))
+        .otherwise(F.array().cast("array<string>")),
     )
-    staged = write_table(valid, f"{staging}/valid_rows")
+    groups_table = write_table(kept, f"{staging}/kept_rows")
+    staged = groups_table.filter(F.col("url").isNotNull())
     numbered = sequence_number(staged, "ingest_seq", "job_id")
     jobs = dedup.last_rows(numbered, ["url"]).select(*JOB_COLUMNS)
     pairs = attach_skills(staged, jobs)
     raw_stats = raw.agg(
         F.count_distinct("file_name").alias("files"), F.count("*").alias("raw_rows"),
     )
-    groups = dedup.trim_keys(raw.select(*dedup.KEY_COLUMNS)).distinct().agg(F.count("*")).scalar()
-    valid_stats = staged.agg(F.struct(
-        F.count("*").alias("valid_rows"),
+    stats = groups_table.agg(F.struct(
+        F.count("*").alias("groups"),
+        F.count("url").alias("valid_rows"),
         F.coalesce(F.sum(F.size("tags")), F.lit(0)).cast("long").alias("tag_pairs"),
         F.count_distinct("url").alias("jobs_loaded"),
     )).scalar()
+    groups, valid_stats = stats["groups"], stats
     audit = raw_stats.select(
         F.col("files").cast("long"), F.col("raw_rows").cast("long"),
         (F.col("raw_rows") - groups).cast("long").alias("duplicates_removed"),
