@@ -50,7 +50,7 @@ def cv_match(spark: SparkSession, data_dir: str, top_n: int = 10) -> DataFrame:
     profiles = write_table(CV.cv_profiles(read_table(spark, data_dir, "cv_texts")), f"{folder}/profiles")
     jobs = read_table(spark, data_dir, "job_store")
     skills = read_table(spark, data_dir, "job_skill_store")
-    model = TM.fit(jobs, skills)
+    model = TM.fit(jobs, skills).stored(f"{folder}/text_model")
     ranked = TM.top_jobs(profiles, jobs, model, top_n)
     best = ranked.filter(F.col("rank") == 1)
     gap = MT.skill_gap(best, profiles, jobs, skills)
