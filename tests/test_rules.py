@@ -150,3 +150,71 @@ def test_salary_by_experience(spark, tmp_path):
     df.write.parquet(f"{tmp_path}/posting_rows.parquet")
     got = {r["experience_level"]: tuple(r)[1:] for r in PQ.salary_by_experience(spark, str(tmp_path)).collect()}
     assert got == {"Fresher": (1, 15.0, 15.0, 15.0, 15.0), "Junior": (2, 33.75, 31.875, 33.75, 35.625)}
+
+
+def _py_city(x):
+    """City rule written out in plain Python, from its description."""
+    import re
+
+    from hirescope.functions.dictionaries import CITY_ALIASES
+
+    if x is None or x.strip() == "":
+        return None
+    key = re.sub(r"\s+", " ", re.sub(r"[^\w\s.]|_", " ", x.lower())).strip()
+    for a, c in CITY_ALIASES:
+        if key == a:
+            return c
+    for a, c in CITY_ALIASES:
+        if a in key:
+            return c
+    out, prev = [], False
+    for ch in x.strip():
+        out.append(ch.lower() if prev else ch.upper())
+        prev = ch.isalpha()
+    return "".join(out)
+
+
+def _py_sections(x):
+    """Section rule written out in plain Python, from its description."""
+    import re
+
+    from hirescope.functions import dictionaries as D
+
+    def alt(ws):
+        return "(?:" + "|".join(re.escape(w) for w in ws) + ")"
+
+    def cut(starts, stops):
+        m = re.search(alt(starts) + r".*?(?=" + alt(stops) + r"|\Z)", x, re.I | re.S)
+        return m.group(0) if m else ""
+
+    def strip(v):
+        v = re.sub(r"^\s+|\s+$", "", v)
+        return v or None
+
+    if x is None or x.strip() == "":
+        return (None, None, None)
+    req, ben = cut(D.REQ_START, D.REQ_STOP), cut(D.BEN_START, D.BEN_STOP)
+    d = x
+    for part in (req, ben):
+        i = d.find(part) if part else -1
+        if i >= 0:
+            d = d[:i] + d[i + len(part):]
+    d = re.sub(alt(D.DESC_STOP) + r".*\Z", "", d, flags=re.I | re.S)
+    return (strip(d), strip(req), strip(ben))
+
+
+def test_city_and_sections_over_odd_table(spark, odd):
+    import os
+
+    import pandas as pd
+
+    from hirescope.plans import postings as PQ
+
+    rows = pd.read_parquet(os.path.join(odd, "posting_rows.parquet"))
+    loc = {r.ingest_seq: (None if not isinstance(r.location, str) else r.location) for r in rows.itertuples()}
+    desc = {r.ingest_seq: (None if not isinstance(r.job_description, str) else r.job_description)
+            for r in rows.itertuples()}
+    cities = {r[0]: r[1] for r in PQ.location_normalize(spark, odd).collect()}
+    assert cities == {k: _py_city(v) for k, v in loc.items()}
+    secs = {r[0]: (r[1], r[2], r[3]) for r in PQ.posting_sections(spark, odd).collect()}
+    assert secs == {k: _py_sections(v) for k, v in desc.items()}
