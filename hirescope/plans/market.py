@@ -215,6 +215,40 @@ SELECT location, rank, skill_name, jobs FROM r WHERE rank <= 5
 """
 
 
+def company_skill_profile(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
+    """The ``n`` skills each company's stored jobs ask for most.
+
+    Per non-null, non-empty company (exact): jobs is the number of its
+    distinct jobs with the skill; ties by skill_name.  ``share`` is jobs over
+    the company's stored jobs, to four decimals.  Skill pairs are made
+    distinct before the join, so a company or job with many repeated pairs
+    collapses before the shuffle.
+    """
+    jobs = read_table(spark, data_dir, "job_store").select("job_id", "company").filter(
+        F.col("company").isNotNull() & (F.col("company") != "")
+    )
+    pairs = read_table(spark, data_dir, "job_skill_store").select("job_id", "skill_name").distinct()
+    sizes = jobs.groupBy("company").agg(F.count("*").alias("company_jobs"))
+    counts = jobs.join(pairs, "job_id").groupBy("company", "skill_name").agg(F.count("*").alias("jobs"))
+    w = Window.partitionBy("company").orderBy(F.desc("jobs"), F.asc("skill_name"))
+    ranked = counts.withColumn("rank", F.row_number().over(w).cast("int")).filter(F.col("rank") <= n)
+    return ranked.join(sizes, "company").select(
+        "company", "rank", "skill_name", "jobs", F.bround(F.col("jobs") / F.col("company_jobs"), 4).alias("share")
+    )
+
+
+COMPANY_SKILL_PROFILE_SQL = """
+WITH j AS (SELECT job_id, company FROM job_store WHERE company IS NOT NULL AND company <> ''),
+s AS (SELECT company, count(*) AS company_jobs FROM j GROUP BY company),
+c AS (SELECT j.company, p.skill_name, count(*) AS jobs
+      FROM j JOIN (SELECT DISTINCT job_id, skill_name FROM job_skill_store) p USING (job_id) GROUP BY 1, 2),
+r AS (SELECT *, CAST(row_number() OVER (PARTITION BY company
+        ORDER BY jobs DESC, skill_name COLLATE "binary") AS INTEGER) AS rank FROM c)
+SELECT r.company, rank, skill_name, jobs, round_even(jobs / company_jobs, 4) AS share
+FROM r JOIN s USING (company) WHERE rank <= 5
+"""
+
+
 def model_strategy(spark: SparkSession, data_dir: str, threshold: int = 5000) -> DataFrame:
     """Corpus sizes and the model label announced for that size."""
     jobs = read_table(spark, data_dir, "job_store").agg(F.count("*").alias("jobs"))
