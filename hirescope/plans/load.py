@@ -160,9 +160,14 @@ def clean_and_load_frames(raw: DataFrame, staging: str, now: Column | None = Non
     return jobs, pairs, audit
 
 
-def bootstrap(store: SnapshotStore) -> None:
-    """Create empty store tables when no snapshot exists yet."""
-    if store.current() is None:
+def bootstrap(store: SnapshotStore, reset: bool = False) -> None:
+    """Create empty store tables when no snapshot exists yet.
+
+    With ``reset``, an empty snapshot is published even when one exists, so
+    readers see empty tables from then on; earlier snapshots stay on storage
+    but are no longer current.
+    """
+    if reset or store.current() is None:
         spark = store.spark
         store.publish({
             "jobs": spark.createDataFrame([], JOBS_SCHEMA),

@@ -47,3 +47,15 @@ def test_failed_load_keeps_previous_snapshot(spark, odd):
         L.clean_and_load_into(broken, store, _now())
     assert store.current() == before
     assert _snapshot(store) == snap
+
+
+def test_bootstrap_and_reset(spark, odd):
+    store = SnapshotStore(spark, tempfile.mkdtemp(prefix="store-"))
+    L.bootstrap(store)
+    assert store.read("jobs").count() == 0
+    L.clean_and_load_into(spark.read.parquet(os.path.join(odd, "posting_rows.parquet")), store, _now())
+    assert store.read("jobs").count() > 0
+    L.bootstrap(store)
+    assert store.read("jobs").count() > 0
+    L.bootstrap(store, reset=True)
+    assert store.read("jobs").count() == 0 and store.read("job_skills").count() == 0
