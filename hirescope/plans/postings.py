@@ -336,3 +336,40 @@ def skill_demand_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.join(per_month, "month").select(
         "month", "skill_name", "postings", F.bround(F.col("postings") / F.col("month_postings"), 4).alias("share")
     )
+
+
+def _sql_list(words: list[str]) -> str:
+    return "[" + ", ".join("'" + w.replace("'", "''") + "'" for w in words) + "]"
+
+
+def _posting_skills_sql() -> str:
+    from hirescope.functions.dictionaries import JOB_SKILLS, JOB_SKILLS_SUBSTRING
+
+    # whole-word test with explicit Unicode word-character classes
+    boundary = r"[^\p{L}\p{N}_]"
+    whole = (
+        f"regexp_matches(t, '(^|{boundary})' || regexp_escape(lower(s)) || '({boundary}|$)')"
+    )
+    return f"""
+SELECT job_id, unnest(list_filter({_sql_list(JOB_SKILLS)},
+  lambda s: contains(t, lower(s)) AND (list_contains({_sql_list(JOB_SKILLS_SUBSTRING)}, s) OR {whole}))) AS skill_name
+FROM (SELECT job_id, lower(concat_ws(chr(10), job_description, requirements)) AS t FROM job_store)
+"""
+
+
+POSTING_SKILLS_SQL = _posting_skills_sql()
+
+
+def _skills_split_sql() -> str:
+    from hirescope.functions.dictionaries import JOB_SKILLS
+
+    return f"""
+SELECT DISTINCT ingest_seq, item FROM (
+  SELECT ingest_seq, unnest(list_transform(regexp_split_to_array(requirements, '[,;/|]'),
+    lambda p: trim(lower(regexp_replace(p, '{WHITE_SPACE}+', ' ', 'g'))))) AS item
+  FROM posting_rows WHERE requirements IS NOT NULL)
+WHERE item <> '' AND len(list_filter({_sql_list(JOB_SKILLS)}, lambda s: contains(item, s))) > 0
+"""
+
+
+SKILLS_SPLIT_SQL = _skills_split_sql()

@@ -33,6 +33,8 @@ CASES = {
     "company_postings": (postings.company_postings, postings.COMPANY_POSTINGS_SQL),
     "url_absolutize": (postings.url_absolutize, postings.URL_ABSOLUTIZE_SQL),
     "text_standardize": (postings.text_standardize, postings.TEXT_STANDARDIZE_SQL),
+    "posting_skills": (postings.posting_skills, postings.POSTING_SKILLS_SQL),
+    "skills_split": (postings.skills_split, postings.SKILLS_SPLIT_SQL),
     "job_documents": (matching.job_documents, matching.JOB_DOCUMENTS_SQL),
     "vocabulary": (matching.vocabulary, matching.VOCABULARY_SQL),
     "term_counts": (matching.term_counts, matching.TERM_COUNTS_SQL),
