@@ -113,7 +113,7 @@ def recommend_by_position(spark: SparkSession, data_dir: str, top_n: int = 10) -
 
 def skill_gap(spark: SparkSession, data_dir: str, best: int = 3) -> DataFrame:
     """Skill gap of each candidate's ``best`` recommended jobs."""
-    ranked = ranked_matches(spark, data_dir).filter(F.col("rank") <= best)
+    ranked = ranked_matches(spark, data_dir, best)
     return MT.skill_gap(ranked, _candidates(spark, data_dir), _jobs(spark, data_dir), _skills(spark, data_dir))
 
 
@@ -140,7 +140,7 @@ def top_companies(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
 
 def match_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Best fit score per candidate and its colour band."""
-    return MT.match_bands(_candidates(spark, data_dir), ranked_matches(spark, data_dir))
+    return MT.match_bands(_candidates(spark, data_dir), ranked_matches(spark, data_dir, 1))
 
 
 def missing_skill_demand(spark: SparkSession, data_dir: str) -> DataFrame:
