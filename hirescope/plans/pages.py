@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hirescope.functions import postings as P
-from hirescope.functions.text import alternation, strip_ws
+from hirescope.functions.text import alternation, let, strip_ws
 from hirescope.io import read_table, ship_package
 from hirescope.operators import pages as PG
 from hirescope.operators.dedup import first_per_site_url
@@ -185,8 +185,8 @@ def sections(details: DataFrame) -> DataFrame:
     ).drop(kw["site"])
 
     def good(c: Column) -> Column:
-        c = strip_furniture(F.col("site"), c)
-        return F.when(F.length(strip_ws(c)) > 10, strip_ws(c))
+        # furniture stripping and trimming run once per candidate text
+        return let(strip_ws(strip_furniture(F.col("site"), c)), lambda t: F.when(F.length(t) > 10, t))
 
     heading_len = F.length(F.col("b.heading"))
     own = F.when(F.col("site") == "siteb", good(F.expr("substring(b.parent_text, length(b.heading) + 1)")))
