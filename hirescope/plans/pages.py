@@ -159,7 +159,7 @@ def container_cut(site: Column, container: Column, section: str) -> Column:
         starts, stops = cuts[section]
         colons = r"[\s:]*" if s in SKIP_COLONS else ""
         pat = "(?isU)" + alternation(starts) + colons + r"(.*?)(?=" + alternation(stops) + r"|\z)"
-        val = F.nullif(strip_ws(F.regexp_extract(container, pat, 1)), F.lit(""))
+        val = let(strip_ws(F.regexp_extract(container, pat, 1)), lambda v: F.when(v != "", v))
         expr = F.when(site == s, val) if expr is None else expr.when(site == s, val)
     return expr
 
@@ -220,22 +220,27 @@ def labels(site: Column, page_text: Column) -> Column:
     label line itself when nothing follows.
     """
     def inline(words):
-        return F.nullif(strip_ws(F.regexp_extract(page_text, r"(?iU)" + alternation(words) + r"[\s:]*([^\n]*)", 1)), F.lit(""))
+        value = strip_ws(F.regexp_extract(page_text, r"(?iU)" + alternation(words) + r"[\s:]*([^\n]*)", 1))
+        return let(value, lambda v: F.when(v != "", v))
 
-    lines = F.split(page_text, "\n")
-
-    def next_line(words):
+    def next_line(lines, words):
         hits = F.filter(
             F.transform(lines, lambda ln, i: F.when(
                 F.exists(F.array(*[F.lit(w) for w in words]), lambda w: ln.contains(w)), i)),
             lambda x: x.isNotNull(),
         )
-        last = F.array_max(hits)
-        after = F.try_element_at(lines, last + 2)
-        return F.when(last.isNotNull(), F.coalesce(after, F.try_element_at(lines, last + 1)))
+
+        def pick(last):
+            after = F.try_element_at(lines, last + 2)
+            return F.when(last.isNotNull(), F.coalesce(after, F.try_element_at(lines, last + 1)))
+
+        return let(F.array_max(hits), pick)
 
     a = F.struct(inline(SITEA_LABELS["experience"]).alias("experience"), inline(SITEA_LABELS["level"]).alias("level"))
-    b = F.struct(next_line(SITEB_LABELS["experience"]).alias("experience"), next_line(SITEB_LABELS["level"]).alias("level"))
+    b = let(F.split(page_text, "\n"), lambda lines: F.struct(
+        next_line(lines, SITEB_LABELS["experience"]).alias("experience"),
+        next_line(lines, SITEB_LABELS["level"]).alias("level"),
+    ))
     return F.when(site == "siteb", b).otherwise(a)
 
 

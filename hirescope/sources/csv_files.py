@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirescope.functions.dictionaries import COLUMN_ALIASES, REQUIRED_FIELDS
-from hirescope.functions.text import strip_ws
+from hirescope.functions.text import let, strip_ws
 from hirescope.io import ship_package
 
 BOM = bytes.fromhex("EFBBBF")
@@ -160,8 +160,7 @@ def ingest(records: DataFrame, columns: DataFrame) -> DataFrame:
     def value(field: str) -> F.Column:
         idx = F.try_element_at(F.col("pos"), F.lit(field))
         raw = F.try_element_at(F.col("fields"), idx)
-        v = strip_ws(raw)
-        return F.when((v == "") | (v == "NA"), None).otherwise(v).alias(field)
+        return let(strip_ws(raw), lambda v: F.when((v != "") & (v != "NA"), v)).alias(field)
 
     name = F.lower(F.regexp_extract(F.col("path"), r"([^/]*)$", 1))
     source = F.nullif(F.regexp_extract(name, r"^([a-z]+)", 1), F.lit(""))
