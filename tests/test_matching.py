@@ -258,3 +258,20 @@ def test_job_lookup(tables, spark):
     assert sorted(r["job_id"] for r in MT.job_lookup(jobs, ids).collect()) == [1, 6]
     assert sorted(tuple(r) for r in MT.job_lookup(skills, ids).collect()) == [
         (1, "aws"), (1, "data"), (1, "python"), (1, "sql")]
+
+
+def test_result_page_search_sort_and_paging(spark):
+    rows = [(1, r, f"Job {r}", "Co A" if r % 2 else "Co B", f"{100 - r}.0%", "Junior", "Hà Nội", f"https://jobs.example.com/{r}")
+            for r in range(1, 13)]
+    report = spark.createDataFrame(rows, "candidate_id long, rank int, title string, company string, "
+                                         "score_text string, experience string, location string, url string")
+    first = [r["rank"] for r in MT.result_page(report, size=5).collect()]
+    assert first == [1, 2, 3, 4, 5]
+    third = [r["rank"] for r in MT.result_page(report, page=3, size=5).collect()]
+    assert third == [11, 12]
+    found = [r["rank"] for r in MT.result_page(report, search="co b", size=20).collect()]
+    assert found == [2, 4, 6, 8, 10, 12]
+    desc = [r["rank"] for r in MT.result_page(report, sort_by="rank", ascending=False, size=5).collect()]
+    assert desc == [12, 11, 10, 9, 8]
+    with pytest.raises(ValueError):
+        MT.result_page(report, size=7)
