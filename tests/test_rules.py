@@ -218,3 +218,12 @@ def test_city_and_sections_over_odd_table(spark, odd):
     assert cities == {k: _py_city(v) for k, v in loc.items()}
     secs = {r[0]: (r[1], r[2], r[3]) for r in PQ.posting_sections(spark, odd).collect()}
     assert secs == {k: _py_sections(v) for k, v in desc.items()}
+
+
+def test_thousands_dots_and_experience_ordinal(spark):
+    from hirescope.operators import market as M
+
+    got = values(spark, M.thousands_dots, [0, 999, 12345, 1234567], "t long")
+    assert got == ["0", "999", "12.345", "1.234.567"]
+    order = values(spark, M.experience_ordinal, ["Fresher", "Junior", "Mid", "Senior", "senior", "1 năm", None])
+    assert order == [1, 2, 3, 4, None, None, None]
