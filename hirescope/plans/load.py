@@ -268,8 +268,14 @@ def export_csv(rows: DataFrame, folder: str) -> DataFrame:
 
 
 def read_export(spark: SparkSession, folder: str) -> DataFrame:
-    """Read an export written by :func:`export_csv` back as text columns."""
+    """Read an export written by :func:`export_csv` back as text columns.
+
+    The writer leaves a null field empty and quotes an empty string (``""``).
+    The reader's null marker is set to a character that never occurs, so a
+    quoted empty field reads back as ``''`` and only an empty field as null.
+    """
     return (spark.read.option("header", True).option("multiLine", True).option("escape", '"')
+            .option("nullValue", "\u0001")
             .schema(", ".join(f"{c} string" for c in EXPORT_COLUMNS) + ", _site string")
             .csv(f"{folder}/csv"))
 

@@ -74,3 +74,24 @@ def test_columns_and_rows(files):
         "exports/sitea_empty.csv": "empty file",
         "exports/sitea_no_url.csv": "missing required column: url",
     }
+
+
+def test_csv_export_round_trip(spark, odd):
+    import os
+    import tempfile
+
+    from hirescope.operators import dedup
+    from hirescope.plans import load as L
+
+    rows = spark.read.parquet(os.path.join(odd, "posting_rows.parquet"))
+    folder = tempfile.mkdtemp(prefix="export-")
+    counts = {r["source"]: r["rows"] for r in L.export_csv(rows, folder).collect()}
+    kept = dedup.first_per_site_url(rows).select(*L.EXPORT_COLUMNS)
+    back = L.read_export(spark, folder).select(*L.EXPORT_COLUMNS)
+
+    def bag(df):
+        return sorted((tuple(r) for r in df.collect()), key=repr)
+
+    # values come back unchanged: empty strings stay empty, nulls stay null
+    assert bag(back) == bag(kept)
+    assert sum(counts.values()) == kept.count()
