@@ -5,7 +5,9 @@ texts into clean tables, market metrics and candidate-to-job recommendations.
 
 Layout:
     functions/  Column -> Column expressions (text rules, dictionaries).
-    operators/  DataFrame -> DataFrame building blocks (dedup, scoring, ...).
+    operators/  DataFrame -> DataFrame building blocks: dedup and load ids,
+                the TF-IDF model, block-against-block rankings (blocks.py),
+                job clusters, nearest-neighbour search over embeddings.
     sources/    readers and writers: CSV exports, the table store.
     plans/      end-to-end queries of the form f(spark, data_dir) -> DataFrame.
     streaming/  Structured Streaming versions of the incremental jobs.
