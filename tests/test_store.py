@@ -59,3 +59,21 @@ def test_bootstrap_and_reset(spark, odd):
     assert store.read("jobs").count() > 0
     L.bootstrap(store, reset=True)
     assert store.read("jobs").count() == 0 and store.read("job_skills").count() == 0
+
+
+def test_job_store_upsert_rerun_changes_nothing(spark):
+    # made-up stored jobs and a batch with one known and two new links
+    stored = spark.createDataFrame(
+        [(5, "u1", "Old A", "Co", "sitea"), (9, "u2", "Old B", "Co", "siteb")],
+        "job_id long, url string, title string, company string, source string",
+    )
+    batch = spark.createDataFrame(
+        [("u2", 30, "New B", "Co", "siteb"), ("u3", 10, "C", None, "sitea"), ("u4", 20, "D", "Co", "sitea")],
+        "url string, ingest_seq long, title string, company string, source string",
+    )
+    once = L.upsert_jobs(stored, batch)
+    rows = {r["url"]: (r["job_id"], r["title"], r["from_batch"]) for r in once.collect()}
+    assert rows == {"u1": (5, "Old A", False), "u2": (9, "New B", True), "u3": (10, "C", True), "u4": (11, "D", True)}
+    twice = L.upsert_jobs(once.drop("from_batch"), batch)
+    assert sorted(tuple(r) for r in twice.drop("from_batch").collect()) == sorted(
+        tuple(r) for r in once.drop("from_batch").collect())
