@@ -18,13 +18,16 @@ def work_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written tables.
 
     On a cluster this is ``spark.checkpoint.dir``, which must name storage that
-    every executor can reach.  Only when it is unset (a local session, as in
-    tests) a private temporary folder is created and registered.
+    every executor can reach.  Only when it is unset in a local session (as in
+    tests) a private temporary folder is created and registered; on a cluster
+    an unset folder is an error, since executors would write to their own disks.
     """
     sc = spark.sparkContext
     current = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not (sc.master or "").startswith("local") or sc.master.startswith("local-cluster"):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     local = tempfile.mkdtemp(prefix="hirescope-")
     sc.setCheckpointDir(local)
     return sc.getCheckpointDir().rstrip("/")
@@ -35,6 +38,17 @@ def run_dir(spark: SparkSession, label: str) -> str:
     return f"{work_dir(spark)}/{label}/{uuid.uuid4().hex}"
 
 
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` to a fresh shared folder and read it back.
+
+    This cuts the lineage: whatever reads the result repeats none of the steps
+    before it, also after an executor is lost.
+    """
+    target = run_dir(df.sparkSession, label)
+    df.write.parquet(target)
+    return df.sparkSession.read.schema(df.schema).parquet(target)
+
+
 _SHIPPED: set[str] = set()
 
 
