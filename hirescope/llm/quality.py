@@ -22,7 +22,8 @@ HALF_CHUNK = 128  # a chunk is two halves, and the next chunk starts at its seco
 LOOK_BACK = 24  # how far back a repeat is noticed
 PAD = 512  # symbol after the end of a text
 SAMPLE_PER_CLASS = 1_000
-EPOCHS = 6
+STEPS = 190  # mini-batches, however small the sample
+BATCH = 64
 THRESHOLD = 0.3
 FOLDS = 5
 
@@ -85,7 +86,7 @@ def chunk_means(best: np.ndarray, first: np.ndarray) -> np.ndarray:
     return sums / np.maximum(1, np.diff(first) - 1)[:, None]
 
 
-def fit(data: np.ndarray, offsets: np.ndarray, y: np.ndarray, epochs: int = EPOCHS, seed: int = 7) -> dict:
+def fit(data: np.ndarray, offsets: np.ndarray, y: np.ndarray, steps: int = STEPS, seed: int = 7) -> dict:
     """Train on whole texts in mini-batches."""
     rng = np.random.default_rng(seed)
     weights = {
@@ -95,11 +96,12 @@ def fit(data: np.ndarray, offsets: np.ndarray, y: np.ndarray, epochs: int = EPOC
     }
     weights["table"][:, PAD] = 0
     adam = Adam(weights, 0.01)
+    epochs = -(-steps * BATCH // len(y))
     for epoch in range(epochs):
         adam.rate = 0.01 if epoch < epochs * 2 // 3 else 0.003
         order = rng.permutation(len(y))
-        for at in range(0, len(order), 64):
-            rows = order[at : at + 64]
+        for at in range(0, len(order), BATCH):
+            rows = order[at : at + BATCH]
             lengths = offsets[rows + 1] - offsets[rows]
             part = np.concatenate([data[offsets[r] : offsets[r + 1]] for r in rows])
             symbol, starts = symbols(part, np.concatenate([[0], np.cumsum(lengths)]))
