@@ -36,8 +36,9 @@ SPAN = 100
 GRAM = 32  # bytes of an anchor
 WINDOW = SPAN - GRAM + 1  # anchors to choose from in a window; also the most windows in a piece
 PIECE = SPAN + WINDOW - 1  # most bytes in a piece
-CROWDED = 5_000  # different pieces of one anchor that a task compares at once
-SORT_ROWS = 50_000  # suffixes sorted at once
+CROWDED = 500  # different pieces of one anchor that a task compares at once
+SORT_ROWS = 20_000  # suffixes sorted at once
+PLACE = np.uint64((1 << 22) - 1)  # low bits of an anchor that hold its place while minima are taken
 
 _PIECES = "anchor long, piece long, doc_id long, start int, n int"
 _FOUND = "doc_id long, start int, n int, anchor long, crowded boolean"
@@ -53,6 +54,15 @@ def _batch(schema: str, columns: list) -> pa.RecordBatch:
     )
 
 
+def window_minimum(values: np.ndarray) -> np.ndarray:
+    """Minimum of every ``WINDOW`` neighbouring values, by doubling."""
+    size = 1
+    while 2 * size <= WINDOW:
+        values = np.minimum(values[:-size], values[size:])
+        size *= 2
+    return np.minimum(values[: len(values) - (WINDOW - size)], values[WINDOW - size :])
+
+
 def pieces(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
     """Every piece of a block of texts: anchor, row, start in the block, number of windows,
     and whether its anchor occurs twice in it (as in periodic text)."""
@@ -64,12 +74,11 @@ def pieces(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
         gram = gram[:-size] * step + gram[size:]
         step = np.uint64(int(step) ** 2 % 2**64)
         size *= 2
-    gram = mix(gram)
-    least, size = gram, 1
-    while 2 * size <= WINDOW:
-        least = np.minimum(least[:-size], least[size:])
-        size *= 2
-    least = np.minimum(least[: len(least) - (WINDOW - size)], least[WINDOW - size :])
+    # the low bits hold the place, so that the minimum also tells where its leftmost (rightmost) occurrence is
+    gram = mix(gram) & ~PLACE
+    place = np.arange(len(gram), dtype=np.uint64) & PLACE
+    leftmost, rightmost = window_minimum(gram | place), window_minimum(gram | (PLACE - place))
+    least = leftmost & ~PLACE
     # windows that cross the end of a text belong to no piece
     lengths = np.diff(offsets)
     count = np.maximum(lengths - SPAN + 1, 0)
@@ -88,11 +97,9 @@ def pieces(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
     of = np.repeat(np.arange(len(starts)), parts)
     nth = np.arange(len(of)) - np.repeat(np.cumsum(parts) - parts, parts)
     begin = starts[of] + nth * WINDOW
-    anchor, n = least[begin], np.minimum(ends[of] - begin, WINDOW)
-    times = np.zeros(len(begin), np.int16)
-    for k in range(2 * WINDOW - 1):
-        times += (gram[np.minimum(begin + k, len(gram) - 1)] == anchor) & (k < n + WINDOW - 1)
-    return anchor, row[of], begin, n, times > 1
+    n = np.minimum(ends[of] - begin, WINDOW)
+    twice = leftmost[begin] & PLACE != PLACE - (rightmost[begin + n - 1] & PLACE)
+    return least[begin], row[of], begin, n, twice
 
 
 def repeats_inside(data: np.ndarray, start: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -202,9 +209,13 @@ def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 ]
             ).view(np.int64)
             order, new = _first_of_each(hashes, hashes, ids[row[of]], begin)
-            key, doc = np.append(key, hashes[order]), np.append(doc, row[of][order])
-            at, count = np.append(at, begin[order]), np.append(count, np.ones(len(order), np.int64))
-            settled = np.append(settled, ~new)
+            # windows repeated within the batch are settled: few rows once they are merged
+            ordinal, run, length = merged_spans(row[of][order[~new]], begin[order[~new]], np.full((~new).sum(), SPAN))
+            key = np.concatenate([key, hashes[order[new]], mix(ids[ordinal].astype(np.int64).view(np.uint64)).view(np.int64)])
+            doc = np.concatenate([doc, row[of][order[new]], ordinal])
+            at = np.concatenate([at, begin[order[new]], run])
+            count = np.concatenate([count, np.ones(new.sum(), np.int64), length - SPAN + 1])
+            settled = np.arange(len(key)) >= len(key) - len(ordinal)
         place = offsets[doc] + at
         before = np.where(at > 0, data[np.maximum(place - 1, 0)].astype(np.int64), -1) if len(data) else at
         raw = data.tobytes()
@@ -238,6 +249,19 @@ def maximal_repeats(texts: np.ndarray, lengths: np.ndarray, before: np.ndarray)
             stack.append((length, first))
 
 
+def merged_spans(doc: np.ndarray, start: np.ndarray, length: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The same bytes as fewer spans: overlapping and touching spans of a document become one."""
+    _, nth = np.unique(doc, return_inverse=True)
+    begin = nth.astype(np.int64) * 2**32 + start
+    order = np.argsort(begin, kind="stable")
+    begin, end = begin[order], np.maximum.accumulate(begin[order] + length[order])
+    opens = np.ones(len(begin), bool)
+    opens[1:] = begin[1:] > end[:-1]
+    first = np.flatnonzero(opens)
+    last = np.append(first[1:], len(begin)) - 1
+    return doc[order[first]], start[order[first]], end[last] - begin[first]
+
+
 def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Later occurrences of every maximal repeat among the pieces of some anchors."""
     batches = list(batches)
@@ -274,7 +298,7 @@ def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hi = int(later[0]) if len(later) else len(again)
         mine = again[lo:hi]
         lengths = offsets[piece[mine] + 1] - place[mine]
-        texts = padded[place[mine][:, None] + np.arange(PIECE)]
+        texts = np.lib.stride_tricks.sliding_window_view(padded, PIECE)[place[mine]]
         texts[np.arange(PIECE) >= lengths[:, None]] = 0
         # the first window of a piece may continue to the left in another piece
         left = np.where(nth[mine] > 0, padded[place[mine] - 1].astype(np.int64), -1)
@@ -285,7 +309,7 @@ def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             rest = occurrences[(docs[occurrences] != docs[first]) | (starts[occurrences] != starts[first])]
             found.append((docs[rest], starts[rest], np.full(len(rest), length)))
         if found:
-            yield _batch(_SPANS, [np.concatenate(x) for x in zip(*found, strict=True)])
+            yield _batch(_SPANS, list(merged_spans(*(np.concatenate(x) for x in zip(*found, strict=True)))))
         lo = hi
 
 
@@ -300,31 +324,35 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     return whole.unionByName(texts.repartition("key").mapInArrow(_repeats, _SPANS))
 
 
-def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        data, offsets = text_bytes(batch.column("text"))
-        spans = batch.column("spans")
-        rows = []
-        for k, own in enumerate(spans):
-            text = data[offsets[k] : offsets[k + 1]]
-            depth = np.zeros(len(text) + 1, np.int32)
-            if own.is_valid:
-                starts, lengths = (own.values.field(f).to_numpy() for f in ("start", "length"))
-                np.add.at(depth, starts, 1)
-                np.add.at(depth, starts + lengths, -1)
-            gone = np.cumsum(depth[:-1]) > 0
-            runs = int(gone[:1].sum() + (gone[1:] & ~gone[:-1]).sum())
-            kept = text[~gone].tobytes()
-            rows.append((len(text), int(gone.sum()), runs, hashlib.sha256(kept).hexdigest(), kept))
-        names = ["n_bytes", "n_removed", "n_spans", "kept_sha256", "kept_text"]
-        columns = list(zip(*rows, strict=True)) or [[]] * 5
-        kinds = [pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.binary()]
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), *(pa.array(c, k) for c, k in zip(columns, kinds, strict=True))], ["doc_id", *names]
-        )
-
-
-def without_repeats(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def _remove(with_text: bool):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            data, offsets = text_bytes(batch.column("text"))
+            rows = []
+            for k, own in enumerate(batch.column("spans")):
+                text = data[offsets[k] : offsets[k + 1]]
+                depth = np.zeros(len(text) + 1, np.int32)
+                if own.is_valid:
+                    starts, lengths = (own.values.field(f).to_numpy() for f in ("start", "length"))
+                    np.add.at(depth, starts, 1)
+                    np.add.at(depth, starts + lengths, -1)
+                gone = np.cumsum(depth[:-1]) > 0
+                runs = int(gone[:1].sum() + (gone[1:] & ~gone[:-1]).sum())
+                kept = text[~gone].tobytes()
+                rows.append((len(text), int(gone.sum()), runs, hashlib.sha256(kept).hexdigest(), kept if with_text else None))
+            names = ["n_bytes", "n_removed", "n_spans", "kept_sha256", "kept_text"]
+            columns = list(zip(*rows, strict=True)) or [[]] * 5
+            kinds = [pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.binary()]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), *(pa.array(c, k) for c, k in zip(columns, kinds, strict=True))], ["doc_id", *names]
+            )
+
+    return run
+
+
+def without_repeats(
+    spark: SparkSession, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", with_text: bool = True
+) -> DataFrame:
     """Cut every byte covered by a ``SPAN``-byte string that also starts earlier.
 
     Earlier means in a document with a smaller id, or sooner in the same
@@ -335,17 +363,17 @@ def without_repeats(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id"
 
     Returns one row per document: doc_id, n_bytes, n_removed, n_spans (removed
     runs), kept_sha256 (lower-case hex) and kept_text (the remaining bytes; a
-    removed run may end inside a character).
+    removed run may end inside a character; null unless ``with_text``).
     """
     ship_package(spark)
     texts = identified(docs, id_col, text_col)
     spans = repeated_spans(texts).groupBy("doc_id").agg(F.collect_list(F.struct("start", "length")).alias("spans"))
     return texts.join(spans, "doc_id", "left").select("doc_id", "text", "spans").mapInArrow(
-        _remove,
+        _remove(with_text),
         "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept_text binary",
     )
 
 
 def suffix_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """What stays of every document after removing passages that occur earlier."""
-    return without_repeats(spark, read_table(spark, data_dir, "documents")).drop("kept_text")
+    return without_repeats(spark, read_table(spark, data_dir, "documents"), with_text=False).drop("kept_text")
