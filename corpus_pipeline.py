@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hirescope.io import read_table, stored
+from hirescope.io import broadcast_if_small, read_table, stored
 from hirescope.llm.decontamination import contaminated
 from hirescope.llm.exact_dedup import duplicate_groups
 from hirescope.llm.near_dedup import near_duplicates
@@ -19,7 +19,8 @@ from hirescope.llm.quality import good_documents
 
 def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     """``docs`` without the rows whose id is listed; rows without an id stay."""
-    return docs.join(stored(dropped.select("doc_id"), "dropped_ids"), "doc_id", "left_anti").select(docs.columns)
+    ids = broadcast_if_small(stored(dropped.select("doc_id").distinct(), "dropped_ids"))
+    return docs.join(ids, "doc_id", "left_anti").select(docs.columns)
 
 
 def quality_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirescope.functions.text import let
-from hirescope.io import read_table, stored
+from hirescope.io import broadcast_if_small, read_table, stored
 
 WIDTH = 5  # words in a shingle
 SIMILARITY = 0.8
@@ -27,6 +27,8 @@ BLOCK_ERRORS = 2  # RADIUS // 8: eight blocks cannot all have three wrong bits o
 WEIGHT_MASK = 255
 #: Up to this many items the lookup tables (at most 300 short rows an item) are broadcast.
 BROADCAST_ITEMS = 2_000
+#: Likewise for documents with shared shingles, each with a list of their places.
+BROADCAST_DOCS = 50_000
 
 
 def words(text: Column) -> Column:
@@ -154,7 +156,7 @@ def contaminated(
             .agg(F.collect_set(F.struct("at", "n")).alias("hits")),
             "benchmark_hits",
         )
-        again = texts.join(hits, "doc_id").select(
+        again = texts.join(broadcast_if_small(hits, BROADCAST_DOCS), "doc_id").select(
             "doc_id", "hits", weighted_shingles(words(F.col("text")), width).alias("shingles")
         )
         start = F.greatest(F.lit(0), F.least(F.col("hit.at"), F.size("shingles") - F.col("hit.n")))

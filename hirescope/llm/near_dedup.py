@@ -22,13 +22,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirescope.io import read_table, ship_package, stored
+from hirescope.io import broadcast_if_small, read_table, ship_package, stored
 from hirescope.llm.components import connected_components
 from hirescope.llm.textblocks import BASE, hashed_words, identified, mix, row_blocks, shingle_hashes, text_bytes
 
 PLACES = 128  # length of a signature, a power of two
 BAND_ROWS = 4  # 32 bands: a pair at similarity 0.8 misses all of them once in 20 million
 GROUP_ROWS = 2_000  # members that one task compares with one copy of a centre
+BLOCK_ROWS = 256  # texts in a block when whole groups are compared
 
 _UNSET = np.uint64(2**64 - 1)
 _SIGNATURE_SCHEMA = "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>"
@@ -158,7 +159,7 @@ def confirmed_links(docs: DataFrame, pairs: DataFrame, width: int, percent: int)
         )
     )
     return (
-        docs.join(asked, "doc_id")
+        docs.join(broadcast_if_small(stored(asked, "asked")), "doc_id")
         .repartition("centre", "part")
         .sortWithinPartitions("centre", "part", F.col("doc_id") != F.col("centre"))
         .select("doc_id", "centre", "text")
@@ -195,17 +196,14 @@ def near_duplicates(
     members = stored(
         signed.join(heads, "doc_id", "left_semi").select("doc_id", F.explode("bands").alias("key")), "buckets"
     )
-    centres = members.groupBy("key").agg(F.min("doc_id").alias("centre"), F.max("doc_id").alias("last"))
-    crowded = stored(members.join(centres.where("centre != last").drop("last"), "key"), "buckets")
+    crowded = with_centres(members)
     pairs = stored(crowded.where("doc_id != centre").select("doc_id", "centre").distinct(), "pairs")
     links = stored(confirmed_links(texts, pairs, width, percent), "links")
     groups = connected_components(links)
     groups = stored(groups, "groups")
-    rest = remaining_pairs(crowded, groups, pairs)
-    if not rest.isEmpty():
-        more = stored(confirmed_links(texts, rest, width, percent), "links")
-        if not more.isEmpty():
-            groups = connected_components(links.unionByName(more))
+    more = stored(remaining_links(texts, crowded, groups, width, percent), "links")
+    if not more.isEmpty():
+        groups = connected_components(links.unionByName(more))
     return (
         classed.join(groups.withColumnRenamed("node", "class_id"), "class_id", "left")
         .select("doc_id", "n_shingles", F.coalesce("component", "class_id", "doc_id").alias("component_id"))
@@ -213,16 +211,106 @@ def near_duplicates(
     )
 
 
-def remaining_pairs(crowded: DataFrame, groups: DataFrame, done: DataFrame) -> DataFrame:
-    """Pairs that share a bucket but are still in different groups."""
+def with_centres(members: DataFrame) -> DataFrame:
+    """Members of shared buckets with the bucket's centre.
+
+    Copies of one text differ from each other about twice as much as from the
+    original, so a good centre saves most of the later work.  The original
+    shares the most buckets with the others: a text's weight is the number of
+    texts in all its buckets, and the heaviest member is the centre.
+    """
+    sizes = members.groupBy("key").agg(F.count("*").alias("size")).where("size > 1")
+    shared = stored(members.join(sizes, "key"), "buckets")
+    weights = shared.groupBy("doc_id").agg(F.sum("size").alias("weight"))
+    weighed = stored(shared.join(weights, "doc_id").select("key", "doc_id", "weight"), "buckets")
+    centres = weighed.groupBy("key").agg(F.max(F.struct("weight", (-F.col("doc_id")).alias("less"))).alias("top"))
+    return stored(weighed.join(centres.select("key", (-F.col("top.less")).alias("centre")), "key").drop("weight"), "buckets")
+
+
+def links_between(
+    sets: list[np.ndarray], components: np.ndarray, percent: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Similar pairs among a few hundred sets, one for any two components.
+
+    The overlap of all pairs is a product of the 0/1 matrix of shared shingles,
+    taken a slice of shingles at a time.
+    """
+    sizes = np.array([len(s) for s in sets])
+    values, back, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    member = np.repeat(np.arange(len(sets)), sizes)
+    rank = np.cumsum(times > 1) - 1  # only shingles that two sets share can add to an overlap
+    shared = np.flatnonzero(times[back] > 1)
+    column, member = rank[back[shared]], member[shared]
+    order = np.argsort(column, kind="stable")
+    column, member = column[order], member[order]
+    overlap = np.zeros((len(sets), len(sets)), np.float32)
+    for lo in range(0, int(column[-1]) + 1 if len(column) else 0, 4_096):
+        begin, end = np.searchsorted(column, [lo, lo + 4_096])
+        part = np.zeros((len(sets), 4_096), np.float32)
+        part[member[begin:end], column[begin:end] - lo] = 1
+        overlap += part @ part.T
+    union = sizes[:, None] + sizes[None, :] - overlap
+    linked = (overlap > 0) & (100 * overlap.astype(np.int64) >= percent * union.astype(np.int64))
+    a, b = np.nonzero(linked & (components[:, None] < components[None, :]))
+    _, first = np.unique(np.stack([components[a], components[b]]), axis=1, return_index=True)
+    return a[first], b[first]
+
+
+def _compare(width: int, percent: int):
+    """Links between the texts of each pair of blocks; rows come sorted by pair of blocks."""
+
+    def links(group: list[tuple]) -> pa.RecordBatch:
+        ids, components, sets = (np.array([g[k] for g in group]) if k < 2 else [g[k] for g in group] for k in range(3))
+        a, b = links_between(sets, components, percent)
+        return pa.RecordBatch.from_arrays([pa.array(ids[a], pa.int64()), pa.array(ids[b], pa.int64())], ["a", "b"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        open_key, group = None, []
+        for batch in batches:
+            data, offsets = text_bytes(batch.column("text"))
+            keys = list(zip(*(batch.column(c).to_pylist() for c in ("centre", "lo", "hi")), strict=True))
+            ids, components = batch.column("doc_id").to_pylist(), batch.column("component").to_pylist()
+            for lo, hi in row_blocks(offsets):
+                shingles, at = distinct_sets(data[offsets[lo] : offsets[hi]], offsets[lo : hi + 1] - offsets[lo], width)
+                for k in range(lo, hi):
+                    if keys[k] != open_key:
+                        if len(group) > 1:
+                            yield links(group)
+                        open_key, group = keys[k], []
+                    group.append((ids[k], components[k], shingles[at[k - lo] : at[k - lo + 1]]))
+        if len(group) > 1:
+            yield links(group)
+
+    return run
+
+
+def remaining_links(docs: DataFrame, crowded: DataFrame, groups: DataFrame, width: int, percent: int) -> DataFrame:
+    """Links between texts that share a bucket but are still in different groups.
+
+    Texts whose buckets have one centre are compared block against block inside
+    the tasks, so only links come out, never the pairs that were compared.
+    """
     labelled = crowded.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
-        "key", "doc_id", F.coalesce("component", "doc_id").alias("component")
+        "key", "centre", "doc_id", F.coalesce("component", "doc_id").alias("component")
     )
     mixed = labelled.groupBy("key").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo != hi")
-    apart = stored(labelled.join(mixed.select("key"), "key"), "apart")
-    other = apart.select("key", F.col("doc_id").alias("centre"), F.col("component").alias("other"))
-    pairs = apart.join(other, "key").where("component != other and doc_id > centre").select("doc_id", "centre").distinct()
-    return stored(pairs.join(done, ["doc_id", "centre"], "left_anti"), "pairs")
+    apart = stored(
+        labelled.join(mixed.select("key"), "key").select("centre", "doc_id", "component").distinct(), "apart"
+    )
+    blocks = apart.groupBy("centre").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("n"))
+    own = F.pmod(F.xxhash64("doc_id"), F.col("n")).cast("int")
+    routed = (
+        apart.join(blocks, "centre")
+        .select("centre", "doc_id", "component", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("n") - 1)).alias("other"))
+        .select("centre", "doc_id", "component", F.least("own", "other").alias("lo"), F.greatest("own", "other").alias("hi"))
+    )
+    return (
+        docs.join(broadcast_if_small(stored(routed, "asked")), "doc_id")
+        .repartition("centre", "lo", "hi")
+        .sortWithinPartitions("centre", "lo", "hi")
+        .select("centre", "lo", "hi", "doc_id", "component", "text")
+        .mapInArrow(_compare(width, percent), "a long, b long")
+    )
 
 
 def near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
