@@ -7,6 +7,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -49,6 +50,15 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(target)
 
 
+#: Rows of a few numbers each that are still broadcast: below 100 MB in memory.
+BROADCAST_ROWS = 2_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """Mark a stored table for broadcasting if its counted rows allow it; otherwise joins shuffle it."""
+    return F.broadcast(df) if df.count() <= max_rows else df
+
+
 _SHIPPED: set[str] = set()
 
 
