@@ -14,6 +14,8 @@ shared shingle loses no shared shingle, so no window is missed.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,23 +38,33 @@ def words(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit("([\\p{L}\\p{N}]+)"), F.lit(1))
 
 
-def weighted_shingles(word_array: Column, width: int) -> Column:
-    """Hashes of all runs of ``width`` words; the low byte is the weight, the run's length in letters."""
-
-    def one(run: Column) -> Column:
-        hashed = F.xxhash64(run).bitwiseAND(F.lit(~WEIGHT_MASK))
-        return hashed.bitwiseOR(F.least(F.length(run), F.lit(WEIGHT_MASK)).cast("long"))
+def _runs(word_array: Column, width: int, one: Callable[[Column], Column]) -> Column:
+    """``one`` of every run of ``width`` words."""
 
     def every(w: Column) -> Column:
         starts = F.sequence(F.lit(1), F.size(w) - width + 1)
-        return F.when(
-            F.size(w) >= width,
-            F.transform(starts, lambda i: let(F.array_join(F.slice(w, i, width), " "), one)),
-        ).otherwise(F.array().cast("array<bigint>"))
+        return F.when(F.size(w) >= width, F.transform(starts, lambda i: one(F.slice(w, i, width)))).otherwise(
+            F.array().cast("array<bigint>")
+        )
 
     return let(word_array, every)
 
 
+def run_hash(run: Column) -> Column:
+    """Hash of a run of words, with the low byte free."""
+    return F.xxhash64(run).bitwiseAND(F.lit(~WEIGHT_MASK))
+
+
+def weighted_shingles(word_array: Column, width: int) -> Column:
+    """Hashes of all runs of ``width`` words; the low byte is the weight, the run's length in letters."""
+
+    def one(run: Column) -> Column:
+        letters = F.least(F.length(F.array_join(run, " ")), F.lit(WEIGHT_MASK)).cast("long")
+        return let(run, run_hash).bitwiseOR(letters)
+
+    return _runs(word_array, width, one)
+
+
 def weight(shingles: Column) -> Column:
     """Total weight of a set of shingles."""
     return F.aggregate(shingles, F.lit(0).cast("long"), lambda total, x: total + x.bitwiseAND(F.lit(WEIGHT_MASK)))
@@ -144,11 +156,13 @@ def contaminated(
         return F.broadcast(df) if small else df
 
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    keys = items.select("width", "n", F.explode("item_shingles").alias("shingle")).distinct()
+    keys = items.select(
+        "width", "n", F.explode(F.transform("item_shingles", lambda x: x.bitwiseAND(F.lit(~WEIGHT_MASK)))).alias("shingle")
+    ).distinct()
     found = None
     for row in items.select("width").distinct().collect():  # at most WIDTH values
         width = row["width"]
-        shingled = texts.select("doc_id", weighted_shingles(words(F.col("text")), width).alias("shingles"))
+        shingled = texts.select("doc_id", _runs(words(F.col("text")), width, run_hash).alias("shingles"))
         hits = stored(
             shingled.select("doc_id", F.posexplode("shingles").alias("at", "shingle"))
             .join(lookup(keys.where(F.col("width") == width)), "shingle")
