@@ -69,6 +69,8 @@ def _pair_up(shared, parts: int):
         head = shared.value[0]
         for batch in batches:
             for ids, words, at in _words(batch):
+                if not len(words):
+                    continue
                 known = _known(words, head)
                 row = np.repeat(np.arange(len(ids)), np.diff(at))
                 # the first word of a text has no previous word: id 2**62
