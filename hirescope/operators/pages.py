@@ -58,23 +58,24 @@ class Node:
         return (self.attrs.get("class") or "").split()
 
     def text(self, direct=False, sep=""):
-        out = []
-        for c in self.children:
+        """Text of the element; an explicit stack, since unclosed tags nest without limit."""
+        out, todo = [], [*reversed(self.children)]
+        while todo:
+            c = todo.pop()
             if isinstance(c, str):
                 out.append(c)
             elif not direct and c.tag not in SKIP_TEXT:
-                t = c.text(sep=sep)
-                if sep and c.tag in BLOCK:
-                    out.append(sep + t + sep)
-                else:
-                    out.append(t)
+                edge = [sep] if sep and c.tag in BLOCK else []
+                todo += [*edge, *reversed(c.children), *edge]
         return "".join(out)
 
     def walk(self):
-        for c in self.children:
-            if isinstance(c, Node):
-                yield c
-                yield from c.walk()
+        """All elements below this one, in document order."""
+        todo = [c for c in reversed(self.children) if isinstance(c, Node)]
+        while todo:
+            n = todo.pop()
+            yield n
+            todo += [c for c in reversed(n.children) if isinstance(c, Node)]
 
     def next_sibling(self):
         if self.parent is None:
@@ -94,6 +95,12 @@ class _Builder(HTMLParser):
         if tag == "p" or tag in BLOCK - {"li"}:
             if self.cur.tag == "p":
                 self.cur = self.cur.parent
+        if tag == "li":  # a new item ends an open one of the same list
+            n = self.cur
+            while n.parent is not None and n.tag not in ("li", "ul", "ol"):
+                n = n.parent
+            if n.tag == "li":
+                self.cur = n.parent
         node = Node(tag, attrs, self.cur)
         self.cur.children.append(node)
         if tag not in VOID:
@@ -118,8 +125,8 @@ def parse(html: str) -> Node:
     try:
         b.feed(html or "")
         b.close()
-    except Exception:
-        pass
+    except AssertionError:  # a malformed declaration; what follows it stays as text
+        b.handle_data(b.rawdata)
     return b.root
 
 

@@ -47,26 +47,23 @@ def decoded_files(files: DataFrame) -> DataFrame:
     return files.select("path", text.alias("text"))
 
 
+#: Record number of the reason why a file could not be read.
+UNREADABLE = -1
+
+
 def _split_records(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    csv.field_size_limit(2**31 - 1)  # the module refuses fields over 131,072 characters by default
     for pdf in batches:
-        paths, numbers, fields = [], [], []
         for path, text in zip(pdf["path"], pdf["text"]):
             if not text:
                 continue
-            reader = csv.reader(io.StringIO(text, newline=""))
-            n = 0
             try:
-                for rec in reader:
-                    if not rec:
-                        continue
-                    paths.append(path)
-                    numbers.append(n)
-                    fields.append(rec)
-                    n += 1
-            except csv.Error:
-                continue
-        if paths:
-            yield pd.DataFrame({"path": paths, "record_no": numbers, "fields": fields})
+                fields = [rec for rec in csv.reader(io.StringIO(text, newline="")) if rec]
+                numbers = list(range(len(fields)))
+            except csv.Error as error:
+                fields, numbers = [[str(error)]], [UNREADABLE]
+            if fields:
+                yield pd.DataFrame({"path": path, "record_no": numbers, "fields": fields})
 
 
 def csv_records(files: DataFrame) -> DataFrame:
@@ -74,7 +71,8 @@ def csv_records(files: DataFrame) -> DataFrame:
 
     Fields follow CSV rules: comma-separated, optionally double-quoted, a
     doubled quote stands for one quote, quoted fields may hold line breaks,
-    CRLF and LF both end a record.  Blank lines are skipped.
+    CRLF and LF both end a record.  Blank lines are skipped.  A file that breaks
+    these rules gives one record, number ``UNREADABLE``, that holds the reason.
     """
     ship_package(files.sparkSession)
     return decoded_files(files).mapInPandas(_split_records, RECORD_SCHEMA)
@@ -127,13 +125,17 @@ def file_columns(names: DataFrame) -> DataFrame:
 
 def unusable_files(files: DataFrame, records: DataFrame, columns: DataFrame) -> DataFrame:
     """(path, reason) for every file that contributes no rows."""
-    counts = records.groupBy("path").agg(F.count("*").alias("records"))
+    counts = records.groupBy("path").agg(
+        F.count("*").alias("records"),
+        F.max(F.when(F.col("record_no") == UNREADABLE, F.element_at("fields", 1))).alias("error"),
+    )
     ok = columns.select("path", "usable").distinct()
     found = columns.groupBy("path").agg(F.collect_set("field").alias("fields"))
     req = F.array(*[F.lit(f) for f in REQUIRED_FIELDS])
     base = files.select("path").join(counts, "path", "left").join(ok, "path", "left").join(found, "path", "left")
     reason = (
         F.when(F.coalesce("records", F.lit(0)) == 0, "empty file")
+        .when(F.col("error").isNotNull(), F.concat(F.lit("cannot be read: "), F.col("error")))
         .when(F.col("records") == 1, "header only")
         .when(~F.coalesce("usable", F.lit(False)), F.concat(
             F.lit("missing required column: "),

@@ -117,3 +117,12 @@ def test_detail_sections_and_labels(spark):
     assert c["job_description"] == "Phân tích dữ liệu bán hàng\nhằng ngày."
     assert c["requirements"] == "SQL và Excel thành thạo."
     assert c["benefits"] == "Thưởng theo quý."
+
+
+def test_thousands_of_unclosed_tags_parse():
+    from hirescope.operators.pages import parse
+
+    # markup made up for the test
+    root = parse("<ul>" + "<li>item" * 5_000 + "</ul><div>" + "<span>deep" * 5_000)
+    assert sum(n.tag == "li" for n in root.walk()) == 5_000
+    assert root.text().count("deep") == 5_000

@@ -95,3 +95,19 @@ def test_csv_export_round_trip(spark, odd):
     # values come back unchanged: empty strings stay empty, nulls stay null
     assert bag(back) == bag(kept)
     assert sum(counts.values()) == kept.count()
+
+
+def test_long_fields_are_read_and_broken_files_are_reported(spark):
+    # texts made up for the test
+    long = "x" * 1_000_000
+    files = spark.createDataFrame(
+        [("sitea_1.csv", bytearray(f'title,company,url\na,b,/1\n"{long}",b,/2\nc,b,/3\n'.encode())),
+         ("sitea_2.csv", bytearray(b"title,company,url\na,b\rc,/1\n"))],
+        "path string, content binary",
+    )
+    records = C.csv_records(files)
+    columns = C.file_columns(C.header_names(records))
+    rows = {r.record_no: len(r.title) for r in C.ingest(records, columns).where("path = 'sitea_1.csv'").collect()}
+    assert rows == {1: 1, 2: 1_000_000, 3: 1}
+    reasons = {r.path: r.reason for r in C.unusable_files(files, records, columns).collect()}
+    assert "sitea_1.csv" not in reasons
