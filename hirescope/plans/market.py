@@ -263,3 +263,46 @@ MODEL_STRATEGY_SQL = """
 SELECT (SELECT count(*) FROM job_store) AS jobs, (SELECT count(*) FROM job_skill_store) AS skill_rows,
   CASE WHEN (SELECT count(*) FROM job_store) >= 5000 THEN 'deep_learning' ELSE 'machine_learning' END AS strategy
 """
+
+
+def skill_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Skills that stored jobs ask for together, and how much more often than by chance.
+
+    A job names a few dozen skills at most, so pairing them within a job stays
+    in proportion to the jobs.
+    """
+    pairs = (
+        read_table(spark, data_dir, "job_skill_store")
+        .select("job_id", F.lower(F.trim("skill_name")).alias("skill"))
+        .where("skill != ''")
+        .distinct()
+    )
+    own = pairs.groupBy("skill").agg(F.count("*").alias("n"))
+    together = (
+        pairs.groupBy("job_id").agg(F.sort_array(F.collect_set("skill")).alias("skills"))
+        .select(F.posexplode("skills").alias("i", "skill_a"), "skills")
+        .select("skill_a", F.explode(F.slice("skills", F.col("i") + 2, F.size("skills"))).alias("skill_b"))
+        .groupBy("skill_a", "skill_b").agg(F.count("*").alias("jobs"))
+    )
+    total = pairs.agg(F.countDistinct("job_id").alias("n")).scalar()
+    return (
+        together.join(own.select(F.col("skill").alias("skill_a"), F.col("n").alias("n_a")), "skill_a")
+        .join(own.select(F.col("skill").alias("skill_b"), F.col("n").alias("n_b")), "skill_b")
+        .select(
+            "skill_a", "skill_b", "jobs",
+            (F.col("jobs") / F.col("n_a")).alias("share_a"), (F.col("jobs") / F.col("n_b")).alias("share_b"),
+            (F.col("jobs") * total / (F.col("n_a").cast("double") * F.col("n_b"))).alias("lift"),
+        )
+    )
+
+
+SKILL_PAIRS_SQL = """
+WITH s AS (SELECT DISTINCT job_id, lower(trim(skill_name)) AS skill FROM job_skill_store WHERE trim(skill_name) <> ''),
+     n AS (SELECT skill, count(*) AS n FROM s GROUP BY skill)
+SELECT a.skill AS skill_a, b.skill AS skill_b, count(*) AS jobs,
+       count(*) / any_value(na.n) AS share_a, count(*) / any_value(nb.n) AS share_b,
+       count(*) * (SELECT count(DISTINCT job_id) FROM s) / (any_value(na.n)::DOUBLE * any_value(nb.n)) AS lift
+FROM s a JOIN s b ON a.job_id = b.job_id AND a.skill < b.skill
+JOIN n na ON na.skill = a.skill JOIN n nb ON nb.skill = b.skill
+GROUP BY a.skill, b.skill
+"""

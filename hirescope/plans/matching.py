@@ -77,13 +77,13 @@ def candidate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cosine_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cosine of every candidate and job that share a term."""
-    m = model(spark, data_dir)
+    m = stored_model(spark, data_dir)
     return TM.cosine(TM.candidate_vectors(_candidates(spark, data_dir), m), m.weights)
 
 
 def fit_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit score in percent for every candidate and job scoring above 0."""
-    return TM.fit_scores(_candidates(spark, data_dir), model(spark, data_dir))
+    return TM.fit_scores(_candidates(spark, data_dir), stored_model(spark, data_dir))
 
 
 def ranked_matches(spark: SparkSession, data_dir: str, top_n: int = 10) -> DataFrame:

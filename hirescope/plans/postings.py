@@ -6,12 +6,12 @@ tables) from ``data_dir``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hirescope.functions import postings as P
 from hirescope.functions.skills import job_skill_tags, posting_text, requirement_items
-from hirescope.functions.text import is_blank, text_standardize as standardize
+from hirescope.functions.text import blank_to_null, is_blank, text_standardize as standardize
 from hirescope.io import read_table
 from hirescope.operators import dedup
 from hirescope.operators.ordering import global_rank
@@ -373,3 +373,29 @@ WHERE item <> '' AND len(list_filter({_sql_list(JOB_SKILLS)}, lambda s: contains
 
 
 SKILLS_SPLIT_SQL = _skills_split_sql()
+
+
+def repost_detection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Postings that reappear under the same link with a changed title, salary or level.
+
+    Each row is compared with the row of its link that it replaces; one result
+    row per changed field shows the value before and after.  Only the compared
+    columns are sorted.
+    """
+    fields = ["title", "salary", "level"]
+    rows = (
+        read_table(spark, data_dir, "posting_rows")
+        .select("ingest_seq", *(blank_to_null(F.col(c)).alias(c) for c in ["url", *fields]))
+        .where("url is not null")
+    )
+    before = F.lag(F.struct("ingest_seq", *fields)).over(Window.partitionBy("url").orderBy("ingest_seq"))
+    changes = F.explode(F.array(*(
+        F.struct(F.lit(c).alias("field"), F.col(f"before.{c}").alias("old_value"), F.col(c).alias("new_value"))
+        for c in fields
+    )))
+    return (
+        rows.withColumn("before", before).where("before is not null")
+        .select("ingest_seq", "url", F.col("before.ingest_seq").alias("previous_seq"), changes.alias("change"))
+        .where(~F.col("change.old_value").eqNullSafe(F.col("change.new_value")))
+        .select("ingest_seq", "change.field", "url", "previous_seq", "change.old_value", "change.new_value")
+    )

@@ -1,4 +1,8 @@
-"""Streaming queries over ``posting_rows`` read as a stream of Parquet files."""
+"""Streaming queries over ``posting_rows`` read as a stream of Parquet files.
+
+``folder`` holds a query's checkpoint and sink.  A call with the folder of an
+earlier one resumes there and reads only new files; without it each call starts anew.
+"""
 
 from __future__ import annotations
 
@@ -14,15 +18,15 @@ def _source(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.posting_stream(spark, os.path.join(data_dir, "posting_rows*.parquet"))
 
 
-def postings_stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def postings_stream_upsert(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Latest row per posting link, maintained by a streaming aggregate."""
-    folder = run_dir(spark, "stream_upsert")
+    folder = folder or run_dir(spark, "stream_upsert")
     S.run_to_sink(S.latest_per_url_updates(_source(spark, data_dir)), f"{folder}/sink", f"{folder}/checkpoint")
     return S.latest_per_url(spark, f"{folder}/sink")
 
 
-def skill_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def skill_counts_stream(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Running skill mention counts, each repeated posting counted once."""
-    folder = run_dir(spark, "stream_skills")
+    folder = folder or run_dir(spark, "stream_skills")
     S.run_to_sink(S.first_posting_updates(_source(spark, data_dir)), f"{folder}/sink", f"{folder}/checkpoint")
     return S.skill_mentions(spark, f"{folder}/sink")

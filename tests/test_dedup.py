@@ -83,3 +83,20 @@ def test_results_do_not_depend_on_partitioning(spark, odd):
             tuple(r) for r in dedup.assign_job_ids(dedup.clean_postings(shuffled)).select("url", "job_id").collect()
         )
         assert got == base
+
+
+def test_reposts_show_each_changed_field(spark, tmp_path):
+    from hirescope.plans.postings import repost_detection
+
+    rows = [  # made up for the test
+        (1, " /a ", "A", None, "x"), (2, "/a", "B", " ", "x"), (3, "/a", "B", None, "x"), (4, "/a", "A", "10", None),
+        (5, "", "C", None, None), (6, None, "D", None, None), (7, "/b", "A", None, None),
+    ]
+    spark.createDataFrame(rows, "ingest_seq long, url string, title string, salary string, level string").write.parquet(
+        str(tmp_path / "posting_rows.parquet")
+    )
+    got = {tuple(r) for r in repost_detection(spark, str(tmp_path)).collect()}
+    assert got == {
+        (2, "title", "/a", 1, "A", "B"), (4, "title", "/a", 3, "B", "A"),
+        (4, "salary", "/a", 3, None, "10"), (4, "level", "/a", 3, "x", None),
+    }

@@ -26,6 +26,7 @@ CASES = {
     "top_skills_by_location": (market.top_skills_by_location, market.TOP_SKILLS_BY_LOCATION_SQL),
     "model_strategy": (market.model_strategy, market.MODEL_STRATEGY_SQL),
     "company_skill_profile": (market.company_skill_profile, market.COMPANY_SKILL_PROFILE_SQL),
+    "skill_pairs": (market.skill_pairs, market.SKILL_PAIRS_SQL),
     "dedup_url_first": (postings.dedup_url_first, postings.DEDUP_URL_FIRST_SQL),
     "dedup_posting_first": (postings.dedup_posting_first, postings.DEDUP_POSTING_FIRST_SQL),
     "upsert_url_last": (postings.upsert_url_last, postings.UPSERT_URL_LAST_SQL),

@@ -28,7 +28,7 @@ def test_upsert_stream_with_restart(spark, odd):
     S.run_to_sink(S.latest_per_url_updates(S.posting_stream(spark, src)), f"{out}/sink", f"{out}/ck")
     # restart on the same checkpoint with all parts present
     src_all = os.path.join(folder, "part*")
-    S.run_to_sink(S.latest_per_url_updates(S.posting_stream(spark, src_all)), f"{out}/sink", f"{out}/ck2")
+    S.run_to_sink(S.latest_per_url_updates(S.posting_stream(spark, src_all)), f"{out}/sink", f"{out}/ck")
     got = sorted(tuple(r) for r in S.latest_per_url(spark, f"{out}/sink").collect())
     want = sorted(tuple(r) for r in dedup.last_per_url(rows.select("ingest_seq", *dedup.KEY_COLUMNS))
                   .select("url", "ingest_seq", "title", "company").collect())
