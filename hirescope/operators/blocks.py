@@ -5,9 +5,10 @@ each vector's nearest vectors, would list |left| x |right| rows if written as
 a join.  Here both sides are hashed into blocks of about ``block_rows`` rows;
 every left block meets every right block in one co-grouped task, where a
 vectorised function scores the whole block pair at once and returns only the
-rows worth keeping (a per-block top-k).  Shuffled data grows with the number
-of blocks times the rows, never with the number of pairs, and a value shared
-by most rows (a common term or skill) costs nothing extra.
+rows worth keeping (a per-block top-k).  Every row is copied once per opposite
+block, so shuffled data grows with rows times blocks, and compute with the
+number of pairs.  A value shared by most rows (a common term or skill) costs
+nothing extra.
 """
 
 from __future__ import annotations
