@@ -16,11 +16,31 @@ from __future__ import annotations
 import math
 from collections.abc import Callable
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def best_entries(exact: np.ndarray, rounded: np.ndarray, n: int, slack: float) -> tuple[np.ndarray, np.ndarray]:
+    """Row and column numbers of the entries that can be among their row's ``n`` best.
+
+    Rows rank by rounded score, then by column order.  Entries within ``slack``
+    below the n-th best stay, so that the caller may round again more exactly.
+    Of entries with equal exact scores only the first ``n`` can count, which
+    bounds the output however many tie.  Entries of ``-inf`` never count.
+    """
+    order = np.argsort(-exact, axis=1, kind="stable")
+    ranked, score = np.take_along_axis(exact, order, axis=1), np.take_along_axis(rounded, order, axis=1)
+    place = np.arange(exact.shape[1])
+    opens = np.ones(exact.shape, dtype=bool)
+    opens[:, 1:] = ranked[:, 1:] != ranked[:, :-1]
+    nth_of_tie = place - np.maximum.accumulate(np.where(opens, place, 0), axis=1)
+    last = score[:, [min(n, exact.shape[1]) - 1]]
+    rows, at = np.nonzero((nth_of_tie < n) & (score >= last - slack) & np.isfinite(score))
+    return rows, order[rows, at]
+
+
 def fresh(df: DataFrame) -> DataFrame:
     """Re-alias every column, so two sides derived from one input can meet."""
     return df.select([F.col(c).alias(c, metadata={}) for c in df.columns])

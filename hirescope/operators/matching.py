@@ -102,12 +102,14 @@ def _overlap_block(cands, jobs, top_n: int, skill_weight: float, experience_weig
     """Best ``top_n`` jobs per candidate by overlap score in one block pair.
 
     Returns the integer parts (hits, job skill count, same experience) so
-    that Spark computes the exact rounded score; rows tied with the last kept
-    approximate score are kept as well.
+    that Spark computes the exact rounded score; jobs a rounding step below the
+    last kept score stay as well.
     """
     import numpy as np
     import pandas as pd
 
+    from hirescope.operators.blocks import best_entries
+
     cols = {"candidate_id": "int64", "job_id": "int64", "hits": "int64", "n_sk": "int64", "same": "int32"}
     if cands.empty or jobs.empty:
         return pd.DataFrame({k: pd.Series([], dtype=v) for k, v in cols.items()})
@@ -129,16 +131,13 @@ def _overlap_block(cands, jobs, top_n: int, skill_weight: float, experience_weig
                 cm[r, k] += 1.0
     hits = cm @ jm.T
     n_sk = jm.sum(axis=1)
-    ce = cands["exp"].to_numpy(dtype=object)
-    je = jobs["exp"].to_numpy(dtype=object)
-    same = np.array([[a is not None and a == b for b in je] for a in ce], dtype=bool).reshape(len(ce), len(je))
+    level, _ = pd.factorize(pd.concat([cands["exp"], jobs["exp"]]))  # -1: none given
+    own, asked = level[:len(cands), None], level[len(cands):]
+    same = (own == asked) & (own >= 0)
     with np.errstate(divide="ignore", invalid="ignore"):
-        raw = skill_weight * hits / n_sk[None, :] + experience_weight * same
-    approx = np.where(n_sk[None, :] > 0, np.minimum(100.0, np.round(raw, 1)), 0.0)
-    order = np.argsort(-approx, axis=1, kind="stable")
-    take = min(top_n, len(jobs))
-    kth = approx[np.arange(len(cands)), order[:, take - 1]]
-    rows, cols_ = np.nonzero(approx >= (kth[:, None] - 0.11))
+        raw = skill_weight * hits / n_sk + experience_weight * same
+    exact = np.where(n_sk > 0, np.minimum(100.0, raw), 0.0)
+    rows, cols_ = best_entries(exact, np.round(exact, 1), top_n, 0.11)
     return pd.DataFrame({
         "candidate_id": cands["candidate_id"].to_numpy(dtype=np.int64)[rows],
         "job_id": jobs["job_id"].to_numpy(dtype=np.int64)[cols_],

@@ -22,10 +22,11 @@ BLOCK = {"p", "div", "ul", "ol", "li", "h1", "h2", "h3", "h4", "h5", "h6", "tabl
          "article", "header", "footer", "form"}
 SKIP_TEXT = {"script", "style", "head", "title"}
 
-# Card and field rules per site: (tag, class) pairs, tried in order.
+# Card and field rules per site: (tag, class) pairs, tried in order.  A card rule
+# also says how many elements it must find: stray matches are not a result list.
 SITE_RULES = {
     "sitea": {
-        "card": [("div", "job-item-search-result"), ("div", "job-item-default")],
+        "card": [("div", "job-item-search-result", 1), ("div", "job-item-default", 1)],
         "title": [("h3", "title")],
         "company": [("a", "company"), ("span", "company-name"), ("", "employer-name")],
         "salary": [("label", "title-salary"), ("", "salary")],
@@ -34,7 +35,7 @@ SITE_RULES = {
         "tag": [("span", "tag")],
     },
     "siteb": {
-        "card": [("div", "view_job_item"), ("div", "job-item-search-result")],
+        "card": [("div", "view_job_item", 2), ("div", "job-item-search-result", 2), ("article", "", 3)],
         "title": [("a", "job-title")],
         "company": [("a", "company-name")],
         "salary": [("span", "salary")],
@@ -158,9 +159,9 @@ def listing_cards(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             if not rules:
                 continue
             root = parse(html)
-            for rank, rule in enumerate(rules["card"]):
+            for rank, (*rule, fewest) in enumerate(rules["card"]):
                 cards = [n for n in root.walk() if _matches(n, rule)]
-                if cards:
+                if len(cards) >= fewest:
                     break
             else:
                 continue
@@ -195,43 +196,35 @@ CONTAINERS = [("div", "job-description"), ("div", "job-content"), ("div", "descr
               ("div", "job-detail-content")]
 
 
-def detail_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """mapInPandas: (page_id, html) -> page text, container text and heading blocks.
+def detail_blocks(pages: pd.Series) -> pd.DataFrame:
+    """Page text, container text and heading blocks of each HTML text.
 
     A heading block is a heading element with the text of its next sibling,
     or else of its parent's next sibling.
     """
-    cols = ["page_id", "page_text", "container", "blocks"]
-    for pdf in batches:
-        out = {c: [] for c in cols}
-        for page_id, html in zip(pdf["page_id"], pdf["html"]):
-            root = parse(html)
-            body = next((n for n in root.walk() if n.tag == "body"), root)
-            text = "\n".join(x for x in (ln.strip() for ln in body.text(sep="\n").split("\n")) if x)
-            container = ""
-            for rule in CONTAINERS:
-                node = next((n for n in root.walk() if _matches(n, rule)), None)
-                if node is not None and len(_clean(node.text())) > 50:
-                    container = node.text(sep="\n").strip()
-                    break
-            blocks = []
-            for n in root.walk():
-                if n.tag in HEADING_TAGS:
-                    sib = n.next_sibling()
-                    psib = n.parent.next_sibling() if n.parent is not None else None
-                    parent_text = n.parent.text(sep="\n") if n.parent is not None else ""
-                    blocks.append({
-                        "tag": n.tag, "heading": _clean(n.text()),
-                        "next_text": sib.text(sep="\n").strip() if sib is not None else "",
-                        "parent_next_text": psib.text(sep="\n").strip() if psib is not None else "",
-                        "parent_text": parent_text.strip(),
-                    })
-            out["page_id"].append(page_id)
-            out["page_text"].append(text)
-            out["container"].append(container)
-            out["blocks"].append(blocks)
-        if out[cols[0]]:
-            yield pd.DataFrame(out, columns=cols)
+    rows = []
+    for html in pages:
+        root = parse(html)
+        body = next((n for n in root.walk() if n.tag == "body"), root)
+        text = "\n".join(x for x in (ln.strip() for ln in body.text(sep="\n").split("\n")) if x)
+        container = ""
+        for rule in CONTAINERS:
+            node = next((n for n in root.walk() if _matches(n, rule)), None)
+            if node is not None and len(_clean(node.text())) > 50:
+                container = node.text(sep="\n").strip()
+                break
+        blocks = []
+        for n in root.walk():
+            if n.tag in HEADING_TAGS:
+                sib, psib = n.next_sibling(), n.parent.next_sibling()
+                blocks.append({
+                    "tag": n.tag, "heading": _clean(n.text()),
+                    "next_text": sib.text(sep="\n").strip() if sib is not None else "",
+                    "parent_next_text": psib.text(sep="\n").strip() if psib is not None else "",
+                    "parent_text": n.parent.text(sep="\n").strip(),
+                })
+        rows.append((text, container, blocks))
+    return pd.DataFrame(rows, columns=["page_text", "container", "blocks"])
 
 
 CARD_SCHEMA = (
@@ -239,6 +232,6 @@ CARD_SCHEMA = (
     "city string, age string, tags array<string>, tag_titles array<string>"
 )
 DETAIL_SCHEMA = (
-    "page_id long, page_text string, container string, "
+    "page_text string, container string, "
     "blocks array<struct<tag:string, heading:string, next_text:string, parent_next_text:string, parent_text:string>>"
 )

@@ -195,53 +195,30 @@ def _sparse_rows(weights: DataFrame, ids: DataFrame, id_col: str, keep: list[str
 
 
 def _block_scores(cands, jobs, top_n: int):
-    """Best ``top_n`` jobs per candidate in one candidate block x job block.
-
-    The block's vectors become dense matrices over the terms they use, and
-    one matrix product gives every cosine.  Jobs are ordered by fit score
-    (100 x cosine, two decimals) descending, then job id; rows tied with the
-    last kept score are kept too, so the exact rounding done afterwards by
-    Spark decides the order at the boundary.  When the candidates carry a
-    ``pattern`` (a lower-cased target position), only jobs whose lower-cased
-    ``title`` contains it take part for that candidate.
+    """Jobs of one block that can be among a candidate's ``top_n``, per candidate block.
+
+    Jobs are ordered by fit score (100 x cosine, two decimals) descending, then
+    job id.  Jobs a rounding step below the last kept score stay too, so the
+    exact rounding done afterwards by Spark decides the order at the boundary.
+    When the candidates carry a ``pattern`` (a lower-cased target position),
+    only jobs whose lower-cased ``title`` contains it take part.
     """
     import numpy as np
     import pandas as pd
 
-    out_cols = {"candidate_id": "int64", "job_id": "int64", "cosine": "float64"}
-    if cands.empty or jobs.empty:
-        return pd.DataFrame({k: pd.Series([], dtype=v) for k, v in out_cols.items()})
-    jobs = jobs.sort_values("job_id", kind="stable")
-    vocab = {}
-    for terms in jobs["terms"]:
-        for t in terms:
-            vocab.setdefault(t, len(vocab))
+    from hirescope.operators.blocks import best_entries
 
-    def dense(df):
-        m = np.zeros((len(df), max(len(vocab), 1)))
-        for i, (terms, units) in enumerate(zip(df["terms"], df["units"])):
-            for t, u in zip(terms, units):
-                k = vocab.get(t)
-                if k is not None:
-                    m[i, k] = u
-        return m
-
-    sim = np.minimum(dense(cands) @ dense(jobs).T, 1.0)
-    score = np.round(100.0 * sim, 2)
+    if cands.empty or jobs.empty:
+        return pd.DataFrame({"candidate_id": [], "job_id": [], "cosine": []}).astype(
+            {"candidate_id": "int64", "job_id": "int64", "cosine": "float64"})
+    jobs, sim = _block_matrices(cands, jobs)
+    exact = np.round(sim, 12)  # equal vectors get equal scores, whatever the order of summation
     if "pattern" in cands.columns:
+        which, patterns = pd.factorize(cands["pattern"])  # -1, the last row below: no target position
         titles = [t if isinstance(t, str) else "" for t in jobs["title"]]
-        eligible = np.array(
-            [[True] * len(titles) if not isinstance(p, str) else [p in t for t in titles] for p in cands["pattern"]],
-            dtype=bool,
-        ).reshape(len(cands), len(titles))
-    else:
-        eligible = np.ones(score.shape, dtype=bool)
-    score = np.where(eligible, score, -np.inf)
-    order = np.argsort(-score, axis=1, kind="stable")
-    take = min(top_n, len(jobs))
-    kth = score[np.arange(len(cands)), order[:, take - 1]]
-    keep = eligible & (score >= (kth[:, None] - 0.011))
-    rows, cols = np.nonzero(keep)
+        fits = np.array([[p in t for t in titles] for p in patterns] + [[True] * len(titles)], dtype=bool)
+        exact = np.where(fits[which], exact, -np.inf)
+    rows, cols = best_entries(exact, np.round(100.0 * exact, 2), top_n, 0.011)
     return pd.DataFrame({
         "candidate_id": cands["candidate_id"].to_numpy(dtype=np.int64)[rows],
         "job_id": jobs["job_id"].to_numpy(dtype=np.int64)[cols],
@@ -317,44 +294,33 @@ def _block_matrices(cands, jobs):
 
 def _company_heads(cands, jobs, n: int):
     """Per candidate, the best job of each of the block's first ``n`` companies
-    (order: fit score descending, then job id), plus companies tied with the
-    last one at the boundary."""
+    (order: fit score descending, then job id)."""
     import numpy as np
     import pandas as pd
 
     cols = {"candidate_id": "int64", "company": "object", "job_id": "int64", "cosine": "float64",
             "approx": "float64"}
+    jobs = jobs[jobs["company"].notna()]
     if cands.empty or jobs.empty:
         return pd.DataFrame({k: pd.Series([], dtype=v) for k, v in cols.items()})
     jobs, sim = _block_matrices(cands, jobs)
     score = np.round(100.0 * sim, 2)
-    names = jobs["company"].to_numpy(dtype=object)
-    codes = np.array([-1 if not isinstance(c, str) else 0 for c in names])
-    uniq = {}
-    for i, c in enumerate(names):
-        if isinstance(c, str):
-            codes[i] = uniq.setdefault(c, len(uniq))
-    jid = jobs["job_id"].to_numpy(dtype=np.int64)
-    cid = cands["candidate_id"].to_numpy(dtype=np.int64)
-    out = {k: [] for k in cols}
-    order = np.argsort(-score, axis=1, kind="stable")
-    for r in range(len(cid)):
-        ranked = codes[order[r]]
-        present, first = np.unique(ranked, return_index=True)
-        first = np.sort(first[present >= 0])
-        if len(first) == 0:
-            continue
-        cut = score[r, order[r][first[min(n, len(first)) - 1]]] - 0.011
-        for p in first:
-            j = order[r][p]
-            if p > first[min(n, len(first)) - 1] and score[r, j] < cut:
-                break
-            out["candidate_id"].append(cid[r])
-            out["company"].append(names[j])
-            out["job_id"].append(jid[j])
-            out["cosine"].append(sim[r, j])
-            out["approx"].append(score[r, j])
-    return pd.DataFrame(out).astype(cols)
+    # one number ranks a job: its score in hundredths, then its place by id
+    last = len(jobs) - 1
+    rank = np.rint(100 * score).astype(np.int64) * len(jobs) + (last - np.arange(len(jobs)))
+    codes, names = pd.factorize(jobs["company"])
+    by_company = np.argsort(codes, kind="stable")
+    best = np.maximum.reduceat(rank[:, by_company], np.searchsorted(codes[by_company], np.arange(len(names))), axis=1)
+    first = np.argsort(-best, axis=1)[:, :n]
+    job = (last - np.take_along_axis(best, first, axis=1) % len(jobs)).ravel()
+    row = np.repeat(np.arange(len(cands)), first.shape[1])
+    return pd.DataFrame({
+        "candidate_id": cands["candidate_id"].to_numpy(dtype=np.int64)[row],
+        "company": np.asarray(names, dtype=object)[first.ravel()],
+        "job_id": jobs["job_id"].to_numpy(dtype=np.int64)[job],
+        "cosine": sim[row, job],
+        "approx": score[row, job],
+    })
 
 
 def _jobs_ahead(cands, jobs):
@@ -366,16 +332,15 @@ def _jobs_ahead(cands, jobs):
     if cands.empty or jobs.empty:
         return pd.DataFrame({k: pd.Series([], dtype=v) for k, v in cols.items()})
     jobs, sim = _block_matrices(cands, jobs)
-    score = np.round(100.0 * sim, 2)
-    jid = jobs["job_id"].to_numpy(dtype=np.int64)
-    out = {k: [] for k in cols}
-    for r, (c, heads) in enumerate(zip(cands["candidate_id"], cands["heads"])):
-        for h in heads:
-            ahead = (score[r] > h["approx"]) | ((score[r] == h["approx"]) & (jid < h["job_id"]))
-            out["candidate_id"].append(int(c))
-            out["company"].append(h["company"])
-            out["ahead"].append(int(ahead.sum()))
-    return pd.DataFrame(out).astype(cols)
+    row = np.repeat(np.arange(len(cands)), [len(heads) for heads in cands["heads"]])
+    heads = pd.DataFrame([h for heads in cands["heads"] for h in heads], columns=["company", "job_id", "approx"])
+    score = np.round(100.0 * sim, 2)[row]
+    approx, head = heads["approx"].to_numpy()[:, None], heads["job_id"].to_numpy()[:, None]
+    ahead = (score > approx) | ((score == approx) & (jobs["job_id"].to_numpy(dtype=np.int64) < head))
+    return pd.DataFrame({
+        "candidate_id": cands["candidate_id"].to_numpy(dtype=np.int64)[row],
+        "company": heads["company"], "ahead": ahead.sum(axis=1),
+    })
 
 
 def top_companies(candidates: DataFrame, jobs: DataFrame, model: TextModel, n: int = 5,

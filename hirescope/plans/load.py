@@ -14,11 +14,13 @@ from pyspark.sql import functions as F
 
 from hirescope.functions import postings as P
 from hirescope.functions.skills import job_skill_tags, posting_text
-from hirescope.io import read_table, run_dir
+from hirescope.io import read_table, run_dir, stored
 from hirescope.operators import dedup
 from hirescope.operators import market as M
 from hirescope.operators.ordering import global_rank, sequence_number
+from hirescope.plans.pages import postings_from_pages
 from hirescope.plans.postings import backfill_sections, tag_jobs
+from hirescope.sources.csv_files import csv_records, file_columns, header_names, posting_rows
 from hirescope.sources.store import SnapshotStore, write_table
 
 JOB_COLUMNS = [
@@ -70,36 +72,58 @@ def job_skills_replace(spark: SparkSession, data_dir: str) -> DataFrame:
     return replace_job_skills(read_table(spark, data_dir, "job_skill_store"), tag_jobs(jobs))
 
 
-def upsert_jobs(stored: DataFrame, batch: DataFrame) -> DataFrame:
+def upsert_jobs(known: DataFrame, batch: DataFrame) -> DataFrame:
     """Merge a batch (one row per url) into the stored jobs by url.
 
-    Stored-only urls keep their rows; batch urls take the batch's title,
-    company and source; a known url keeps its job_id and a new url gets the
-    next free id in batch order.  Rerunning the same batch changes nothing.
+    Stored-only urls keep their rows; batch urls take every column that the
+    batch has; a known url keeps its job_id and a new url gets the next free id
+    in batch order.  ``from_batch`` tells which rows the batch supplied.
+    Rerunning the same batch changes nothing.
     """
-    s = stored.select("job_id", "url", "title", "company", "source")
-    b = batch.select("url", "ingest_seq", F.col("title").alias("b_title"),
-                     F.col("company").alias("b_company"), F.col("source").alias("b_source"))
-    joined = s.join(b, "url", "full")
-    top = stored.agg(F.coalesce(F.max("job_id"), F.lit(0))).scalar()
-    fresh = joined.filter(F.col("job_id").isNull()).select("url", "ingest_seq")
-    fresh_ids = sequence_number(fresh, "ingest_seq", "_n").select("url", (F.col("_n") + top).alias("_new_id"))
+    fields = [c for c in known.columns if c not in ("job_id", "url")]
+    given = {c: f"_new_{c}" for c in fields if c in batch.columns}
+    new = batch.select("url", "ingest_seq", *[F.col(c).alias(n) for c, n in given.items()])
+    top = known.agg(F.coalesce(F.max("job_id"), F.lit(0))).scalar()
+    unknown = batch.select("url", "ingest_seq").join(known.select("url"), "url", "left_anti")
+    fresh_ids = sequence_number(unknown, "ingest_seq", "_n").select("url", (F.col("_n") + top).alias("_new_id"))
     in_batch = F.col("ingest_seq").isNotNull()
-    return joined.join(fresh_ids, "url", "left").select(
+    return known.join(new, "url", "full").join(fresh_ids, "url", "left").select(
         F.coalesce("job_id", "_new_id").alias("job_id"), "url",
-        F.when(in_batch, F.col("b_title")).otherwise(F.col("title")).alias("title"),
-        F.when(in_batch, F.col("b_company")).otherwise(F.col("company")).alias("company"),
-        F.when(in_batch, F.col("b_source")).otherwise(F.col("source")).alias("source"),
+        *[F.when(in_batch, F.col(given[c])).otherwise(F.col(c)).alias(c) if c in given else c for c in fields],
         in_batch.alias("from_batch"),
     )
 
 
+def latest_batch(raw: DataFrame, now: Column | None = None) -> DataFrame:
+    """Posting rows cleaned as for a load, the last row of each url."""
+    return dedup.last_per_url(prepare_load(raw, latest_scrape(raw) if now is None else now))
+
+
+def merge_into(raw: DataFrame, store: SnapshotStore, now: Column | None = None) -> DataFrame:
+    """Merge posting rows into the store's current snapshot and publish the result.
+
+    Jobs of earlier loads stay, known urls keep their ids, and the jobs that
+    the rows touch get fresh skills.  Returns the merged jobs with ``from_batch``.
+    """
+    bootstrap(store)
+    merged = stored(upsert_jobs(store.read("jobs"), latest_batch(raw, now)), "merged_jobs")
+    tags = stored(tag_jobs(merged.filter("from_batch")), "merged_skills")
+    store.publish({
+        "jobs": merged.select(*JOB_COLUMNS), "job_skills": replace_job_skills(store.read("job_skills"), tags),
+    })
+    return merged
+
+
 def job_store_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored jobs merged with the latest scraped row per url; the merge is written."""
-    rows = read_table(spark, data_dir, "posting_rows").select("ingest_seq", *dedup.KEY_COLUMNS, "source")
-    batch = dedup.last_per_url(rows)
-    merged = upsert_jobs(read_table(spark, data_dir, "job_store"), batch)
-    return write_table(merged, f"{run_dir(spark, 'job_store')}/jobs")
+    """Stored jobs merged with the latest scraped row per url; the merge is written in full."""
+    batch = latest_batch(read_table(spark, data_dir, "posting_rows"))
+    merged = stored(upsert_jobs(read_table(spark, data_dir, "job_store"), batch), "job_store")
+    return merged.select("job_id", "url", "title", "company", "source", "from_batch")
+
+
+def latest_scrape(raw: DataFrame) -> Column:
+    """Scalar subquery: the newest scrape time of the rows."""
+    return raw.agg(F.max(P.parse_local_timestamp(F.col("scraped_at")))).scalar()
 
 
 def prepare_load(raw: DataFrame, now: Column) -> DataFrame:
@@ -126,7 +150,7 @@ def clean_and_load_frames(raw: DataFrame, staging: str, now: Column | None = Non
     are read by the cleaning pass and by one pass of table-wide figures.
     """
     if now is None:
-        now = raw.agg(F.max(P.parse_local_timestamp(F.col("scraped_at")))).scalar()
+        now = latest_scrape(raw)
     prepared = prepare_load(raw, now)
     # every (title, company, url) group once, first row kept; rows without a
     # url count as groups but are not loaded, so they are not tagged
@@ -178,15 +202,25 @@ def bootstrap(store: SnapshotStore, reset: bool = False) -> None:
 def clean_and_load_into(raw: DataFrame, store: SnapshotStore, now: Column | None = None) -> DataFrame:
     """Load raw rows as a new published snapshot; return the one-row audit."""
     bootstrap(store)
-    jobs, pairs, audit = clean_and_load_frames(raw, f"{store.root}/staging/{_stamp()}", now)
-    audit = audit.cache()
-    audit.count()
+    staging = store.staging()
+    jobs, pairs, audit = clean_and_load_frames(raw, staging, now)
+    audit = store.spark.createDataFrame(audit.collect(), audit.schema)
     store.publish({"jobs": jobs, "job_skills": pairs})
+    store.discard(staging)
     return audit
 
 
-def _stamp() -> str:
-    return dt.datetime.now().strftime("%Y%m%dT%H%M%S%f")
+def files_into(files: DataFrame, store: SnapshotStore) -> DataFrame:
+    """Load raw CSV files (path, modified_at, content) as a new snapshot; return the audit."""
+    records = stored(csv_records(files), "csv_records")
+    columns = file_columns(header_names(records))
+    return clean_and_load_into(stored(posting_rows(files, records, columns), "csv_postings"), store)
+
+
+def pages_into(listing: DataFrame, details: DataFrame, windows: DataFrame, store: SnapshotStore) -> DataFrame:
+    """Load stored listing and detail pages as a new snapshot; return the audit."""
+    rows = global_rank(postings_from_pages(listing, details, windows), ["ingest_seq"], "row_no")
+    return clean_and_load_into(rows.drop("ingest_seq").withColumnRenamed("row_no", "ingest_seq"), store)
 
 
 def clean_and_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -216,14 +250,13 @@ def analyze_into(jobs: DataFrame, job_skills: DataFrame, stored: DataFrame, fold
     """
     if now is None:
         now = F.lit(dt.datetime.now().replace(microsecond=0)).cast("timestamp_ntz")
-    write_table(stored, folder, ["category"])
-    base = stored.sparkSession.read.parquet(folder)
+    base = write_table(stored, folder, ["category"])
     has_jobs = jobs.agg(F.count("*") > 0).scalar()
     fresh = M.fresh_trends(jobs, job_skills).filter(has_jobs)
     rows = trend_rows(fresh, base, now)
     (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("category").parquet(folder))
-    return stored.sparkSession.read.parquet(folder)
+    return stored.sparkSession.read.schema(stored.schema).parquet(folder)
 
 
 def market_analysis(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -134,16 +134,6 @@ def feed_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
     return kept.select("page_id", "card_no", "site", "url", "title", "age", "posted_at")
 
 
-def _keyword_table(spark: SparkSession) -> DataFrame:
-    rows = []
-    for site, sections in HEADING_KEYWORDS.items():
-        for section, kws in sections.items():
-            for kr, kw in enumerate(kws):
-                for tr, tag in enumerate(HEADING_TAGS[site]):
-                    rows.append((site, section, kr, kw, tr, tag))
-    return spark.createDataFrame(rows, "site string, section string, kw_rank int, keyword string, tag_rank int, tag string")
-
-
 def strip_furniture(site: Column, text: Column) -> Column:
     """Remove page furniture: apply buttons and match banners."""
     a = F.regexp_replace(text, r"(?iU)Chi tiết tuyển dụng", "")
@@ -164,44 +154,52 @@ def container_cut(site: Column, container: Column, section: str) -> Column:
     return expr
 
 
-def sections(details: DataFrame) -> DataFrame:
-    """(page_id, site, url, fetched_at, desc, req, ben) of each detail page.
+def heading_text(site: Column, blocks: Column, section: str) -> Column:
+    """Text under the heading that fits a section best: by keyword order, then tag, then place on the page."""
+    def word(s: str, heading: Column) -> Column:
+        return F.coalesce(*[F.when(heading.contains(k), i) for i, k in enumerate(HEADING_KEYWORDS[s][section])])
 
-    Heading blocks are matched to the keyword table (a fixed literal, so it
-    is broadcast); per section the best keyword, then tag, then document
-    order wins.  Sections that no heading supplies are cut from the main
-    container text.
-    """
-    spark = details.sparkSession
-    ship_package(spark)
-    parsed = details.select("page_id", "html").mapInPandas(PG.detail_blocks, PG.DETAIL_SCHEMA)
-    meta = details.select("page_id", "site", "url", "fetched_at")
-    parsed = parsed.join(meta, "page_id")
-    blocks = parsed.select("page_id", "site", F.posexplode("blocks").alias("bpos", "b"))
-    kw = _keyword_table(spark)
-    hit = blocks.join(
-        F.broadcast(kw),
-        (blocks["site"] == kw["site"]) & (blocks["b.tag"] == kw["tag"]) & blocks["b.heading"].contains(kw["keyword"]),
-    ).drop(kw["site"])
-
-    def good(c: Column) -> Column:
+    def tag(s: str, name: Column) -> Column:
+        return F.coalesce(*[F.when(name == t, i) for i, t in enumerate(HEADING_TAGS[s])])
+
+    def per_site(rank, value: Column) -> Column:
+        return F.coalesce(*[F.when(site == s, rank(s, value)) for s in HEADING_KEYWORDS])
+
+    def good(text: Column) -> Column:
         # furniture stripping and trimming run once per candidate text
-        return let(strip_ws(strip_furniture(F.col("site"), c)), lambda t: F.when(F.length(t) > 10, t))
+        return let(strip_ws(strip_furniture(site, text)), lambda t: F.when(F.length(t) > 10, t))
 
-    heading_len = F.length(F.col("b.heading"))
-    own = F.when(F.col("site") == "siteb", good(F.expr("substring(b.parent_text, length(b.heading) + 1)")))
-    text = F.coalesce(good(F.col("b.next_text")), good(F.col("b.parent_next_text")), own)
-    picked = hit.withColumn("text", text).filter(F.col("text").isNotNull()).groupBy("page_id", "section").agg(
-        F.min_by("text", F.struct("kw_rank", "tag_rank", "bpos")).alias("text")
-    )
-    wide = picked.groupBy("page_id").pivot("section", ["desc", "req", "ben"]).agg(F.first("text"))
-    base = parsed.select("page_id", "site", "url", "fetched_at", "container", "page_text").join(wide, "page_id", "left")
-    cont = strip_furniture(F.col("site"), F.col("container"))
-    return base.select(
-        "page_id", "site", "url", "fetched_at", "page_text",
-        F.coalesce(F.col("desc"), container_cut(F.col("site"), cont, "desc")).alias("job_description"),
-        F.coalesce(F.col("req"), container_cut(F.col("site"), cont, "req")).alias("requirements"),
-        F.coalesce(F.col("ben"), container_cut(F.col("site"), cont, "ben")).alias("benefits"),
+    def text(b: Column) -> Column:
+        after = b["parent_text"].substr(F.length(b["heading"]) + 1, F.length(b["parent_text"]))
+        return F.coalesce(good(b["next_text"]), good(b["parent_next_text"]), F.when(site == "siteb", good(after)))
+
+    ranked = F.transform(blocks, lambda b, i: F.struct(
+        per_site(word, b["heading"]).alias("word"), per_site(tag, b["tag"]).alias("tag"), i.alias("place"),
+        b.alias("block"),
+    ))
+    hits = F.filter(ranked, lambda h: h["word"].isNotNull() & h["tag"].isNotNull())
+    texts = F.transform(hits, lambda h: F.struct(h["word"], h["tag"], h["place"], text(h["block"]).alias("text")))
+    return F.array_min(F.filter(texts, lambda t: t["text"].isNotNull()))["text"]
+
+
+def sections(details: DataFrame) -> DataFrame:
+    """(page_id, site, url, fetched_at, page_text and the three sections) of each detail page.
+
+    Each page is parsed once, and its sections are chosen within its row.
+    Sections that no heading supplies are cut from the main container text.
+    """
+    ship_package(details.sparkSession)
+    parse = F.pandas_udf(PG.detail_blocks, PG.DETAIL_SCHEMA)
+    parsed = details.select("page_id", "site", "url", "fetched_at", parse("html").alias("page"))
+    site, page = F.col("site"), F.col("page")
+    cont = strip_furniture(site, page["container"])
+
+    def section(name: str) -> Column:
+        return F.coalesce(heading_text(site, page["blocks"], name), container_cut(site, cont, name))
+
+    return parsed.select(
+        "page_id", "site", "url", "fetched_at", page["page_text"].alias("page_text"),
+        section("desc").alias("job_description"), section("req").alias("requirements"), section("ben").alias("benefits"),
     )
 
 
@@ -272,6 +270,8 @@ def postings_from_pages(listing: DataFrame, details: DataFrame, windows: DataFra
     seq = F.col("page_id") * 1_000_000 + F.col("card_no")
     rows = joined.select(
         seq.cast("long").alias("ingest_seq"),
+        # one export per site and crawl day
+        F.concat_ws("_", "site", F.date_format("fetched_at", "yyyy-MM-dd")).alias("file_name"),
         "title", "company", "salary", F.col("city").alias("location"), "url", F.col("site").alias("source"),
         F.date_format("fetched_at", fmt).alias("scraped_at"),
         F.coalesce("d.job_description", F.lit("")).alias("job_description"),

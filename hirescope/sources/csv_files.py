@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from hirescope.functions.dictionaries import COLUMN_ALIASES, REQUIRED_FIELDS
 from hirescope.functions.text import let, strip_ws
 from hirescope.io import ship_package
+from hirescope.operators.ordering import running_total
 
 BOM = bytes.fromhex("EFBBBF")
 RECORD_SCHEMA = "path string, record_no long, fields array<string>"
@@ -169,3 +170,17 @@ def ingest(records: DataFrame, columns: DataFrame) -> DataFrame:
     return data.select("path", F.col("record_no").cast("long"), source.alias("source"),
                        *[value(f) for f in ["title", "company", "location", "url", "job_description",
                                             "requirements", "benefits", "level", "experience"]])
+
+
+def posting_rows(files: DataFrame, records: DataFrame, columns: DataFrame) -> DataFrame:
+    """The rows of :func:`ingest` as the loader takes them.
+
+    ``ingest_seq`` counts in file and row order, and the time a file was last
+    changed stands for the time its rows were scraped.
+    """
+    sizes = records.groupBy("path").agg(F.max("record_no").alias("rows"))
+    before = running_total(sizes, ["path"], "rows", "before").select("path", "before")
+    times = files.select("path", F.date_format("modified_at", "yyyy-MM-dd HH:mm:ss").alias("scraped_at"))
+    rows = ingest(records, columns).join(before, "path").join(times, "path")
+    return rows.withColumn("ingest_seq", F.col("before") + F.col("record_no")).withColumnRenamed(
+        "path", "file_name").drop("before", "record_no")

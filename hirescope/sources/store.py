@@ -6,7 +6,6 @@ pointer file, so a failed run leaves the previous snapshot readable.
 
 from __future__ import annotations
 
-import os
 import time
 import uuid
 
@@ -19,7 +18,7 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)  # an empty table has no files to read it from
 
 
 class SnapshotStore:
@@ -75,11 +74,11 @@ class SnapshotStore:
         fs.mkdirs(jvm.org.apache.hadoop.fs.Path(f"{self.root}/commits/{stamp}_{snap}"))
         return folder
 
+    def staging(self) -> str:
+        """A new folder name for the intermediate tables of one load."""
+        return f"{self.root}/staging/{uuid.uuid4().hex}"
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme for Python-side file access in local mode."""
-    return path[5:] if path.startswith("file:") else path
-
-
-def ensure_dir(path: str) -> None:
-    os.makedirs(local_path(path), exist_ok=True)
+    def discard(self, staging: str) -> None:
+        """Delete a folder named by :meth:`staging`, once its load is published."""
+        fs, jvm = self._fs()
+        fs.delete(jvm.org.apache.hadoop.fs.Path(staging), True)

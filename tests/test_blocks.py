@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from hirescope.operators.blocks import cogroup_blocks
+from hirescope.operators.blocks import best_entries, cogroup_blocks
 
 
 def _pairing():
@@ -40,3 +41,15 @@ def test_ungrouped_blocks_pair_everything_once(spark, block_rows):
     out = cogroup_blocks(left, right, "lid", "rid", _pairing(), "lid long, rid long, g int, g_r int",
                          block_rows).toPandas()
     assert len(out) == 63 and not out.duplicated(["lid", "rid"]).any()
+
+
+def test_ties_in_a_block_are_bounded_and_the_best_are_kept():
+    rng = np.random.default_rng(3)
+    exact = np.round(rng.integers(0, 6, (50, 400)) / 7, 12)
+    exact[0] = 0.0  # everything ties
+    exact[1, 5:] = -np.inf  # fewer eligible entries than asked for
+    rows, cols = best_entries(exact, np.round(100 * exact, 2), 10, 0.011)
+    assert np.bincount(rows).max() <= 10 * 6
+    assert sorted(cols[rows == 0]) == list(range(10)) and sorted(cols[rows == 1]) == list(range(5))
+    for r in range(2, 50):
+        assert set(np.argsort(-exact[r], kind="stable")[:10]) <= set(cols[rows == r])

@@ -38,7 +38,10 @@ SITEA_LISTING = """<html><head><script>var x = "</p>";</script></head><body>
 
 SITEB_LISTING = """<div class="view_job_item"><a class="job-title" href="/job/3" title="Data Engineer">Data Eng...</a>
 <a class="company-name">Co B</a><span class="salary">Thương lượng</span><div class="location">HCM</div>
-<span class="date">Hôm nay</span><ul><li>SQL</li><li title="Spark"></li><li>+3</li></ul></div>"""
+<span class="date">Hôm nay</span><ul><li>SQL</li><li title="Spark"></li><li>+3</li></ul></div>
+<div class="view_job_item"><a class="job-title" href="/job/4">Data Analyst</a><span class="date">Hôm nay</span></div>"""
+
+STRAY_MATCH = '<div class="view_job_item"><a class="job-title" href="/job/5">Advertised job</a></div>'
 
 EMPTY_LISTING = "<html><body><p>Không có việc làm phù hợp</p></body></html>"
 
@@ -49,14 +52,15 @@ FETCHED = dt.datetime(2026, 7, 5, 9, 0, 0)
 def listing(spark):
     rows = [(1, "sitea", 1, "https://www.sitea.example.com/p1", SITEA_LISTING, FETCHED),
             (2, "siteb", 1, "https://www.siteb.example.com/p1", SITEB_LISTING, FETCHED),
-            (3, "sitea", 2, "https://www.sitea.example.com/p2", EMPTY_LISTING, FETCHED)]
+            (3, "sitea", 2, "https://www.sitea.example.com/p2", EMPTY_LISTING, FETCHED),
+            (4, "siteb", 2, "https://www.siteb.example.com/p2", STRAY_MATCH, FETCHED)]
     return spark.createDataFrame(rows, "page_id long, site string, page_no int, url string, html string, "
                                        "fetched_at timestamp_ntz")
 
 
 def test_cards(listing):
     got = {(r["page_id"], r["card_no"]): r for r in PP.cards(listing).collect()}
-    assert set(got) == {(1, 1), (1, 2), (1, 3), (1, 4), (2, 1)}
+    assert set(got) == {(1, 1), (1, 2), (1, 3), (1, 4), (2, 1), (2, 2)}  # one match alone is no result list
     a = got[(1, 1)]
     assert (a["title"], a["company"], a["salary"], a["city"], a["age"]) == (
         "Backend Dev", "Co A", "15 - 20 triệu", "Hà Nội", "10 ngày trước")
@@ -82,7 +86,7 @@ def test_feed_cutoff(spark, listing):
     )
     kept = sorted((r["page_id"], r["card_no"]) for r in PP.cutoff(PP.cards(listing), windows).collect())
     # card 2 is newer than the window (skipped), card 3 is older (stops the page)
-    assert kept == [(1, 1), (2, 1)]
+    assert kept == [(1, 1), (2, 1), (2, 2)]
 
 
 DETAIL_HEADINGS = """<html><body><div class="job-detail-content">
