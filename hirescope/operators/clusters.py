@@ -1,11 +1,10 @@
 """Job clusters of similar TF-IDF vectors, and alternative jobs from them.
 
-The fitted text model is turned into MLlib feature vectors without leaving the
-JVM: ``CountVectorizerModel.from_vocabulary`` counts the kept terms into
-sparse vectors, ``ElementwiseProduct`` applies the idf, and ``Normalizer``
-makes them unit length, so the Euclidean distance that KMeans minimises
-orders pairs like the cosine.  The vocabulary is the model itself (one entry
-per kept term); its size is checked before it is handed to the estimators.
+Documents become MLlib feature vectors without leaving the JVM: ``HashingTF``
+counts tokens into a fixed number of hashed places, ``IDF`` weighs them, and
+``Normalizer`` makes them unit length, so the Euclidean distance that KMeans
+minimises orders pairs like the cosine.  The model's size depends on the number
+of places alone, so the vocabulary may grow with the jobs without limit.
 """
 
 from __future__ import annotations
@@ -18,14 +17,15 @@ from pyspark.sql import functions as F
 from hirescope.functions.text import tokenize
 from hirescope.operators import textmodel as TM
 
+PLACES = 1 << 18  # two terms that share a place count as one
+
 
 @dataclass
 class ClusterModel:
     """Fitted featuriser and KMeans model over the job vectors."""
 
-    text: TM.TextModel
     stages: list
-    kmeans: object
+    kmeans: object = None
 
     def features(self, documents: DataFrame, id_col: str) -> DataFrame:
         df = documents.select(id_col, tokenize(F.col("document")).alias("_tokens"))
@@ -39,38 +39,25 @@ class ClusterModel:
         return out.select(id_col, F.col("cluster").cast("int").alias("cluster"))
 
 
-def fit_clusters(jobs: DataFrame, job_skills: DataFrame, k: int = 5, seed: int = 42,
-                 max_iter: int = 30, max_terms: int = 5_000_000, folder: str | None = None) -> ClusterModel:
-    """Fit the text model, then KMeans with ``k`` clusters on the job vectors.
+def fit_clusters(documents: DataFrame, k: int = 5, seed: int = 42, max_iter: int = 30,
+                 places: int = PLACES) -> ClusterModel:
+    """KMeans with ``k`` clusters on the vectors of (job_id, document).
 
-    Jobs whose document has no kept term have a zero vector; they do not take
-    part in the fit and are assigned to the centroid nearest the origin.
-    With ``folder`` (shared storage), the text model is stored there once.
+    Documents without a token do not take part in the fit and are assigned to
+    the centroid nearest the origin; a table with no other rows is an error.
+    Terms that only one job uses have no weight.
     """
     from pyspark.ml.clustering import KMeans
-    from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer
-    from pyspark.ml.linalg import Vectors
-
-    text = TM.fit(jobs, job_skills)
-    if folder is not None:
-        text = text.stored(f"{folder}/text_model")
-    n_terms = text.vocab.count()
-    if n_terms > max_terms:
-        raise ValueError(f"vocabulary of {n_terms} terms exceeds max_terms={max_terms}")
-    if n_terms == 0:
-        raise ValueError("cannot cluster jobs: the vocabulary is empty")
-    entries = text.vocab.select("term", "idf").orderBy("term").collect()
-    terms = [r["term"] for r in entries]
-    idf = Vectors.dense([r["idf"] for r in entries])
-    stages = [
-        CountVectorizerModel.from_vocabulary(terms, inputCol="_tokens", outputCol="_tf"),
-        ElementwiseProduct(scalingVec=idf, inputCol="_tf", outputCol="_w"),
-        Normalizer(p=2.0, inputCol="_w", outputCol="features"),
-    ]
-    model = ClusterModel(text=text, stages=stages, kmeans=None)
-    docs = TM.job_documents(jobs, job_skills)
-    with_terms = text.weights.select("job_id").distinct()
-    train = model.features(docs, "job_id").join(with_terms, "job_id", "left_semi").persist()
+    from pyspark.ml.feature import IDF, HashingTF, Normalizer
+
+    filled = documents.filter(F.size(tokenize(F.col("document"))) > 0)
+    if filled.isEmpty():
+        raise ValueError("cannot cluster jobs: no job has any text")
+    count = HashingTF(numFeatures=places, inputCol="_tokens", outputCol="_tf")
+    counted = count.transform(filled.select(tokenize(F.col("document")).alias("_tokens")))
+    weigh = IDF(minDocFreq=2, inputCol="_tf", outputCol="_w").fit(counted)
+    model = ClusterModel([count, weigh, Normalizer(p=2.0, inputCol="_w", outputCol="features")])
+    train = model.features(filled, "job_id").persist()
     try:
         km = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="features", predictionCol="cluster")
         model.kmeans = km.fit(train)
@@ -79,39 +66,24 @@ def fit_clusters(jobs: DataFrame, job_skills: DataFrame, k: int = 5, seed: int =
     return model
 
 
-def job_clusters(model: ClusterModel, jobs: DataFrame, job_skills: DataFrame) -> DataFrame:
-    """(job_id, cluster, title) for every stored job."""
-    docs = TM.job_documents(jobs, job_skills)
-    return model.assign(docs, "job_id").join(jobs.select("job_id", "title"), "job_id", "left")
-
-
-def alternative_jobs(model: ClusterModel, candidates: DataFrame, jobs: DataFrame, job_skills: DataFrame,
-                     best_scores: DataFrame, threshold: float = 50.0, top_n: int = 5,
-                     folder: str | None = None) -> DataFrame:
+def alternative_jobs(text: TM.TextModel, candidates: DataFrame, jobs: DataFrame, candidate_clusters: DataFrame,
+                     job_clusters: DataFrame, best_scores: DataFrame, threshold: float = 50.0,
+                     top_n: int = 5) -> DataFrame:
     """For candidates whose best fit score is under ``threshold``: the
     ``top_n`` jobs of their nearest cluster by fit score, ties by job id.
 
-    ``best_scores`` has (candidate_id, best_score).  Candidates and jobs are
-    scored block against block within each cluster only, so a candidate never
-    meets the jobs of other clusters, and a large cluster is spread over more
-    blocks.  Jobs sharing no term with the candidate score 0 and fill the
-    list in id order.  With ``folder``, the cluster assignments are stored
-    there once instead of being recomputed by each step that reads them.
+    ``best_scores`` has (candidate_id, best_score), the cluster tables have
+    (candidate_id or job_id, cluster).  Candidates and jobs are scored block
+    against block within each cluster only, so a candidate never meets the jobs
+    of other clusters, and a large cluster is spread over more blocks.  Jobs
+    sharing no term with the candidate score 0 and fill the list in id order.
     """
     low = best_scores.filter(F.col("best_score") < threshold).select("candidate_id")
     cands = candidates.join(low, "candidate_id", "left_semi")
-    cand_cluster = model.assign(TM.candidate_documents(cands), "candidate_id")
-    job_cluster = job_clusters(model, jobs, job_skills).select("job_id", "cluster")
-    if folder is not None:
-        spark = jobs.sparkSession
-        cand_cluster.write.mode("overwrite").parquet(f"{folder}/candidate_clusters")
-        job_cluster.write.mode("overwrite").parquet(f"{folder}/job_clusters")
-        cand_cluster = spark.read.parquet(f"{folder}/candidate_clusters")
-        job_cluster = spark.read.parquet(f"{folder}/job_clusters")
     ranked = TM.top_jobs(
-        cands.join(cand_cluster, "candidate_id"), jobs.join(job_cluster, "job_id"), model.text, top_n,
+        cands.join(candidate_clusters, "candidate_id"), jobs.join(job_clusters, "job_id"), text, top_n,
         group_col="cluster",
     )
-    return ranked.join(cand_cluster, "candidate_id").join(
+    return ranked.join(candidate_clusters, "candidate_id").join(
         jobs.select("job_id", "title", "company"), "job_id", "left"
     ).select("candidate_id", "rank", "job_id", "cluster", "fit_score", "title", "company")

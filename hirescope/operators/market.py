@@ -38,19 +38,6 @@ def fresh_trends(jobs: DataFrame, job_skills: DataFrame) -> DataFrame:
     )
 
 
-def merge_trends(stored: DataFrame, fresh: DataFrame, has_jobs: Column) -> DataFrame:
-    """Replace the stored categories that the fresh rows recompute.
-
-    A category whose fresh result is empty keeps its stored rows, categories
-    that are not recomputed stay as stored, and when ``has_jobs`` is false the
-    store is unchanged.
-    """
-    fresh = fresh.filter(has_jobs)
-    replaced = fresh.select("category").distinct()
-    kept = stored.join(replaced, "category", "left_anti")
-    return kept.select(*stored.columns).unionByName(fresh, allowMissingColumns=True)
-
-
 def top_by_value(trends: DataFrame, category: str) -> Column:
     """Aggregate: the key_name with the largest value_metric in ``category``.
 

@@ -249,7 +249,8 @@ def result_page(report: DataFrame, search: str = "", sort_by: str = "rank", asce
     """Search, sort and page a match table as the dashboard does.
 
     ``search`` is a case-insensitive substring of any displayed text column;
-    ``size`` is one of 5, 10 or 20; pages count from 1.
+    ``size`` is one of 5, 10 or 20; pages count from 1.  ``score_text`` sorts
+    by its number, so '9.0%' is less than '88.3%'.
     """
     if size not in (5, 10, 20):
         raise ValueError("page size must be 5, 10 or 20")
@@ -260,5 +261,8 @@ def result_page(report: DataFrame, search: str = "", sort_by: str = "rank", asce
         for c in ["title", "company", "score_text", "experience", "location", "url"]:
             cond = cond | F.coalesce(F.lower(F.col(c)).contains(needle), F.lit(False))
         out = out.filter(cond)
-    order = F.col(sort_by).asc_nulls_last() if ascending else F.col(sort_by).desc_nulls_last()
+    value = F.col(sort_by)
+    if sort_by == "score_text":
+        value = F.rtrim(value, F.lit("%")).try_cast("double")
+    order = value.asc_nulls_last() if ascending else value.desc_nulls_last()
     return out.orderBy(order, F.col("rank").asc()).offset((page - 1) * size).limit(size)

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirescope.io import read_table, run_dir
+from hirescope.io import read_table, run_dir, stored
+from hirescope.operators import clusters as CL
 from hirescope.operators import matching as MT
 from hirescope.operators import textmodel as TM
 from hirescope.sources.store import write_table
@@ -155,35 +156,37 @@ def match_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def result_page(spark: SparkSession, data_dir: str, candidate_id: int | None = None, search: str = "",
                 sort_by: str = "rank", ascending: bool = True, page: int = 1, size: int = 10) -> DataFrame:
-    """One page of one candidate's match table (default: the smallest candidate id)."""
-    report = match_report(spark, data_dir)
+    """One page of one candidate's match table (default: the smallest candidate id).
+
+    Only that candidate is scored.
+    """
+    cands, jobs = _candidates(spark, data_dir), _jobs(spark, data_dir)
     if candidate_id is None:
-        first = _candidates(spark, data_dir).agg(F.min("candidate_id")).scalar()
-        report = report.filter(F.col("candidate_id") == first)
-    else:
-        report = report.filter(F.col("candidate_id") == candidate_id)
+        candidate_id = cands.agg(F.min("candidate_id")).scalar()
+    one = cands.filter(F.col("candidate_id") == candidate_id)
+    report = MT.match_report(TM.top_jobs(one, jobs, stored_model(spark, data_dir)), jobs)
     return MT.result_page(report, search, sort_by, ascending, page, size)
 
 
 def job_clusters(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """Stored jobs grouped into ``k`` clusters of similar TF-IDF vectors."""
-    from hirescope.operators import clusters as CL
-
-    jobs, skills = _jobs(spark, data_dir), _skills(spark, data_dir)
-    return CL.job_clusters(CL.fit_clusters(jobs, skills, k), jobs, skills)
+    docs = stored(job_documents(spark, data_dir), "job_documents")
+    clusters = CL.fit_clusters(docs, k).assign(docs, "job_id")
+    return clusters.join(_jobs(spark, data_dir).select("job_id", "title"), "job_id", "left")
 
 
 def alternative_jobs(spark: SparkSession, data_dir: str, k: int = 5, top_n: int = 5,
                      threshold: float = 50.0) -> DataFrame:
     """For candidates whose best fit is under ``threshold``, ``top_n`` jobs of
     their nearest job cluster, ranked by cosine (no title filter)."""
-    from hirescope.operators import clusters as CL
-
-    cands, jobs, skills = _candidates(spark, data_dir), _jobs(spark, data_dir), _skills(spark, data_dir)
-    folder = run_dir(spark, "alternative_jobs")
-    model = CL.fit_clusters(jobs, skills, k, folder=folder)
-    best = MT.match_bands(cands, TM.top_jobs(cands, jobs, model.text, 1))
-    return CL.alternative_jobs(model, cands, jobs, skills, best, threshold, top_n, folder=folder)
+    cands, jobs = _candidates(spark, data_dir), _jobs(spark, data_dir)
+    docs = stored(job_documents(spark, data_dir), "job_documents")
+    clusters = CL.fit_clusters(docs, k)
+    own = stored(clusters.assign(TM.candidate_documents(cands), "candidate_id"), "candidate_clusters")
+    offered = stored(clusters.assign(docs, "job_id"), "job_clusters")
+    text = stored_model(spark, data_dir)
+    best = MT.match_bands(cands, TM.top_jobs(cands, jobs, text, 1))
+    return CL.alternative_jobs(text, cands, jobs, own, offered, best, threshold, top_n)
 
 
 # Reference SQL (DuckDB) for the text-model queries.

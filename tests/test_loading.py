@@ -98,3 +98,31 @@ def test_backfill_only_when_a_column_is_blank_everywhere(spark):
     one_filled = [*rows, (3, text, "SQL", None, "Junior")]
     kept = {r["ingest_seq"]: r for r in PO.backfill_sections(spark.createDataFrame(one_filled, schema)).collect()}
     assert kept[1]["requirements"] is None and kept[2]["experience"] == "" and kept[1]["job_description"] == text
+
+
+def test_metrics_replace_only_their_own_categories(spark):
+    schema = "trend_id long, category string, key_name string, value_metric double, extra_json string, computed_at timestamp_ntz"
+    old = [(1, "top_skills", "Cobol", 9.0, None, FETCHED), (2, "salary_by_location", "Huế", 5.0, None, FETCHED)]
+    trends = spark.createDataFrame(old, schema)
+    jobs = spark.createDataFrame([(1, "Huế", "Junior"), (2, "Huế", "")], "job_id long, location string, experience string")
+    skills = spark.createDataFrame([(1, "SQL"), (2, "SQL"), (2, "Go")], "job_id long, skill_name string")
+
+    def after(rows):
+        found = L.analyze_into(rows, skills, trends, f"{_store(spark).root}/trends")
+        return {(r["category"], r["key_name"], r["value_metric"]) for r in found.collect()}
+
+    kept = ("salary_by_location", "Huế", 5.0)
+    assert after(jobs) == {
+        kept, ("top_skills", "SQL", 2.0), ("top_skills", "Go", 1.0), ("jobs_by_location", "Huế", 2.0), ("jobs_by_experience", "Junior", 1.0),
+    }
+    assert after(jobs.limit(0)) == {kept, ("top_skills", "Cobol", 9.0)}
+
+
+def test_whole_run_counts_the_new_metrics(spark, odd):
+    store = _store(spark)
+    L.clean_and_load_into(spark.read.parquet(f"{odd}/posting_rows.parquet"), store)
+    counts = {r["category"]: r["n"] for r in L.process_run(spark, odd).collect()}
+    assert counts["top_skills"] == store.read("job_skills").select("skill_name").distinct().count()
+    for column in ("location", "experience"):
+        filled = store.read("jobs").filter(F.col(column) != "").select(column).distinct().count()
+        assert counts[f"jobs_by_{column}"] == filled

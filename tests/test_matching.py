@@ -13,8 +13,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from hirescope.functions.text import STOP_WORDS
+from hirescope.io import read_table
+from hirescope.operators import clusters as CL
+from hirescope.operators import cv as CV
 from hirescope.operators import matching as MT
 from hirescope.operators import textmodel as TM
+from hirescope.plans import cv as PC
+from hirescope.plans import matching as PM
 
 JOBS = [
     (1, "Data Engineer", "Co A", "Junior", "Staff", ["python", "sql", "aws", "data"]),
@@ -193,8 +198,6 @@ def test_recommend_on_odd_table_matches_dense_model(spark, odd):
 
     import pandas as pd
 
-    from hirescope.plans import matching as PM
-
     def nn(v):
         return None if v is None or (isinstance(v, float) and math.isnan(v)) else v
 
@@ -273,5 +276,74 @@ def test_result_page_search_sort_and_paging(spark):
     assert found == [2, 4, 6, 8, 10, 12]
     desc = [r["rank"] for r in MT.result_page(report, sort_by="rank", ascending=False, size=5).collect()]
     assert desc == [12, 11, 10, 9, 8]
+    by_score = [r["score_text"] for r in MT.result_page(report, sort_by="score_text", size=5).collect()]
+    assert by_score == ["88.0%", "89.0%", "90.0%", "91.0%", "92.0%"]
+    low = report.limit(1).withColumn("score_text", F.lit("9.5%")).unionByName(report)
+    assert MT.result_page(low, sort_by="score_text", size=5).first()["score_text"] == "9.5%"
     with pytest.raises(ValueError):
         MT.result_page(report, size=7)
+
+
+def test_match_report_rounds_and_fills_blanks(spark, tables):
+    jobs, _, _ = tables
+    ranked = spark.createDataFrame([(1, 1, 1, 59.25), (1, 2, 6, 0.0)], "candidate_id long, rank int, job_id long, fit_score double")
+    assert {tuple(r) for r in MT.match_report(ranked, jobs).collect()} == {
+        (1, 1, "Data Engineer", "Co A", "59.2%", "Junior", "—", "https://jobs.example.com/1"),
+        (1, 2, "Receptionist", "Co F", "0.0%", "—", "—", "https://jobs.example.com/6"),
+    }
+
+
+def test_match_bands_use_the_best_score(spark, tables):
+    _, _, cands = tables
+    ranked = spark.createDataFrame([(1, 1, 70.0), (1, 2, 10.0), (2, 1, 49.99), (3, 1, 50.0)], "candidate_id long, rank int, fit_score double")
+    assert {tuple(r) for r in MT.match_bands(cands, ranked).collect()} == {(1, 70.0, 1), (2, 49.99, 3), (3, 50.0, 2), (4, 0.0, 4)}
+
+
+def test_missing_skill_demand_counts_candidates_once(spark):
+    gaps = spark.createDataFrame([(1, ["aws", "data"]), (1, ["aws"]), (2, ["aws"]), (3, [])], "candidate_id long, missing_skills array<string>")
+    assert {tuple(r) for r in MT.missing_skill_demand(gaps).collect()} == {("aws", 2, 3), ("data", 1, 1)}
+
+
+def test_pooled_gap_when_the_best_job_has_no_skills(spark, tables):
+    _, skills, cands = tables
+    ranked = spark.createDataFrame([(1, 1, 6), (1, 2, 5), (1, 3, 4), (1, 6, 1), (2, 1, 3), (2, 2, 4)], "candidate_id long, rank int, job_id long")
+    got = {r[0]: tuple(r)[1:] for r in MT.skill_gap_pooled(ranked, cands, skills).collect()}
+    assert got == {
+        1: (["css", "data", "react", "sql"], ["sql"], ["css", "data", "react"]),
+        2: (["java", "spring", "sql"], ["sql"], ["java", "spring"]),
+        3: ([], [], []),
+        4: ([], ["Haskell"], []),
+    }
+
+
+def test_clusters_and_their_alternative_jobs(spark):
+    kinds = ["python backend data", "nurse ward hospital"]
+    jobs = spark.createDataFrame([(k, kinds[k % 2], "Co") for k in range(8)] + [(8, None, "Co")], "job_id long, title string, company string")
+    docs = jobs.select("job_id", F.coalesce("title", F.lit("")).alias("document"))
+    model = CL.fit_clusters(docs, k=2)
+    found = model.assign(docs, "job_id")
+    groups = {r["job_id"]: r["cluster"] for r in found.collect()}
+    assert len(groups) == 9 and {groups[k] for k in (0, 2, 4, 6)} != {groups[k] for k in (1, 3, 5, 7)}
+    assert len({groups[k] for k in (0, 2, 4, 6)}) == len({groups[k] for k in (1, 3, 5, 7)}) == 1
+    with pytest.raises(ValueError):
+        CL.fit_clusters(docs.filter("job_id = 8"))
+    cands = spark.createDataFrame([(1, ["nurse"], None, None), (2, ["nurse"], None, None)],
+                                  "candidate_id long, skills array<string>, experience string, position string")
+    own = model.assign(TM.candidate_documents(cands), "candidate_id")
+    best = spark.createDataFrame([(1, 49.9), (2, 50.0)], "candidate_id long, best_score double")
+    with_levels = jobs.filter("job_id < 8").withColumns({"experience": F.lit(None).cast("string"), "level": F.lit(None).cast("string")})
+    text = TM.fit(with_levels, spark.createDataFrame([], "job_id long, skill_name string"))
+    rows = CL.alternative_jobs(text, cands, with_levels, own, found, best, top_n=3).orderBy("rank").collect()
+    assert [(r["candidate_id"], r["rank"], r["job_id"]) for r in rows] == [(1, 1, 1), (1, 2, 3), (1, 3, 5)]
+
+
+def test_cv_match_reports_the_best_job_of_every_cv(spark, odd):
+    rows = {r["candidate_id"]: r for r in PC.cv_match(spark, odd).collect()}
+    profiles = CV.cv_profiles(read_table(spark, odd, "cv_texts"))
+    scores = TM.fit_scores(profiles, PM.stored_model(spark, odd))
+    best = {r[0]: r[1] for r in scores.groupBy("candidate_id").agg(F.max("fit_score")).collect()}
+    assert rows.keys() == {r[0] for r in profiles.select("candidate_id").collect()}
+    for c, r in rows.items():
+        assert r["best_score"] == best.get(c, 0.0)
+        assert r["band"] == 1 + sum(r["best_score"] < limit for limit in (70, 50, 30))
+        assert not set(r["matching_skills"] or []) & set(r["missing_skills"] or [])
