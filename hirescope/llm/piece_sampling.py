@@ -1,21 +1,27 @@
 """SentencePiece encoding with several distinct sampled segmentations per text, and decoding.
 
-The lattice of a text is a chain: the model's own pieces, each of which may also
-be split in two wherever both halves are pieces.  Segmentations are drawn
-without replacement by Gumbel top-k: every region of the lattice has a
-perturbed log-probability, the largest among its segmentations.  A* search
-always opens the region with the largest value; the first segmentation found in
-it is the next sample, and the alternatives left beside its path become new
-regions.  The noise is seeded by the row's key, so a row gets the same samples
-wherever and however often it is processed.
+The lattice of a text holds every way to write it with pieces of the vocabulary;
+a character that is no piece is written in byte pieces.  No piece reaches over
+the start of a word, so each distinct word of a block gets its lattice once, and
+the probability of a text's segmentation is the product over its words.
+Backward sums over a lattice give the probability of each next piece.
+
+Segmentations are drawn without replacement by Gumbel top-k: every region of the
+lattice has a perturbed log-probability, the largest among its segmentations.
+A* search always opens the region with the largest value: the segmentation that
+has this value is the next sample, and the alternatives left beside its path
+become new regions.  The noise is seeded by the row's key, so a row gets the
+same samples wherever and however often it is processed.
 """
 
 from __future__ import annotations
 
 import heapq
+import math
 import os
+import random
 from collections.abc import Iterator
-from itertools import chain
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -23,12 +29,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirescope.io import read_table, ship_package
-from hirescope.llm.textblocks import byte_codes, identified, row_blocks, span_hashes, text_bytes
+from hirescope.llm.textblocks import BASE, byte_codes, identified, mix, row_blocks, span_hashes, text_bytes
 
 SAMPLES = 2
 SHARPNESS = 1.0  # powers of the piece probabilities; larger stays closer to the model's own pieces
-MAX_SPLITS = 3  # most likely splits kept for a piece
-CACHE_WORDS = 400_000  # words whose pieces a task remembers
+WORD_END = 255  # a byte that UTF-8 never uses
 SPACE_MARK = "▁"
 
 
@@ -45,175 +50,274 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 
 
 class Pieces:
-    """The model's pieces as arrays: their bytes, and for each piece the ways to write it."""
+    """The vocabulary as arrays: bytes and log-probabilities, a trie, and the pieces that can start at a place.
+
+    The longest piece at a place decides which others start there: its prefixes.
+    They form one choice; choices 0 to 255 are single byte pieces.
+    """
 
     def __init__(self, model: bytes):
         import sentencepiece
 
-        self.model = sentencepiece.SentencePieceProcessor(model_proto=model)
-        n = self.model.get_piece_size()
-        names = [self.model.id_to_piece(i) for i in range(n)]
+        model = sentencepiece.SentencePieceProcessor(model_proto=model)
+        n = model.get_piece_size()
+        plain = [not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i) or model.is_unused(i)) for i in range(n)]
+        names = [model.id_to_piece(i).replace(SPACE_MARK, " ") for i in range(n)]
         raw = [
-            bytes([int(name[3:5], 16)]) if self.model.is_byte(i)
-            else b"" if self.model.is_control(i) or self.model.is_unknown(i)
-            else name.replace(SPACE_MARK, " ").encode()
-            for i, name in enumerate(names)
+            names[i].encode() if plain[i] else bytes([int(names[i][3:5], 16)]) if model.is_byte(i) else b"" for i in range(n)
         ]
         self.raw = np.frombuffer(b"".join(raw), np.uint8)
         self.length = np.array([len(r) for r in raw])
         self.start = np.cumsum(self.length) - self.length
-        self.byte = {r[0]: i for i, r in enumerate(raw) if self.model.is_byte(i)}
-        self.space = self.model.piece_to_id(SPACE_MARK)
         # merge order stands in for frequency rank: a Zipf law gives log-probabilities
-        rank = np.array([max(0.0, -self.model.get_score(i)) for i in range(n)])
+        rank = np.array([max(0.0, -model.get_score(i)) for i in range(n)])
         log_p = -SHARPNESS * np.log(rank + 10)
         log_p -= np.log(np.exp(log_p).sum())
-        known = {name: i for i, name in enumerate(names) if not (self.model.is_byte(i) or self.model.is_control(i) or self.model.is_unknown(i))}
-        first, second, weight, count = [], [], [], []
-        for i, name in enumerate(names):
-            splits = []
-            if name in known:
-                halves = ((known.get(name[:k]), known.get(name[k:])) for k in range(1, len(name)))
-                splits = sorted(((log_p[a] + log_p[b], a, b) for a, b in halves if a is not None and b is not None), reverse=True)[:MAX_SPLITS]
-            ways = np.array([log_p[i], *(s[0] for s in splits)])
-            weight += (ways - np.log(np.exp(ways).sum())).tolist()
-            first += [i, *(s[1] for s in splits)]
-            second += [-1, *(s[2] for s in splits)]
-            count.append(len(ways))
-        self.way_first, self.way_second, self.way_log_p = np.array(first, np.int32), np.array(second, np.int32), np.array(weight)
-        self.way_rarity = np.exp(-self.way_log_p)
-        self.ways = np.array(count)
-        self.way_start = np.cumsum(self.ways) - self.ways
+
+        known = {names[i]: i for i in range(n) if plain[i]}
+        byte = {raw[i][0]: i for i in range(n) if model.is_byte(i)}
+        choices = [[byte[b]] if b in byte else [] for b in range(256)]
+        nodes, choice_at = {b"": 0}, [-1]
+        steps = []
+        for name in sorted(known):  # a prefix comes before the longer pieces
+            found = [known[name[:k]] for k in range(len(name), 0, -1) if name[:k] in known]
+            text = name.encode()
+            if name[0] not in known:
+                found.append(byte[text[0]])
+            for k in range(1, len(text) + 1):
+                if text[:k] not in nodes:
+                    before = nodes[text[: k - 1]]
+                    steps.append((before, text[k - 1], len(choice_at)))
+                    nodes[text[:k]] = len(choice_at)
+                    choice_at.append(choice_at[before])
+            choice_at[nodes[text]] = len(choices)
+            choices.append(found)
+        self.next = np.zeros((len(choice_at), 256), np.min_scalar_type(len(choice_at)))
+        before, value, after = np.array(steps).T
+        self.next[before, value] = after
+        self.choice_at = np.array(choice_at, np.int32)
+        self.choice_size = np.array([len(c) for c in choices])
+        self.choice_start = np.cumsum(self.choice_size) - self.choice_size
+        self.choice_piece = np.array([i for c in choices for i in c], np.int32)
+        self.choice_length = self.length[self.choice_piece]
+        self.choice_log_p = log_p[self.choice_piece]
 
     def decode(self, ids: np.ndarray) -> np.ndarray:
         """Bytes of a piece sequence, without the space that stands before the first word."""
         return self.raw[ranges(self.start[ids], self.length[ids])][1:]
 
-    def encode_words(self, words: list[bytes]) -> list[list[int]]:
-        """The model's own pieces of ``space + word``; byte pieces where it would change the word."""
-        found = self.model.encode([w.decode() for w in words], num_threads=1)
-        out = []
-        for word, ids in zip(words, found, strict=True):
-            if not word:
-                ids = [self.space]
-            out.append(ids)
-        flat = np.fromiter(chain.from_iterable(out), np.int64)
-        if self.raw[ranges(self.start[flat], self.length[flat])].tobytes() != b"".join(b" " + w for w in words):
-            for k, word in enumerate(words):
-                if self.decode(np.array(out[k])).tobytes() != word or self.length[out[k]].sum() != len(word) + 1:
-                    out[k] = [self.space, *(self.byte[b] for b in word)]
-        return out
-
-
-class Encoder:
-    """The model's own pieces of whole texts; each distinct word is encoded once."""
-
-    def __init__(self, pieces: Pieces):
-        self.pieces = pieces
-        self.clear()
-
-    def clear(self) -> None:
-        self.keys = np.zeros(0, np.uint64)
-        self.slot = np.zeros(0, np.int64)
-        self.flat, self.start, self.length = np.zeros(0, np.int32), np.zeros(0, np.int64), np.zeros(0, np.int64)
-
-    def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Piece ids of a block of texts, end to end, and their row offsets.  An empty text has none."""
+
+@lru_cache(maxsize=1)
+def vocabulary(model: bytes) -> Pieces:
+    """The pieces of a model, read once per process."""
+    return Pieces(model)
+
+
+class Lattice:
+    """All segmentations of a block of texts, and random draws from them.
+
+    A word is a run of spaces with what follows up to the next space.  Nodes are
+    the places in distinct words, ordered by their distance from the word's end,
+    so the backward sums of all words grow together; the first ``n_words`` nodes
+    are the ends.  Edges are pieces, grouped by the node where they start.
+    """
+
+    def __init__(self, pieces: Pieces, data: np.ndarray, offsets: np.ndarray):
         filled = np.diff(offsets) > 0
-        spaces = np.flatnonzero(data == 32)
-        starts = np.sort(np.concatenate([offsets[:-1][filled], spaces + 1]), kind="stable")
-        ends = np.sort(np.concatenate([offsets[1:][filled], spaces]), kind="stable")
-        row = np.repeat(np.arange(len(filled)), filled + np.diff(np.searchsorted(spaces, offsets)))
-        hashes = span_hashes(data, starts, ends, byte_codes())
-        distinct, first, back = np.unique(hashes, return_index=True, return_inverse=True)
-        if len(self.keys) + len(distinct) > CACHE_WORDS:
-            self.clear()
-        at = np.minimum(np.searchsorted(self.keys, distinct), max(len(self.keys) - 1, 0))
-        new = self.keys[at] != distinct if len(self.keys) else np.ones(len(distinct), bool)
-        if new.any():
-            raw = data.tobytes()
-            words = [raw[s:e] for s, e in zip(starts[first[new]].tolist(), ends[first[new]].tolist(), strict=True)]
-            ids = self.pieces.encode_words(words)
-            lengths = np.array([len(i) for i in ids])
-            self.start = np.append(self.start, len(self.flat) + np.cumsum(lengths) - lengths)
-            self.length = np.append(self.length, lengths)
-            self.flat = np.append(self.flat, np.fromiter(chain.from_iterable(ids), np.int32))
-            keys = np.append(self.keys, distinct[new])
-            slot = np.append(self.slot, np.arange(len(self.slot), len(keys)))
-            order = np.argsort(keys)
-            self.keys, self.slot = keys[order], slot[order]
-        slot = self.slot[np.searchsorted(self.keys, distinct)][back]
-        per_row = np.bincount(row, weights=self.length[slot], minlength=len(filled)).astype(np.int64)
-        return self.flat[ranges(self.start[slot], self.length[slot])], np.concatenate([[0], np.cumsum(per_row)])
-
-
-def sample_segmentations(pieces: Pieces, ids: np.ndarray, seed: int, samples: int) -> list[tuple[np.ndarray, float, float]]:
+        text = np.insert(data, offsets[:-1][filled], 32)
+        rows = offsets + np.concatenate([[0], np.cumsum(filled)])
+        space = text == 32
+        begins = space.copy()
+        begins[1:] &= ~space[:-1]
+        begins[rows[:-1][filled]] = True
+        starts = np.flatnonzero(begins)
+        ends = np.append(starts[1:], len(text))[: len(starts)]
+        self.row_words = np.searchsorted(starts, rows)
+        _, first, back = np.unique(span_hashes(text, starts, ends, byte_codes()), return_index=True, return_inverse=True)
+        order = first[np.argsort((starts - ends)[first], kind="stable")]  # longest first
+        rank = np.zeros(len(starts), np.int64)
+        rank[order] = np.arange(len(order))
+        word = rank[first][back]
+        length = (ends - starts)[order]
+        self.n_words = len(order)
+        self._build(pieces, text, starts[order], length)
+        self.top = self.level[length[word]] + word
+
+    def _build(self, pieces: Pieces, text: np.ndarray, starts: np.ndarray, length: np.ndarray) -> None:
+        n_words, longest = self.n_words, int(length.max(initial=0))
+        text = np.append(text, np.uint8(WORD_END))[ranges(starts, length + 1)]
+        ends = np.cumsum(length + 1) - 1
+        text[ends] = WORD_END
+        per_level = np.searchsorted(-length, -np.arange(1, longest + 1), "right")
+        self.level = level = np.concatenate([[0], n_words + np.cumsum(per_level) - per_level, [n_words + per_level.sum()]])
+        distance = np.repeat(np.arange(1, longest + 1), per_level)
+        word = ranges(np.zeros(longest, np.int64), per_level)
+        place = ends[word] - distance
+        # follow the trie from every place as far as it goes
+        reached = pieces.next[0, text[place]]
+        live = np.flatnonzero(reached)
+        at, now = place[live], reached[live]
+        while len(live):
+            at += 1
+            now = pieces.next[now, text[at]]
+            on = now > 0
+            live, at, now = live[on], at[on], now[on]
+            reached[live] = now
+        choice = pieces.choice_at[reached]
+        choice = np.where(choice < 0, text[place], choice)
+        size = pieces.choice_size[choice]
+        self.first = np.concatenate([np.zeros(n_words, np.int64), np.cumsum(size) - size, [size.sum()]])
+        edge = ranges(pieces.choice_start[choice], size)
+        self.piece = pieces.choice_piece[edge]
+        self.target = level[np.repeat(distance, size) - pieces.choice_length[edge]]
+        self.target += np.repeat(word, size)
+        log_q = pieces.choice_log_p[edge]
+        self.q = np.empty(len(log_q))
+        total = np.zeros(n_words + len(place))  # log of the backward sums
+        for k in range(1, longest + 1):
+            lo, hi = level[k], level[k + 1]
+            a, b = self.first[lo], self.first[hi]
+            own, sizes = self.first[lo:hi] - a, size[lo - n_words : hi - n_words]
+            value = log_q[a:b]
+            value += total[self.target[a:b]]
+            scale = value[own]
+            value -= np.repeat(scale, sizes)
+            share = np.exp(value, out=self.q[a:b])
+            whole = np.add.reduceat(share, own)
+            share /= np.repeat(whole, sizes)
+            whole = np.log(whole)
+            value -= np.repeat(whole, sizes)
+            total[lo:hi] = scale + whole
+        # near 1 a probability is known best by what the other pieces have
+        likely = np.flatnonzero(self.q > 0.5)
+        if len(likely):
+            rest = self.q.copy()
+            rest[likely] = 0
+            others = np.add.reduceat(rest, self.first[n_words:-1])
+            log_q[likely] = np.log1p(-others[np.repeat(np.arange(len(size), dtype=np.int32), size)[likely]])
+        self.log_q = log_q
+
+    def draw(self, seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """A random segmentation of every text: edges, end to end, and the offsets of the words in them."""
+        words = np.diff(self.row_words)
+        state = mix(np.repeat(seeds, words) + ranges(np.zeros(len(words), np.int64), words).astype(np.uint64) * np.uint64(BASE))
+        node, live, steps = self.top, np.arange(len(self.top)), []
+        while len(live):
+            state = mix(state + np.uint64(BASE))
+            left = (state >> np.uint64(11)) * 2.0**-53
+            edge, last = self.first[node], self.first[node + 1] - 1
+            left -= self.q[edge]
+            on = np.flatnonzero((left >= 0) & (edge < last))
+            while len(on):
+                edge[on] += 1
+                left[on] -= self.q[edge[on]]
+                on = on[(left[on] >= 0) & (edge[on] < last[on])]
+            steps.append((live, edge))
+            node = self.target[edge]
+            going = node >= self.n_words
+            node, live, state = node[going], live[going], state[going]
+        count = np.zeros(len(self.top) + 1, np.int64)
+        for k, (live, _) in enumerate(steps, 1):
+            count[live + 1] = k
+        start = np.cumsum(count)
+        edges = np.zeros(start[-1], np.int64)
+        for k, (live, edge) in enumerate(steps):
+            edges[start[live] + k] = edge
+        return edges, start
+
+    def finish(self, edge: int, noise: random.Random) -> list[int]:
+        """``edge`` and a random way from there to the end of its word."""
+        path = [edge]
+        while (node := int(self.target[path[-1]])) >= self.n_words:
+            edge, last, left = int(self.first[node]), int(self.first[node + 1]) - 1, noise.random()
+            while edge < last and (left := left - self.q[edge]) >= 0:
+                edge += 1
+            path.append(edge)
+        return path
+
+
+def sample_segmentations(
+    lattice: Lattice, draws: list[tuple[np.ndarray, np.ndarray]], row: int, seed: int
+) -> list[tuple[np.ndarray, float, float]]:
     """Distinct segmentations of one text: piece ids, log-probability and inclusion probability.
 
-    Values are kept as arrival times ``exp(-value)``, so the largest perturbed
-    log-probability is the earliest arrival: an exponential variate divided by
-    the probability.  Samples come in the order of arrival.  The inclusion
-    probability is that of being among ``samples`` draws, given the first
-    arrival that was left out; it is 1 if nothing was left out.  A text with
-    fewer segmentations gives all of them.
+    There is one sample per draw; a draw gives the words after the place where
+    the sample leaves an earlier one.  Values are kept as arrival times
+    ``exp(-value)``, so the largest perturbed log-probability is the earliest
+    arrival: an exponential variate divided by the probability.  Samples come in
+    the order of arrival.  The inclusion probability is that of being among the
+    samples, given the first arrival that was left out; it is 1 if nothing was
+    left out.  A text with fewer segmentations gives all of them.
     """
-    if not len(ids):
-        return [(ids, 0.0, 1.0)]
-    noise = np.random.Generator(np.random.SFC64(seed % 2**64))
-    ways = pieces.ways[ids]
-    first = np.cumsum(ways) - ways
-    way = ranges(pieces.way_start[ids], ways)
-    rarity = pieces.way_rarity[way]
-    # a region: arrival time, place from which it is free, way taken just before that place, path it left
-    heap: list[tuple[float, int, int, int]] = [(float(noise.standard_exponential()), 0, -1, -1)]
+    lo, hi = int(lattice.row_words[row]), int(lattice.row_words[row + 1])
+    if lo == hi:
+        return [(np.zeros(0, np.int32), 0.0, 1.0)]
+    noise = random.Random(seed)
     paths: list[np.ndarray] = []
-    while heap and len(paths) < samples:
-        arrival, free, taken, parent = heapq.heappop(heap)
-        path = paths[parent].copy() if parent >= 0 else np.zeros(len(ids), np.int64)
-        if taken >= 0:
-            path[free - 1] = taken
-        if free < len(ids):
-            lo = first[free]
-            begin = first[free:] - lo
-            time = noise.standard_exponential(len(rarity) - lo) * rarity[lo:]
-            late = time - np.repeat(np.minimum.reduceat(time, begin), ways[free:])
-            path[free:] = np.flatnonzero(late == 0) + lo
-            # arrivals of the ways not taken, given that the earliest is ``arrival``
-            log_p = pieces.way_log_p[way[path]]
-            with np.errstate(over="ignore"):
-                scale = np.exp(log_p[free:] - np.cumsum(log_p)[free:])
-                late *= np.repeat(scale, ways[free:])
-            late[path[free:] - lo] = np.inf
-            need = min(samples - len(paths), len(late))
-            for k in np.argpartition(late, need - 1)[:need].tolist():
-                if late[k] < np.inf:
-                    place = int(np.searchsorted(begin, k, "right")) - 1
-                    heapq.heappush(heap, (arrival + float(late[k]), free + place + 1, int(k + lo), len(paths)))
+    logs: list[np.ndarray] = []  # log-probability of each piece of a path
+    # a region: arrival time, path it leaves, first and last place (exclusive) where it may leave it,
+    # log-probability up to the first place, and the edge taken instead (-1: any other)
+    heap: list[tuple[float, int, int, int, float, int]] = []
+
+    def later(arrival: float, parent: int, begin: int, end: int, log_p: float) -> None:
+        """Add the segmentations that leave a path from ``begin`` to before ``end``; they come after ``arrival``."""
+        stay = float(logs[parent][begin:end].sum())
+        if stay < 0:
+            wait = noise.expovariate(1.0) / -math.expm1(stay) * math.exp(min(-log_p, 700.0))
+            heapq.heappush(heap, (arrival + wait, parent, begin, end, log_p, -1))
+
+    def found(path: np.ndarray, place: int, log_p: float, arrival: float) -> None:
         paths.append(path)
+        logs.append(lattice.log_q[path])
+        later(arrival, len(paths) - 1, place, len(path), log_p)
+
+    edges, start = draws[0]
+    found(edges[start[lo] : start[hi]], 0, 0.0, noise.expovariate(1.0))
+    while heap and len(paths) < len(draws):
+        arrival, parent, begin, end, log_p, edge = heapq.heappop(heap)
+        path = paths[parent]
+        if edge >= 0:
+            word = lo + int(np.count_nonzero(lattice.target[path[:begin]] < lattice.n_words))
+            edges, start = draws[len(paths)]
+            new = np.concatenate([path[:begin], lattice.finish(edge, noise), edges[start[word + 1] : start[hi]]])
+            found(new, begin + 1, log_p + float(lattice.log_q[edge]), arrival)
+            continue
+        # draw the place where the region's first arrival leaves the path; the other places come later
+        stay = -np.cumsum(logs[parent][begin:end])
+        left = -math.log1p((1.0 - noise.random()) * math.expm1(-stay[-1]))
+        place = begin + int(np.searchsorted(stay, min(left, stay[-1])))
+        before = log_p - (float(stay[place - begin - 1]) if place > begin else 0.0)
+        later(arrival, parent, begin, place, log_p)
+        later(arrival, parent, place + 1, end, before + float(logs[parent][place]))
+        taken = int(path[place])
+        node = int(np.searchsorted(lattice.first, taken, "right")) - 1
+        others = [e for e in range(lattice.first[node], lattice.first[node + 1]) if e != taken and lattice.q[e] > 0]
+        waits = [noise.expovariate(1.0) / float(lattice.q[e]) for e in others]
+        soonest, scale = min(waits), math.exp(min(-before, 700.0))
+        for other, wait in zip(others, waits, strict=True):
+            heapq.heappush(heap, (arrival + (wait - soonest) * scale, parent, place, place + 1, before, other))
     out = []
-    for path in paths:
-        chosen = way[path]
-        pair = np.stack([pieces.way_first[chosen], pieces.way_second[chosen]], axis=1).ravel()
-        log_p = float(pieces.way_log_p[chosen].sum())
-        inclusion = float(-np.expm1(-np.exp(log_p) * heap[0][0])) if heap else 1.0
-        out.append((pair[pair >= 0], log_p, inclusion))
+    for path, log in zip(paths, logs, strict=True):
+        log_p = float(log.sum())
+        out.append((lattice.piece[path], log_p, -math.expm1(-math.exp(log_p) * heap[0][0]) if heap else 1.0))
     return out
 
 
 def _encode(model: bytes, samples: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = Pieces(model)
-        encoder = Encoder(pieces)
+        pieces = vocabulary(model)
         for batch in batches:
             data, offsets = text_bytes(batch.column("text"))
             keys = batch.column("doc_id").to_numpy()
             for lo, hi in row_blocks(offsets):
                 part, own = data[offsets[lo] : offsets[hi]], offsets[lo : hi + 1] - offsets[lo]
-                ids, at = encoder.encode(part, own)
+                lattice = Lattice(pieces, part, own)
+                seeds = keys[lo:hi].astype(np.uint64)
+                draws = [lattice.draw(mix(mix(seeds) + np.uint64(nth))) for nth in range(samples)]
                 rows, found = [], []
                 for k in range(hi - lo):
                     text = part[own[k] : own[k + 1]]
-                    drawn = sample_segmentations(pieces, ids[at[k] : at[k + 1]], int(keys[lo + k]), samples)
+                    drawn = sample_segmentations(lattice, draws, k, int(seeds[k]))
                     for nth, (own_ids, log_p, inclusion) in enumerate(drawn, 1):
                         same = np.array_equal(pieces.decode(own_ids), text)
                         rows.append((keys[lo + k], nth, log_p, inclusion, same))
@@ -264,7 +368,7 @@ def decode_pieces(spark: SparkSession, encoded: DataFrame, model_path: str | Non
     model = model_bytes(model_path)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = Pieces(model)
+        pieces = vocabulary(model)
         for batch in batches:
             texts = [pieces.decode(np.array(ids.values if ids.is_valid else [], np.int64)).tobytes().decode() for ids in batch.column("pieces")]
             yield pa.RecordBatch.from_arrays(

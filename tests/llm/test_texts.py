@@ -27,6 +27,21 @@ def test_segmentations_decode_and_differ(spark):
     assert decoded == {(k, t or "") for k, t in enumerate(TEXTS)}
 
 
+def test_every_way_to_write_a_word_can_be_drawn(spark):
+    import sentencepiece
+
+    model = sentencepiece.SentencePieceProcessor(model_proto=piece_sampling.model_bytes())
+    known = {model.id_to_piece(i) for i in range(model.get_piece_size())}
+    word = "▁training"
+    ways = [1]
+    for end in range(1, len(word) + 1):
+        ways.append(sum(ways[k] for k in range(end) if word[k:end] in known))
+    rows = piece_sampling.encode_texts(spark, docs_of(spark, ["training"]), samples=ways[-1] + 5).collect()
+    assert len({tuple(r.pieces) for r in rows}) == len(rows) == ways[-1] > 100
+    assert all(r.round_trip and r.inclusion == 1 for r in rows)
+    assert abs(sum(math.exp(r.log_probability) for r in rows) - 1) < 1e-9
+
+
 def test_stupid_backoff(spark):
     texts = [*TEXTS, "The cat sat", "the cat sat on"]
     words = [(t or "").lower().split() for t in texts]
