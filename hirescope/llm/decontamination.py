@@ -1,15 +1,17 @@
 """Find benchmark passages in training documents.
 
 Benchmark items and documents become word shingles.  Wherever a document
-shares a shingle with an item, the window of the item's own length that starts
-there gets a SimHash fingerprint.  Fingerprints are indexed by their eight
+shares a shingle with an item, two windows of the item's own length get a
+SimHash fingerprint: the one that starts there, and the one that starts where the
+item would if the shingle stood at its own place in it.  Fingerprints are indexed by their eight
 8-bit blocks: two fingerprints at most ``RADIUS`` bits apart agree in some block
 up to two bits, so looking up every block value within two bits finds all of
 them.  Candidates are verified by the exact weighted similarity of the shingle
 sets.  All steps are DataFrame expressions.
 
-A window that starts elsewhere cannot score higher: moving it to its first
-shared shingle loses no shared shingle, so no window is missed.
+The second window finds a passage whose first words were changed.  Moving the
+window on to its first shared shingle loses no shared shingle, but it swaps the
+changed ones for later ones, which may weigh more.  Other starts are not tried.
 """
 
 from __future__ import annotations
@@ -126,7 +128,7 @@ def benchmark_items(benchmark: DataFrame, id_col: str, text_col: str) -> DataFra
             short.select("item_id", F.lit(k).alias("width"), weighted_shingles(F.col("w"), k).alias("all"))
         )
     return wide.select(
-        "item_id", "width", F.size("all").alias("n"), F.array_distinct("all").alias("item_shingles")
+        "item_id", "width", F.size("all").alias("n"), F.array_distinct("all").alias("item_shingles"), "all"
     ).withColumn("item_print", simhash(F.col("item_shingles")))
 
 
@@ -149,16 +151,19 @@ def contaminated(
     Returns one row per document and item: doc_id, item_id, similarity and
     word_start (first word of the best window).
     """
-    items = stored(benchmark_items(benchmark, item_id_col, item_text_col), "benchmark_items")
+    placed = stored(benchmark_items(benchmark, item_id_col, item_text_col), "benchmark_items")
+    items = placed.drop("all")
     small = items.count() <= BROADCAST_ITEMS
 
     def lookup(df: DataFrame) -> DataFrame:
         return F.broadcast(df) if small else df
 
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    keys = items.select(
-        "width", "n", F.explode(F.transform("item_shingles", lambda x: x.bitwiseAND(F.lit(~WEIGHT_MASK)))).alias("shingle")
-    ).distinct()
+    keys = (
+        placed.select("width", "n", F.posexplode("all").alias("place", "shingle"))
+        .withColumn("shingle", F.col("shingle").bitwiseAND(F.lit(~WEIGHT_MASK)))
+        .distinct()
+    )
     found = None
     for row in items.select("width").distinct().collect():  # at most WIDTH values
         width = row["width"]
@@ -167,7 +172,12 @@ def contaminated(
             shingled.select("doc_id", F.posexplode("shingles").alias("at", "shingle"))
             .join(lookup(keys.where(F.col("width") == width)), "shingle")
             .groupBy("doc_id")
-            .agg(F.collect_set(F.struct("at", "n")).alias("hits")),
+            .agg(
+                F.array_union(
+                    F.collect_set(F.struct("at", "n")),
+                    F.collect_set(F.struct(F.greatest(F.lit(0), F.col("at") - F.col("place")).alias("at"), "n")),
+                ).alias("hits")
+            ),
             "benchmark_hits",
         )
         again = texts.join(broadcast_if_small(hits, BROADCAST_DOCS), "doc_id").select(

@@ -70,6 +70,15 @@ def test_benchmark_passages(spark):
     assert decontamination.contaminated(spark, docs_of(spark, texts), benchmark.limit(0)).count() == 0
 
 
+def test_passage_with_changed_first_words(spark):
+    item = [f"w{k:03}" for k in range(49)]
+    later = [f"{k:020}" for k in range(60)]
+    text = " ".join(["before", *"abcde", *item[5:], *later])
+    benchmark = spark.createDataFrame([(0, " ".join(item))], "item_id long, text string")
+    found = decontamination.contaminated(spark, docs_of(spark, [text]), benchmark).collect()
+    assert [(r.doc_id, r.word_start) for r in found] == [(0, 1)]
+
+
 def test_lists_apply_from_their_date(spark):
     day = lambda n: dt.date(2026, 1, n)
     changes = spark.createDataFrame(
