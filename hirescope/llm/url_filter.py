@@ -17,8 +17,6 @@ from pyspark.sql import functions as F
 
 from hirescope.functions.text import let
 
-MAX_PATH_PARTS = 4  # list entries name a host or a host with at most this many path parts
-
 
 def host_and_path(url: Column) -> tuple[Column, Column]:
     """Lower-case host without user, port or final dot, and the path without query or fragment."""
@@ -29,8 +27,11 @@ def host_and_path(url: Column) -> tuple[Column, Column]:
     return host, F.regexp_extract(rest, "^[^/?#]*([^?#]*)", 1)
 
 
-def lookup_keys(url: Column) -> Column:
-    """Every list key that covers a URL: the host and its parent domains, and the host with each leading path part."""
+def lookup_keys(url: Column, depth: int) -> Column:
+    """Every list key that covers a URL: the host and its parent domains, and the host with each leading path.
+
+    No list entry may have more than ``depth`` path parts; longer keys would match nothing.
+    """
     host, path = host_and_path(url)
 
     def keys(parts: Column) -> Column:
@@ -42,7 +43,7 @@ def lookup_keys(url: Column) -> Column:
         prefixes = F.transform(path, lambda _, i: F.concat(host, F.lit("/"), F.array_join(F.slice(path, 1, i + 1), "/")))
         return F.when(host != "", F.array_distinct(F.concat(parents, prefixes)))
 
-    leading = F.slice(F.filter(F.split(path, "/"), lambda p: p != ""), 1, MAX_PATH_PARTS)
+    leading = F.slice(F.filter(F.split(path, "/"), lambda p: p != ""), 1, depth)
     return let(let(host, lambda h: F.struct(h.alias("host"), F.split(h, "\\.").alias("labels"), leading.alias("path"))), keys)
 
 
@@ -89,8 +90,9 @@ def judge_captures(
     rows = captures.select(
         F.col(id_col).alias("page_id"), F.col(url_col).alias("url"), F.col(time_col).alias("fetched_at")
     )
+    depth = max(changes.agg(F.max(F.size(F.split("entry", "/")) - 1)).first()[0] or 0, 0)
     keyed = rows.select(
-        "page_id", "url", "fetched_at", F.to_date("fetched_at").alias("day"), F.explode_outer(lookup_keys(F.col("url"))).alias("entry")
+        "page_id", "url", "fetched_at", F.to_date("fetched_at").alias("day"), F.explode_outer(lookup_keys(F.col("url"), depth)).alias("entry")
     )
     asked = keyed.where("entry is not null and day is not null").select("entry", "day").distinct()
     active = validity_intervals(changes)

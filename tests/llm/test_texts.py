@@ -79,6 +79,18 @@ def test_passage_with_changed_first_words(spark):
     assert [(r.doc_id, r.word_start) for r in found] == [(0, 1)]
 
 
+def test_list_entries_of_any_depth(spark):
+    day = dt.date(2026, 1, 1)
+    changes = spark.createDataFrame(
+        [("l", "example.com/a/b/c/d/e", "block", True, day), ("l", "example.com/a/b/c/d/e/f/g", "allow", True, day)],
+        "list_name string, entry string, action string, listed boolean, changed_on date",
+    )
+    urls = ["http://example.com/a/b/c/d/e/x", "http://example.com/a/b/c/d/e/f/g/h", "http://example.com/a/b/c/d"]
+    rows = [(k, u, dt.datetime(2026, 1, 2)) for k, u in enumerate(urls)]
+    judged = url_filter.judge_captures(spark.createDataFrame(rows, "page_id long, url string, fetched_at timestamp"), changes)
+    assert {r.page_id: r.blocked for r in judged.collect()} == {0: True, 1: False, 2: False}
+
+
 def test_lists_apply_from_their_date(spark):
     day = lambda n: dt.date(2026, 1, n)
     changes = spark.createDataFrame(
