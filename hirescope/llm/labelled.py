@@ -6,13 +6,13 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hirescope.llm.textblocks import row_blocks, text_bytes
 
-#: A labelled text longer than this is left out of the training sample (never out of scoring).
-SAMPLE_TEXT_CHARS = 20_000
+#: Characters of sampled text per class, whatever the length of its texts.
+SAMPLE_CHARS = 12_000_000
 
 
 def fold(doc_id: Column, folds: int) -> Column:
@@ -25,21 +25,33 @@ def training_sample(
 ) -> dict[str, np.ndarray]:
     """At most ``per_class`` labelled texts of each class, chosen by a hash of their id.
 
-    ``usable`` says which label rows may be learned from.  The sample is
-    bounded, so it fits the driver at any corpus size.
+    ``usable`` says which label rows may be learned from.  Texts are taken in
+    hash order until a class has ``SAMPLE_CHARS`` characters, so the sample fits
+    the driver at any corpus size and with texts of any length.  A class whose
+    first text alone is longer than that is an error, not an empty class.
     """
     order = F.xxhash64(F.lit("sample"), "doc_id")
     usable_labels = labels.where(usable).select(F.col("doc_id").alias("sample_id"), F.col(label).cast("int").alias("y"), order.alias("o"))
-    parts = [usable_labels.where(F.col("y") == y).orderBy("o").limit(per_class) for y in (0, 1)]
-    chosen = parts[0].unionByName(parts[1]).select("sample_id", "y")
-    table = (
+    parts = [usable_labels.where(F.col("y") == y).orderBy("o", "sample_id").limit(per_class) for y in (0, 1)]
+    chosen = parts[0].unionByName(parts[1])
+    size = F.coalesce(F.length("text"), F.lit(0)).cast("long")
+    so_far = Window.partitionBy("y").orderBy("o", "doc_id", size).rowsBetween(Window.unboundedPreceding, 0)
+    texts = (
         docs.select("doc_id", "text", *extra)
-        .where(F.coalesce(F.length("text"), F.lit(0)) <= SAMPLE_TEXT_CHARS)
         .join(F.broadcast(chosen), F.col("doc_id") == F.col("sample_id"))
-        .select("doc_id", "text", "y", *extra)
+        .withColumn("chars", F.sum(size).over(so_far))
+        .withColumn("nth", F.row_number().over(so_far))
+    )
+    # the first text of a class always comes along, without its content if that is too long
+    fits = F.col("chars") <= SAMPLE_CHARS
+    table = (
+        texts.where(fits | (F.col("nth") == 1))
+        .select("doc_id", F.when(fits, F.col("text")).alias("text"), "y", *extra, fits.alias("fits"))
         .toArrow()
         .sort_by("doc_id")
     )
+    if not all(table.column("fits").to_pylist()):
+        raise ValueError(f"a labelled text is longer than the whole sample of its class ({SAMPLE_CHARS:,} characters)")
     data, offsets = text_bytes(table.column("text"))
     found = {"data": data, "offsets": offsets, "y": table.column("y").to_numpy().astype(np.float32)}
     return found | {name: np.array(table.column(name).to_pylist(), object) for name in extra}

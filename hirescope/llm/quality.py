@@ -32,9 +32,9 @@ def symbols(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
     """Byte symbols with ``WIDTH`` pads after each row, and the row starts among them.
 
     Symbols from 256 on are bytes that end a four-byte sequence seen within the
-    last ``LOOK_BACK`` bytes.
+    last ``LOOK_BACK`` bytes of the same text.
     """
-    n = len(data)
+    n, lengths = len(data), np.diff(offsets)
     flagged = data.astype(np.int16)
     if n > 4:
         four = np.zeros(n, np.uint32)
@@ -44,8 +44,15 @@ def symbols(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
         for back in range(1, LOOK_BACK + 1):
             if n > back:
                 seen[back:] |= four[back:] == four[:-back]
+        # the first bytes of a text are looked at again, without those before it
+        count = np.minimum(lengths, LOOK_BACK + 3)
+        place = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+        at = np.repeat(offsets[:-1], count) + place
+        seen[at] = False
+        for back in range(1, LOOK_BACK + 1):
+            own = at[place >= back + 3]
+            seen[own] |= four[own] == four[own - back]
         flagged += seen * np.int16(256)
-    lengths = np.diff(offsets)
     starts = offsets[:-1] + np.arange(len(lengths)) * WIDTH
     out = np.full(n + len(lengths) * WIDTH, PAD, np.int16)
     out[np.arange(n) + np.repeat(np.arange(len(lengths)) * WIDTH, lengths)] = flagged
@@ -60,8 +67,11 @@ def halves(starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndar
     return starts[row] + (np.arange(first[-1]) - first[row]) * HALF_CHUNK, first
 
 
-def responses(table: np.ndarray, symbol: np.ndarray) -> np.ndarray:
-    """Filter responses at every position; ``table`` is (WIDTH, symbols, FILTERS)."""
+def responses(table: np.ndarray, symbol: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Filter responses at every position; ``table`` is (WIDTH, symbols, FILTERS).
+
+    Where a filter would reach into the next row, its response is too low to count.
+    """
     n = len(symbol) - WIDTH + 1
     out = np.empty((len(symbol), table.shape[2]), np.float32)
     out[max(n, 0) :] = -1e9
@@ -71,6 +81,8 @@ def responses(table: np.ndarray, symbol: np.ndarray) -> np.ndarray:
         for k in range(1, WIDTH):
             total += table[k].take(symbol[lo + k : hi + k], axis=0)
         out[lo:hi] = total
+    for k in range(1, WIDTH):
+        out[starts[1:] - k] = -1e9
     return out
 
 
@@ -106,7 +118,7 @@ def fit(data: np.ndarray, offsets: np.ndarray, y: np.ndarray, steps: int = STEPS
             part = np.concatenate([data[offsets[r] : offsets[r + 1]] for r in rows])
             symbol, starts = symbols(part, np.concatenate([[0], np.cumsum(lengths)]))
             begin, first = halves(starts, lengths)
-            response = responses(weights["table"], symbol)
+            response = responses(weights["table"], symbol, starts)
             best = np.maximum.reduceat(response, begin, axis=0)
             features = chunk_means(best, first)
             error = (sigmoid(features @ weights["out"] + weights["bias"]) - y[rows]) / len(rows)
@@ -141,7 +153,7 @@ def score_rows(weights: dict, data: np.ndarray, offsets: np.ndarray) -> np.ndarr
     """Probability that each whole text of a block is good; an empty text gets the bias alone."""
     symbol, starts = symbols(data, offsets)
     begin, first = halves(starts, np.diff(offsets))
-    best = np.maximum.reduceat(responses(weights["table"], symbol), begin, axis=0)
+    best = np.maximum.reduceat(responses(weights["table"], symbol, starts), begin, axis=0)
     return sigmoid(chunk_means(best, first) @ weights["out"] + weights["bias"])
 
 

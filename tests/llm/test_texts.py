@@ -134,3 +134,21 @@ def test_classifiers_learn_and_take_odd_rows(spark):
     assert np.mean([r.predicted != r.doc_id % 2 for r in good if r.held_out and r.doc_id < 240]) > 0.9
     assert len(toxic) == len(good) == 242 and all(0 <= r.score <= 1 for r in [*toxic, *good])
     assert quality.quality_scores(spark, docs_of(spark, plain[:3]), labels.limit(0)).count() == 3
+
+
+def test_scores_do_not_depend_on_neighbouring_texts():
+    rng = np.random.default_rng(4)
+    texts = ["hi", "", "abcabcabcabc", *(" ".join("".join(rng.choice(list("abcé "), 9)) for _ in range(n)) for n in (1, 3, 20, 200)), "hi"]
+    raw = [t.encode() for t in texts]
+    y = np.arange(len(texts)) % 2.0
+
+    def block(rows):
+        return np.frombuffer(b"".join(rows), np.uint8), np.concatenate([[0], np.cumsum([len(r) for r in rows])]).astype(np.int64)
+
+    for module in (toxicity, quality):
+        weights = module.fit(*block(raw), y, steps=8)
+        together = module.score_rows(weights, *block(raw))
+        backwards = module.score_rows(weights, *block(raw[::-1]))[::-1]
+        alone = [module.score_rows(weights, *block([r]))[0] for r in raw]
+        np.testing.assert_allclose(together, alone, atol=1e-6)
+        np.testing.assert_allclose(together, backwards, atol=1e-6)
