@@ -22,6 +22,7 @@ import os
 import random
 from collections.abc import Iterator
 from functools import lru_cache
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +34,7 @@ from hirescope.llm.textblocks import BASE, byte_codes, identified, mix, row_bloc
 
 SAMPLES = 2
 SHARPNESS = 1.0  # powers of the piece probabilities; larger stays closer to the model's own pieces
+LATTICE_BYTES = 250_000  # text whose lattice is in memory at one time
 WORD_END = 255  # a byte that UTF-8 never uses
 SPACE_MARK = "▁"
 
@@ -104,7 +106,8 @@ class Pieces:
 
     def decode(self, ids: np.ndarray) -> np.ndarray:
         """Bytes of a piece sequence, without the space that stands before the first word."""
-        return self.raw[ranges(self.start[ids], self.length[ids])][1:]
+        parts = [ids[k : k + LATTICE_BYTES] for k in range(0, len(ids), LATTICE_BYTES)]
+        return np.concatenate([self.raw[:0], *(self.raw[ranges(self.start[p], self.length[p])] for p in parts)])[1:]
 
 
 @lru_cache(maxsize=1)
@@ -113,6 +116,22 @@ def vocabulary(model: bytes) -> Pieces:
     return Pieces(model)
 
 
+class Path(NamedTuple):
+    """Consecutive edges of a lattice, with the piece, log-probability and end-of-word mark of each."""
+
+    edge: np.ndarray
+    piece: np.ndarray
+    log_q: np.ndarray
+    last: np.ndarray
+
+    def part(self, begin: int, end: int) -> Path:
+        return Path(*(values[begin:end] for values in self))
+
+
+def joined(paths: list[Path]) -> Path:
+    return Path(*(np.concatenate(values) for values in zip(*paths, strict=True)))
+
+
 class Lattice:
     """All segmentations of a block of texts, and random draws from them.
 
@@ -120,10 +139,12 @@ class Lattice:
     the places in distinct words, ordered by their distance from the word's end,
     so the backward sums of all words grow together; the first ``n_words`` nodes
     are the ends.  Edges are pieces, grouped by the node where they start.
+    A text gets a space before its first word, unless it is ``inner``: a later
+    part of a text, cut where a word starts.
     """
 
-    def __init__(self, pieces: Pieces, data: np.ndarray, offsets: np.ndarray):
-        filled = np.diff(offsets) > 0
+    def __init__(self, pieces: Pieces, data: np.ndarray, offsets: np.ndarray, inner: bool = False):
+        filled = (np.diff(offsets) > 0) & (not inner)
         text = np.insert(data, offsets[:-1][filled], 32)
         rows = offsets + np.concatenate([[0], np.cumsum(filled)])
         space = text == 32
@@ -197,10 +218,17 @@ class Lattice:
             log_q[likely] = np.log1p(-others[np.repeat(np.arange(len(size), dtype=np.int32), size)[likely]])
         self.log_q = log_q
 
-    def draw(self, seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """A random segmentation of every text: edges, end to end, and the offsets of the words in them."""
+    def path(self, edges: np.ndarray) -> Path:
+        return Path(edges, self.piece[edges], self.log_q[edges], self.target[edges] < self.n_words)
+
+    def draw(self, seeds: np.ndarray, first_word: int = 0) -> tuple[Path, np.ndarray]:
+        """A random segmentation of every text, end to end, and the offsets of the words in it.
+
+        What a word gets depends on the text's seed and the word's number, counted from ``first_word``.
+        """
         words = np.diff(self.row_words)
-        state = mix(np.repeat(seeds, words) + ranges(np.zeros(len(words), np.int64), words).astype(np.uint64) * np.uint64(BASE))
+        number = ranges(np.full(len(words), first_word), words).astype(np.uint64)
+        state = mix(np.repeat(seeds, words) + number * np.uint64(BASE))
         node, live, steps = self.top, np.arange(len(self.top)), []
         while len(live):
             state = mix(state + np.uint64(BASE))
@@ -223,9 +251,15 @@ class Lattice:
         edges = np.zeros(start[-1], np.int64)
         for k, (live, edge) in enumerate(steps):
             edges[start[live] + k] = edge
-        return edges, start
+        return self.path(edges), start
+
+    def others(self, taken: int) -> tuple[list[int], list[float]]:
+        """The other edges that start where ``taken`` does, and their probabilities."""
+        node = int(np.searchsorted(self.first, taken, "right")) - 1
+        found = [e for e in range(self.first[node], self.first[node + 1]) if e != taken and self.q[e] > 0]
+        return found, [float(self.q[e]) for e in found]
 
-    def finish(self, edge: int, noise: random.Random) -> list[int]:
+    def finish(self, edge: int, noise: random.Random) -> Path:
         """``edge`` and a random way from there to the end of its word."""
         path = [edge]
         while (node := int(self.target[path[-1]])) >= self.n_words:
@@ -233,11 +267,61 @@ class Lattice:
             while edge < last and (left := left - self.q[edge]) >= 0:
                 edge += 1
             path.append(edge)
-        return path
+        return self.path(np.array(path))
+
+
+class LongLattice:
+    """The lattice of one text of any length, in parts cut at word starts, which no piece crosses.
+
+    Only one part is in memory at a time.  All draws are made in one pass over
+    the parts; an edge has its part's first number added to its own.
+    """
+
+    def __init__(self, pieces: Pieces, data: np.ndarray, seeds: list[np.ndarray]):
+        self.pieces, self.data, self.held = pieces, data, (-1, None)
+        starts = np.flatnonzero((data[1:] == 32) & (data[:-1] != 32)) + 1
+        near = np.searchsorted(starts, np.arange(LATTICE_BYTES, len(data), LATTICE_BYTES))
+        self.cuts = np.concatenate([[0], np.unique(starts[near[near < len(starts)]]), [len(data)]])
+        self.base, n_words = [0], 0
+        found: list[list[Path]] = [[] for _ in seeds]
+        offsets: list[list[np.ndarray]] = [[np.zeros(1, np.int64)] for _ in seeds]
+        for k in range(len(self.cuts) - 1):
+            lattice = self._part(k)
+            for nth, seed in enumerate(seeds):
+                path, start = lattice.draw(seed, n_words)
+                found[nth].append(path._replace(edge=(path.edge + self.base[k]).astype(np.uint32)))
+                offsets[nth].append(start[1:] + offsets[nth][-1][-1])
+            n_words += int(lattice.row_words[1])
+            self.base.append(self.base[k] + len(lattice.piece))
+        self.row_words = np.array([0, n_words])
+        self.draws = []
+        while found:  # parts are let go as soon as they are joined
+            self.draws.append((joined(found.pop(0)), np.concatenate(offsets.pop(0))))
+
+    def _part(self, k: int) -> Lattice:
+        if self.held[0] != k:
+            self.held = (-1, None)
+            part = self.data[self.cuts[k] : self.cuts[k + 1]]
+            self.held = (k, Lattice(self.pieces, part, np.array([0, len(part)]), inner=k > 0))
+        return self.held[1]
+
+    def _at(self, edge: int) -> tuple[Lattice, int]:
+        k = int(np.searchsorted(self.base, edge, "right")) - 1
+        return self._part(k), self.base[k]
+
+    def others(self, taken: int) -> tuple[list[int], list[float]]:
+        lattice, base = self._at(taken)
+        found, q = lattice.others(taken - base)
+        return [e + base for e in found], q
+
+    def finish(self, edge: int, noise: random.Random) -> Path:
+        lattice, base = self._at(edge)
+        path = lattice.finish(edge - base, noise)
+        return path._replace(edge=(path.edge + base).astype(np.uint32))
 
 
 def sample_segmentations(
-    lattice: Lattice, draws: list[tuple[np.ndarray, np.ndarray]], row: int, seed: int
+    lattice: Lattice | LongLattice, draws: list[tuple[Path, np.ndarray]], row: int, seed: int
 ) -> list[tuple[np.ndarray, float, float]]:
     """Distinct segmentations of one text: piece ids, log-probability and inclusion probability.
 
@@ -253,53 +337,49 @@ def sample_segmentations(
     if lo == hi:
         return [(np.zeros(0, np.int32), 0.0, 1.0)]
     noise = random.Random(seed)
-    paths: list[np.ndarray] = []
-    logs: list[np.ndarray] = []  # log-probability of each piece of a path
+    paths: list[Path] = []
     # a region: arrival time, path it leaves, first and last place (exclusive) where it may leave it,
-    # log-probability up to the first place, and the edge taken instead (-1: any other)
-    heap: list[tuple[float, int, int, int, float, int]] = []
+    # log-probability up to the first place, and the edge taken instead (-1: any other) with its log-probability
+    heap: list[tuple[float, int, int, int, float, int, float]] = []
 
     def later(arrival: float, parent: int, begin: int, end: int, log_p: float) -> None:
         """Add the segmentations that leave a path from ``begin`` to before ``end``; they come after ``arrival``."""
-        stay = float(logs[parent][begin:end].sum())
+        stay = float(paths[parent].log_q[begin:end].sum())
         if stay < 0:
             wait = noise.expovariate(1.0) / -math.expm1(stay) * math.exp(min(-log_p, 700.0))
-            heapq.heappush(heap, (arrival + wait, parent, begin, end, log_p, -1))
+            heapq.heappush(heap, (arrival + wait, parent, begin, end, log_p, -1, 0.0))
 
-    def found(path: np.ndarray, place: int, log_p: float, arrival: float) -> None:
+    def found(path: Path, place: int, log_p: float, arrival: float) -> None:
         paths.append(path)
-        logs.append(lattice.log_q[path])
-        later(arrival, len(paths) - 1, place, len(path), log_p)
+        later(arrival, len(paths) - 1, place, len(path.edge), log_p)
 
-    edges, start = draws[0]
-    found(edges[start[lo] : start[hi]], 0, 0.0, noise.expovariate(1.0))
+    drawn, start = draws[0]
+    found(drawn.part(start[lo], start[hi]), 0, 0.0, noise.expovariate(1.0))
     while heap and len(paths) < len(draws):
-        arrival, parent, begin, end, log_p, edge = heapq.heappop(heap)
+        arrival, parent, begin, end, log_p, edge, log_q = heapq.heappop(heap)
         path = paths[parent]
         if edge >= 0:
-            word = lo + int(np.count_nonzero(lattice.target[path[:begin]] < lattice.n_words))
-            edges, start = draws[len(paths)]
-            new = np.concatenate([path[:begin], lattice.finish(edge, noise), edges[start[word + 1] : start[hi]]])
-            found(new, begin + 1, log_p + float(lattice.log_q[edge]), arrival)
+            word = lo + int(np.count_nonzero(path.last[:begin]))
+            drawn, start = draws[len(paths)]
+            new = joined([path.part(0, begin), lattice.finish(edge, noise), drawn.part(start[word + 1], start[hi])])
+            found(new, begin + 1, log_p + log_q, arrival)
             continue
         # draw the place where the region's first arrival leaves the path; the other places come later
-        stay = -np.cumsum(logs[parent][begin:end])
+        stay = -np.cumsum(path.log_q[begin:end])
         left = -math.log1p((1.0 - noise.random()) * math.expm1(-stay[-1]))
         place = begin + int(np.searchsorted(stay, min(left, stay[-1])))
         before = log_p - (float(stay[place - begin - 1]) if place > begin else 0.0)
         later(arrival, parent, begin, place, log_p)
-        later(arrival, parent, place + 1, end, before + float(logs[parent][place]))
-        taken = int(path[place])
-        node = int(np.searchsorted(lattice.first, taken, "right")) - 1
-        others = [e for e in range(lattice.first[node], lattice.first[node + 1]) if e != taken and lattice.q[e] > 0]
-        waits = [noise.expovariate(1.0) / float(lattice.q[e]) for e in others]
+        later(arrival, parent, place + 1, end, before + float(path.log_q[place]))
+        others, chances = lattice.others(int(path.edge[place]))
+        waits = [noise.expovariate(1.0) / q for q in chances]
         soonest, scale = min(waits), math.exp(min(-before, 700.0))
-        for other, wait in zip(others, waits, strict=True):
-            heapq.heappush(heap, (arrival + (wait - soonest) * scale, parent, place, place + 1, before, other))
+        for other, q, wait in zip(others, chances, waits, strict=True):
+            heapq.heappush(heap, (arrival + (wait - soonest) * scale, parent, place, place + 1, before, other, math.log(q)))
     out = []
-    for path, log in zip(paths, logs, strict=True):
-        log_p = float(log.sum())
-        out.append((lattice.piece[path], log_p, -math.expm1(-math.exp(log_p) * heap[0][0]) if heap else 1.0))
+    for path in paths:
+        log_p = float(path.log_q.sum())
+        out.append((path.piece, log_p, -math.expm1(-math.exp(log_p) * heap[0][0]) if heap else 1.0))
     return out
 
 
@@ -309,11 +389,16 @@ def _encode(model: bytes, samples: int):
         for batch in batches:
             data, offsets = text_bytes(batch.column("text"))
             keys = batch.column("doc_id").to_numpy()
-            for lo, hi in row_blocks(offsets):
+            for lo, hi in row_blocks(offsets, LATTICE_BYTES):
                 part, own = data[offsets[lo] : offsets[hi]], offsets[lo : hi + 1] - offsets[lo]
-                lattice = Lattice(pieces, part, own)
                 seeds = keys[lo:hi].astype(np.uint64)
-                draws = [lattice.draw(mix(mix(seeds) + np.uint64(nth))) for nth in range(samples)]
+                row_seeds = [mix(mix(seeds) + np.uint64(nth)) for nth in range(samples)]
+                if len(part) > 2 * LATTICE_BYTES:  # always a single text
+                    lattice = LongLattice(pieces, part, row_seeds)
+                    draws = lattice.draws
+                else:
+                    lattice = Lattice(pieces, part, own)
+                    draws = [lattice.draw(seed) for seed in row_seeds]
                 rows, found = [], []
                 for k in range(hi - lo):
                     text = part[own[k] : own[k + 1]]
@@ -322,11 +407,12 @@ def _encode(model: bytes, samples: int):
                         same = np.array_equal(pieces.decode(own_ids), text)
                         rows.append((keys[lo + k], nth, log_p, inclusion, same))
                         found.append(own_ids)
+                del lattice, draws
                 doc, nth, log_p, inclusion, same = zip(*rows, strict=True)
                 lengths = np.array([len(f) for f in found])
                 tokens = pa.ListArray.from_arrays(
                     pa.array(np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)),
-                    pa.array(np.concatenate(found).astype(np.int32)),
+                    pa.array(np.concatenate(found).astype(np.int32, copy=False)),
                 )
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(doc, pa.int64()), pa.array(nth, pa.int32()), tokens, pa.array(log_p), pa.array(inclusion), pa.array(same)],

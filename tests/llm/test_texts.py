@@ -27,6 +27,21 @@ def test_segmentations_decode_and_differ(spark):
     assert decoded == {(k, t or "") for k, t in enumerate(TEXTS)}
 
 
+def test_a_long_text_gets_the_same_samples_in_parts(monkeypatch):
+    pieces = piece_sampling.vocabulary(piece_sampling.model_bytes())
+    data = np.frombuffer("  training  the model, 漢字 again and again ".encode() * 40, np.uint8)
+    seeds = [np.array([k], np.uint64) for k in (3, 4, 5)]
+    whole = piece_sampling.Lattice(pieces, data, np.array([0, len(data)]))
+    want = piece_sampling.sample_segmentations(whole, [whole.draw(s) for s in seeds], 0, 9)
+    monkeypatch.setattr(piece_sampling, "LATTICE_BYTES", 100)
+    parts = piece_sampling.LongLattice(pieces, data, seeds)
+    got = piece_sampling.sample_segmentations(parts, parts.draws, 0, 9)
+    assert len(parts.cuts) > 10 and len({tuple(ids) for ids, _, _ in got}) == 3
+    for (ids, log_p, inclusion), (own, own_log_p, own_inclusion) in zip(want, got, strict=True):
+        assert list(ids) == list(own) and pieces.decode(own).tobytes() == data.tobytes()
+        assert abs(log_p - own_log_p) < 1e-6 and abs(inclusion - own_inclusion) < 1e-6
+
+
 def test_every_way_to_write_a_word_can_be_drawn(spark):
     import sentencepiece
 
