@@ -27,9 +27,9 @@ from hirescope.io import read_table, ship_package, stored
 from hirescope.llm.textblocks import hashed_words, identified, row_blocks, text_bytes
 
 TOP = 50
-BLOCK_BYTES = 8_000_000  # text whose grid is one tree
+BLOCK_BYTES = 2_000_000  # text whose grid is one tree
 OPENED = 128  # document ranges opened at a time
-FIRST_BLOCKS = 4  # blocks searched first, for scores that the others must reach
+FIRST_FILES = 2  # files of the index searched first, for scores that the others must reach
 QUERY_TERMS = 500_000  # item terms searched in one pass over the index
 
 #: Everything in ASCII but letters and digits separates terms.
@@ -48,7 +48,7 @@ def term_blocks(batch: pa.RecordBatch, limit: int) -> Iterator[tuple[int, int, n
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     n_docs = n_terms = 0
     for batch in batches:
-        for _, _, words, at in term_blocks(batch, 2_000_000):
+        for _, _, words, at in term_blocks(batch, BLOCK_BYTES):
             n_docs += int(np.count_nonzero(np.diff(at)))
             n_terms += len(words)
     yield pa.RecordBatch.from_pydict({"n_docs": [n_docs], "n_terms": [n_terms]})
@@ -212,7 +212,7 @@ def search_index(spark: SparkSession, docs: DataFrame) -> tuple[DataFrame, int]:
 def _item_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         ids = batch.column("item_id").to_numpy()
-        for lo, hi, words, at in term_blocks(batch, 2_000_000):
+        for lo, hi, words, at in term_blocks(batch, BLOCK_BYTES):
             owner = np.repeat(ids[lo:hi], np.diff(at))
             yield pa.RecordBatch.from_arrays([pa.array(owner, pa.int64()), pa.array(words.view(np.int64))], ["item_id", "term"])
 
@@ -241,7 +241,7 @@ def _search(items: np.ndarray, first: np.ndarray, term: np.ndarray, terms: np.nd
         best = {}
         for batch in batches:
             for k in range(batch.num_rows):
-                grid = Grid({name: batch.column(name)[k].as_py() for name in batch.schema.names})
+                grid = Grid({n: c[k].as_py() if n == "levels" else c[k].as_buffer() for n, c in zip(batch.schema.names, batch.columns, strict=True)})
                 known, rows = grid.rows(terms)
                 cells = grid.start(rows)
                 for item in range(len(items)):
@@ -268,7 +268,7 @@ def ranked_documents(spark: SparkSession, index: DataFrame, n_docs: int, items:
 
     ``items`` has item_id and text; rows without an id are left out, and texts
     of one id are searched together.  Items are searched in slices of
-    ``QUERY_TERMS`` terms, each in one pass over the index.  A few blocks go
+    ``QUERY_TERMS`` terms, each in one pass over the stored index.  A few files go
     first: what they reach is the least that counts in all others.
 
     Returns item_id, rank (from 1), doc_id and score; equal scores are ranked by
@@ -277,6 +277,7 @@ def ranked_documents(spark: SparkSession, index: DataFrame, n_docs: int, items:
     ship_package(spark)
     texts = items.where("item_id is not null").select(F.col("item_id").cast("long"), "text")
     asked = stored(texts.mapInArrow(_item_terms, "item_id long, term long").distinct(), "item_terms")
+    first_files = spark.read.schema(index.schema).parquet(*index.inputFiles()[:FIRST_FILES]) if n_docs else index
     n_slices = asked.count() // QUERY_TERMS + 1
     found = [spark.createDataFrame([], "item_id long, doc_id long, score long")]
     for nth in range(n_slices):
@@ -292,7 +293,7 @@ def ranked_documents(spark: SparkSession, index: DataFrame, n_docs: int, items:
         query = (ids, np.append(first, table.num_rows), term, terms, weights)
         least = np.zeros(len(ids), np.int64)
         schema = "item_id long, doc_id long, score long"
-        early = index.limit(FIRST_BLOCKS).mapInArrow(_search(*query, least, top), schema)
+        early = first_files.mapInArrow(_search(*query, least, top), schema)
         reached = early.groupBy("item_id").agg(F.count("*").alias("n"), F.min("score").alias("least")).where(F.col("n") >= top).toArrow()
         least[np.searchsorted(ids, reached.column("item_id").to_numpy())] = reached.column("least").to_numpy()
         found.append(index.mapInArrow(_search(*query, least, top), schema))
