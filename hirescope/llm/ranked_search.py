@@ -3,8 +3,8 @@
 The documents of a block and their terms span a grid: a point is a term that
 occurs in a document, its value the impact that the term gives the document.  A
 quadtree over the grid stores, for every cell that is not empty, the largest
-impact inside, and one bit per quadrant that tells which cells go on.  Rows are
-ordered by frequency and columns by length, so that cells hold like values.
+impact inside (rounded up, but exact for points), and one bit per quadrant that
+tells which cells go on.  Rows are ordered by frequency and columns by length, so that cells hold like values.
 
 A search follows the rows of all terms of an item down the tree at once.  The
 cells that these rows meet in a range of documents bound the score of every
@@ -30,12 +30,13 @@ TOP = 50
 BLOCK_BYTES = 2_000_000  # text whose grid is one tree
 OPENED = 128  # document ranges opened at a time
 FIRST_FILES = 2  # files of the index searched first, for scores that the others must reach
+STEP = 4_096  # maxima of cells are kept as multiples of this in one byte; an impact is below a million
 QUERY_TERMS = 500_000  # item terms searched in one pass over the index
 
 #: Everything in ASCII but letters and digits separates terms.
 SEPARATORS = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 
-INDEX_SCHEMA = "doc_ids binary, terms binary, frequencies binary, levels array<long>, quadrants binary, falls binary"
+INDEX_SCHEMA = "doc_ids binary, terms binary, frequencies binary, levels array<long>, quadrants binary, maxima binary, impacts binary"
 
 
 def term_blocks(batch: pa.RecordBatch, limit: int) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
@@ -84,25 +85,25 @@ def grid_tree(ids: np.ndarray, words: np.ndarray, at: np.ndarray, n_docs: int, n
     code = spread(place[row]) << np.uint64(1) | spread(column)
     by_code = np.argsort(code)
     code, largest = code[by_code], impact[by_code].astype(np.int32)
-    levels, quadrants, falls = [len(code)], [], []
+    impacts, levels, quadrants, maxima = largest, [len(code)], [], []
     for _ in range(max(len(terms) - 1, len(order) - 1, 1).bit_length()):
         above = code >> np.uint64(2)
         first = np.flatnonzero(np.append(True, above[1:] != above[:-1]))
         cell = np.repeat(np.arange(len(first)), np.diff(np.append(first, len(code))))
         bits = np.zeros(4 * len(first), bool)
         bits[4 * cell + (code & np.uint64(3)).astype(np.int64)] = True
-        top = np.maximum.reduceat(largest, first)
+        code, largest = above[first], np.maximum.reduceat(largest, first)
         quadrants.append(bits)
-        falls.append(top[cell] - largest)
+        maxima.append((-(-largest // STEP)).astype(np.uint8))
         levels.append(len(first))
-        code, largest = above[first], top
     return {
         "doc_ids": ids[order].tobytes(),
         "terms": terms[by_frequency].tobytes(),
         "frequencies": frequency[by_frequency].astype(np.int32).tobytes(),
         "levels": levels[::-1],
         "quadrants": np.packbits(np.concatenate(quadrants[::-1])).tobytes(),
-        "falls": np.concatenate([largest, *falls[::-1]]).astype(np.int32).tobytes(),
+        "maxima": np.concatenate(maxima[::-1]).tobytes(),
+        "impacts": impacts.tobytes(),
     }
 
 
@@ -119,20 +120,18 @@ class Grid:
         levels = found["levels"]
         self.depth = len(levels) - 1
         bits = np.unpackbits(np.frombuffer(found["quadrants"], np.uint8))
-        falls = np.frombuffer(found["falls"], np.int32)
+        maxima = np.frombuffer(found["maxima"], np.uint8)
         self.largest = np.zeros(sum(levels) + len(levels), np.int64)
         self.child = np.zeros(4 * (sum(levels[:-1]) + self.depth), np.int32)
-        self.largest[0] = falls[0]
-        start, bit, fall = 0, 0, 1
+        start, cell = 0, 0
         for n, below in zip(levels[:-1], levels[1:], strict=True):
-            own = bits[bit : bit + 4 * n].astype(bool)
             after = start + n + 1
             target = np.full(4 * (n + 1), after + below, np.int32)
-            target[:-4][own] = after + np.arange(below)
+            target[:-4][bits[4 * cell : 4 * (cell + n)].astype(bool)] = after + np.arange(below)
             self.child[4 * start : 4 * after] = target
-            cell = np.flatnonzero(own) // 4
-            self.largest[after : after + below] = self.largest[start : start + n][cell] - falls[fall : fall + below]
-            start, bit, fall = after, bit + 4 * n, fall + below
+            self.largest[start : start + n] = maxima[cell : cell + n].astype(np.int64) * STEP
+            start, cell = after, cell + n
+        self.largest[start:-1] = np.frombuffer(found["impacts"], np.int32)
         # above this level, one cell is as wide as all documents
         self.top_level = self.depth - max(len(self.doc_ids) - 1, 0).bit_length()
 
@@ -198,8 +197,8 @@ def search_index(spark: SparkSession, docs: DataFrame) -> tuple[DataFrame, int]:
     ).first()
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kinds = [pa.binary(), pa.binary(), pa.binary(), pa.list_(pa.int64()), pa.binary(), pa.binary()]
-        names = ["doc_ids", "terms", "frequencies", "levels", "quadrants", "falls"]
+        kinds = [pa.binary(), pa.binary(), pa.binary(), pa.list_(pa.int64()), pa.binary(), pa.binary(), pa.binary()]
+        names = ["doc_ids", "terms", "frequencies", "levels", "quadrants", "maxima", "impacts"]
         for batch in batches:
             ids = batch.column("doc_id").to_numpy()
             for lo, hi, words, at in term_blocks(batch, BLOCK_BYTES):
