@@ -121,13 +121,23 @@ class _Builder(HTMLParser):
         self.cur.children.append(data)
 
 
+    def parse_marked_section(self, i, report=1):
+        """End of a ``<![...]]>`` section; one that the parser does not know ends at the next ``>``."""
+        try:
+            return super().parse_marked_section(i, report)
+        except AssertionError:
+            return self.rawdata.find(">", i) + 1 or -1
+
+    def parse_comment(self, i, report=1):
+        """End of a comment; one that is never closed ends at the next ``>``, so that no card is lost in it."""
+        end = super().parse_comment(i, report)
+        return end if end >= 0 else self.rawdata.find(">", i) + 1 or -1
+
+
 def parse(html: str) -> Node:
     b = _Builder()
-    try:
-        b.feed(html or "")
-        b.close()
-    except AssertionError:  # a malformed declaration; what follows it stays as text
-        b.handle_data(b.rawdata)
+    b.feed(html or "")
+    b.close()
     return b.root
 
 

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import csv
 import io
+import re
 from collections.abc import Iterator
 
 import pandas as pd
@@ -52,6 +53,22 @@ def decoded_files(files: DataFrame) -> DataFrame:
 UNREADABLE = -1
 
 
+def parse_records(text: str) -> list[list[str]]:
+    """Records of a CSV text; raises ``csv.Error`` if a quote is never closed.
+
+    Only a line feed ends a line, with or without a carriage return before it;
+    any other carriage return is part of a field.  The parser would end a record
+    there, so another character stands for it meanwhile.  A last line is added
+    that an open quote would swallow.
+    """
+    stand_in, last = (next(chr(c) for c in range(start, 0xF8FF) if chr(c) not in text) for start in (0xE000, 0xF000))
+    lines = io.StringIO(f"{re.sub(r'\r(?!\n)', stand_in, text)}\n{last}", newline="\n")
+    found = [record for record in csv.reader(lines) if record]
+    if found.pop() != [last]:
+        raise csv.Error(f"a quote opened in record {len(found)} is never closed")
+    return [[field.replace(stand_in, "\r") for field in record] for record in found]
+
+
 def _split_records(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     csv.field_size_limit(2**31 - 1)  # the module refuses fields over 131,072 characters by default
     for pdf in batches:
@@ -59,7 +76,7 @@ def _split_records(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             if not text:
                 continue
             try:
-                fields = [rec for rec in csv.reader(io.StringIO(text, newline="")) if rec]
+                fields = parse_records(text)
                 numbers = list(range(len(fields)))
             except csv.Error as error:
                 fields, numbers = [[str(error)]], [UNREADABLE]

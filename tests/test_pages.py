@@ -130,3 +130,11 @@ def test_thousands_of_unclosed_tags_parse():
     root = parse("<ul>" + "<li>item" * 5_000 + "</ul><div>" + "<span>deep" * 5_000)
     assert sum(n.tag == "li" for n in root.walk()) == 5_000
     assert root.text().count("deep") == 5_000
+
+
+@pytest.mark.parametrize("broken", ["<![foo[x]]>", "<![if !IE]>", "<![ x >", "<!-- never closed >", "<!x [[ ]>"])
+def test_no_card_is_lost_after_malformed_markup(spark, broken):
+    page = SITEA_LISTING.replace('<div class="job-item-search-result">', broken + '<div class="job-item-search-result">')
+    pages = spark.createDataFrame([(1, "sitea", 1, page, FETCHED)], "page_id long, site string, page_no int, html string, fetched_at timestamp_ntz")
+    found = [r.title for r in PP.cards(pages).orderBy("card_no").collect()]
+    assert found == ["Backend Dev", "Frontend Dev", "Old Job", "After Old"]

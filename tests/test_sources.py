@@ -102,7 +102,8 @@ def test_long_fields_are_read_and_broken_files_are_reported(spark):
     long = "x" * 1_000_000
     files = spark.createDataFrame(
         [("sitea_1.csv", bytearray(f'title,company,url\na,b,/1\n"{long}",b,/2\nc,b,/3\n'.encode())),
-         ("sitea_2.csv", bytearray(b"title,company,url\na,b\rc,/1\n"))],
+         ("sitea_2.csv", bytearray(b'title,company,url\r\na,b\rc,/1\r\n"d\re",f,/2')),
+         ("sitea_3.csv", bytearray(b'title,company,url\na,b,/1\n"c,b,/2\nd,b,/3\n'))],
         "path string, content binary",
     )
     records = C.csv_records(files)
@@ -110,4 +111,6 @@ def test_long_fields_are_read_and_broken_files_are_reported(spark):
     rows = {r.record_no: len(r.title) for r in C.ingest(records, columns).where("path = 'sitea_1.csv'").collect()}
     assert rows == {1: 1, 2: 1_000_000, 3: 1}
     reasons = {r.path: r.reason for r in C.unusable_files(files, records, columns).collect()}
-    assert "sitea_1.csv" not in reasons
+    assert reasons == {"sitea_3.csv": "cannot be read: a quote opened in record 2 is never closed"}
+    returns = C.ingest(records, columns).where("path = 'sitea_2.csv'").collect()
+    assert [(r.title, r.company, r.url) for r in returns] == [("a", "b\rc", "/1"), ("d\re", "f", "/2")]
