@@ -112,10 +112,17 @@ def relative_date(text: Column, now: Column) -> Column:
     N, 7N or 30N days; a valid ``d/M/yyyy`` (or with ``-``) gives that midnight;
     anything else, impossible dates included, gives ``now``.
     """
-    return let(F.lower(strip_ws(text)), lambda t: _posting_time(t, now))
+    return let(F.lower(strip_ws(text)), lambda t: _posting_time(t, now, now))
 
 
-def _posting_time(t: Column, now: Column) -> Column:
+def is_readable_date(text: Column) -> Column:
+    """Whether :func:`relative_date` understands a text, rather than falling back to ``now``."""
+    now = F.lit("2026-01-01").cast("timestamp_ntz")  # any time will do
+    unknown = F.lit(None).cast("timestamp_ntz")
+    return let(F.lower(strip_ws(text)), lambda t: _posting_time(t, now, unknown)).isNotNull()
+
+
+def _posting_time(t: Column, now: Column, unknown: Column) -> Column:
     just_now = F.lit(False)
     for w in D.NOW_PHRASES:
         just_now = just_now | t.contains(w)
@@ -140,7 +147,7 @@ def _posting_time(t: Column, now: Column) -> Column:
         .when(weeks.isNotNull(), minus_days(weeks * 7))
         .when(months.isNotNull(), minus_days(months * 30))
         .when((y != "") & absolute.isNotNull(), absolute)
-        .otherwise(now)
+        .otherwise(unknown)
     )
 
 

@@ -9,6 +9,7 @@ from hirescope.io import read_table, run_dir, stored
 from hirescope.operators import clusters as CL
 from hirescope.operators import matching as MT
 from hirescope.operators import textmodel as TM
+from hirescope.operators.next_skills import next_skills as rank_next_skills
 from hirescope.sources.store import write_table
 
 
@@ -223,3 +224,21 @@ TERM_COUNTS_SQL = f"""
 SELECT job_id, term, count(*) AS n FROM ({JOB_TERMS_SQL})
 WHERE term IN (SELECT term FROM ({VOCABULARY_SQL})) GROUP BY job_id, term
 """
+
+
+NEXT_SKILLS_SQL = """
+WITH wanted AS (SELECT DISTINCT job_id, lower(trim(skill_name)) AS skill FROM job_skill_store WHERE trim(skill_name) <> ''),
+own AS (SELECT DISTINCT candidate_id, lower(trim(s)) AS skill FROM (SELECT candidate_id, unnest(skills) AS s FROM candidates) WHERE trim(s) <> ''),
+missing AS (
+  SELECT c.candidate_id, w.job_id, min(w.skill) AS skill_name
+  FROM candidates c CROSS JOIN wanted w LEFT JOIN own o ON o.candidate_id = c.candidate_id AND o.skill = w.skill
+  WHERE o.skill IS NULL GROUP BY ALL HAVING count(*) = 1)
+SELECT candidate_id, skill_name, count(*) AS jobs,
+       CAST(row_number() OVER (PARTITION BY candidate_id ORDER BY count(*) DESC, skill_name) AS INTEGER) AS rank
+FROM missing GROUP BY candidate_id, skill_name
+"""
+
+
+def next_skills(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Skills to learn next for each candidate, by how many more stored jobs each opens."""
+    return rank_next_skills(read_table(spark, data_dir, "candidates"), read_table(spark, data_dir, "job_skill_store"))

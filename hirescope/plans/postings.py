@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 from hirescope.functions import postings as P
 from hirescope.functions.skills import job_skill_tags, posting_text, requirement_items
 from hirescope.functions.text import blank_to_null, is_blank, text_standardize as standardize
-from hirescope.io import read_table
+from hirescope.io import read_table, run_dir
 from hirescope.operators import dedup
 from hirescope.operators.ordering import global_rank
+from hirescope.operators.quality import split_postings
+from hirescope.sources.store import SnapshotStore
 
 
 def _rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -399,3 +401,9 @@ def repost_detection(spark: SparkSession, data_dir: str) -> DataFrame:
         .where(~F.col("change.old_value").eqNullSafe(F.col("change.new_value")))
         .select("ingest_seq", "change.field", "url", "previous_seq", "change.old_value", "change.new_value")
     )
+
+
+def posting_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Faults of the scraped rows, one row each; faultless rows are written apart, ready to load."""
+    _, quarantine = split_postings(_rows(spark, data_dir), SnapshotStore(spark, run_dir(spark, "checked_postings")))
+    return quarantine.select("ingest_seq", F.inline("faults"))

@@ -38,6 +38,7 @@ CASES = {
     "skills_split": (postings.skills_split, postings.SKILLS_SPLIT_SQL),
     "job_documents": (matching.job_documents, matching.JOB_DOCUMENTS_SQL),
     "vocabulary": (matching.vocabulary, matching.VOCABULARY_SQL),
+    "next_skills": (matching.next_skills, matching.NEXT_SKILLS_SQL),
     "term_counts": (matching.term_counts, matching.TERM_COUNTS_SQL),
 }
 
