@@ -9,18 +9,18 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hirescope.functions import postings as P
 from hirescope.functions.skills import job_skill_tags, posting_text
-from hirescope.io import read_table, run_dir, stored
+from hirescope.io import broadcast_if_small, read_table, run_dir, stored
 from hirescope.operators import dedup
 from hirescope.operators import market as M
 from hirescope.operators.ordering import global_rank, sequence_number
-from hirescope.plans.pages import postings_from_pages
+from hirescope.plans.pages import cards, postings_from_pages
 from hirescope.plans.postings import backfill_sections, tag_jobs
-from hirescope.sources.csv_files import csv_records, file_columns, header_names, posting_rows
+from hirescope.sources.csv_files import csv_records, file_columns, header_names, posting_rows, unusable_files
 from hirescope.sources.store import SnapshotStore, write_table
 
 JOB_COLUMNS = [
@@ -33,6 +33,9 @@ JOBS_SCHEMA = (
     "scraped_at timestamp_ntz, updated_at timestamp_ntz"
 )
 JOB_SKILLS_SCHEMA = "job_id long, skill_name string"
+METRICS_SCHEMA = (
+    "trend_id long, category string, key_name string, value_metric double, extra_json string, computed_at timestamp_ntz"
+)
 
 
 def tagged_clean_rows(rows: DataFrame) -> DataFrame:
@@ -99,21 +102,81 @@ def latest_batch(raw: DataFrame, now: Column | None = None) -> DataFrame:
     return dedup.last_per_url(prepare_load(raw, latest_scrape(raw) if now is None else now))
 
 
-def merge_into(raw: DataFrame, store: SnapshotStore, now: Column | None = None) -> DataFrame:
-    """Merge posting rows into the store's current snapshot and publish the result.
+def market_metrics(jobs: DataFrame, job_skills: DataFrame, earlier: DataFrame, now: Column) -> DataFrame:
+    """Metric rows of the jobs; earlier rows stay in categories that get no new ones."""
+    fresh = stored(M.fresh_trends(jobs, job_skills), "fresh_metrics")
+    kept = earlier.join(F.broadcast(fresh.select("category").distinct()), "category", "left_anti")
+    return kept.select(*earlier.columns).unionByName(trend_rows(fresh, earlier, now))
+
 
-    Jobs of earlier loads stay, known urls keep their ids, and the jobs that
-    the rows touch get fresh skills.  Returns the merged jobs with ``from_batch``.
+def merge_into(batch: DataFrame, store: SnapshotStore, now: Column) -> DataFrame:
+    """Merge a batch (one row per url) into the store's current snapshot and publish the result.
+
+    Jobs of earlier loads stay, known urls keep their ids, the jobs that the
+    batch touches get fresh skills, and the metrics are recomputed.  All of it
+    becomes visible at once or, after a failure, not at all.  Returns the merged
+    jobs with ``from_batch``.
     """
-    bootstrap(store)
-    merged = stored(upsert_jobs(store.read("jobs"), latest_batch(raw, now)), "merged_jobs")
+    merged = stored(upsert_jobs(store.read("jobs"), batch), "merged_jobs")
     tags = stored(tag_jobs(merged.filter("from_batch")), "merged_skills")
-    store.publish({
-        "jobs": merged.select(*JOB_COLUMNS), "job_skills": replace_job_skills(store.read("job_skills"), tags),
-    })
+    pairs, metrics = store.read("job_skills"), store.read("metrics")
+    store.publish(
+        {"jobs": merged.select(*JOB_COLUMNS), "job_skills": replace_job_skills(pairs, tags)},
+        derived=lambda read: {"metrics": market_metrics(read("jobs"), read("job_skills"), metrics, now)},
+    )
     return merged
 
 
+def load_exports(raw: DataFrame, store: SnapshotStore) -> DataFrame:
+    """Bring the store up to date with the rows of one or more export files.
+
+    The result is that of one run per file, in order of the files' first rows,
+    but all files are merged at once: the last row of a url wins, and which file
+    brought it first follows from the rows.  A later call goes on from there.
+    Loading the same files again changes nothing.
+
+    Returns one row per file: file_name, rows, inserted (urls new to the store),
+    updated (urls already there) and jobs_after (stored jobs after the file).
+    """
+    bootstrap(store)
+    rows = stored(dedup.trim_keys(raw), "export_rows")
+    known = store.read("jobs").select("url", F.lit(True).alias("known"))
+    scraped = P.parse_local_timestamp(F.col("scraped_at"))
+    files = broadcast_if_small(stored(
+        rows.groupBy("file_name").agg(F.min("ingest_seq").alias("first"), F.count("*").alias("rows"), F.max(scraped).alias("updated_at")),
+        "export_files",
+    ))
+    links = rows.where("url is not null").select("file_name", "url").distinct().join(files, "file_name").join(known, "url", "left")
+    brought = F.col("known").isNull() & (F.col("first") == F.min("first").over(Window.partitionBy("url")))
+    counts = links.withColumn("new", brought).groupBy("file_name").agg(F.count_if("new").alias("inserted"), F.count_if(~F.col("new")).alias("updated"))
+    so_far = Window.orderBy("first").rowsBetween(Window.unboundedPreceding, 0)  # one row per file
+    report = stored(
+        files.join(counts, "file_name", "left").fillna(0, ["inserted", "updated"])
+        .withColumn("jobs_after", F.sum("inserted").over(so_far) + known.agg(F.count("*")).scalar())
+        .select("file_name", "rows", "inserted", "updated", "jobs_after"),
+        "load_report",
+    )
+    # a job's update time is the newest scrape time of its file, which also stands for an unreadable one
+    batch = dedup.last_rows(rows.where("url is not null"), ["url"]).join(files.select("file_name", "updated_at"), "file_name").withColumns({
+        "location": P.city_normalize(F.col("location")), "scraped_at": F.coalesce(scraped, "updated_at"),
+    })
+    merge_into(batch, store, files.agg(F.max("updated_at")).scalar())
+    return report
+
+
+def incremental_load(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Load the scraped exports into a lasting store and report each file's share.
+
+    ``folder`` holds the store; a call with the folder of an earlier one goes on
+    from there.  A new store starts with the stored jobs, skills and metrics.
+    """
+    store = SnapshotStore(spark, folder or run_dir(spark, "lasting_store"))
+    if store.current() is None:
+        tables = {"jobs": "job_store", "job_skills": "job_skill_store", "metrics": "trend_store"}
+        store.publish({name: read_table(spark, data_dir, table) for name, table in tables.items()})
+    return load_exports(read_table(spark, data_dir, "posting_rows"), store)
+
+
 def job_store_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored jobs merged with the latest scraped row per url; the merge is written in full."""
     batch = latest_batch(read_table(spark, data_dir, "posting_rows"))
@@ -196,31 +259,79 @@ def bootstrap(store: SnapshotStore, reset: bool = False) -> None:
         store.publish({
             "jobs": spark.createDataFrame([], JOBS_SCHEMA),
             "job_skills": spark.createDataFrame([], JOB_SKILLS_SCHEMA),
+            "metrics": spark.createDataFrame([], METRICS_SCHEMA),
         })
 
 
-def clean_and_load_into(raw: DataFrame, store: SnapshotStore, now: Column | None = None) -> DataFrame:
-    """Load raw rows as a new published snapshot; return the one-row audit."""
+def clean_and_load_into(
+    raw: DataFrame, store: SnapshotStore, now: Column | None = None, reports: dict[str, DataFrame] | None = None,
+) -> DataFrame:
+    """Load raw rows as a new published snapshot; return the one-row audit.
+
+    With ``reports`` (further tables by name) the run is a whole one: they and
+    freshly computed market metrics are part of the same snapshot.  Otherwise
+    the metrics stay as they are.
+    """
     bootstrap(store)
     staging = store.staging()
     jobs, pairs, audit = clean_and_load_frames(raw, staging, now)
     audit = store.spark.createDataFrame(audit.collect(), audit.schema)
-    store.publish({"jobs": jobs, "job_skills": pairs})
+    tables, derived = {"jobs": jobs, "job_skills": pairs}, None
+    if reports is None:
+        tables["metrics"] = store.read("metrics")
+    else:
+        tables |= reports
+        none = store.spark.createDataFrame([], METRICS_SCHEMA)
+        loaded_at = F.lit(dt.datetime.now().replace(microsecond=0)).cast("timestamp_ntz") if now is None else now
+        derived = lambda read: {"metrics": market_metrics(read("jobs"), read("job_skills"), none, loaded_at)}
+    store.publish(tables, derived=derived)
     store.discard(staging)
     return audit
 
 
 def files_into(files: DataFrame, store: SnapshotStore) -> DataFrame:
-    """Load raw CSV files (path, modified_at, content) as a new snapshot; return the audit."""
+    """Load raw CSV files (path, modified_at, content) as a new snapshot with metrics; return the audit.
+
+    The snapshot's table ``unusable_files`` names each file that added nothing, and why.
+    """
     records = stored(csv_records(files), "csv_records")
-    columns = file_columns(header_names(records))
-    return clean_and_load_into(stored(posting_rows(files, records, columns), "csv_postings"), store)
+    columns = stored(file_columns(header_names(records)), "csv_columns")
+    rows = stored(posting_rows(files, records, columns), "csv_postings")
+    return clean_and_load_into(rows, store, reports={"unusable_files": unusable_files(files, records, columns)})
 
 
 def pages_into(listing: DataFrame, details: DataFrame, windows: DataFrame, store: SnapshotStore) -> DataFrame:
-    """Load stored listing and detail pages as a new snapshot; return the audit."""
-    rows = global_rank(postings_from_pages(listing, details, windows), ["ingest_seq"], "row_no")
-    return clean_and_load_into(rows.drop("ingest_seq").withColumnRenamed("row_no", "ingest_seq"), store)
+    """Load stored listing and detail pages as a new snapshot with metrics; return the audit.
+
+    A link that several cards show is loaded from the first, by page number,
+    page and place.  The snapshot's table ``pages_without_cards`` lists the
+    listing pages on which no job card was found.
+    """
+    found = stored(cards(listing), "page_cards")
+    rows = postings_from_pages(found, details, windows, F.struct("page_no", "page_id", "card_no"))
+    first = dedup.first_rows(rows.where(F.col("url") != ""), ["url"])
+    numbered = global_rank(first, ["ingest_seq"], "row_no").drop("ingest_seq").withColumnRenamed("row_no", "ingest_seq")
+    without = listing.select("page_id", "site", "page_no", "url").join(found.select("page_id").distinct(), "page_id", "left_anti")
+    return clean_and_load_into(stored(numbered, "page_postings"), store, reports={"pages_without_cards": without})
+
+
+def exports_to_market(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the raw CSV exports into a fresh store and return its market metrics."""
+    store = SnapshotStore(spark, run_dir(spark, "exports_store"))
+    files_into(read_table(spark, data_dir, "posting_files"), store)
+    return store.read("metrics").select(*M.TREND_COLUMNS)
+
+
+def pages_to_market(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the stored crawl pages into a fresh store with metrics and return its jobs."""
+    store = SnapshotStore(spark, run_dir(spark, "pages_store"))
+    details = read_table(spark, data_dir, "detail_pages")
+    listing = read_table(spark, data_dir, "listing_pages").dropDuplicates(["page_id"])
+    pages_into(listing, details, read_table(spark, data_dir, "crawl_windows"), store)
+    links = details.select("url", F.lit(True).alias("has_details")).distinct()
+    return store.read("jobs").join(links, "url", "left").select(
+        "url", "title", "company", "location", F.coalesce("has_details", F.lit(False)).alias("has_details")
+    )
 
 
 def clean_and_load(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -249,14 +249,14 @@ def detail_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return s.select("page_id", "site", "url", lab["experience"].alias("experience"), lab["level"].alias("level"))
 
 
-def postings_from_pages(listing: DataFrame, details: DataFrame, windows: DataFrame) -> DataFrame:
+def postings_from_pages(found: DataFrame, details: DataFrame, windows: DataFrame, place: Column | None = None) -> DataFrame:
     """Raw posting rows as the scrapers would have exported them.
 
-    Cards pass the feed cut-off, take the latest detail page of their url
+    ``found`` are the job cards of listing pages, and ``place`` their order.  Cards pass the feed cut-off, take the latest detail page of their url
     (empty sections when there is none), get audit stamps, and keep the first
     row per site and url.
     """
-    kept = cutoff(cards(listing), windows)
+    kept = cutoff(found, windows)
     sec = sections(details)
     lab = labels(F.col("site"), F.col("page_text"))
     latest = sec.select(
@@ -267,9 +267,9 @@ def postings_from_pages(listing: DataFrame, details: DataFrame, windows: DataFra
     joined = kept.join(latest, "url", "left")
     fmt = "yyyy-MM-dd HH:mm:ss"
     # feed order: page, then card on the page (a page holds far fewer than a million cards)
-    seq = F.col("page_id") * 1_000_000 + F.col("card_no")
+    seq = (F.col("page_id") * 1_000_000 + F.col("card_no")).cast("long") if place is None else place
     rows = joined.select(
-        seq.cast("long").alias("ingest_seq"),
+        seq.alias("ingest_seq"),
         # one export per site and crawl day
         F.concat_ws("_", "site", F.date_format("fetched_at", "yyyy-MM-dd")).alias("file_name"),
         "title", "company", "salary", F.col("city").alias("location"), "url", F.col("site").alias("source"),
@@ -286,5 +286,5 @@ def postings_from_pages(listing: DataFrame, details: DataFrame, windows: DataFra
 
 def pages_to_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw posting rows built from the stored listing and detail pages."""
-    return postings_from_pages(_listing(spark, data_dir), _details(spark, data_dir),
+    return postings_from_pages(cards(_listing(spark, data_dir)), _details(spark, data_dir),
                                read_table(spark, data_dir, "crawl_windows"))

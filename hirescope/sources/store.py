@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import time
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -59,16 +60,30 @@ class SnapshotStore:
             return None
         return self.spark.read.parquet(f"{folder}/{name}")
 
-    def publish(self, tables: dict[str, DataFrame], partition_by: dict[str, list[str]] | None = None) -> str:
-        """Write all tables to a new snapshot folder, then add its commit marker."""
+    def publish(
+        self, tables: dict[str, DataFrame], partition_by: dict[str, list[str]] | None = None,
+        derived: Callable[[Callable[[str], DataFrame]], dict[str, DataFrame]] | None = None,
+    ) -> str:
+        """Write all tables to a new snapshot folder, then add its commit marker.
+
+        ``derived`` makes further tables of the same snapshot.  It gets a
+        function that reads those written before by name.
+        """
         snap = uuid.uuid4().hex
         folder = f"{self.root}/snapshots/{snap}"
-        for name, df in tables.items():
+
+        def write(name: str, df: DataFrame) -> None:
             writer = df.write.mode("errorifexists")
             cols = (partition_by or {}).get(name)
             if cols:
                 writer = writer.partitionBy(*cols)
             writer.parquet(f"{folder}/{name}")
+
+        for name, df in tables.items():
+            write(name, df)
+        if derived:
+            for name, df in derived(lambda n: self.spark.read.parquet(f"{folder}/{n}")).items():
+                write(name, df)
         fs, jvm = self._fs()
         stamp = f"{time.time_ns():020d}"
         fs.mkdirs(jvm.org.apache.hadoop.fs.Path(f"{self.root}/commits/{stamp}_{snap}"))
