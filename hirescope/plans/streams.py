@@ -10,7 +10,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hirescope.io import run_dir
+from hirescope.io import read_table, run_dir
+from hirescope.streaming import alerts as A
 from hirescope.streaming import postings as S
 
 
@@ -30,3 +31,11 @@ def skill_counts_stream(spark: SparkSession, data_dir: str, folder: str | None =
     folder = folder or run_dir(spark, "stream_skills")
     S.run_to_sink(S.first_posting_updates(_source(spark, data_dir)), f"{folder}/sink", f"{folder}/checkpoint")
     return S.skill_mentions(spark, f"{folder}/sink")
+
+
+def job_alerts_stream(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """One alert per candidate and posting link that suits their position and skills."""
+    folder = folder or run_dir(spark, "stream_alerts")
+    index = A.candidate_index(read_table(spark, data_dir, "candidates"))
+    S.run_to_sink(A.alert_updates(_source(spark, data_dir), *index), f"{folder}/sink", f"{folder}/checkpoint")
+    return A.sent_alerts(spark, f"{folder}/sink")

@@ -7,6 +7,7 @@ import tempfile
 
 from hirescope.operators import dedup
 from hirescope.plans import load as L
+from hirescope.streaming import alerts as A
 from hirescope.streaming import postings as S
 
 
@@ -47,3 +48,29 @@ def test_skill_stream_equals_batch(spark, odd):
     want = sorted(tuple(r) for r in tagged.select(F.explode("tags").alias("skill_name"))
                   .groupBy("skill_name").agg(F.count("*").alias("mentions")).collect())
     assert got == want
+
+
+def test_alerts_with_restart_equal_a_plain_loop(spark, odd):
+    from pyspark.sql import functions as F
+
+    from hirescope.functions.skills import job_skill_tags, posting_text
+
+    rows, folder = _split_input(spark, odd, 3)
+    candidates = spark.read.parquet(os.path.join(odd, "candidates.parquet"))
+    tagged = rows.withColumn("tags", job_skill_tags(posting_text(F.col("job_description"), F.col("requirements"))))
+    want = {}
+    people = [c for c in candidates.collect() if (c.position or "").strip() and c.skills]
+    for r in tagged.orderBy("ingest_seq").collect():
+        tags, url = {t.strip().lower() for t in r.tags}, (r.url or "").strip()
+        for c in people if url and tags else []:
+            if c.position.lower() in (r.title or "").lower():
+                same = None not in (r.experience, c.experience) and r.experience.lower() == c.experience.lower()
+                score = min(100.0, round(80 * sum((s or "").lower() in tags for s in c.skills) / len(tags) + 4 * same, 1))
+                if score >= 70:
+                    want.setdefault((c.candidate_id, url), (r.ingest_seq, score))
+    out = tempfile.mkdtemp(prefix="stream-out-")
+    for parts in ("part00[12]", "part*"):  # the first rows come last, after a restart
+        updates = A.alert_updates(S.posting_stream(spark, os.path.join(folder, parts)), *A.candidate_index(candidates))
+        S.run_to_sink(updates, f"{out}/sink", f"{out}/ck")
+    got = {(r.candidate_id, r.url): (r.ingest_seq, r.score) for r in A.sent_alerts(spark, f"{out}/sink").collect()}
+    assert want and got == want
