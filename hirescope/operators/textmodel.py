@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hirescope.functions.text import tokenize
+from hirescope.operators.topk import best_matches
 
 
 def idf(n_docs: Column, doc_count: Column) -> Column:
@@ -227,15 +228,17 @@ def _block_scores(cands, jobs, top_n: int):
 
 
 def top_jobs(candidates: DataFrame, jobs: DataFrame, model: TextModel, top_n: int = 10,
-             block_rows: int = 1024, by_position: bool = False, group_col: str | None = None) -> DataFrame:
+             block_rows: int = 1024, by_position: bool = False, group_col: str | None = None,
+             most_pairs: int = 256) -> DataFrame:
     """(candidate_id, rank, job_id, fit_score): every candidate's ``top_n`` jobs.
 
     Ranks every job, zero-scoring ones included (fit score descending, ties
-    by job id), without listing the candidate x job pairs: candidates and
-    jobs are scored block against block (:mod:`hirescope.operators.blocks`),
-    each block pair keeps only its best ``top_n`` per candidate, and a
-    per-candidate window merges the blocks.  A term shared by most jobs costs
-    nothing extra here, unlike a join on the term.
+    by job id).  There are two ways to the same result.  Up to ``most_pairs``
+    pairs of blocks, or with a restriction on the jobs, candidates and jobs are
+    scored block against block (:mod:`hirescope.operators.blocks`), and each
+    block pair keeps only its best ``top_n`` per candidate.  Beyond, an index of
+    terms finds the jobs that can be among the first
+    (:mod:`hirescope.operators.topk`), so most pairs are never scored.
 
     With ``by_position``, a candidate whose position is set (not null, not
     empty) only ranks jobs whose title contains it, ignoring case; the model
@@ -245,8 +248,11 @@ def top_jobs(candidates: DataFrame, jobs: DataFrame, model: TextModel, top_n: in
     With ``group_col`` (a column of both tables, such as a job cluster), a
     candidate only ranks the jobs of its own group.
     """
-    from hirescope.operators.blocks import cogroup_blocks
+    from hirescope.operators.blocks import block_count, cogroup_blocks
 
+    free = not by_position and group_col is None
+    if free and block_count(candidates, block_rows) * block_count(jobs, block_rows) > most_pairs:
+        return _rank_jobs(_indexed_matches(candidates, jobs, model, top_n), top_n)
     keep = [group_col] if group_col else []
     cand_vec = _sparse_rows(candidate_vectors(candidates, model), candidates, "candidate_id", keep)
     job_vec = _sparse_rows(model.weights, jobs, "job_id", keep)
@@ -259,7 +265,24 @@ def top_jobs(candidates: DataFrame, jobs: DataFrame, model: TextModel, top_n: in
         lambda c, j: _block_scores(c, j, top_n), "candidate_id long, job_id long, cosine double", block_rows,
         group_col,
     )
-    scored = partial.select("candidate_id", "job_id", F.bround(100 * F.col("cosine"), 2).alias("fit_score"))
+    return _rank_jobs(partial, top_n)
+
+
+def _indexed_matches(candidates: DataFrame, jobs: DataFrame, model: TextModel, top_n: int) -> DataFrame:
+    """(candidate_id, job_id, cosine) of all jobs that can be among a candidate's ``top_n``."""
+    ask = unit_vectors(candidate_vectors(candidates, model), "candidate_id").withColumnRenamed("candidate_id", "id")
+    found = unit_vectors(model.weights, "job_id").withColumnRenamed("job_id", "id")
+    matches = best_matches(ask, found, top_n).select(F.col("asking").alias("candidate_id"), F.col("found").alias("job_id"), "cosine")
+    # a candidate with fewer matches goes on with jobs that score 0, by id: fewer than top_n of the first ids can be matches
+    first_ids = [r[0] for r in jobs.select("job_id").orderBy("job_id").limit(2 * top_n).collect()]
+    others = candidates.select(
+        "candidate_id", F.explode(F.array(*map(F.lit, first_ids)).cast("array<long>")).alias("job_id"), F.lit(0.0).alias("cosine")
+    )
+    return matches.unionByName(others).groupBy("candidate_id", "job_id").agg(F.max("cosine").alias("cosine"))
+
+
+def _rank_jobs(matches: DataFrame, top_n: int) -> DataFrame:
+    scored = matches.select("candidate_id", "job_id", F.bround(100 * F.col("cosine"), 2).alias("fit_score"))
     w = Window.partitionBy("candidate_id").orderBy(F.desc("fit_score"), F.asc("job_id"))
     return (
         scored.withColumn("rank", F.row_number().over(w).cast("int"))

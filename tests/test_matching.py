@@ -347,3 +347,14 @@ def test_cv_match_reports_the_best_job_of_every_cv(spark, odd):
         assert r["best_score"] == best.get(c, 0.0)
         assert r["band"] == 1 + sum(r["best_score"] < limit for limit in (70, 50, 30))
         assert not set(r["matching_skills"] or []) & set(r["missing_skills"] or [])
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("top_n", [1, 10, 390])
+def test_index_and_blocks_rank_alike(spark, data_root, folder, top_n):
+    read = lambda name: read_table(spark, f"{data_root}/{folder}", name)
+    candidates, jobs = read("candidates"), read("job_store")
+    model = TM.fit(jobs, read("job_skill_store"))
+    by_blocks = TM.top_jobs(candidates, jobs, model, top_n)
+    by_index = TM.top_jobs(candidates, jobs, model, top_n, most_pairs=0)
+    assert {tuple(r) for r in by_index.collect()} == {tuple(r) for r in by_blocks.collect()}
