@@ -21,6 +21,8 @@ VOID = {"br", "img", "hr", "input", "meta", "link", "wbr", "source", "col", "are
 BLOCK = {"p", "div", "ul", "ol", "li", "h1", "h2", "h3", "h4", "h5", "h6", "table", "tr", "section",
          "article", "header", "footer", "form"}
 SKIP_TEXT = {"script", "style", "head", "title"}
+# Classes of elements that belong to the site, not to the posting: the banner that rates the reader's own chances.
+FURNITURE = {"match"}
 
 # Card and field rules per site: (tag, class) pairs, tried in order.  A card rule
 # also says how many elements it must find: stray matches are not a result list.
@@ -78,13 +80,6 @@ class Node:
             yield n
             todo += [c for c in reversed(n.children) if isinstance(c, Node)]
 
-    def next_sibling(self):
-        if self.parent is None:
-            return None
-        sibs = [c for c in self.parent.children if isinstance(c, Node)]
-        i = sibs.index(self)
-        return sibs[i + 1] if i + 1 < len(sibs) else None
-
 
 class _Builder(HTMLParser):
     def __init__(self):
@@ -206,42 +201,74 @@ CONTAINERS = [("div", "job-description"), ("div", "job-content"), ("div", "descr
               ("div", "job-detail-content")]
 
 
+def layout(root: Node) -> tuple[str, dict[Node, tuple[int, int]], dict[Node, Node]]:
+    """The text of a page without site furniture, each element's start and end in it, and its next sibling."""
+    out, size, spans, following = [], 0, {}, {}
+    todo = [(root, None)]
+    while todo:
+        item, start = todo.pop()
+        if isinstance(item, str):
+            out.append(item)
+            size += len(item)
+            continue
+        if start is None:
+            shown = [c for c in item.children
+                     if isinstance(c, str) or (c.tag not in SKIP_TEXT and FURNITURE.isdisjoint(c.classes()))]
+            elements = [c for c in shown if isinstance(c, Node)]
+            following.update(zip(elements, elements[1:]))
+        else:
+            spans[item] = (start, size)
+        if item.tag in BLOCK:
+            out.append("\n")
+            size += 1
+        if start is None:
+            todo += [(item, size), *((c, None) for c in reversed(shown))]
+    return "".join(out), spans, following
+
+
 def detail_blocks(pages: pd.Series) -> pd.DataFrame:
-    """Page text, container text and heading blocks of each HTML text.
+    """Page text, section text, container text and heading blocks of each HTML text.
 
-    A heading block is a heading element with the text of its next sibling,
-    or else of its parent's next sibling.
+    A heading block is a heading element with the places in the section text
+    where its section can be: the heading's next sibling, its parent's next
+    sibling, and the rest of its parent.  Places are a start, counted from 1,
+    and a length, so a page with many headings holds its text once.
     """
     rows = []
     for html in pages:
         root = parse(html)
         body = next((n for n in root.walk() if n.tag == "body"), root)
-        text = "\n".join(x for x in (ln.strip() for ln in body.text(sep="\n").split("\n")) if x)
+        page_text = "\n".join(x for x in (ln.strip() for ln in body.text(sep="\n").split("\n")) if x)
+        text, spans, following = layout(root)
+
+        def place(start, end):
+            return {"start": start + 1, "length": end - start}
+
+        def of(node):
+            return place(*spans[node]) if node is not None else None
+
         container = ""
         for rule in CONTAINERS:
-            node = next((n for n in root.walk() if _matches(n, rule)), None)
-            if node is not None and len(_clean(node.text())) > 50:
-                container = node.text(sep="\n").strip()
+            node = next((n for n in root.walk() if n in spans and _matches(n, rule)), None)
+            found = text[slice(*spans[node])].strip() if node is not None else ""
+            if len(_clean(found)) > 50:
+                container = found
                 break
-        blocks = []
-        for n in root.walk():
-            if n.tag in HEADING_TAGS:
-                sib, psib = n.next_sibling(), n.parent.next_sibling()
-                blocks.append({
-                    "tag": n.tag, "heading": _clean(n.text()),
-                    "next_text": sib.text(sep="\n").strip() if sib is not None else "",
-                    "parent_next_text": psib.text(sep="\n").strip() if psib is not None else "",
-                    "parent_text": n.parent.text(sep="\n").strip(),
-                })
-        rows.append((text, container, blocks))
-    return pd.DataFrame(rows, columns=["page_text", "container", "blocks"])
+        blocks = [
+            {"tag": n.tag, "heading": _clean(n.text()), "next": of(following.get(n)),
+             "parent_next": of(following.get(n.parent)), "rest": place(spans[n][1], spans[n.parent][1])}
+            for n in root.walk() if n.tag in HEADING_TAGS and n in spans
+        ]
+        rows.append((page_text, text, container, blocks))
+    return pd.DataFrame(rows, columns=["page_text", "section_text", "container", "blocks"])
 
 
 CARD_SCHEMA = (
     "page_id long, card_no int, rule_rank int, title string, href string, company string, salary string, "
     "city string, age string, tags array<string>, tag_titles array<string>"
 )
+PLACE = "struct<start:int, length:int>"
 DETAIL_SCHEMA = (
-    "page_text string, container string, "
-    "blocks array<struct<tag:string, heading:string, next_text:string, parent_next_text:string, parent_text:string>>"
+    "page_text string, section_text string, container string, "
+    f"blocks array<struct<tag:string, heading:string, next:{PLACE}, parent_next:{PLACE}, rest:{PLACE}>>"
 )

@@ -135,11 +135,10 @@ def feed_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def strip_furniture(site: Column, text: Column) -> Column:
-    """Remove page furniture: apply buttons and match banners."""
+    """Remove the link to the details and all from the apply buttons on, which sitea puts inside the text."""
     a = F.regexp_replace(text, r"(?iU)Chi tiết tuyển dụng", "")
     a = F.regexp_replace(a, "(?isU)" + alternation(SITEA_FURNITURE_CUT) + r".*\z", "")
-    b = F.regexp_replace(text, r"(?isU)mức độ phù hợp.*?(?:như thế nào\??|NULL)", "")
-    return F.when(site == "siteb", b).otherwise(a)
+    return F.when(site == "siteb", text).otherwise(a)
 
 
 def container_cut(site: Column, container: Column, section: str) -> Column:
@@ -154,7 +153,7 @@ def container_cut(site: Column, container: Column, section: str) -> Column:
     return expr
 
 
-def heading_text(site: Column, blocks: Column, section: str) -> Column:
+def heading_text(site: Column, page_text: Column, blocks: Column, section: str) -> Column:
     """Text under the heading that fits a section best: by keyword order, then tag, then place on the page."""
     def word(s: str, heading: Column) -> Column:
         return F.coalesce(*[F.when(heading.contains(k), i) for i, k in enumerate(HEADING_KEYWORDS[s][section])])
@@ -165,13 +164,13 @@ def heading_text(site: Column, blocks: Column, section: str) -> Column:
     def per_site(rank, value: Column) -> Column:
         return F.coalesce(*[F.when(site == s, rank(s, value)) for s in HEADING_KEYWORDS])
 
-    def good(text: Column) -> Column:
+    def good(place: Column) -> Column:
         # furniture stripping and trimming run once per candidate text
+        text = page_text.substr(place["start"], place["length"])
         return let(strip_ws(strip_furniture(site, text)), lambda t: F.when(F.length(t) > 10, t))
 
     def text(b: Column) -> Column:
-        after = b["parent_text"].substr(F.length(b["heading"]) + 1, F.length(b["parent_text"]))
-        return F.coalesce(good(b["next_text"]), good(b["parent_next_text"]), F.when(site == "siteb", good(after)))
+        return F.coalesce(good(b["next"]), good(b["parent_next"]), F.when(site == "siteb", good(b["rest"])))
 
     ranked = F.transform(blocks, lambda b, i: F.struct(
         per_site(word, b["heading"]).alias("word"), per_site(tag, b["tag"]).alias("tag"), i.alias("place"),
@@ -195,7 +194,7 @@ def sections(details: DataFrame) -> DataFrame:
     cont = strip_furniture(site, page["container"])
 
     def section(name: str) -> Column:
-        return F.coalesce(heading_text(site, page["blocks"], name), container_cut(site, cont, name))
+        return F.coalesce(heading_text(site, page["section_text"], page["blocks"], name), container_cut(site, cont, name))
 
     return parsed.select(
         "page_id", "site", "url", "fetched_at", page["page_text"].alias("page_text"),

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -138,3 +139,46 @@ def test_no_card_is_lost_after_malformed_markup(spark, broken):
     pages = spark.createDataFrame([(1, "sitea", 1, page, FETCHED)], "page_id long, site string, page_no int, html string, fetched_at timestamp_ntz")
     found = [r.title for r in PP.cards(pages).orderBy("card_no").collect()]
     assert found == ["Backend Dev", "Frontend Dev", "Old Job", "After Old"]
+
+
+# A made-up page: the banner stands between a heading and its section, and the last heading has its text beside it.
+SITEB_DETAIL = """<html><body><div class="summary"><p>Năm Kinh Nghiệm</p><p>3 năm</p><p>Cấp Bậc</p><p>Nhân viên</p></div>
+<div><h2>Mô tả công việc</h2><div class="match">Mức độ phù hợp của bạn với công việc này như thế nào?</div>
+<div>Vận hành kho dữ liệu của công ty.</div></div>
+<div><h2>Yêu cầu công việc</h2>Thành thạo SQL và Python.</div></body></html>"""
+
+
+def test_siteb_detail_page_without_its_banner(spark):
+    details = spark.createDataFrame(
+        [(1, "siteb", "/a", SITEB_DETAIL, FETCHED), (2, "siteb", "/b", None, FETCHED)],
+        "page_id long, site string, url string, html string, fetched_at timestamp_ntz",
+    )
+    lab = PP.labels(F.col("site"), F.col("page_text"))
+    full, empty = PP.sections(details).select("*", lab["experience"].alias("experience"), lab["level"].alias("level")).orderBy("page_id").collect()
+    assert full.job_description == "Vận hành kho dữ liệu của công ty."
+    assert full.requirements == "Thành thạo SQL và Python."
+    assert (full.experience, full.level) == ("3 năm", "Nhân viên")
+    assert (empty.job_description, empty.requirements, empty.benefits) == (None, None, None)
+
+
+def test_a_page_with_many_headings_holds_its_text_once():
+    from hirescope.operators.pages import detail_blocks
+
+    page = "<div>" + "<h3>Mô tả</h3><div>một đoạn văn</div>" * 500 + "</div>"
+    row = detail_blocks(pd.Series([page])).iloc[0]
+    assert len(row.blocks) == 500
+    assert len(str(row.blocks)) < 150 * 500 + 100_000  # places, not texts
+    assert {row.section_text[b["next"]["start"] - 1:][:b["next"]["length"]] for b in row.blocks} == {"một đoạn văn"}
+
+
+def test_cards_without_title_and_link_are_left_out_and_rows_are_stamped(spark):
+    card = '<div class="job-item-search-result"><span class="company-name">Co X</span></div>'
+    listing = SITEA_LISTING.replace('<div class="job-item-search-result">', card + '<div class="job-item-search-result">', 1)
+    pages = spark.createDataFrame([(1, "sitea", 1, listing, FETCHED)], "page_id long, site string, page_no int, html string, fetched_at timestamp_ntz")
+    cards = PP.cards(pages)
+    assert [r.title for r in cards.orderBy("card_no").collect()] == ["Backend Dev", "Frontend Dev", "Old Job", "After Old"]
+    details = spark.createDataFrame([], "page_id long, site string, url string, html string, fetched_at timestamp_ntz")
+    windows = spark.createDataFrame([], "source string, enabled boolean, start_date string, end_date string")
+    rows = PP.postings_from_pages(cards, details, windows).collect()
+    assert {(r.scraped_at, r.source) for r in rows} == {(FETCHED.strftime("%Y-%m-%d %H:%M:%S"), "sitea")}
+    assert {r.job_description for r in rows} == {""}
