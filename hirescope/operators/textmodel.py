@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from hirescope.functions.text import tokenize
 from hirescope.operators.topk import best_matches
+from hirescope.sources.store import SnapshotStore, fingerprint
 
 
 def idf(n_docs: Column, doc_count: Column) -> Column:
@@ -86,18 +87,6 @@ class TextModel:
     vocab: DataFrame
     weights: DataFrame
 
-    def stored(self, folder: str) -> "TextModel":
-        """Write the model under ``folder`` and return it read back.
-
-        Scoring reads the vocabulary and the weights several times; stored
-        once, they are not refitted for each use, and a lost executor does
-        not send the work back to the job documents.
-        """
-        self.vocab.write.mode("overwrite").parquet(f"{folder}/vocabulary")
-        self.weights.write.mode("overwrite").parquet(f"{folder}/weights")
-        spark = self.vocab.sparkSession
-        return TextModel(spark.read.parquet(f"{folder}/vocabulary"), spark.read.parquet(f"{folder}/weights"))
-
 
 def fit(jobs: DataFrame, job_skills: DataFrame) -> TextModel:
     """Fit the model over every stored job (jobs without terms count in N)."""
@@ -109,6 +98,31 @@ def fit(jobs: DataFrame, job_skills: DataFrame) -> TextModel:
     return TextModel(vocab=vocab, weights=weights)
 
 
+def stored_fit(jobs: DataFrame, job_skills: DataFrame, folder: str) -> TextModel:
+    """The model fitted on exactly these jobs, read from ``folder``.
+
+    It is fitted and written only if the folder doesn't hold it yet: each state
+    of the jobs has a model of its own, named by the fingerprint of their
+    documents.  Scoring reads it several times, and a lost executor doesn't send
+    the work back to the documents.
+    """
+    spark = jobs.sparkSession
+    model = fit(jobs, job_skills)
+    store = SnapshotStore(spark, f"{folder}/{fingerprint(job_documents(jobs, job_skills))}")
+    if store.current() is None:
+        store.publish({"vocabulary": model.vocab, "weights": model.weights})
+    found = store.current()
+    return TextModel(
+        spark.read.schema(model.vocab.schema).parquet(f"{found}/vocabulary"),
+        spark.read.schema(model.weights.schema).parquet(f"{found}/weights"),
+    )
+
+
+def weigh(documents: DataFrame, model: TextModel, id_col: str) -> DataFrame:
+    """(id, term, weight) of documents that the model wasn't fitted on; unknown terms are dropped."""
+    return tfidf(kept_counts(raw_term_counts(documents, id_col), model.vocab), model.vocab, id_col)
+
+
 def candidate_documents(candidates: DataFrame) -> DataFrame:
     """(candidate_id, document): position (if set), skills in order, experience."""
     return candidates.select(
@@ -118,12 +132,8 @@ def candidate_documents(candidates: DataFrame) -> DataFrame:
 
 
 def candidate_vectors(candidates: DataFrame, model: TextModel) -> DataFrame:
-    """(candidate_id, term, weight) with the fitted vocabulary and idf.
-
-    Candidates never change the vocabulary; unknown terms are dropped.
-    """
-    raw = raw_term_counts(candidate_documents(candidates), "candidate_id")
-    return tfidf(kept_counts(raw, model.vocab), model.vocab, "candidate_id")
+    """(candidate_id, term, weight) with the fitted vocabulary and idf."""
+    return weigh(candidate_documents(candidates), model, "candidate_id")
 
 
 def unit_vectors(weights: DataFrame, id_col: str) -> DataFrame:

@@ -9,7 +9,7 @@ from hirescope.functions.cv import cv_experience as experience_rule
 from hirescope.functions.cv import cv_position as position_rule
 from hirescope.functions.cv import score_band
 from hirescope.functions.skills import cv_skill_tags
-from hirescope.io import read_table, run_dir
+from hirescope.io import read_table, run_dir, work_dir
 from hirescope.operators import cv as CV
 from hirescope.operators import matching as MT
 from hirescope.operators import textmodel as TM
@@ -50,7 +50,7 @@ def cv_match(spark: SparkSession, data_dir: str, top_n: int = 10) -> DataFrame:
     profiles = write_table(CV.cv_profiles(read_table(spark, data_dir, "cv_texts")), f"{folder}/profiles")
     jobs = read_table(spark, data_dir, "job_store")
     skills = read_table(spark, data_dir, "job_skill_store")
-    model = TM.fit(jobs, skills).stored(f"{folder}/text_model")
+    model = TM.stored_fit(jobs, skills, f"{work_dir(spark)}/text_models")
     ranked = TM.top_jobs(profiles, jobs, model, top_n)
     best = ranked.filter(F.col("rank") == 1)
     gap = MT.skill_gap(best, profiles, jobs, skills)

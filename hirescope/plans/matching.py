@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirescope.io import read_table, run_dir, stored
+from hirescope.functions.skills import job_skill_tags, posting_text
+from hirescope.io import read_table, run_dir, stored, work_dir
 from hirescope.operators import clusters as CL
+from hirescope.operators import dedup
 from hirescope.operators import matching as MT
 from hirescope.operators import textmodel as TM
 from hirescope.operators.next_skills import next_skills as rank_next_skills
@@ -30,8 +32,8 @@ def model(spark: SparkSession, data_dir: str) -> TM.TextModel:
 
 
 def stored_model(spark: SparkSession, data_dir: str) -> TM.TextModel:
-    """The fitted model, written once to this run's work folder."""
-    return model(spark, data_dir).stored(run_dir(spark, "text_model"))
+    """The model of the stored jobs; later calls reuse it until the jobs change."""
+    return TM.stored_fit(_jobs(spark, data_dir), _skills(spark, data_dir), f"{work_dir(spark)}/text_models")
 
 
 def job_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,6 +108,25 @@ def recommend(spark: SparkSession, data_dir: str, top_n: int = 10) -> DataFrame:
     return write_table(out, f"{run_dir(spark, 'matches')}/ranked")
 
 
+def fresh_matches(spark: SparkSession, data_dir: str, top_n: int = 10) -> DataFrame:
+    """The ``top_n`` scraped postings per candidate whose link isn't stored yet, by fit score above 0.
+
+    They are scored with the model of the stored jobs and don't change it.
+    """
+    scraped = read_table(spark, data_dir, "posting_rows").select(
+        "ingest_seq", *dedup.KEY_COLUMNS, "job_description", "requirements", "experience", "level"
+    )
+    new = dedup.last_per_url(scraped).join(_jobs(spark, data_dir).select("url"), "url", "left_anti")
+    skills = job_skill_tags(posting_text(F.col("job_description"), F.col("requirements")))
+    postings = stored(new.select(
+        F.col("ingest_seq").alias("job_id"), "url", F.concat_ws(" ", "title", skills, "experience", "level").alias("document")
+    ), "new_postings")
+    text = stored_model(spark, data_dir)
+    scored = TM.TextModel(text.vocab, stored(TM.weigh(postings, text, "job_id"), "new_weights"))
+    ranked = TM.top_jobs(_candidates(spark, data_dir), postings, scored, top_n).where("fit_score > 0")
+    return ranked.join(postings, "job_id").select("candidate_id", "rank", F.col("job_id").alias("ingest_seq"), "url", "fit_score")
+
+
 def recommend_by_position(spark: SparkSession, data_dir: str, top_n: int = 10) -> DataFrame:
     """Best jobs per candidate among titles containing the target position."""
     cands = _candidates(spark, data_dir)

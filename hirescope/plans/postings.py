@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 from hirescope.functions import postings as P
 from hirescope.functions.skills import job_skill_tags, posting_text, requirement_items
 from hirescope.functions.text import blank_to_null, is_blank, text_standardize as standardize
-from hirescope.io import read_table, run_dir
+from hirescope.io import read_table, run_dir, stored, work_dir
 from hirescope.operators import dedup
 from hirescope.operators.ordering import global_rank
 from hirescope.operators.quality import split_postings
+from hirescope.operators.salary import estimates, midpoint, stored_estimator, traits
 from hirescope.sources.store import SnapshotStore
 
 
@@ -185,13 +186,10 @@ def salary_points(rows: DataFrame, usd_rate: float = 25000.0) -> DataFrame:
     a url; ``mid`` is the midpoint of the parsed range, or its one bound.
     """
     kept = dedup.clean_postings(rows)
-    s = P.salary_range(F.col("salary"), usd_rate)
-    lo, hi = s["salary_min"].cast("double"), s["salary_max"].cast("double")
-    mid = F.when(lo.isNotNull() & hi.isNotNull(), (lo + hi) / 2).otherwise(F.coalesce(lo, hi))
     return kept.select(
         P.city_normalize(F.col("location")).alias("city"),
         P.experience_classify(F.col("experience")).alias("experience_level"),
-        mid.alias("mid"),
+        midpoint(F.col("salary"), usd_rate).alias("mid"),
     ).filter(F.col("mid").isNotNull())
 
 
@@ -221,6 +219,20 @@ def salary_by_experience(spark: SparkSession, data_dir: str, usd_rate: float = 2
     return _salary_summary(salary_points(rows, usd_rate), "experience_level")
 
 
+def salary_estimate(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Estimated salary of every cleaned posting, in million dong, beside the midpoint that it names.
+
+    Every fifth named salary is held out of the learning, to measure the error.
+    What was learned is stored under ``folder``, and reused while the postings stay the same.
+    """
+    kept = dedup.clean_postings(_rows(spark, data_dir))
+    named = stored(kept.select("ingest_seq", midpoint(F.col("salary")).alias("midpoint"), traits().alias("traits")), "salary_traits")
+    marked = named.withColumn("held_out", F.col("midpoint").isNotNull() & (F.col("ingest_seq") % 5 == 0))
+    known = marked.where("midpoint is not null and not held_out").select("midpoint", "traits")
+    model = stored_estimator(known, folder or f"{work_dir(spark)}/salary_models")
+    return estimates(marked, model).select("ingest_seq", "midpoint", "held_out", "estimate")
+
+
 def company_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Companies ranked by their number of cleaned postings."""
     rows = _rows(spark, data_dir).select("ingest_seq", *dedup.KEY_COLUMNS)

@@ -11,6 +11,7 @@ import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
@@ -22,6 +23,13 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     return df.sparkSession.read.schema(df.schema).parquet(path)  # an empty table has no files to read it from
 
 
+def fingerprint(df: DataFrame) -> str:
+    """A name for the rows of ``df``, whatever their order; another one as soon as a value changes."""
+    digest = F.sum(F.xxhash64(*df.columns).cast("decimal(20,0)"))
+    again = F.sum(F.xxhash64(F.lit(1), *df.columns).cast("decimal(20,0)"))
+    return "_".join(str(value or 0) for value in df.agg(F.count("*"), digest, again).first())
+
+
 class SnapshotStore:
     """Named tables published together under one root folder.
 

@@ -358,3 +358,40 @@ def test_index_and_blocks_rank_alike(spark, data_root, folder, top_n):
     by_blocks = TM.top_jobs(candidates, jobs, model, top_n)
     by_index = TM.top_jobs(candidates, jobs, model, top_n, most_pairs=0)
     assert {tuple(r) for r in by_index.collect()} == {tuple(r) for r in by_blocks.collect()}
+
+
+def test_new_postings_are_scored_with_the_model_of_the_stored_jobs(spark, tables, tmp_path):
+    jobs, skills, cands = tables
+    # made-up postings: one says what job 1 says, one has the link of a stored job, one has no known word
+    postings = [
+        (7, "Data Engineer", "New", " https://jobs.example.com/new ", "Junior", "Staff", "python, aws", "sql data"),
+        (8, "Data Engineer", "Co A", "https://jobs.example.com/1", "Junior", "Staff", "python", "sql"),
+        (9, "Gardener", "New", "https://jobs.example.com/other", None, None, None, None),
+    ]
+    scraped = spark.createDataFrame(postings, (
+        "ingest_seq long, title string, company string, url string, experience string, level string, "
+        "job_description string, requirements string"
+    ))
+    for name, table in {"job_store": jobs, "job_skill_store": skills, "candidates": cands, "posting_rows": scraped}.items():
+        table.write.parquet(str(tmp_path / f"{name}.parquet"))
+    found = PM.fresh_matches(spark, str(tmp_path)).where("candidate_id = 1").collect()
+    assert [(r.rank, r.ingest_seq, r.url) for r in found] == [(1, 7, "https://jobs.example.com/new")]
+    assert found[0].fit_score == 59.22  # as job 1 in the worked example, which has the same words
+
+
+def test_the_text_model_is_fitted_again_only_after_the_jobs_changed(tables, tmp_path):
+    jobs, skills, _ = tables
+    first = TM.stored_fit(jobs, skills, str(tmp_path))
+    again = TM.stored_fit(jobs.orderBy("title"), skills, str(tmp_path))
+    assert first.weights.inputFiles() == again.weights.inputFiles()
+    changed = TM.stored_fit(jobs.where("job_id > 1"), skills, str(tmp_path))
+    assert changed.weights.inputFiles() != first.weights.inputFiles()
+    assert TM.stored_fit(jobs.limit(0), skills, str(tmp_path)).weights.isEmpty()
+
+
+def test_fitting_without_jobs_is_an_error(tables, tmp_path):
+    jobs, skills, _ = tables
+    jobs.limit(0).write.parquet(str(tmp_path / "job_store.parquet"))
+    skills.write.parquet(str(tmp_path / "job_skill_store.parquet"))
+    with pytest.raises(ValueError, match="no jobs"):
+        PM.tfidf_fit(jobs.sparkSession, str(tmp_path))

@@ -227,3 +227,29 @@ def test_thousands_dots_and_experience_ordinal(spark):
     assert got == ["0", "999", "12.345", "1.234.567"]
     order = values(spark, M.experience_ordinal, ["Fresher", "Junior", "Mid", "Senior", "senior", "1 năm", None])
     assert order == [1, 2, 3, 4, None, None, None]
+
+
+def test_window_filter_with_missing_and_malformed_bounds(spark):
+    from hirescope.plans.postings import window_filter
+
+    windows = spark.createDataFrame(
+        [("sitea", True, "2026-02-01", None), ("siteb", True, "2026-2-1", "2026-02-10"), ("sitec", False, "2026-02-01", None),
+         (None, True, None, "2026-01-31")],
+        "source string, enabled boolean, start_date string, end_date string",
+    )
+    days = ["2026-01-15", "2026-02-15", None]
+    sources = ["sitea", "siteb", "sitec", "unlisted", None]
+    rows = spark.createDataFrame([(s, d) for s in sources for d in days], "source string, posted_at string")
+    kept = {(r.source, r.posted_at) for r in window_filter(rows, windows, "posted_at").collect()}
+    # a malformed bound or a disabled window turns the filter off; sites without a window follow the global one
+    assert {(s, d) for s in sources for d in days} - kept == {
+        ("sitea", "2026-01-15"), ("unlisted", "2026-02-15"), (None, "2026-02-15")
+    }
+
+
+def test_cv_pages_are_joined_in_order_and_counted_once(spark):
+    from hirescope.operators.cv import cv_text
+
+    pages = [(1, 2, "SQL"), (1, 1, "Python"), (1, 2, "SQL"), (1, 3, None), (1, 10, "Last"), (2, 1, None)]
+    texts = cv_text(spark.createDataFrame(pages, "candidate_id long, page_no int, text string"))
+    assert {r.candidate_id: r.text for r in texts.collect()} == {1: "python sql  last", 2: ""}
