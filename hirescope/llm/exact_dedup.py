@@ -20,8 +20,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirescope.io import read_table, ship_package, stored
+from hirescope.io import read_table, run_dir, ship_package, stored
+from hirescope.llm.group_join import join_groups
 from hirescope.llm.textblocks import identified
+from hirescope.sources.store import write_table
 
 #: Rows per filter slice.  With 16 bits a row a filter takes at most 16 MB once packed.
 SLICE_ROWS = 8_000_000
@@ -138,13 +140,17 @@ def with_repeat_flag(spark: SparkSession, prints: DataFrame) -> DataFrame:
     """Add ``repeats``: whether the row's hash possibly occurs again (no false negatives).
 
     Each slice of the hash space gets its own filter, is probed and released
-    before the next one, so one filter at a time is held.
+    before the next one, so one filter at a time is held.  The slices lie in
+    folders of their own, so no row is read for another slice.
     """
     n_rows = prints.count()
     n_slices = max(1, -(-n_rows // SLICE_ROWS))
+    if n_slices > 1:
+        sliced = prints.withColumn("slice", F.pmod(F.xxhash64("hash"), F.lit(n_slices)).cast("int"))
+        sliced = write_table(sliced.repartition("slice", F.pmod("doc_id", F.lit(16))), run_dir(spark, "slices"), ["slice"])
     out = None
     for k in range(n_slices):
-        mine = prints if n_slices == 1 else prints.where(F.pmod(F.xxhash64("hash"), F.lit(n_slices)) == k)
+        mine = prints if n_slices == 1 else sliced.where(F.col("slice") == k).drop("slice")
         shared = spark.sparkContext.broadcast(repeat_filter(mine, -(-n_rows // n_slices)))
         flagged = mine.withColumn("repeats", may_repeat([shared], 1)(F.col("hash")))
         if n_slices > 1:
@@ -176,10 +182,10 @@ def duplicate_groups(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id
     shared = flagged.where("repeats")
     groups = shared.groupBy("text_sha256").agg(
         F.min(F.struct((-F.col("n_points")).alias("less"), "doc_id"))["doc_id"].alias("keep_id"),
-        F.count("*").alias("group_size"),
+        F.count("*").alias("size"),
     )
-    joined = shared.join(groups, "text_sha256").select(
-        "doc_id", "keep_id", "group_size", (F.col("doc_id") == F.col("keep_id")).alias("kept"), "text_sha256"
+    joined = join_groups(shared, groups, ["text_sha256"]).select(
+        "doc_id", "keep_id", F.col("size").alias("group_size"), (F.col("doc_id") == F.col("keep_id")).alias("kept"), "text_sha256"
     )
     return alone.unionByName(joined)
 

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from hirescope.io import broadcast_if_small, read_table, ship_package, stored
 from hirescope.llm.components import connected_components
+from hirescope.llm.group_join import join_groups
 from hirescope.llm.textblocks import BASE, hashed_words, identified, mix, row_blocks, shingle_hashes, text_bytes
 
 PLACES = 128  # length of a signature, a power of two
@@ -190,8 +191,8 @@ def near_duplicates(
     texts = identified(docs, id_col, text_col)
     signed = stored(texts.mapInArrow(_sign(width), _SIGNATURE_SCHEMA), "signatures")
     same = ["n_shingles", "set_a", "set_b"]
-    classes = signed.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("class_id"))
-    classed = stored(signed.drop("bands").join(classes, same, "left"), "classes")
+    classes = signed.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("class_id"), F.count("*").alias("size"))
+    classed = stored(join_groups(signed.drop("bands"), classes, same, "left").drop("size"), "classes")
     heads = classed.where("doc_id = class_id").select("doc_id")
     members = stored(
         signed.join(heads, "doc_id", "left_semi").select("doc_id", F.explode("bands").alias("key")), "buckets"
@@ -220,11 +221,12 @@ def with_centres(members: DataFrame) -> DataFrame:
     texts in all its buckets, and the heaviest member is the centre.
     """
     sizes = members.groupBy("key").agg(F.count("*").alias("size")).where("size > 1")
-    shared = stored(members.join(sizes, "key"), "buckets")
+    shared = stored(join_groups(members, sizes, ["key"]), "buckets")
     weights = shared.groupBy("doc_id").agg(F.sum("size").alias("weight"))
     weighed = stored(shared.join(weights, "doc_id").select("key", "doc_id", "weight"), "buckets")
-    centres = weighed.groupBy("key").agg(F.max(F.struct("weight", (-F.col("doc_id")).alias("less"))).alias("top"))
-    return stored(weighed.join(centres.select("key", (-F.col("top.less")).alias("centre")), "key").drop("weight"), "buckets")
+    heaviest = F.max(F.struct("weight", (-F.col("doc_id")).alias("less")))
+    centres = weighed.groupBy("key").agg((-heaviest["less"]).alias("centre"), F.count("*").alias("size"))
+    return stored(join_groups(weighed, centres, ["key"]).select("key", "doc_id", "centre"), "buckets")
 
 
 def links_between(

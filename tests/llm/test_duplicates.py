@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from hirescope.llm import exact_dedup, near_dedup, suffix_dedup
+from hirescope.llm import exact_dedup, group_join, near_dedup, suffix_dedup
 from hirescope.llm.textblocks import hashed_words
 
 SCHEMA = "doc_id long, text string, component string, spans int"
@@ -43,6 +43,15 @@ def test_exact_groups(spark, texts, docs):
     assert {tuple(r) for r in exact_dedup.duplicate_groups(spark, docs).collect()} == want
 
 
+def test_slices_and_large_groups_change_nothing(spark, docs, monkeypatch):
+    want = {tuple(r) for r in exact_dedup.duplicate_groups(spark, docs).collect()}
+    near = {tuple(r) for r in near_dedup.near_duplicates(spark, docs).collect()}
+    monkeypatch.setattr(exact_dedup, "SLICE_ROWS", 30)
+    monkeypatch.setattr(group_join, "LARGE_ROWS", 2)
+    assert {tuple(r) for r in exact_dedup.duplicate_groups(spark, docs).collect()} == want
+    assert {tuple(r) for r in near_dedup.near_duplicates(spark, docs).collect()} == near
+
+
 def test_near_groups(spark, texts, docs):
     sets = {}
     for k, t in texts.items():
