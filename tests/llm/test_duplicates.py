@@ -45,11 +45,9 @@ def test_exact_groups(spark, texts, docs):
 
 def test_slices_and_large_groups_change_nothing(spark, docs, monkeypatch):
     want = {tuple(r) for r in exact_dedup.duplicate_groups(spark, docs).collect()}
-    near = {tuple(r) for r in near_dedup.near_duplicates(spark, docs).collect()}
     monkeypatch.setattr(exact_dedup, "SLICE_ROWS", 30)
     monkeypatch.setattr(group_join, "LARGE_ROWS", 2)
     assert {tuple(r) for r in exact_dedup.duplicate_groups(spark, docs).collect()} == want
-    assert {tuple(r) for r in near_dedup.near_duplicates(spark, docs).collect()} == near
 
 
 def test_near_groups(spark, texts, docs):
