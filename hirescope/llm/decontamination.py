@@ -1,28 +1,27 @@
 """Find benchmark passages in training documents.
 
-Benchmark items and documents become word shingles.  Wherever a document
-shares a shingle with an item, two windows of the item's own length get a
-SimHash fingerprint: the one that starts there, and the one that starts where the
-item would if the shingle stood at its own place in it.  Fingerprints are indexed by their eight
+Benchmark items and documents become word shingles.  A window of a document as
+long as an item can only reach the wanted similarity if the shingles it shares
+with the item weigh enough.  Each shared shingle adds its weight to a stretch of
+window starts; running sums over these stretches give every start that can
+reach it, also where the first or last words of a passage were changed.
+
+Those windows get a SimHash fingerprint.  Fingerprints are indexed by their eight
 8-bit blocks: two fingerprints at most ``RADIUS`` bits apart agree in some block
 up to two bits, so looking up every block value within two bits finds all of
 them.  Candidates are verified by the exact weighted similarity of the shingle
 sets.  All steps are DataFrame expressions.
-
-The second window finds a passage whose first words were changed.  Moving the
-window on to its first shared shingle loses no shared shingle, but it swaps the
-changed ones for later ones, which may weigh more.  Other starts are not tried.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hirescope.functions.text import let
-from hirescope.io import broadcast_if_small, read_table, stored
+from hirescope.io import read_table, stored
 
 WIDTH = 5  # words in a shingle
 SIMILARITY = 0.8
@@ -31,8 +30,8 @@ BLOCK_ERRORS = 2  # RADIUS // 8: eight blocks cannot all have three wrong bits o
 WEIGHT_MASK = 255
 #: Up to this many items the lookup tables (at most 300 short rows an item) are broadcast.
 BROADCAST_ITEMS = 2_000
-#: Likewise for documents with shared shingles, each with a list of their places.
-BROADCAST_DOCS = 50_000
+#: Likewise for stretches of window starts, of five numbers each.
+BROADCAST_STRETCHES = 500_000
 
 
 def words(text: Column) -> Column:
@@ -127,9 +126,51 @@ def benchmark_items(benchmark: DataFrame, id_col: str, text_col: str) -> DataFra
         wide = wide.unionByName(
             short.select("item_id", F.lit(k).alias("width"), weighted_shingles(F.col("w"), k).alias("all"))
         )
-    return wide.select(
-        "item_id", "width", F.size("all").alias("n"), F.array_distinct("all").alias("item_shingles"), "all"
-    ).withColumn("item_print", simhash(F.col("item_shingles")))
+    return (
+        wide.select("item_id", "width", F.size("all").alias("n"), F.array_distinct("all").alias("item_shingles"))
+        .withColumn("item_print", simhash(F.col("item_shingles")))
+        .withColumn("item_key", F.xxhash64("item_id", "n", "item_shingles"))
+        .dropDuplicates(["item_key"])
+    )
+
+
+def promising_starts(shingled: DataFrame, keys: DataFrame) -> DataFrame:
+    """(doc_id, text_key, n, first, last): all starts of windows of ``n`` shingles that share enough with some item.
+
+    ``keys`` lists each item's shingles with their ``weight`` and the weight
+    that a window must share, ``least``.  A shingle that a window holds twice
+    counts twice here, so no start is missed.
+    """
+    last_start = F.greatest(F.lit(0), F.col("size") - F.col("n"))
+    steps = F.array(
+        F.struct(F.greatest(F.lit(0), F.col("at") - F.col("n") + 1).alias("first"), F.col("weight").alias("step")),
+        F.struct((F.least(F.col("at"), last_start) + 1).alias("first"), (-F.col("weight")).alias("step")),
+    )
+    item = ["doc_id", "text_key", "item_key"]
+    along = Window.partitionBy(*item).orderBy("first")
+    return (
+        shingled.select("doc_id", "text_key", F.size("shingles").alias("size"), F.posexplode("shingles").alias("at", "shingle"))
+        .join(keys, "shingle")
+        .select(*item, "n", "least", F.inline(steps))
+        .groupBy(*item, "n", "least", "first")
+        .agg(F.sum("step").alias("step"))
+        .withColumn("shared", F.sum("step").over(along))
+        .withColumn("last", F.lead("first").over(along) - 1)
+        .where(F.col("shared") >= F.col("least"))
+        .select("doc_id", "text_key", "n", "first", "last")
+        .distinct()
+    )
+
+
+def cut_windows(shingles: Column, stretches: Column) -> Column:
+    """The distinct windows (word_start, n, window) that start in any of the stretches."""
+    starts = F.array_distinct(F.flatten(F.transform(stretches, lambda one: F.transform(
+        F.sequence(one["first"], one["last"]), lambda at: F.struct(at.alias("word_start"), one["n"].alias("n"))
+    ))))
+    return let(shingles, lambda all_: F.transform(starts, lambda x: F.struct(
+        x["word_start"].alias("word_start"), x["n"].alias("n"),
+        F.array_distinct(F.slice(all_, x["word_start"] + 1, x["n"])).alias("window"),
+    )))
 
 
 def contaminated(
@@ -145,50 +186,40 @@ def contaminated(
     """Documents that hold a benchmark item, or nearly so.
 
     Case, punctuation and white space do not count.  Null or empty texts match
-    nothing; repeated item ids with different texts are each searched.  Both
-    tables may have any other columns.
+    nothing, nor do rows without an id.  Of ids that have several texts, each
+    text is searched, in both tables, and the best window counts; repeated rows
+    change nothing.  Both tables may have any other columns.
 
     Returns one row per document and item: doc_id, item_id, similarity and
     word_start (first word of the best window).
     """
-    placed = stored(benchmark_items(benchmark, item_id_col, item_text_col), "benchmark_items")
-    items = placed.drop("all")
+    items = stored(benchmark_items(benchmark, item_id_col, item_text_col), "benchmark_items")
     small = items.count() <= BROADCAST_ITEMS
 
     def lookup(df: DataFrame) -> DataFrame:
         return F.broadcast(df) if small else df
 
-    texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    keys = (
-        placed.select("width", "n", F.posexplode("all").alias("place", "shingle"))
-        .withColumn("shingle", F.col("shingle").bitwiseAND(F.lit(~WEIGHT_MASK)))
-        .distinct()
+    texts = docs.where(F.col(id_col).isNotNull()).select(
+        F.col(id_col).alias("doc_id"), F.xxhash64(text_col).alias("text_key"), F.col(text_col).alias("text")
     )
+    least = F.floor(similarity * weight(F.col("item_shingles")))
+    keys = items.select("width", "n", "item_key", least.alias("least"), F.explode("item_shingles").alias("whole")).select(
+        "width", "n", "item_key", "least",
+        F.col("whole").bitwiseAND(F.lit(~WEIGHT_MASK)).alias("shingle"), F.col("whole").bitwiseAND(F.lit(WEIGHT_MASK)).alias("weight"),
+    )
+    text = ["doc_id", "text_key"]
     found = None
     for row in items.select("width").distinct().collect():  # at most WIDTH values
         width = row["width"]
-        shingled = texts.select("doc_id", _runs(words(F.col("text")), width, run_hash).alias("shingles"))
-        hits = stored(
-            shingled.select("doc_id", F.posexplode("shingles").alias("at", "shingle"))
-            .join(lookup(keys.where(F.col("width") == width)), "shingle")
-            .groupBy("doc_id")
-            .agg(
-                F.array_union(
-                    F.collect_set(F.struct("at", "n")),
-                    F.collect_set(F.struct(F.greatest(F.lit(0), F.col("at") - F.col("place")).alias("at"), "n")),
-                ).alias("hits")
-            ),
-            "benchmark_hits",
-        )
-        again = texts.join(broadcast_if_small(hits, BROADCAST_DOCS), "doc_id").select(
-            "doc_id", "hits", weighted_shingles(words(F.col("text")), width).alias("shingles")
-        )
-        start = F.greatest(F.lit(0), F.least(F.col("hit.at"), F.size("shingles") - F.col("hit.n")))
+        shingled = texts.select(*text, _runs(words(F.col("text")), width, run_hash).alias("shingles"))
+        stretches = stored(promising_starts(shingled, lookup(keys.where(F.col("width") == width).drop("width"))), "window_starts")
+        of_text = stretches.groupBy(*text).agg(F.collect_list(F.struct("n", "first", "last")).alias("stretches"))
+        if stretches.count() <= BROADCAST_STRETCHES:
+            of_text = F.broadcast(of_text)
         windows = (
-            again.select("doc_id", "shingles", F.explode("hits").alias("hit"))
-            .select("doc_id", F.lit(width).alias("width"), F.col("hit.n").alias("n"), start.alias("word_start"), "shingles")
-            .withColumn("window", F.array_distinct(F.slice("shingles", F.col("word_start") + 1, F.col("n"))))
-            .drop("shingles")
+            texts.join(of_text, text)
+            .select(*text, F.inline(cut_windows(weighted_shingles(words(F.col("text")), width), F.col("stretches"))))
+            .withColumn("width", F.lit(width))
         )
         found = windows if found is None else found.unionByName(windows)
     if found is None:
@@ -202,20 +233,21 @@ def contaminated(
         items.withColumn("block", blocks)
         .withColumn("value", values)
         .where(F.bit_count(F.col("value").bitwiseXOR(block(F.col("item_print"), F.col("block")))) <= BLOCK_ERRORS)
-        .select("width", "n", "block", "value", "item_id", "item_print")
+        .select("width", "n", "block", "value", "item_key", "item_print")
     )
+    window = [*text, "width", "n", "word_start"]
     candidates = (
-        prints.select("doc_id", "width", "n", "word_start", "window_print", blocks.alias("block"))
+        prints.select(*window, "window_print", blocks.alias("block"))
         .withColumn("value", block(F.col("window_print"), F.col("block")))
         .join(lookup(near), ["width", "n", "block", "value"])
         .where(F.bit_count(F.col("window_print").bitwiseXOR(F.col("item_print"))) <= RADIUS)
-        .select("doc_id", "width", "n", "word_start", "item_id", "item_print")
+        .select(*window, "item_key")
         .distinct()
     )
     shared = weight(F.array_intersect("window", "item_shingles"))
     return (
-        candidates.join(prints.dropDuplicates(["doc_id", "width", "n", "word_start"]), ["doc_id", "width", "n", "word_start"])
-        .join(lookup(items), ["width", "n", "item_id", "item_print"])
+        candidates.join(prints.dropDuplicates(window), window)
+        .join(lookup(items.select("item_key", "item_id", "item_shingles")), "item_key")
         .select("doc_id", "item_id", "word_start", shared.alias("both"), (weight(F.col("window")) + weight(F.col("item_shingles"))).alias("sum"))
         .withColumn("similarity", F.col("both") / (F.col("sum") - F.col("both")))
         .where(F.col("similarity") >= similarity)

@@ -94,6 +94,43 @@ def test_passage_with_changed_first_words(spark):
     assert [(r.doc_id, r.word_start) for r in found] == [(0, 1)]
 
 
+def test_finds_what_comparing_every_window_finds(spark):
+    rng = np.random.default_rng(6)
+    draw = lambda n: ["".join(rng.choice(list("abcdef"), rng.integers(2, 12))) for _ in range(n)]
+    items = [draw(n) for n in (9, 14, 25, 40, 3, 30)]
+    items[5] = items[3][:28] + draw(2)  # nearly a part of another item
+    texts = []
+    for k in range(60):  # passages with some words replaced, at their start, end or anywhere
+        part = list(items[k % 6])
+        for at in {0: [0, 1], 1: [-1], 2: rng.integers(0, len(part), 2), 3: []}[k % 4]:
+            part[at] = draw(1)[0]
+        texts.append(draw(k % 7) + part + draw(k % 11) + (part[:9] * 3 if k % 10 == 0 else []))
+
+    def shingles(words, width):
+        return [tuple(words[k : k + width]) for k in range(len(words) - width + 1)]
+
+    weigh = lambda some: sum(len(" ".join(s)) for s in some)
+    want = {}
+    for i, item in enumerate(items):
+        width = min(5, len(item))
+        own = shingles(item, width)
+        for d, words in enumerate(texts):
+            every = shingles(words, width)
+            for at in range(max(1, len(every) - len(own) + 1)):
+                window = set(every[at : at + len(own)])
+                score = weigh(window & set(own)) / weigh(window | set(own))
+                if score >= 0.8 and score > want.get((d, i), (0, 0))[0]:
+                    want[d, i] = score, at
+    rows = [(d, " ".join(words)) for d, words in enumerate(texts)]
+    docs = spark.createDataFrame([*rows, *rows[:9], (0, "another text of this id"), (None, rows[3][1])], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(i, " ".join(item)) for i, item in enumerate(items)] * 2, "item_id long, text string")
+    found = decontamination.contaminated(spark, docs, benchmark).collect()
+    assert {(r.doc_id, r.item_id): (round(r.similarity, 9), r.word_start) for r in found} == {
+        pair: (round(score, 9), at) for pair, (score, at) in want.items()
+    }
+    assert len(found) == len(want) > 30
+
+
 def test_list_entries_of_any_depth(spark):
     day = dt.date(2026, 1, 1)
     changes = spark.createDataFrame(
