@@ -136,7 +136,7 @@ def language_model_scores(
     Words are runs of anything but ASCII white space, with A-Z in lower case.
     The first word of a text backs off to its own frequency.  A null, empty or
     blank text has no words and a null score.  Rows without an id are left out;
-    repeated rows of one id add up; other columns are ignored.
+    all rows of one id add up, words and scores alike; other columns are ignored.
 
     Returns one row per document: doc_id, n_words, log_score (sum), mean_log_score.
     """
@@ -166,7 +166,7 @@ def language_model_scores(
     )
     n_words = F.size(F.filter(F.split(F.coalesce("text", F.lit("")), "[\\x20\\x09-\\x0D]+"), lambda w: w != "")).cast("long")
     return (
-        texts.select("doc_id", n_words.alias("n_words"))
+        texts.groupBy("doc_id").agg(F.sum(n_words).alias("n_words"))
         .join(sums, "doc_id", "left")
         .select("doc_id", "n_words", "log_score", (F.col("log_score") / F.col("n_words")).alias("mean_log_score"))
     )

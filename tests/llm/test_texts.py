@@ -73,6 +73,13 @@ def test_stupid_backoff(spark):
             assert r.log_score is None if not ws else abs(r.log_score - total) < 1e-9
 
 
+def test_rows_of_one_id_are_scored_together(spark):
+    rows = [(1, "the cat sat"), (1, "the cat sat"), (2, "a dog"), (None, "the cat")]
+    found = {r.doc_id: r for r in lm_scoring.language_model_scores(spark, spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert {k: r.n_words for k, r in found.items()} == {1: 6, 2: 2}
+    assert all(abs(r.mean_log_score - r.log_score / r.n_words) < 1e-12 for r in found.values())
+
+
 def test_benchmark_passages(spark):
     rng = np.random.default_rng(1)
     words = [f"w{k}" for k in rng.integers(0, 5_000, 400)]
