@@ -10,10 +10,13 @@ report operators work on ranked rows, a bounded number per candidate.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hirescope.functions.cv import score_band
+from hirescope.io import stored
 
 
 def smallest_ids(jobs: DataFrame, n: int) -> Column:
@@ -149,7 +152,7 @@ def _overlap_block(cands, jobs, top_n: int, skill_weight: float, experience_weig
 
 def overlap_scores(candidates: DataFrame, jobs: DataFrame, job_skills: DataFrame,
                    top_n: int = 20, skill_weight: float = 80.0, experience_weight: float = 4.0,
-                   block_rows: int = 1024) -> DataFrame:
+                   block_rows: int = 1024, most_pairs: int = 256) -> DataFrame:
     """Model-free ranking: share of the job's skills the candidate has, plus
     a bonus for equal experience.
 
@@ -160,32 +163,69 @@ def overlap_scores(candidates: DataFrame, jobs: DataFrame, job_skills: DataFrame
     block against block, each block pair keeps its best ``top_n`` per
     candidate, and Spark computes the exact score and the final ranks.  A
     skill held by most jobs costs nothing extra, unlike a join on the skill.
+
+    The score depends on skills and experience alone.  Beyond ``most_pairs``
+    pairs of blocks, candidates who agree in both are therefore scored once, and
+    so are such jobs (:func:`_overlap_by_profile`); the result is the same.
     """
-    from hirescope.operators.blocks import cogroup_blocks
+    from hirescope.operators.blocks import block_count, cogroup_blocks
 
     job_sk = (
         job_skills.select("job_id", F.lower(F.trim("skill_name")).alias("s")).distinct()
-        .groupBy("job_id").agg(F.collect_list("s").alias("sk"))
+        .groupBy("job_id").agg(F.sort_array(F.collect_list("s")).alias("sk"))
     )
     empty = F.array().cast("array<string>")
     job_side = jobs.select("job_id", F.lower("experience").alias("exp")).join(job_sk, "job_id", "left").select(
         "job_id", "exp", F.coalesce("sk", empty).alias("sk")
     )
     cand_side = candidates.select(
-        "candidate_id", F.lower("experience").alias("exp"),
-        F.filter(F.transform(F.coalesce("skills", empty), lambda x: F.lower(x)), lambda x: x.isNotNull()).alias("sk"),
+        "candidate_id", F.lower("experience").alias("exp"), F.sort_array(lower_skills(F.col("skills"))).alias("sk")
+    )
+
+    def ranked(asking: DataFrame, found: DataFrame) -> DataFrame:
+        partial = cogroup_blocks(
+            asking, found, "candidate_id", "job_id",
+            lambda c, j: _overlap_block(c, j, top_n, skill_weight, experience_weight),
+            "candidate_id long, job_id long, hits long, n_sk long, same int", block_rows,
+        )
+        raw = skill_weight * F.col("hits") / F.col("n_sk") + experience_weight * F.col("same")
+        scored = partial.select(
+            "candidate_id", "job_id",
+            F.when(F.col("n_sk") > 0, F.least(F.lit(100.0), F.bround(raw, 1))).otherwise(0.0).alias("score"),
+        )
+        return rank_per_candidate(scored, top_n, "score")
+
+    if block_count(candidates, block_rows) * block_count(jobs, block_rows) <= most_pairs:
+        return ranked(cand_side, job_side)
+    return _overlap_by_profile(cand_side, job_side, top_n, ranked)
+
+
+def _overlap_by_profile(cand_side: DataFrame, job_side: DataFrame, top_n: int,
+                        ranked: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
+    """Rank each distinct profile (experience and skills) once, then list the rows behind it.
+
+    The smallest id stands for its profile.  A job is only among a candidate's
+    first ``top_n`` if the smallest id of its profile is, so ranking these ids
+    and putting the first ``top_n`` jobs of each profile in their place misses none.
+    """
+    alike = Window.partitionBy("exp", "sk").orderBy("job_id")
+    members = stored(
+        job_side.withColumn("first_id", F.min("job_id").over(alike)).withColumn("nth", F.row_number().over(alike))
+        .where(F.col("nth") <= top_n),
+        "job_profiles",
     )
-    partial = cogroup_blocks(
-        cand_side, job_side, "candidate_id", "job_id",
-        lambda c, j: _overlap_block(c, j, top_n, skill_weight, experience_weight),
-        "candidate_id long, job_id long, hits long, n_sk long, same int", block_rows,
+    asking = stored(
+        cand_side.withColumn("profile", F.sha2(F.to_json(F.struct("exp", "sk")), 256)), "candidate_profiles"
     )
-    raw = skill_weight * F.col("hits") / F.col("n_sk") + experience_weight * F.col("same")
-    scored = partial.select(
-        "candidate_id", "job_id",
-        F.when(F.col("n_sk") > 0, F.least(F.lit(100.0), F.bround(raw, 1))).otherwise(0.0).alias("score"),
+    profiles = stored(
+        asking.groupBy("profile").agg(F.min(F.struct("candidate_id", "exp", "sk")).alias("one")).select("profile", "one.*"),
+        "candidate_profiles",
     )
-    return rank_per_candidate(scored, top_n, "score")
+    best = ranked(profiles.drop("profile"), members.where("nth = 1").select("job_id", "exp", "sk"))
+    jobs_behind = best.withColumnRenamed("job_id", "first_id").join(members.select("first_id", "job_id"), "first_id")
+    of_profile = rank_per_candidate(jobs_behind.select("candidate_id", "job_id", "score"), top_n, "score")
+    of_profile = of_profile.join(profiles.select("candidate_id", "profile"), "candidate_id").drop("candidate_id")
+    return asking.select("candidate_id", "profile").join(of_profile, "profile").select("candidate_id", "job_id", "score", "rank")
 
 
 def skill_gap_pooled(overlap_ranked: DataFrame, candidates: DataFrame, job_skills: DataFrame,

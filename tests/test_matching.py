@@ -143,6 +143,24 @@ def test_overlap_scores_worked_example(tables):
     assert order == [1, 5, 2, 3, 4, 6]
 
 
+def test_overlap_by_profile_equals_overlap_by_row(spark):
+    import random
+
+    draw = random.Random(3)
+    some = lambda: [draw.choice(["SQL", "java", "Go", None]) for _ in range(draw.randrange(4))]
+    level = lambda: draw.choice(["Junior", "senior", None])
+    jobs = spark.createDataFrame([(k, level()) for k in range(90)], "job_id long, experience string")
+    skills = spark.createDataFrame([(k, s) for k in range(80) for s in some()], "job_id long, skill_name string")
+    cands = spark.createDataFrame(
+        [(k, level(), draw.choice([some(), None])) for k in range(40)], "candidate_id long, experience string, skills array<string>"
+    )
+    by_row, by_profile = (
+        sorted(map(tuple, MT.overlap_scores(cands, jobs, skills, top_n=7, block_rows=16, most_pairs=most).collect()))
+        for most in (1_000, 0)
+    )
+    assert by_row == by_profile and len(by_row) == 40 * 7
+
+
 def test_cosine_in_unit_interval(tables):
     jobs, skills, cands = tables
     m = TM.fit(jobs, skills)
