@@ -205,6 +205,24 @@ def _sparse_rows(weights: DataFrame, ids: DataFrame, id_col: str, keep: list[str
     )
 
 
+def held_positions(titles: DataFrame, patterns: DataFrame) -> DataFrame:
+    """(title, held): for each distinct title, the distinct ``pattern`` texts that it contains.
+
+    A title is cut into all its parts that are as long as some pattern, and
+    the parts are looked up by an equi-join, so no title meets every pattern.
+    Titles that contain none are left out, and so are null and empty patterns.
+    """
+    wanted = patterns.where("pattern != ''").distinct()
+    lengths = wanted.agg(F.collect_set(F.length("pattern"))).scalar()
+    parts = (
+        titles.where("title is not null").distinct()
+        .select("title", F.explode(lengths).alias("size")).where(F.length("title") >= F.col("size"))
+        .select("title", "size", F.explode(F.sequence(F.lit(1), F.length("title") - F.col("size") + 1)).alias("at"))
+        .select("title", F.substring(F.col("title"), F.col("at"), F.col("size")).alias("pattern"))
+    )
+    return parts.join(wanted, "pattern").groupBy("title").agg(F.collect_set("pattern").alias("held"))
+
+
 def _block_scores(cands, jobs, top_n: int):
     """Jobs of one block that can be among a candidate's ``top_n``, per candidate block.
 
@@ -212,7 +230,7 @@ def _block_scores(cands, jobs, top_n: int):
     job id.  Jobs a rounding step below the last kept score stay too, so the
     exact rounding done afterwards by Spark decides the order at the boundary.
     When the candidates carry a ``pattern`` (a lower-cased target position),
-    only jobs whose lower-cased ``title`` contains it take part.
+    only jobs that list it among the positions ``held`` by their title take part.
     """
     import numpy as np
     import pandas as pd
@@ -226,8 +244,11 @@ def _block_scores(cands, jobs, top_n: int):
     exact = np.round(sim, 12)  # equal vectors get equal scores, whatever the order of summation
     if "pattern" in cands.columns:
         which, patterns = pd.factorize(cands["pattern"])  # -1, the last row below: no target position
-        titles = [t if isinstance(t, str) else "" for t in jobs["title"]]
-        fits = np.array([[p in t for t in titles] for p in patterns] + [[True] * len(titles)], dtype=bool)
+        number = {p: k for k, p in enumerate(patterns)}
+        fits = np.zeros((len(patterns) + 1, len(jobs)), dtype=bool)
+        fits[-1] = True
+        for at, held in enumerate(jobs["held"]):
+            fits[[number[p] for p in held if p in number], at] = True
         exact = np.where(fits[which], exact, -np.inf)
     rows, cols = best_entries(exact, np.round(100.0 * exact, 2), top_n, 0.011)
     return pd.DataFrame({
@@ -269,7 +290,10 @@ def top_jobs(candidates: DataFrame, jobs: DataFrame, model: TextModel, top_n: in
     if by_position:
         pattern = F.when(F.col("position").isNotNull() & (F.col("position") != ""), F.lower("position"))
         cand_vec = cand_vec.join(candidates.select("candidate_id", pattern.alias("pattern")), "candidate_id")
-        job_vec = job_vec.join(jobs.select("job_id", F.lower("title").alias("title")), "job_id")
+        held = held_positions(jobs.select(F.lower("title").alias("title")), candidates.select(pattern.alias("pattern")))
+        titles = jobs.select("job_id", F.lower("title").alias("title")).join(held, "title", "left")
+        none = F.array().cast("array<string>")
+        job_vec = job_vec.join(titles.select("job_id", F.coalesce("held", none).alias("held")), "job_id")
     partial = cogroup_blocks(
         cand_vec, job_vec, "candidate_id", "job_id",
         lambda c, j: _block_scores(c, j, top_n), "candidate_id long, job_id long, cosine double", block_rows,

@@ -161,6 +161,17 @@ def test_overlap_by_profile_equals_overlap_by_row(spark):
     assert by_row == by_profile and len(by_row) == 40 * 7
 
 
+def test_positions_held_by_titles(spark):
+    titles = ["senior data engineer", "data", "kỹ sư dữ liệu", "aaaa", "", None, "data"]
+    positions = ["data", "engineer", "data engineer", "sư", "aa", "x", "", None, "a much longer position than any title"]
+    found = TM.held_positions(
+        spark.createDataFrame([(t,) for t in titles], "title string"), spark.createDataFrame([(p,) for p in positions], "pattern string")
+    ).collect()
+    want = {t: {p for p in positions if p and p in t} for t in titles if t}
+    assert {r.title: set(r.held) for r in found} == {t: held for t, held in want.items() if held}
+    assert len(found) == 4 and all(len(r.held) == len(set(r.held)) for r in found)
+
+
 def test_cosine_in_unit_interval(tables):
     jobs, skills, cands = tables
     m = TM.fit(jobs, skills)
