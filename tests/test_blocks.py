@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from hirescope.operators.blocks import best_entries, cogroup_blocks
+from hirescope.operators.blocks import best_entries, block_size, cogroup_blocks, leading_entries
 
 
 def _pairing():
@@ -53,3 +53,20 @@ def test_ties_in_a_block_are_bounded_and_the_best_are_kept():
     assert sorted(cols[rows == 0]) == list(range(10)) and sorted(cols[rows == 1]) == list(range(5))
     for r in range(2, 50):
         assert set(np.argsort(-exact[r], kind="stable")[:10]) <= set(cols[rows == r])
+
+
+def test_leading_entries_hold_the_best_and_few_ties():
+    rng = np.random.default_rng(5)
+    for width, levels in ((3, 2), (400, 6), (5_000, 40), (5_000, 10**6)):
+        scores = rng.integers(0, levels, width) / levels
+        at = leading_entries(scores, 10, 0.0)
+        assert set(np.argsort(-scores, kind="stable")[:10]) <= set(at) and (np.diff(at) > 0).all()
+    assert list(leading_entries(np.zeros(5_000), 10, 0.1)) == list(range(10))
+    assert list(leading_entries(np.array([-np.inf, 1.0, -np.inf]), 2, 0.1)) == [1]
+
+
+def test_large_tables_send_few_copies_of_a_row():
+    assert block_size(400, 4_000) == 1_024
+    candidates, jobs = 240_000, 2_400_000
+    size = block_size(candidates, jobs)
+    assert candidates * -(-jobs // size) + jobs * -(-candidates // size) < 10 * (candidates + jobs)

@@ -179,6 +179,14 @@ def test_cosine_in_unit_interval(tables):
     assert cos and all(0 < r["cosine"] <= 1 for r in cos)
 
 
+def test_cosine_pairs_are_listed_without_a_shuffle(tables):
+    jobs, skills, cands = tables
+    m = TM.fit(jobs, skills)
+    plan = TM.cosine(TM.candidate_vectors(cands, m), m.weights)._jdf.queryExecution().executedPlan().toString()
+    after_scoring = plan.split("FlatMapGroupsInArrow")[0]
+    assert after_scoring != plan and "Exchange" not in after_scoring and "Aggregate" not in after_scoring
+
+
 @pytest.mark.parametrize("block_rows", [1, 2, 1000])
 def test_blocked_top_jobs_equal_pair_ranking(tables, block_rows):
     jobs, skills, cands = tables
