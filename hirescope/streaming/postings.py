@@ -26,10 +26,13 @@ POSTING_SCHEMA = (
 )
 
 
-def posting_stream(spark: SparkSession, path: str, files_per_batch: int = 1) -> DataFrame:
-    """Stream the Parquet files at ``path`` (a folder or glob), oldest first."""
-    return (spark.readStream.schema(POSTING_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
-            .parquet(path))
+def posting_stream(spark: SparkSession, path: str, batch_bytes: int = 1 << 30) -> DataFrame:
+    """Stream the Parquet files at ``path`` (a folder or glob), oldest first.
+
+    A batch takes all waiting files up to ``batch_bytes``.  Each batch visits the
+    whole state, so a backlog of many small files must not become as many batches.
+    """
+    return spark.readStream.schema(POSTING_SCHEMA).option("maxBytesPerTrigger", batch_bytes).parquet(path)
 
 
 def latest_per_url_updates(stream: DataFrame) -> DataFrame:

@@ -74,3 +74,11 @@ def test_alerts_with_restart_equal_a_plain_loop(spark, odd):
         S.run_to_sink(updates, f"{out}/sink", f"{out}/ck")
     got = {(r.candidate_id, r.url): (r.ingest_seq, r.score) for r in A.sent_alerts(spark, f"{out}/sink").collect()}
     assert want and got == want
+
+
+def test_a_backlog_of_small_files_is_one_batch(spark, odd):
+    _, folder = _split_input(spark, odd, 5)
+    out = tempfile.mkdtemp(prefix="stream-out-")
+    updates = S.latest_per_url_updates(S.posting_stream(spark, os.path.join(folder, "part*")))
+    S.run_to_sink(updates, f"{out}/sink", f"{out}/ck")
+    assert [name for name in os.listdir(f"{out}/sink") if name.startswith("batch_id=")] == ["batch_id=0"]
