@@ -188,9 +188,10 @@ def sections(details: DataFrame) -> DataFrame:
     Sections that no heading supplies are cut from the main container text.
     """
     ship_package(details.sparkSession)
-    parse = F.pandas_udf(PG.detail_blocks, PG.DETAIL_SCHEMA)
-    parsed = details.select("page_id", "site", "url", "fetched_at", parse("html").alias("page"))
-    site, page = F.col("site"), F.col("page")
+    pages = details.select("page_id", "site", "url", "fetched_at", "html")
+    kept = ", ".join(f"{name} {kind}" for name, kind in pages.dtypes[:-1])
+    page = parsed = pages.mapInArrow(PG.parsed_pages, f"{kept}, {PG.DETAIL_SCHEMA}")
+    site = F.col("site")
     cont = strip_furniture(site, page["container"])
 
     def section(name: str) -> Column:

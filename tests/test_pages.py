@@ -182,3 +182,17 @@ def test_cards_without_title_and_link_are_left_out_and_rows_are_stamped(spark):
     rows = PP.postings_from_pages(cards, details, windows).collect()
     assert {(r.scraped_at, r.source) for r in rows} == {(FETCHED.strftime("%Y-%m-%d %H:%M:%S"), "sitea")}
     assert {r.job_description for r in rows} == {""}
+
+
+def test_pages_are_passed_on_a_few_at_a_time():
+    import pyarrow as pa
+
+    from hirescope.operators.pages import PAGES_AT_ONCE, parsed_pages
+
+    # made-up pages
+    html = [f"<body><h2>Part {k}</h2><p>Text {k}</p></body>" for k in range(2 * PAGES_AT_ONCE + 1)]
+    batch = pa.RecordBatch.from_pydict({"page_id": list(range(len(html))), "html": html})
+    found = list(parsed_pages(iter([batch])))
+    assert [b.num_rows for b in found] == [PAGES_AT_ONCE, PAGES_AT_ONCE, 1]
+    assert found[-1].column("page_id").to_pylist() == [len(html) - 1]
+    assert found[-1].column("blocks")[0][0]["heading"].as_py() == f"Part {len(html) - 1}"
