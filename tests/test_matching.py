@@ -432,3 +432,17 @@ def test_fitting_without_jobs_is_an_error(tables, tmp_path):
     skills.write.parquet(str(tmp_path / "job_skill_store.parquet"))
     with pytest.raises(ValueError, match="no jobs"):
         PM.tfidf_fit(jobs.sparkSession, str(tmp_path))
+
+
+def test_a_target_position_is_only_scored_against_titles_that_hold_it(monkeypatch):
+    import pandas as pd
+
+    scored, plain = [], TM._cosine_rows
+    monkeypatch.setattr(TM, "_cosine_rows", lambda cands, jobs: scored.append((len(cands), len(jobs))) or plain(cands, jobs))
+    people = pd.DataFrame({"candidate_id": [1, 2, 3], "terms": [["sql"]] * 3, "units": [[1.0]] * 3, "pattern": ["data", None, "chef"]})
+    jobs = pd.DataFrame({
+        "job_id": range(100), "terms": [["sql"]] * 100, "units": [[1.0]] * 100, "held": [["data"] if i in (40, 70) else [] for i in range(100)],
+    })
+    best = TM._block_scores(people, jobs, 3)
+    assert sorted(scored) == [(1, 2), (1, 100)]
+    assert best.groupby("candidate_id")["job_id"].apply(list).to_dict() == {1: [40, 70], 2: [0, 1, 2]}
