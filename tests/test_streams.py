@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 import tempfile
 
+from pyspark.sql import functions as F
+
 from hirescope.operators import dedup
 from hirescope.plans import load as L
 from hirescope.streaming import alerts as A
@@ -43,16 +45,12 @@ def test_skill_stream_equals_batch(spark, odd):
                   f"{out}/sink", f"{out}/ck")
     got = sorted(tuple(r) for r in S.skill_mentions(spark, f"{out}/sink").collect())
     tagged = L.tagged_clean_rows(rows.select("ingest_seq", *dedup.KEY_COLUMNS, "job_description", "requirements"))
-    from pyspark.sql import functions as F
-
     want = sorted(tuple(r) for r in tagged.select(F.explode("tags").alias("skill_name"))
                   .groupBy("skill_name").agg(F.count("*").alias("mentions")).collect())
     assert got == want
 
 
 def test_alerts_with_restart_equal_a_plain_loop(spark, odd):
-    from pyspark.sql import functions as F
-
     from hirescope.functions.skills import job_skill_tags, posting_text
 
     rows, folder = _split_input(spark, odd, 3)
@@ -82,3 +80,12 @@ def test_a_backlog_of_small_files_is_one_batch(spark, odd):
     updates = S.latest_per_url_updates(S.posting_stream(spark, os.path.join(folder, "part*")))
     S.run_to_sink(updates, f"{out}/sink", f"{out}/ck")
     assert [name for name in os.listdir(f"{out}/sink") if name.startswith("batch_id=")] == ["batch_id=0"]
+
+
+def test_a_posting_meets_candidates_by_its_rarest_skills_only(spark):
+    index = spark.createDataFrame([("sql",), ("sql",), ("go",), ("sql",), ("java",), ("java",)], "skill string")
+    rows = spark.createDataFrame([(["java", "sql", "go", "rust"],), ([],)], "tags array<string>")
+    met = A.rarest_first(rows, index).select("tags", A.meeting_skills(F.col("tags"), 70.0).alias("met")).collect()
+    assert [r.tags for r in met] == [["rust", "go", "java", "sql"], []]
+    assert [[m.skill for m in r.met if not m.repeats] for r in met] == [["rust"], []]  # 3 of 4 skills give 64 at most
+    assert [[m.skill for m in r.met if m.repeats] for r in met] == [["rust", "go", "java", "sql"], []]
