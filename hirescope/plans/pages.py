@@ -67,7 +67,7 @@ def _details(spark, data_dir):
 def cards(pages: DataFrame) -> DataFrame:
     """One row per job card with page metadata and an absolute link."""
     ship_package(pages.sparkSession)
-    raw = pages.select("page_id", "site", "html").mapInPandas(PG.listing_cards, PG.CARD_SCHEMA)
+    raw = pages.select("page_id", "site", "html").mapInArrow(PG.cards_of_pages, PG.CARD_SCHEMA)
     meta = pages.select("page_id", "site", "page_no", "fetched_at")
     out = raw.join(meta, "page_id").withColumn("url", P.url_absolutize(F.col("href"), F.col("site")))
     return out.filter(~(_blank("title") & _blank("url")))

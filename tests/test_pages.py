@@ -196,3 +196,16 @@ def test_pages_are_passed_on_a_few_at_a_time():
     assert [b.num_rows for b in found] == [PAGES_AT_ONCE, PAGES_AT_ONCE, 1]
     assert found[-1].column("page_id").to_pylist() == [len(html) - 1]
     assert found[-1].column("blocks")[0][0]["heading"].as_py() == f"Part {len(html) - 1}"
+
+
+def test_listing_pages_are_read_a_few_at_a_time(monkeypatch):
+    import pyarrow as pa
+
+    from hirescope.operators import pages as PG
+
+    held, plain = [], PG.listing_cards
+    monkeypatch.setattr(PG, "listing_cards", lambda few: plain(held.append(len(pages)) or pages for pages in few))
+    pages = pa.RecordBatch.from_pydict({"page_id": list(range(300)), "site": ["sitea"] * 300, "html": [SITEA_LISTING] * 300})
+    found = pa.Table.from_batches(PG.cards_of_pages(iter([pages])))
+    assert max(held) <= PG.PAGES_AT_ONCE and sum(held) == 300
+    assert set(found.column("page_id").to_pylist()) == set(range(300))
