@@ -52,7 +52,7 @@ def cv_match(spark: SparkSession, data_dir: str, top_n: int = 10) -> DataFrame:
     skills = read_table(spark, data_dir, "job_skill_store")
     model = TM.stored_fit(jobs, skills, f"{work_dir(spark)}/text_models")
     ranked = TM.top_jobs(profiles, jobs, model, top_n)
-    best = ranked.filter(F.col("rank") == 1)
+    best = write_table(ranked.filter(F.col("rank") == 1), f"{folder}/best")  # the gap and the report both read it
     gap = MT.skill_gap(best, profiles, jobs, skills)
     out = profiles.join(best.select("candidate_id", "job_id", "fit_score"), "candidate_id", "left").join(
         gap.select("candidate_id", "job_title", "job_company", "matching_skills", "missing_skills", "match_pct"),
