@@ -1,4 +1,4 @@
-"""Shared parts of the text classifiers: the labelled sample, Adam, and scoring."""
+"""Shared parts of the text classifiers: labelled texts, sums over tasks, Adam, and scoring."""
 
 from __future__ import annotations
 
@@ -6,9 +6,11 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hirescope.io import BROADCAST_ROWS, stored
 from hirescope.llm.textblocks import row_blocks, text_bytes
 
 #: Characters of sampled text per class, whatever the length of its texts.
@@ -20,6 +22,44 @@ def fold(doc_id: Column, folds: int) -> Column:
     return F.pmod(F.crc32(doc_id.cast("string").cast("binary")), F.lit(folds))
 
 
+def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, usable: Column, extra: tuple[str, ...] = ()) -> DataFrame:
+    """(doc_id, text, *extra, y): every text whose label may be learned from.
+
+    Texts stay where they are unless there are too many labels to broadcast; then
+    the result is stored, since learning reads it several times.
+    """
+    known = labels.where(usable).select("doc_id", F.col(label).cast("int").alias("y")).where("y in (0, 1)")
+    texts = docs.select("doc_id", "text", *extra)
+    if known.count() <= BROADCAST_ROWS:
+        return texts.join(F.broadcast(known), "doc_id")
+    return stored(texts.join(known, "doc_id"), "labelled_texts")
+
+
+PIECE = 1 << 14  # values of a vector that are added up together
+
+
+def summed(rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], np.ndarray | None]) -> np.ndarray | None:
+    """The sum of the vectors that ``work`` makes of each task's rows (None: nothing to add).
+
+    Spark adds them up piece by piece, so only the sum reaches the driver.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        vector = work(batches)
+        for at in range(0, 0 if vector is None else len(vector), PIECE):
+            part = pa.array([vector[at : at + PIECE].astype(np.float32)], pa.list_(pa.float32()))
+            yield pa.RecordBatch.from_arrays([pa.array([at]), pa.array([TaskContext.get().partitionId()]), part], ["at", "task", "part"])
+
+    def add(parts: pa.Table) -> pa.Table:
+        # always in the same order, so that equal input gives equal sums
+        vectors = parts.sort_by("task").column("part").combine_chunks()
+        total = vectors.flatten().to_numpy().reshape(len(vectors), -1).sum(axis=0, dtype=np.float64)
+        return pa.table({"at": parts.column("at")[:1], "part": pa.array([total.astype(np.float32)], pa.list_(pa.float32()))})
+
+    pieces = rows.mapInArrow(run, "at long, task long, part array<float>").groupBy("at").applyInArrow(add, "at long, part array<float>")
+    found = pieces.toArrow().sort_by("at").column("part").combine_chunks()
+    return found.flatten().to_numpy() if len(found) else None
+
+
 def training_sample(
     docs: DataFrame, labels: DataFrame, label: str, usable: Column, per_class: int, extra: tuple[str, ...] = ()
 ) -> dict[str, np.ndarray]:

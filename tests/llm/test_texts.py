@@ -5,6 +5,7 @@ import math
 from collections import Counter
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from hirescope.llm import chat_format, decontamination, lm_scoring, piece_sampling, quality, toxicity, url_filter
 
@@ -195,6 +196,18 @@ def test_classifiers_learn_and_take_odd_rows(spark):
     assert quality.quality_scores(spark, docs_of(spark, plain[:3]), labels.limit(0)).count() == 3
 
 
+def test_toxicity_learns_from_every_label(spark):
+    # words made up for this test; each is in so few texts that a part of the labels wouldn't show it often enough
+    texts = [f"plain words of text {k % 97} q{1_000 + k % 800}" for k in range(9_600)]
+    labels = spark.range(9_600).selectExpr("id as doc_id", "cast(id % 2 as int) as toxic")
+    usable = toxicity.fold(F.col("doc_id"), toxicity.FOLDS) != toxicity.HELD_OUT
+    known = toxicity.labelled_texts(docs_of(spark, texts), labels, "toxic", usable)
+    counts = toxicity.count_words(known.repartition(3))
+    assert counts[:, -1].sum() == labels.where(usable).count()
+    found = toxicity.toxicity_scores(spark, docs_of(spark, texts), labels).where("held_out").collect()
+    assert np.mean([r.predicted == r.doc_id % 2 for r in found]) > 0.95
+
+
 def test_scores_do_not_depend_on_neighbouring_texts():
     rng = np.random.default_rng(4)
     texts = ["hi", "", "abcabcabcabc", *(" ".join("".join(rng.choice(list("abcé "), 9)) for _ in range(n)) for n in (1, 3, 20, 200)), "hi"]
