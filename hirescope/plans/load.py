@@ -18,7 +18,7 @@ from hirescope.io import broadcast_if_small, read_table, run_dir, stored
 from hirescope.operators import dedup
 from hirescope.operators import market as M
 from hirescope.operators.ordering import global_rank, sequence_number
-from hirescope.plans.pages import cards, postings_from_pages
+from hirescope.plans.pages import cards, listing_pages, postings_from_pages
 from hirescope.plans.postings import backfill_sections, tag_jobs
 from hirescope.sources.csv_files import csv_records, file_columns, header_names, posting_rows, unusable_files
 from hirescope.sources.store import SnapshotStore, write_table
@@ -326,8 +326,7 @@ def pages_to_market(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the stored crawl pages into a fresh store with metrics and return its jobs."""
     store = SnapshotStore(spark, run_dir(spark, "pages_store"))
     details = read_table(spark, data_dir, "detail_pages")
-    listing = read_table(spark, data_dir, "listing_pages").dropDuplicates(["page_id"])
-    pages_into(listing, details, read_table(spark, data_dir, "crawl_windows"), store)
+    pages_into(listing_pages(spark, data_dir), details, read_table(spark, data_dir, "crawl_windows"), store)
     links = details.select("url", F.lit(True).alias("has_details")).distinct()
     return store.read("jobs").join(links, "url", "left").select(
         "url", "title", "company", "location", F.coalesce("has_details", F.lit(False)).alias("has_details")

@@ -56,8 +56,19 @@ SITEA_LABELS = {"experience": ["kinh nghiệm", "experience"], "level": ["cấp
 SITEB_LABELS = {"experience": ["Kinh nghiệm", "Năm Kinh Nghiệm"], "level": ["Cấp Bậc", "Cấp bậc", "Level"]}
 
 
-def _listing(spark, data_dir):
-    return read_table(spark, data_dir, "listing_pages").dropDuplicates(["page_id"])
+# Characters of HTML in one part of a table: all pages of a part can reach Python in one batch.
+PART_CHARS = 16_000_000
+
+
+def dealt(pages: DataFrame) -> DataFrame:
+    """The pages in parts of about ``PART_CHARS``, so that larger tables have more parts, not larger ones."""
+    chars = pages.agg(F.coalesce(F.sum(F.length("html")), F.lit(0))).first()[0]
+    return pages.repartition(max(pages.sparkSession.sparkContext.defaultParallelism, -(-chars // PART_CHARS)), "page_id")
+
+
+def listing_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored listing pages, each once."""
+    return dealt(read_table(spark, data_dir, "listing_pages")).dropDuplicates(["page_id"])
 
 
 def _details(spark, data_dir):
@@ -83,7 +94,7 @@ def _overflow(t: Column) -> Column:
 
 def listing_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Job cards of the stored listing pages: title, company, salary, city, link, age."""
-    c = cards(_listing(spark, data_dir))
+    c = cards(listing_pages(spark, data_dir))
     return c.select("page_id", "site", "page_no", "card_no", "title", "company", "salary", "city", "url", "age")
 
 
@@ -108,7 +119,7 @@ def tag_text(site: Column, tags: Column, titles: Column) -> Column:
 
 def card_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each card's skill tags as one text."""
-    c = cards(_listing(spark, data_dir))
+    c = cards(listing_pages(spark, data_dir))
     return c.select("page_id", "card_no", "url", tag_text(F.col("site"), F.col("tags"), F.col("tag_titles")).alias("skills"))
 
 
@@ -130,7 +141,7 @@ def cutoff(card_rows: DataFrame, windows: DataFrame) -> DataFrame:
 
 def feed_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cards kept by the crawl window in feed order, with their posting time."""
-    kept = cutoff(cards(_listing(spark, data_dir)), read_table(spark, data_dir, "crawl_windows"))
+    kept = cutoff(cards(listing_pages(spark, data_dir)), read_table(spark, data_dir, "crawl_windows"))
     return kept.select("page_id", "card_no", "site", "url", "title", "age", "posted_at")
 
 
@@ -188,7 +199,7 @@ def sections(details: DataFrame) -> DataFrame:
     Sections that no heading supplies are cut from the main container text.
     """
     ship_package(details.sparkSession)
-    pages = details.select("page_id", "site", "url", "fetched_at", "html")
+    pages = dealt(details.select("page_id", "site", "url", "fetched_at", "html"))
     kept = ", ".join(f"{name} {kind}" for name, kind in pages.dtypes[:-1])
     page = parsed = pages.mapInArrow(PG.parsed_pages, f"{kept}, {PG.DETAIL_SCHEMA}")
     site = F.col("site")
@@ -286,5 +297,5 @@ def postings_from_pages(found: DataFrame, details: DataFrame, windows: DataFrame
 
 def pages_to_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw posting rows built from the stored listing and detail pages."""
-    return postings_from_pages(cards(_listing(spark, data_dir)), _details(spark, data_dir),
+    return postings_from_pages(cards(listing_pages(spark, data_dir)), _details(spark, data_dir),
                                read_table(spark, data_dir, "crawl_windows"))

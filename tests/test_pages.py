@@ -209,3 +209,17 @@ def test_listing_pages_are_read_a_few_at_a_time(monkeypatch):
     found = pa.Table.from_batches(PG.cards_of_pages(iter([pages])))
     assert max(held) <= PG.PAGES_AT_ONCE and sum(held) == 300
     assert set(found.column("page_id").to_pylist()) == set(range(300))
+
+
+def test_more_pages_make_more_parts_not_larger_ones(spark, monkeypatch):
+    from hirescope.plans import pages as plan
+
+    monkeypatch.setattr(plan, "PART_CHARS", 10_000)
+
+    def largest(n):
+        """Characters of the fullest part of ``n`` pages, all read as a single part."""
+        stored = spark.range(0, n, 1, 1).selectExpr("id as page_id", "repeat('x', 1000) as html")
+        parts = plan.dealt(stored).groupBy(F.spark_partition_id()).agg(F.sum(F.length("html")).alias("chars"))
+        return parts.agg(F.max("chars")).first()[0]
+
+    assert largest(4_000) < 40_000
